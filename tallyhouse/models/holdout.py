@@ -1,4 +1,4 @@
-"""Setting rows aside to judge a model on."""
+"""Setting rows aside to test a model on."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

@@ -12,7 +12,7 @@ from tallyhouse.functions.text import is_blank
 from tallyhouse.marts.marketing import buying_habits
 from tallyhouse.marts.sales import SalesStar
 from tallyhouse.models import anomalies, categories, forecast, income, loyalty, offers, segments
-from tallyhouse.operators.audit import tally_layers
+from tallyhouse.operators.tallies import tally_load
 from tallyhouse.retail import CUSTOMERS, PRICE_REPAIR, PRODUCTS, SALES_ENTITIES, TRANSACTIONS
 from tallyhouse.run import DEFAULT_RUN
 from tallyhouse.sources.extracts import Extract
@@ -58,4 +58,4 @@ def unusual_transactions(spark: SparkSession, source: str) -> DataFrame:
     """The transactions that pass every audit rule but have a price or quantity far from normal."""
     extract = Extract.from_folder(spark, source)
     cleansed = extract.cleansed_layer(SALES_ENTITIES)
-    return anomalies.find_unusual(cleansed[TRANSACTIONS], tally_layers(extract.staged_layer([TRANSACTIONS]), cleansed))
+    return anomalies.find_unusual(cleansed[TRANSACTIONS], tally_load(extract.staged_layer([TRANSACTIONS]), cleansed))

@@ -3,8 +3,8 @@
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.marts.sales import SalesStar
@@ -39,13 +39,19 @@ def predict_repeat_purchases(star: SalesStar, cutoff: date, last_day: date) -> D
             F.array(*(F.expr(f"log1p({measure})") for measure in _HISTORY)).alias("history"),
         )
     )
-    customers = materialize(star.for_customer_keys(buyers.where("bought_before"))).withColumns(
-        {"held_out": is_held_out("customer"), "features": array_to_vector(F.col("history"))}
+    customers = materialize(star.for_customer_keys(buyers.where("bought_before")))
+    customers = customers.withColumn("held_out", is_held_out("customer"))
+    examples = customers.where("not held_out").select(
+        F.expr("double(bought_again) as label"), array_to_vector(F.col("history")).alias("features")
     )
-    examples = customers.where("not held_out").withColumn("label", F.expr("double(bought_again)"))
-    shown = ["customer_key", "bought_again", "held_out"]
+    return customers.select("customer_key", "bought_again", "held_out", _learn_probability(examples).alias("probability"))
+
+
+def _learn_probability(examples: DataFrame) -> Column:
+    """The fitted model as a plain expression over ``history``; a constant if all examples agree or there are none."""
     base_rate = examples.agg(F.mean("label")).first()[0]
     if base_rate in (None, 0, 1):
-        return customers.select(*shown, F.lit(base_rate).cast("double").alias("probability"))
+        return F.lit(base_rate).cast("double")
     model = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4, family="binomial").fit(examples)
-    return model.transform(customers).select(*shown, vector_to_array(F.col("probability"))[1].alias("probability"))
+    terms = (F.col("history")[position] * float(weight) for position, weight in enumerate(model.coefficients.toArray()))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

@@ -20,7 +20,7 @@ from tallyhouse.sources.folders import materialize
 OFFERS = 10
 
 # Everyone counts as having also bought this many products the way the average customer does.
-_PRIOR_PURCHASES = 8
+PRIOR_PURCHASES = 8
 
 # The shelf that holds every product. No cleansed category is empty.
 _ALL_PRODUCTS = "''"
@@ -41,9 +41,9 @@ def recommend(star: SalesStar, before: date, offers: int = OFFERS) -> DataFrame:
     places = visits.selectExpr("*", f"explode(sequence(0, owned + {offers - 1}, {_PLACES_PER_CHUNK})) as start").selectExpr(
         *visits.columns, f"explode(sequence(start, least(start + {_PLACES_PER_CHUNK}, owned + {offers}) - 1)) as place"
     )
-    liking = f"if(shelf = {_ALL_PRODUCTS}, 0, owned / shelf_buyers) + {_PRIOR_PURCHASES} / {max(purchase_count, 1)}"
+    liking = f"if(shelf = {_ALL_PRODUCTS}, 0, owned / shelf_buyers) + {PRIOR_PURCHASES} / {max(purchase_count, 1)}"
     candidates = lookup(places, shelves, ["shelf", "place"], "inner", ["customer"]).selectExpr(
-        "customer", "product", f"buyers * ({liking}) / (owned_in_all + {_PRIOR_PURCHASES}) as score"
+        "customer", "product", f"buyers * ({liking}) / (owned_in_all + {PRIOR_PURCHASES}) as score"
     )
     new = candidates.join(purchases, ["customer", "product"], "left_anti")
     scored = new.groupBy("customer", "product").agg(F.max("score").alias("score"))

@@ -8,13 +8,14 @@ their different versions, each with a count, and a finding is repeated by that c
 million resends of one transaction therefore cost a million comparisons, not a million squared.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import cache
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.entity import SEVERITIES, Entity, Field, Verdict
+from tallyhouse.entity import Entity, Field, Verdict
 from tallyhouse.functions.text import match_key
 from tallyhouse.operators.rows import repeat_rows, union_all
 from tallyhouse.operators.skew import lookup
@@ -29,9 +30,6 @@ ORPHAN = Verdict("REFERENTIAL_MISMATCH", "CRITICAL")
 NOT_FOUND_PREFIX = "NOT_FOUND_IN_ODS_"
 AUDITED_PROCESS = "STAGING_TO_ODS"
 
-# The column of a tally that counts the findings of each severity.
-ISSUE_COUNTS = {severity: f"{severity.lower()}_issues" for severity in SEVERITIES}
-
 
 def audit(staged: Layer, cleansed: Layer) -> DataFrame:
     """All findings of the staged tables: those of their field rules and of their foreign keys.
@@ -90,51 +88,20 @@ def orphan_findings(staged: DataFrame, masters: DataFrame, entity: Entity, field
     )
 
 
-def tally_findings(findings: DataFrame) -> DataFrame:
-    """Per ``table_name`` and lower-cased ``record_key``, the number of findings of each severity."""
-    counts = (F.count_if(F.col("severity_level") == severity).alias(name) for severity, name in ISSUE_COUNTS.items())
-    return findings.groupBy("table_name", F.lower("record_id").alias("record_key")).agg(*counts)
-
-
-def tally_layers(staged: Layer, cleansed: Layer) -> DataFrame:
-    """``tally_findings(audit(staged, cleansed))``, without making the field findings.
-
-    Many conflicting rows under one ID have a quadratic number of findings; counting them this way
-    takes linear time all the same.
-    """
-    tallies = [_tally_fields(staged[entity], cleansed[entity], entity) for entity in staged if entity.audited_fields]
-    tallies += [
-        orphan_findings(staged[entity], cleansed[field.refers_to], entity, field.name).select(
-            "table_name", F.lower("record_id").alias("record_key"), F.lit(1).alias(ISSUE_COUNTS[ORPHAN.severity])
-        )
-        for entity in staged
-        for field in entity.foreign_keys
-    ]
-    parts = union_all(tallies)
-    sums = (
-        F.zeroifnull(F.sum(name) if name in parts.columns else F.lit(None)).cast("long").alias(name)
-        for name in ISSUE_COUNTS.values()
-    )
-    return parts.groupBy("table_name", "record_key").agg(*sums)
+def disagrees(field: Field, cleaned: Column) -> Column:
+    """Whether the staged column of ``field`` has a finding against the cleansed value ``cleaned``."""
+    rule, original = field.audit, F.col(field.name)
+    differs = ~rule.staged_form(original).eqNullSafe(rule.cleansed_form(cleaned.cast("string")))
+    return differs & ~rule.exempt(original) if rule.exempt else differs
 
 
-def _tally_fields(staged: DataFrame, cleansed: DataFrame, entity: Entity) -> DataFrame:
-    """A staged value has one finding per cleansed row of its record, less those that agree with it."""
-    fields = entity.audited_fields
-    record_key = match_key(entity.business_id).alias("record_key")
-    values = union_all(
-        side.select(record_key, F.posexplode(F.array(*map(describe, fields))).alias("field", "value"))
-        for side, describe in ((staged, _staged_value), (cleansed, _cleansed_value))
-    )
-    agreeing = values.groupBy("record_key", "field", "value.form").agg(
-        F.count_if("value.is_cleansed").alias("cleansed"),
-        *(F.expr(f"count_if(value.severity = '{severity}') as {name}") for severity, name in ISSUE_COUNTS.items()),
-    )
-    cleansed_rows = f"(sum(cleansed) div {len(fields)})"
-    tallies = agreeing.groupBy("record_key").agg(
-        *(F.expr(f"sum({name}) * {cleansed_rows} - sum({name} * cleansed) as {name}") for name in ISSUE_COUNTS.values())
-    )
-    return tallies.where(F.greatest(*ISSUE_COUNTS.values()) > 0).withColumn("table_name", F.lit(entity.name))
+@cache
+def verdict_of(field: Field, part: Literal["issue_type", "severity"]) -> Column:
+    """One part of the verdict that the staged column of ``field`` gets if it has a finding."""
+    chosen = F.lit(getattr(field.audit.verdict, part))
+    for holds, verdict in reversed(field.audit.cases):
+        chosen = F.when(holds(F.col(field.name)), getattr(verdict, part)).otherwise(chosen)
+    return chosen
 
 
 def _cleansed_name(field: Field) -> str:
@@ -149,38 +116,12 @@ def _record_columns(entity: Entity) -> tuple[Column, Column]:
 @cache
 def _finding(field: Field) -> Column:
     """The finding of a joined pair in ``field``, or null where the two values agree."""
-    rule, original, cleaned = field.audit, F.col(field.name), F.col(_cleansed_name(field)).cast("string")
-    fails = ~rule.staged_form(original).eqNullSafe(rule.cleansed_form(cleaned))
+    cleaned = F.col(_cleansed_name(field))
     finding = F.struct(
         F.lit(field.name).alias("field_name"),
-        _verdict(field, lambda verdict: verdict.issue_type).alias("issue_type"),
-        original.alias("original_value"),
-        cleaned.alias("cleaned_value"),
-        _verdict(field, lambda verdict: verdict.severity).alias("severity_level"),
+        verdict_of(field, "issue_type").alias("issue_type"),
+        F.col(field.name).alias("original_value"),
+        cleaned.cast("string").alias("cleaned_value"),
+        verdict_of(field, "severity").alias("severity_level"),
     )
-    return F.when(fails & ~rule.exempt(original) if rule.exempt else fails, finding)
-
-
-@cache
-def _staged_value(field: Field) -> Column:
-    rule, value = field.audit, F.col(field.name)
-    severity = _verdict(field, lambda verdict: verdict.severity)
-    reportable = F.when(~rule.exempt(value), severity) if rule.exempt else severity
-    return _value(rule.staged_form(value), reportable, is_cleansed=False)
-
-
-@cache
-def _cleansed_value(field: Field) -> Column:
-    form = field.audit.cleansed_form(F.col(field.name).cast("string"))
-    return _value(form, F.lit(None).cast("string"), is_cleansed=True)
-
-
-def _value(form: Column, severity: Column, is_cleansed: bool) -> Column:
-    return F.struct(form.alias("form"), severity.alias("severity"), F.lit(is_cleansed).alias("is_cleansed"))
-
-
-def _verdict(field: Field, part: Callable[[Verdict], str]) -> Column:
-    chosen = F.lit(part(field.audit.verdict))
-    for holds, verdict in reversed(field.audit.cases):
-        chosen = F.when(holds(F.col(field.name)), part(verdict)).otherwise(chosen)
-    return chosen
+    return F.when(disagrees(field, cleaned), finding)

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import percentage, total
-from tallyhouse.operators.audit import ISSUE_COUNTS, Layer
+from tallyhouse.operators.audit import Layer
 from tallyhouse.operators.rows import union_all
+from tallyhouse.operators.tallies import ISSUE_COUNTS
 from tallyhouse.run import Run
 from tallyhouse.sources.schemas import SUMMARY
 
@@ -13,9 +14,9 @@ from tallyhouse.sources.schemas import SUMMARY
 def summarize(staged: Layer, tallies: DataFrame, run: Run) -> DataFrame:
     """One row per staged table, even an empty one: its clean records and its findings by severity.
 
-    ``tallies`` has a row per flagged record, as :func:`~tallyhouse.operators.audit.tally_findings`
-    gives them. Clean records are staged *rows* less flagged business *IDs*, so two faulty rows that
-    share an ID leave one clean record.
+    ``tallies`` has a row per flagged record, as :mod:`tallyhouse.operators.tallies` makes them. Clean
+    records are staged *rows* less flagged business *IDs*, so two faulty rows that share an ID leave one
+    clean record.
     """
     staged_rows = [
         rows.agg(F.lit(entity.name).alias("table_name"), F.count("*").alias("total_records"))

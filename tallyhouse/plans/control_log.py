@@ -1,19 +1,20 @@
 """The control log: one entry per stage execution."""
 
+import io
 import time
 import uuid
 from collections.abc import Callable
 from dataclasses import astuple, dataclass, replace
 from datetime import datetime
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
 
 from tallyhouse.run import utc_now
-from tallyhouse.sources.literals import literal_frame
-from tallyhouse.sources.schemas import TEXT
-from tallyhouse.sources.tables import PartitionedTable
+from tallyhouse.sources.folders import write_file
+from tallyhouse.sources.literals import arrow_table
+from tallyhouse.sources.tables import StoredTable
 
 # The statuses of an entry.
 RUNNING = "RUNNING"
@@ -37,13 +38,15 @@ class _Entry:
         return replace(self, status=status, end_time=max(self.start_time, utc_now()), **outcome)
 
 
-class ControlLog(PartitionedTable):
-    """Each entry has a subfolder of its own, so ending a stage rewrites that entry and no other.
+class ControlLog(StoredTable):
+    """Each entry is a Parquet file of its own, so ending a stage replaces that entry and no other.
 
-    An entry's ``id`` is its start in microseconds, which orders executions without reading the log.
+    Entries are written without a Spark job: a failure must get into the log even when the cluster is
+    what failed. An entry's ``id`` is its start in microseconds, which orders executions without a read.
     """
 
-    partition = StructField("execution", TEXT)
+    def read(self) -> DataFrame:
+        return self._scan(self.location, self.schema, recursiveFileLookup=True)
 
     def record(self, process_name: str, run_id: str, work: Callable[[], int]) -> int:
         """Log ``work`` as RUNNING, do it, and log the number of rows it returns or the error it raises.
@@ -63,7 +66,7 @@ class ControlLog(PartitionedTable):
 
     def import_entries(self, entries: DataFrame) -> int:
         """Take over the log of an earlier installation, replacing any that was taken over before."""
-        return self._overwrite(self._location_of("imported"), entries)
+        return self._overwrite(f"{self.location}/imported", entries)
 
     def latest_entries(self, count: int) -> list[Row]:
         """The last ``count`` entries made by runs of this library, newest first."""
@@ -73,5 +76,6 @@ class ControlLog(PartitionedTable):
         return own.select("audit_run_id", "process_name", "status").take(count)
 
     def _store(self, execution: str, entry: _Entry) -> None:
-        row = literal_frame(self.spark, [astuple(entry)], self.schema)
-        self._replace_partitions(row, F.lit(execution), gather=False)
+        contents = io.BytesIO()
+        pq.write_table(arrow_table([astuple(entry)], self.schema), contents)
+        write_file(self.spark, self.location, f"execution-{execution}.parquet", contents.getvalue())

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import total
 from tallyhouse.functions.text import is_missing
-from tallyhouse.operators.audit import tally_layers
 from tallyhouse.operators.rows import union_all
 from tallyhouse.operators.skew import lookup
+from tallyhouse.operators.tallies import tally_load
 from tallyhouse.plans import incremental, quarantine, star
 from tallyhouse.plans.load import Load, run_load
 from tallyhouse.plans.warehouse import Warehouse
@@ -102,7 +102,7 @@ def dq_summary(spark: SparkSession, source: str, warehouse: str | None = None, r
     """Store and return the run's quality summary. The findings are only counted, not stored."""
     extract, house = Extract.from_folder(spark, source), Warehouse.open(spark, warehouse)
     staged = extract.staged_layer(house.entities, run)
-    Load(house, run).summarize(staged, tally_layers(staged, extract.cleansed_layer(house.entities, run)))
+    Load(house, run).summarize(staged, tally_load(staged, extract.cleansed_layer(house.entities, run)))
     return house.summary.read_run(run.run_id)
 
 
@@ -222,7 +222,7 @@ def quality_gated_load(spark: SparkSession, source: str, warehouse: str | None =
     """Publish the transactions without serious findings, hold back the rest, and tell where each one went."""
     extract = Extract.from_folder(spark, source)
     cleansed = extract.cleansed_layer(SALES_ENTITIES)
-    tallies = tally_layers(extract.staged_layer([TRANSACTIONS]), cleansed)
+    tallies = tally_load(extract.staged_layer([TRANSACTIONS]), cleansed)
     tables = quarantine.gate_rows(Warehouse.open(spark, warehouse), cleansed[TRANSACTIONS], tallies, TRANSACTIONS)
     return union_all(
         table.read().selectExpr("id", "transaction_id", "finding_count", "worst_severity", f"'{name}' as destination")

@@ -10,9 +10,10 @@ from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators.audit import Layer, audit, stamp_findings, tally_findings
+from tallyhouse.operators.audit import Layer, audit, stamp_findings
 from tallyhouse.operators.cleansing import cleanse
 from tallyhouse.operators.summary import summarize
+from tallyhouse.operators.tallies import tally_findings
 from tallyhouse.plans.control_log import COMPLETED
 from tallyhouse.plans.star import customer_dimension, product_dimension, sales_facts
 from tallyhouse.plans.warehouse import Warehouse

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.entity import SERIOUS_SEVERITIES, Entity
 from tallyhouse.functions.text import is_blank, is_missing, match_key
-from tallyhouse.operators.audit import ISSUE_COUNTS
 from tallyhouse.operators.skew import lookup
+from tallyhouse.operators.tallies import ISSUE_COUNTS
 from tallyhouse.plans.load import SOURCE_TO_STAGING, STAGING_TO_ODS
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.session import for_each

@@ -12,6 +12,7 @@ from tallyhouse.plans.control_log import ControlLog
 from tallyhouse.quality.views import register_views
 from tallyhouse.retail import ENTITIES, SUPPLIERS
 from tallyhouse.sources import schemas
+from tallyhouse.sources.extracts import read_history
 from tallyhouse.sources.folders import scratch_folder
 from tallyhouse.sources.literals import literal_frame
 from tallyhouse.sources.tables import RunHistory, StoredTable, Table
@@ -73,6 +74,12 @@ class Warehouse:
         """The stored ODS tables."""
         return {entity: table.read() for entity, table in self.ods.items()}
 
+    def import_history(self, folder: str) -> None:
+        """Take over the control tables of an earlier installation. Doing so twice changes nothing."""
+        self.findings.import_runs(read_history(self.spark, folder, "audit_history"))
+        self.summary.import_runs(read_history(self.spark, folder, "summary_history"))
+        self.log.import_entries(read_history(self.spark, folder, "control_log_history"))
+
     def register_quality_views(self) -> None:
         """Offer the three quality views to SQL, over the history as it is stored now."""
         register_views(self.findings.read(), self.summary.read())

@@ -50,11 +50,12 @@ def defect_lifecycle(findings: DataFrame) -> DataFrame:
 
 def quality_changes(summaries: DataFrame, sharp_drop_points: float = SHARP_DROP_POINTS) -> DataFrame:
     """Each summary row's clean percentage against the table's last known one, with sharp drops flagged."""
-    shown = ["id", "audit_run_id", "table_name", "data_quality_percentage"]
+    identity = [name for name in ("id", "audit_run_id") if name in summaries.columns]
+    shown = [*identity, "table_name", "data_quality_percentage"]
     compared = with_running(
         summaries.select(*shown, "audit_timestamp"),
         ["table_name"],
-        ["audit_timestamp", "id"],
+        ["audit_timestamp", *identity],
         previous_percentage=last_before("data_quality_percentage"),
     )
     change = F.col("data_quality_percentage") - F.col("previous_percentage")
@@ -116,11 +117,13 @@ def estimate_flagged_records(findings: DataFrame) -> DataFrame:
 def sample_findings(findings: DataFrame, per_kind: int = SAMPLE_PER_KIND, seed: int = 1) -> DataFrame:
     """Draw ``per_kind`` findings of every kind, so that rare kinds are seen too, and add the ``kind_size``.
 
-    The draw is a seeded hash of ``id``, so it depends on neither the order nor the layout of the rows.
-    Spark keeps each task's best draws before the shuffle, so a common kind overloads no task.
+    The draw is a seeded hash of ``id``, or of the whole row if there is none, so it depends on neither the
+    order nor the layout of the rows. Spark keeps each task's best draws before the shuffle, so a common
+    kind overloads no task.
     """
     kind = ["table_name", "field_name", "issue_type"]
-    by_lot = Window.partitionBy(*kind).orderBy(F.xxhash64(F.lit(seed), "id"), "id")
+    identity = ["id"] if "id" in findings.columns else findings.columns
+    by_lot = Window.partitionBy(*kind).orderBy(F.xxhash64(F.lit(seed), *identity), *identity)
     drawn = findings.withColumn("_draw", F.row_number().over(by_lot)).where(F.col("_draw") <= per_kind)
     sizes = findings.groupBy(*kind).agg(F.count("*").alias("kind_size"))
     return drawn.join(sizes, kind).select(*findings.columns, "kind_size")

@@ -20,6 +20,21 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def write_file(spark: SparkSession, folder: str, name: str, contents: bytes) -> None:
+    """Write or replace one small file in such a way that no reader ever sees a part of it."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    file_system, target = _resolve(spark, f"{folder}/{name}")
+    draft = hadoop.Path(f"{folder}/_{name}")
+    stream = file_system.create(draft)
+    try:
+        stream.write(contents)
+    finally:
+        stream.close()
+    overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    overwrite[0] = hadoop.Options.Rename.OVERWRITE
+    hadoop.FileUtil.rename(file_system, draft, target, overwrite)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every machine of the cluster can reach.
 

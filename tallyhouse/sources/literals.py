@@ -8,12 +8,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
+def arrow_table(rows: Iterable[Sequence], schema: StructType) -> pa.Table:
+    """An Arrow table of the given rows, which list their values in the order of ``schema``."""
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], to_arrow_schema(schema))
+
+
 def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
-    """A frame of the given rows, which list their values in the order of ``schema``."""
+    """A frame of the given rows."""
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:

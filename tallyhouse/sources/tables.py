@@ -40,10 +40,10 @@ class StoredTable:
         """The stored rows."""
         return self._scan(self.location, self.schema)
 
-    def _scan(self, location: str, schema: StructType) -> DataFrame:
+    def _scan(self, location: str, schema: StructType, **options: object) -> DataFrame:
         if not folders.exists(self.spark, location):
             return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(location)
+        return self.spark.read.schema(schema).parquet(location, **options)
 
     def _overwrite(self, location: str, rows: DataFrame) -> int:
         written = Observation()
@@ -72,12 +72,12 @@ class PartitionedTable(StoredTable):
     def _location_of(self, value: object) -> str:
         return f"{self.location}/{self.partition.name}={value}"
 
-    def _replace_partitions(self, rows: DataFrame, value: Column, gather: bool = True) -> None:
+    def _replace_partitions(self, rows: DataFrame, value: Column) -> None:
         """Replace just those subfolders for which there are rows. They are swapped in when the job commits."""
         placed = conform(rows, self.schema).withColumn(self.partition.name, value)
         # Rebalancing gives a small partition one file and still spreads a large one over many tasks.
-        writer = (placed.hint("rebalance", self.partition.name) if gather else placed).write
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.location, "overwrite", self.partition.name)
+        writer = placed.hint("rebalance", self.partition.name).write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.location, "overwrite", self.partition.name)
 
 
 class RunHistory(PartitionedTable):

@@ -12,9 +12,14 @@ _USES = "-- uses:"
 _PACKAGE = Path(__file__).parent
 
 
+def statement_files(more_folders: Iterable[Path] = ()) -> dict[str, Path]:
+    """The file of each statement, by name."""
+    return {path.stem: path for folder in (*_PACKAGE.glob("*/sql"), *more_folders) for path in folder.glob("*.sql")}
+
+
 def statement(name: str, more_folders: Iterable[Path] = ()) -> str:
     """The statement ``name``, preceded by all that it builds on as common table expressions."""
-    files = {path.stem: path for folder in (*_PACKAGE.glob("*/sql"), *more_folders) for path in folder.glob("*.sql")}
+    files = statement_files(more_folders)
     texts: dict[str, str] = {}
 
     def include(needed: str) -> None:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.entity import Entity
+from tallyhouse.retail import TRANSACTIONS
 from tallyhouse.sources.tables import StoredTable
 
 # State holds a row per transaction ever seen, so it lives on disk unless the session says otherwise.
@@ -33,9 +34,10 @@ def batch_stamp() -> Column:
 
 
 class StreamJob(ABC):
-    """Keeps ``table`` current from a stream of raw rows. Its progress is kept in the same shared folder."""
+    """Keeps ``table`` current from a stream of ``entity``'s raw rows. Its progress is kept in the same folder."""
 
     output_mode: ClassVar[str] = "append"
+    entity: Entity = TRANSACTIONS
     table: StoredTable
 
     @abstractmethod
