@@ -28,8 +28,7 @@ def is_blank(text: Column | str) -> Column:
 
 def trim_to_null(text: Column | str) -> Column:
     """The trimmed text, or null where it is blank."""
-    trimmed = F.trim(text)
-    return F.when(trimmed != "", trimmed)
+    return F.nullif(F.trim(text), F.lit(""))
 
 
 def match_key(business_id: Column | str) -> Column:
@@ -52,6 +51,11 @@ def shape_of(text: Column | str) -> Column:
     return F.regexp_replace(F.regexp_replace(text, "[0-9]", "9"), "[A-Za-z]+", "A")
 
 
+def checksum(*columns: Column | str) -> Column:
+    """A cheap 64-bit hash for telling two versions of one row apart. Null, empty and padded values all differ."""
+    return F.xxhash64(*(part for column in columns for part in (F.isnull(column), column)))
+
+
 def fingerprint(*columns: Column | str) -> Column:
-    """A SHA-256 digest of text columns, in which null, empty and padded values all differ."""
+    """A SHA-256 digest of text columns, wide enough to stand in for them as a key in a table of any size."""
     return F.unhex(F.sha2(F.to_json(F.array(*columns)), 256))

@@ -24,7 +24,7 @@ from tallyhouse.sources.extracts import Extract
 # The customer columns that the load leaves as unchecked text: the rule that types each, and its flag.
 CUSTOMER_TYPING = {
     "annual_income": (repairs.Money(Decimal(retail.DEFAULT_INCOME)), "income_defaulted"),
-    "total_orders": (repairs.WholeNumber(int(retail.DEFAULT_ORDERS), least=0), "orders_defaulted"),
+    "total_orders": (repairs.WholeNumber(int(retail.DEFAULT_ORDERS), allow_zero=True), "orders_defaulted"),
     "registration_date": (repairs.CalendarDate(date.fromisoformat(retail.DEFAULT_DATE)), "date_defaulted"),
 }
 

@@ -106,22 +106,25 @@ def number_rows(rows: DataFrame, name: str, order_by: Sequence[Column | str]) ->
     return counted.withColumn(name, F.col(name) + 1).drop("_one")
 
 
-def surrogate_keys(rows: DataFrame, name: str, order_by: Sequence[str] = ("id",), after: int = 0) -> DataFrame:
+def surrogate_keys(
+    rows: DataFrame, name: str, order_by: Sequence[str] = ("id",), after: int = 0, ids: DataFrame | None = None
+) -> DataFrame:
     """Number the rows without gaps, from ``after`` + 1 on, in a new first column ``name``.
 
     ``order_by`` must order the rows fully and lead with an integer row ID. Slices are fixed ranges of
     that ID, so the keys depend neither on the layout of the input nor on task retries. Unlike
-    :func:`number_rows`, this shuffles the rows once and stores no copy of them.
+    :func:`number_rows`, this shuffles the rows once and stores no copy of them. A first pass reads only
+    the IDs, from ``ids`` if given: a cheaper frame that has each ID exactly as often as ``rows``.
     """
-    sliced = rows.withColumn(_ID_RANGE, F.shiftright(order_by[0], _ID_BITS_PER_SLICE).cast("long"))
-    sizes = sliced.groupBy(_ID_RANGE).count()
+    id_range = F.shiftright(order_by[0], _ID_BITS_PER_SLICE).cast("long").alias(_ID_RANGE)
+    sizes = (rows if ids is None else ids).groupBy(id_range).count()
     known = sizes.orderBy(_ID_RANGE).limit(MOST_BROADCAST_SLICES + 1).collect()
     if len(known) <= MOST_BROADCAST_SLICES:
         offsets = _broadcast_offsets(rows.sparkSession, _ID_RANGE, known)
     else:
         offsets = with_total_before(materialize(sizes), _OFFSET, [_ID_RANGE], "count").drop("count")
     inside = F.row_number().over(Window.partitionBy(_ID_RANGE).orderBy(*order_by))
-    numbered = sliced.withColumn(_POSITION, inside).join(offsets, _ID_RANGE)
+    numbered = rows.select("*", id_range).withColumn(_POSITION, inside).join(offsets, _ID_RANGE)
     return numbered.select((F.col(_OFFSET) + F.col(_POSITION) + after).alias(name), *rows.columns)
 
 

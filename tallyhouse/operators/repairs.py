@@ -94,21 +94,20 @@ class Money(Repair):
     default: Decimal = Decimal("10.00")
 
     def read(self, text: Column) -> Column:
-        value = read_money(text)
-        return F.when(value > 0, value)
+        return F.nullifzero(read_money(text))
 
 
 @dataclass(frozen=True)
 class WholeNumber(Repair):
-    """Digits worth at least ``least`` that fit a 32-bit integer."""
+    """Digits that fit a 32-bit integer and, unless ``allow_zero`` is set, are worth more than zero."""
 
     data_type: ClassVar[DataType] = IntegerType()
     default: int = 1
-    least: int = 1
+    allow_zero: bool = False
 
     def read(self, text: Column) -> Column:
         value = read_whole_number(text)
-        return F.when(value >= self.least, value)
+        return value if self.allow_zero else F.nullifzero(value)
 
 
 @dataclass(frozen=True)

@@ -19,8 +19,9 @@ def one_edit_pairs(rows: DataFrame, key: str, text: str, block: Sequence[str]) -
     rest = F.expr(f"if(position = 0, {text}, overlay({text}, '', position, 1))")
     filed = rows.withColumn("position", position).select(key, "position", *_wide_hash(*block, rest))
     left, right = (filed.toDF(side, f"position_{side}", "high", "low") for side in "ab")
-    met = left.join(right, ["high", "low"]).where("a < b and (position_a in (position_b, 0) or position_b = 0)")
-    return met.select("a", "b").distinct()
+    # Spark's size estimate overlooks the explosion, and could otherwise lead it to broadcast one side.
+    met = left.join(right.hint("merge"), ["high", "low"])
+    return met.where("a < b and (position_a in (position_b, 0) or position_b = 0)").select("a", "b").distinct()
 
 
 def _wide_hash(*columns: Column | str) -> list[Column]:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frequent import frequent_values
+from tallyhouse.sources.folders import materialize
 
 # A hot key is cut into pieces of a quarter of an average shuffle partition, so that pieces which
 # meet in one partition do little harm.
@@ -24,6 +25,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
+def with_true_size(table: DataFrame) -> DataFrame:
+    """Store a table that Spark overestimates, such as a rare filter's result, so that it may be broadcast after all."""
+    return table if fits_broadcast(table) else materialize(table)
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """The hashes of the few hundred keys at most that would overload a task, and the pieces each needs."""
     pieces = _PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -70,9 +76,9 @@ def lookup(
 ) -> DataFrame:
     """``rows.join(table, on, how)`` for rows whose keys may be badly skewed.
 
-    Nothing is forced into a broadcast. If ``table`` is small enough Spark broadcasts it anyway;
-    otherwise one pass over the key columns finds the hot keys and the join is salted. Where ``rows``
-    is costly to compute, ``keys_from`` names a cheaper frame with the same keys for that pass.
+    Nothing is forced into a broadcast. If ``table`` is within the session's limit Spark broadcasts it
+    anyway; otherwise one pass over the key columns finds the hot keys and the join is salted. Where
+    ``rows`` is costly to compute, ``keys_from`` names a cheaper frame with the same keys for that pass.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):

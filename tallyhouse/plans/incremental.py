@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.entity import Entity
-from tallyhouse.functions.text import fingerprint, is_blank
+from tallyhouse.functions.text import checksum, is_blank
 from tallyhouse.operators.cleansing import cleanse
 from tallyhouse.operators.ordering import surrogate_keys
 from tallyhouse.operators.staging import stage
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.run import Run
 from tallyhouse.sources.folders import materialize
-from tallyhouse.sources.schemas import BYTES, DIM_PRODUCT, LONG, TEXT, schema_of
+from tallyhouse.sources.schemas import DIM_PRODUCT, LONG, TEXT, schema_of
 from tallyhouse.sources.tables import KeyedTable, by_range
 
 # What happened to a row since the load before.
@@ -42,28 +42,28 @@ def row_changes(before: DataFrame, after: DataFrame, entity: Entity) -> DataFram
 
 
 def merged_ods_table(warehouse: Warehouse, entity: Entity) -> KeyedTable:
-    """The cleansed table that :func:`merge_extract` keeps. Each row carries a digest of its raw text."""
-    schema = schema_of(entity.ods_schema, raw_fingerprint=BYTES)
+    """The cleansed table that :func:`merge_extract` keeps. Each row carries a checksum of its raw text."""
+    schema = schema_of(entity.ods_schema, raw_checksum=LONG)
     return KeyedTable(warehouse.spark, warehouse.layer("incremental"), f"ods_{entity.name}", schema, "id", by_range())
 
 
 def merge_extract(table: KeyedTable, raw: DataFrame, entity: Entity, run: Run) -> None:
     """Bring a cleansed table up to date with a full extract, cleansing only new and edited rows.
 
-    Edits are recognised by the stored digests, so the earlier extract is not needed, unchanged rows
+    Edits are recognised by the stored checksums, so the earlier extract is not needed, unchanged rows
     keep their ``processed_timestamp``, and merging the same extract again rewrites nothing.
     """
-    arrived = raw.where(~is_blank(entity.business_id)).withColumn("raw_fingerprint", fingerprint(*entity.field_names))
+    arrived = raw.where(~is_blank(entity.business_id)).withColumn("raw_checksum", checksum(*entity.field_names))
 
     def cleansed(rows: DataFrame) -> DataFrame:
-        return cleanse(stage(rows, entity, run), entity, run, "raw_fingerprint")
+        return cleanse(stage(rows, entity, run), entity, run, "raw_checksum")
 
     if not table.exists():
         table.merge(cleansed(arrived))
         return
-    stored = table.read().select("id", F.col("raw_fingerprint").alias("stored_fingerprint"))
-    changes = materialize(arrived.join(stored, "id", "full").where("raw_fingerprint is distinct from stored_fingerprint"))
-    gone = F.isnull("raw_fingerprint")
+    stored = table.read().selectExpr("id", "raw_checksum as stored_checksum")
+    changes = materialize(arrived.join(stored, "id", "full").where("raw_checksum is distinct from stored_checksum"))
+    gone = F.isnull("raw_checksum")
     table.merge(cleansed(changes.where(~gone)), deletes=changes.where(gone))
 
 
@@ -79,18 +79,23 @@ def upsert_products(table: KeyedTable, ods_products: DataFrame) -> None:
     New rows continue after the greatest stored key. A row that left the source stays as RETIRED, so no
     key is ever changed, removed or reused. ``change_type`` tells what the latest upsert did to a row.
     """
-    stored = table.read()
-    old = stored.select("id", "product_key", F.col("change_type").alias("was"), F.struct(*_PRODUCT_ATTRIBUTES).alias("old"))
-    new = ods_products.select("id", F.struct(*_PRODUCT_ATTRIBUTES).alias("new"))
+    if not table.exists():
+        table.merge(surrogate_keys(ods_products, "product_key").withColumn("change_type", F.lit(INSERTED)))
+        return
+    stored, attributes = table.read(), F.struct(*_PRODUCT_ATTRIBUTES)
+    old = stored.select("id", "product_key", F.col("change_type").alias("was"), attributes.alias("old"))
+    new = ods_products.select("id", attributes.alias("new"))
     change_type = (
         F.when(F.isnull("old"), INSERTED)
         .when(F.isnull("new"), RETIRED)
         .when(F.col("old") == F.col("new"), UNCHANGED)
         .otherwise(UPDATED)
     )
-    compared = old.join(new, "id", "full").withColumns({"change_type": change_type, "kept": F.coalesce("new", "old")})
     changes = materialize(
-        compared.where("change_type is distinct from was or old != new").select("product_key", "id", "kept.*", "change_type")
+        old.join(new, "id", "full")
+        .withColumns({"change_type": change_type, "kept": F.coalesce("new", "old")})
+        .where("change_type is distinct from was or old != new")
+        .select("product_key", "id", "kept.*", "change_type")
     )
     last_key = stored.agg(F.max("product_key")).first()[0] or 0
     inserted = surrogate_keys(changes.where("product_key is null").drop("product_key"), "product_key", after=last_key)

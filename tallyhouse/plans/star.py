@@ -10,8 +10,8 @@ from tallyhouse.functions.numbers import AMOUNT
 from tallyhouse.functions.text import match_key
 from tallyhouse.operators.conform import conform
 from tallyhouse.operators.ordering import first_after, last_before, surrogate_keys, total_before, with_running
-from tallyhouse.operators.rows import newest_per_key
-from tallyhouse.operators.skew import lookup
+from tallyhouse.operators.rows import newest_per_key, repeat_rows
+from tallyhouse.operators.skew import lookup, with_true_size
 from tallyhouse.retail import CUSTOMERS, PRODUCTS
 from tallyhouse.session import for_each
 from tallyhouse.sources.extracts import Extract
@@ -75,7 +75,15 @@ def sourced_facts(ods_transactions: DataFrame, dim_customer: DataFrame, dim_prod
 def sales_facts(ods_transactions: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
     """The sales facts, keyed 1 to N by transaction row, customer key and product key."""
     facts = sourced_facts(ods_transactions, dim_customer, dim_product)
-    return conform(surrogate_keys(facts, "sale_key", ["id", "customer_key", "product_key"]), FACT_SALES)
+    # How many facts a sale has depends only on repeated master IDs, which can be broadcast for far longer.
+    ids = with_dimension_keys(ods_transactions, _repeats(dim_customer, "customer"), _repeats(dim_product, "product"))
+    return conform(surrogate_keys(facts, "sale_key", ["id", "customer_key", "product_key"], ids=ids), FACT_SALES)
+
+
+def _repeats(dimension: DataFrame, role: str) -> DataFrame:
+    """A stand-in for a dimension, with as many rows for each repeated business ID and none for the others."""
+    sizes = dimension.groupBy(match_key(f"{role}_id").alias(f"{role}_id")).count()
+    return with_true_size(repeat_rows(sizes.where("count > 1"), "count")).withColumn(f"{role}_key", F.lit(0))
 
 
 def deduplicated_facts(transactions: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:

@@ -1,7 +1,6 @@
 """Declared schemas of the star and control tables. Those of the source entities follow from their fields."""
 
 from pyspark.sql.types import (
-    BinaryType,
     DataType,
     DateType,
     DecimalType,
@@ -16,7 +15,6 @@ from pyspark.sql.types import (
 from tallyhouse.functions.numbers import AMOUNT
 
 TEXT = StringType()
-BYTES = BinaryType()
 INT = IntegerType()
 LONG = LongType()
 DATE = DateType()

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.functions.dates import read_date
 from tallyhouse.functions.numbers import PRICE, percentage, read_decimal
-from tallyhouse.functions.text import fingerprint, shape_of
+from tallyhouse.functions.text import checksum, fingerprint, shape_of
 from tallyhouse.operators import repairs
 from tallyhouse.operators.conform import conform
 from tallyhouse.retail import CUSTOMERS, ENTITIES, PRODUCTS, SUPPLIERS, TRANSACTIONS
@@ -166,10 +166,11 @@ def test_conform_orders_converts_drops_and_defaults(spark):
     assert conform(shaped, schema, {"undefaulted": "unused"}) is shaped
 
 
-def test_fingerprints_tell_null_empty_and_shifted_text_apart(spark):
+@pytest.mark.parametrize("digest", [checksum, fingerprint])
+def test_digests_tell_null_empty_and_shifted_text_apart(spark, digest):
     pairs = [(None, "a"), ("a", None), ("", "a"), ("a", ""), ("null", "a"), (" ", "a"), ('","', "a")]
     rows = literal_frame(spark, pairs, "a string, b string")
-    assert len(rows_of(rows.select(fingerprint("a", "b").alias("digest")))) == len(pairs)
+    assert len(rows_of(rows.select(digest("a", "b").alias("digest")))) == len(pairs)
 
 
 def test_percentages_go_half_up_and_are_null_of_nothing(spark):
