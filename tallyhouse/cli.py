@@ -12,6 +12,7 @@ from tallyhouse.marts import jobs as mart_jobs
 from tallyhouse.matching import jobs as matching_jobs
 from tallyhouse.models import jobs as model_jobs
 from tallyhouse.plans import jobs as load_jobs
+from tallyhouse.plans.integrity import check_integrity
 from tallyhouse.plans.load import AUDIT_ORDERS, run_load
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.quality import jobs as quality_jobs
@@ -70,6 +71,23 @@ def _load(options: argparse.Namespace) -> None:
     house.spark.table(LATEST_SUMMARY_VIEW).show(truncate=False)
 
 
+def _verify(options: argparse.Namespace) -> None:
+    """Check a warehouse's keys and copies after a load, and fail if any check is violated."""
+    house = Warehouse(_session(), options.warehouse)
+    latest = house.log.latest_entries(1)
+    if not latest:
+        raise SystemExit(f"Nothing has been loaded into {options.warehouse}")
+    violated = check_integrity(house, latest[0].audit_run_id).where("violations > 0").collect()
+    if violated:
+        raise SystemExit("\n".join(f"{table}: {check} has {count} violations" for table, check, count in violated))
+    print("All checks passed")
+
+
+def _add_to_catalog(options: argparse.Namespace) -> None:
+    """Enter a warehouse's tables in the session's catalog, with one database per layer."""
+    Warehouse(_session(), options.warehouse).add_to_catalog(options.prefix)
+
+
 def _sql(options: argparse.Namespace) -> None:
     """Query a warehouse's tables and quality views."""
     spark = _session()
@@ -137,6 +155,9 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--rows", type=int, default=20, help="how many rows to print without --output")
 
     command("jobs", _jobs)
+    command("verify", _verify, "warehouse")
+    catalog = command("add-to-catalog", _add_to_catalog, "warehouse")
+    catalog.add_argument("--prefix", default="retail", help="databases are named <prefix>_<layer>; default: retail")
     command("import-files", _import_files, "deliveries", "source")
     command("import-history", _import_history, "source", "warehouse")
 

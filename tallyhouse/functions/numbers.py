@@ -3,6 +3,8 @@
 Every cast sits behind a pattern, because a cast alone also takes padding, signs and non-ASCII digits.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -11,7 +13,11 @@ from tallyhouse.functions.text import matches_wholly
 
 # The spellings that cleansing accepts for whole numbers and for money.
 DIGITS_PATTERN = "[0-9]+"
-MONEY_PATTERN = r"[0-9]+(?:\.[0-9]*)?"
+MONEY_PATTERN = r"[0-9]++\.?+[0-9]*+"
+
+# Digits worth more than zero, and money that rounds to zero cents.
+POSITIVE_DIGITS_PATTERN = "0*+[1-9][0-9]*+"
+ZERO_MONEY_PATTERN = r"0++\.?+(?:0*+|00[0-4][0-9]*+)"
 
 # Any decimal number, with optional sign, exponent and surrounding white space.
 DECIMAL_PATTERN = r"\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*"
@@ -28,7 +34,7 @@ def is_digits(text: Column) -> Column:
 
 def is_positive_digits(text: Column) -> Column:
     """Whether the untrimmed text is digits worth more than zero, however many there are."""
-    return matches_wholly(text, "0*[1-9][0-9]*")
+    return matches_wholly(text, POSITIVE_DIGITS_PATTERN)
 
 
 def read_whole_number(text: Column) -> Column:
@@ -36,11 +42,24 @@ def read_whole_number(text: Column) -> Column:
     return F.when(is_digits(text), text.try_cast("int"))
 
 
+def read_positive_number(text: Column) -> Column:
+    """As :func:`read_whole_number`, but null for zero too."""
+    return F.when(is_positive_digits(text), text.try_cast("int"))
+
+
 def read_money(text: Column) -> Column:
     """Digits with an optional fraction as a price, rounded half up; null if malformed or too large."""
     return F.when(matches_wholly(text, MONEY_PATTERN), text.try_cast(PRICE))
 
 
+def read_positive_money(text: Column) -> Column:
+    """As :func:`read_money`, but null for what rounds to zero too.
+
+    The pattern rules zero out, because Spark would match and cast twice to test the result instead.
+    """
+    return F.when(matches_wholly(text, rf"(?!{ZERO_MONEY_PATTERN}\z){MONEY_PATTERN}"), text.try_cast(PRICE))
+
+
 def read_decimal(text: Column, target: DecimalType) -> Column:
     """Any decimal number, rounded half up to ``target``; null if malformed or too large."""
     number = F.regexp_extract(text, rf"\A{DECIMAL_PATTERN}\z", 1)
@@ -51,6 +70,13 @@ def read_decimal(text: Column, target: DecimalType) -> Column:
     return F.when(vanishes, F.lit(0).cast(target)).when(may_fit, number.try_cast(target))
 
 
+def mapped_integer(key: Column, mapping: Mapping[int, int], default: int) -> Column:
+    """Look an integer up in a short table that becomes part of the plan."""
+    entries = ", ".join(f"{int(known)}L, {int(value)}L" for known, value in mapping.items())
+    table = F.expr(f"map({entries})").cast("map<long, long>")
+    return F.coalesce(F.try_element_at(table, key.cast("long")), F.lit(default))
+
+
 def money_total(amount: Column | str) -> Column:
     """Aggregate: the sum of the non-null amounts, 0 without any."""
     return F.coalesce(F.sum(amount), F.lit(0)).cast(MONEY_TOTAL)

@@ -60,7 +60,8 @@ def approx_amount_quantiles(spark: SparkSession, source: str) -> DataFrame:
 def list_price_variance(spark: SparkSession, source: str) -> DataFrame:
     """What each product sold for, against the list price in force on the day of sale."""
     extract = Extract.from_folder(spark, source).open([PRODUCTS, TRANSACTIONS])
-    return pricing.list_price_variance(_priced(extract, TRANSACTIONS, "unit_price"), _priced(extract, PRODUCTS, "price"))
+    sales, listings = _priced(extract, TRANSACTIONS, "unit_price"), _priced(extract, PRODUCTS, "price")
+    return pricing.list_price_variance(sales, listings)
 
 
 def unit_price_outliers(spark: SparkSession, source: str) -> DataFrame:

@@ -75,9 +75,8 @@ def cohort_retention(star: SalesStar) -> DataFrame:
     )
     # Everyone in a cohort buys in its first month, so no month has more active customers.
     sized = active.withColumn("cohort_size", F.max("active_customers").over(Window.partitionBy("cohort_month")))
-    return sized.selectExpr(
-        "cohort_month", "months_since", "active_customers", "cohort_size", "active_customers / cohort_size as retention", "revenue"
-    )
+    retention = F.expr("active_customers / cohort_size as retention")
+    return sized.select("cohort_month", "months_since", "active_customers", "cohort_size", retention, "revenue")
 
 
 def top_products(star: SalesStar, count: int = TOP_PRODUCTS) -> DataFrame:
@@ -86,22 +85,30 @@ def top_products(star: SalesStar, count: int = TOP_PRODUCTS) -> DataFrame:
     month = month_of("transaction_date").alias("sale_month")
     per_buyer = dated.sales.groupBy("customer", "product", month).agg(*sales_totals())
     monthly = dated.over_buyers(per_buyer, ["product", "sale_month"])
-    described = star.products.select("product", "product_key", "product_id", "product_name", "category")
+    naming = ("product_key", "product_id", "product_name")
+    described = star.products.select("product", *naming, "category")
     contenders = lookup(described, monthly, "product", "inner", ["product_key"])
     # Spark keeps each task's best rows before the shuffle, so a large category overloads no task.
     best_first = Window.partitionBy("sale_month", "category").orderBy(F.desc("units"), F.desc("revenue"), "product_key")
     ranked = contenders.withColumn("product_rank", F.row_number().over(best_first))
     return ranked.where(F.col("product_rank") <= count).select(
-        "sale_month", "category", "product_rank", "product_key", "product_id", "product_name", "units", "revenue", "buyer_count"
+        "sale_month", "category", "product_rank", *naming, "units", "revenue", "buyer_count"
     )
 
 
 def buyer_sketches(star: SalesStar) -> DataFrame:
-    """Per category and month, the number of sales and a sketch of their buyers that is 16 KB at most."""
-    facts = star.facts(customer=["customer_key"], product=["category"])
-    complete = facts.dropna(subset=["customer_key", "category", "transaction_date"])
-    return complete.groupBy("category", month_of("transaction_date").alias("month")).agg(
-        F.sum("copies").alias("sale_count"), distinct_sketch("customer_key").alias("buyers")
+    """Per category and month, the number of sales and a sketch of their buyers that is 16 KB at most.
+
+    Sales are added up per buyer before they meet that buyer's keys, however many of both there are.
+    """
+    facts = star.where("transaction_date is not null").with_members("product", ["category"]).dropna(subset="category")
+    visits = facts.groupBy("customer", "category", month_of("transaction_date").alias("month")).agg(
+        F.sum("product_rows").alias("sales")
+    )
+    return (
+        star.for_customer_keys(visits)
+        .groupBy("category", "month")
+        .agg(F.sum("sales").alias("sale_count"), distinct_sketch("customer_key").alias("buyers"))
     )
 
 

@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 from tallyhouse.entity import Entity
 from tallyhouse.functions.numbers import money_total, total
 from tallyhouse.functions.text import match_key
-from tallyhouse.operators.skew import fits_broadcast, lookup
+from tallyhouse.operators.skew import lookup, with_true_size
 from tallyhouse.plans.star import customer_dimension, product_dimension, with_date_and_amount
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.retail import CUSTOMERS, PRODUCTS, SALES_ENTITIES, TRANSACTIONS
 from tallyhouse.sources.extracts import Extract
-from tallyhouse.sources.folders import materialize
 
 _SALE_COLUMNS = ("transaction_date", "1L as sale_count", "bigint(quantity) as units", "amount as revenue")
 
@@ -70,11 +69,11 @@ class SalesStar:
         wanted = (F.lit(True) if arrived_as is None else arrived_as).alias("wanted")
         sales = with_date_and_amount(extract.cleansed(TRANSACTIONS, wanted).where("wanted"))
         customers, products = extract.cleansed(CUSTOMERS), extract.cleansed(PRODUCTS)
-        customers = customer_dimension(customers) if CUSTOMERS in keyed else customers.withColumn("age", F.expr("int(age)"))
+        customers = customer_dimension(customers) if CUSTOMERS in keyed else customers
         products = product_dimension(products) if PRODUCTS in keyed else products
         return cls(
             sales.select("id", customer, product, *map(F.expr, _SALE_COLUMNS)),
-            customers.select("*", customer),
+            customers.withColumn("age", F.col("age").cast("int")).select("*", customer),
             products.select("*", product),
             links_repeat=True,
         )
@@ -93,12 +92,12 @@ class SalesStar:
 
         Where attributes are named, even none, ``customer_rows`` or ``product_rows`` is null for an orphan.
         """
-        joined = self._with_members(self._with_members(self.sales, "product", product), "customer", customer)
+        joined = self.with_members("customer", customer, self.with_members("product", product))
         return joined.withColumn("copies", F.expr("coalesce(customer_rows, 1) * coalesce(product_rows, 1)"))
 
     def per_customer(self, *grain: Column | str) -> DataFrame:
         """The totals that *each* dimension row of a ``customer`` link has, split by ``grain``."""
-        weighed = self._with_members(self.sales, "product", None)
+        weighed = self.with_members("product")
         return weighed.groupBy("customer", *grain).agg(*sales_totals("coalesce(product_rows, 1)"))
 
     def over_buyers(self, per_customer: DataFrame, grain: Sequence[str]) -> DataFrame:
@@ -108,15 +107,19 @@ class SalesStar:
         return buyers.groupBy(*grain).agg(*sales_totals("coalesce(customer_rows, 1)"), buyer_count)
 
     def for_customer_keys(self, per_link: DataFrame) -> DataFrame:
-        """Turn one row per ``customer`` link into one per ``customer_key``, leaving out orphans."""
+        """Repeat the few rows of each ``customer`` link once per ``customer_key``, leaving out orphans."""
         keys = self.customers.select("customer", "customer_key")
         return lookup(keys, per_link, "customer", "inner", ["customer_key"])
 
-    def _with_members(self, sales: DataFrame, link: str, attributes: Sequence[str] | None) -> DataFrame:
+    def with_members(
+        self, link: str, attributes: Sequence[str] | None = None, sales: DataFrame | None = None
+    ) -> DataFrame:
+        """The sales with the :meth:`members` of one dimension. Without ``attributes``, only repeated ones are found."""
+        sales = self.sales if sales is None else sales
         if attributes is not None:
             return lookup(sales, self.members(link, attributes), link, keys_from=self.sales)
         if not self.links_repeat:
             return sales.withColumn(f"{link}_rows", F.lit(1))
         # Only repeated IDs change a weight. They are far fewer than Spark estimates until they are stored.
         repeated = self.members(link).where(f"{link}_rows > 1")
-        return lookup(sales, repeated if fits_broadcast(repeated) else materialize(repeated), link, keys_from=self.sales)
+        return lookup(sales, with_true_size(repeated), link, keys_from=self.sales)

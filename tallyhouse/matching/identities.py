@@ -1,6 +1,6 @@
 """Probable duplicates among customers and suppliers, and the groups that chains of them form."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import fingerprint, match_key
@@ -8,8 +8,10 @@ from tallyhouse.operators.graphs import connected_components
 from tallyhouse.operators.rows import union_all
 from tallyhouse.operators.similarity import one_edit_pairs
 from tallyhouse.operators.skew import lookup
-from tallyhouse.retail import UNKNOWN_KEY, is_real_address
+from tallyhouse.plans.star import VERSIONED_ATTRIBUTES
+from tallyhouse.retail import CUSTOMERS, UNKNOWN_KEY, is_real_address
 from tallyhouse.sources.folders import materialize
+from tallyhouse.sources.schemas import DIM_CUSTOMER
 
 
 def similar_customers(customers: DataFrame) -> DataFrame:
@@ -47,6 +49,23 @@ def customer_groups(customers: DataFrame) -> DataFrame:
     return _grouped(ids.withColumn("weight", F.lit(0)), links).drop("weight").withColumnRenamed("member", "customer_id")
 
 
+def golden_customers(staged_customers: DataFrame, groups: DataFrame) -> DataFrame:
+    """One record per group of :func:`customer_groups`, with the newest real value of each attribute.
+
+    Unlike the newest row, this keeps an age or a city that a later entry left blank. An attribute that no row
+    of the person has in usable form is null, not a default.
+    """
+
+    def survivor(name: str) -> Column:
+        value = CUSTOMERS[name].repair.read(F.col(name))
+        newest = F.max(F.when(value.isNotNull(), F.struct("created_timestamp", "id", value.alias("value"))))
+        return newest["value"].cast(DIM_CUSTOMER[name].dataType).alias(name)
+
+    rows = lookup(staged_customers.withColumn("customer_id", match_key("customer_id")), groups, "customer_id", "inner")
+    persons = rows.groupBy("group_id", "group_size")
+    return persons.agg(F.count("*").alias("source_rows"), *map(survivor, VERSIONED_ATTRIBUTES))
+
+
 def supplier_groups(ods_suppliers: DataFrame) -> DataFrame:
     """Each supplier ID with the first ID, size and addresses of its group: all IDs that shared emails connect.
 
@@ -59,7 +78,7 @@ def supplier_groups(ods_suppliers: DataFrame) -> DataFrame:
     firsts = addressed.groupBy("address").agg(F.min("member").alias("first"))
     links = lookup(addressed, firsts, "address", "inner", ["member"]).select("member", "first")
     # Counting an address for its first holder only lets a group's addresses be added up.
-    shares = union_all([holders.selectExpr("member", "0 as weight"), firsts.selectExpr("first as member", "1 as weight")])
+    shares = holders.selectExpr("member", "0 as weight").union(firsts.selectExpr("first", "1"))
     ids = shares.groupBy("member").agg(F.sum("weight").alias("weight"))
     return _grouped(ids, links).toDF("supplier_id", "group_id", "group_size", "address_count")
 
@@ -83,7 +102,7 @@ def _near_profiles(profiles: DataFrame) -> DataFrame:
 
 
 def _grouped(members: DataFrame, links: DataFrame) -> DataFrame:
-    """Give each ``member`` its ``group_id`` and ``group_size``, and its group's total ``weight`` in place of its own."""
+    """Give each ``member`` its ``group_id`` and ``group_size``, and its group's total as its ``weight``."""
     components = materialize(connected_components(links.toDF("a", "b")).toDF("member", "component"))
     groups = (
         members.join(components, "member")

@@ -18,6 +18,12 @@ def customer_identity_groups(spark: SparkSession, source: str) -> DataFrame:
     return identities.customer_groups(_customers(spark, source))
 
 
+def customer_golden_records(spark: SparkSession, source: str) -> DataFrame:
+    """One record per person, with the newest real value that any of their rows has for each attribute."""
+    staged = Extract.from_folder(spark, source).staged(CUSTOMERS)
+    return identities.golden_customers(staged, customer_identity_groups(spark, source))
+
+
 def supplier_identity_groups(spark: SparkSession, source: str) -> DataFrame:
     """Supplier IDs resolved into firms, by following shared email addresses."""
     return identities.supplier_groups(Extract.from_folder(spark, source).cleansed(SUPPLIERS))

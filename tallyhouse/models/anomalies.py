@@ -34,10 +34,11 @@ def find_unusual(ods_transactions: DataFrame, tallies: DataFrame, threshold: flo
     for the customer, so neither goods sold by the dozen nor wholesale buyers are flagged. ``reason`` names
     the greater departure, and ``anomaly_score`` is its size in spreads.
     """
-    keys = {name: match_key(f"{name}_id") for name in ("customer", "product")} | {"record_key": match_key("transaction_id")}
     shown = ["id", "transaction_id", "customer_id", "product_id", "quantity", "unit_price"]
-    flagged = materialize(tallies.select("record_key"))
-    clean = materialize(lookup(ods_transactions.select(*shown).withColumns(keys), flagged, "record_key", "left_anti").drop("record_key"))
+    sales = ods_transactions.select(*shown, match_key("transaction_id").alias("record_key"))
+    unflagged = lookup(sales, materialize(tallies.select("record_key")), "record_key", "left_anti")
+    keys = {"customer": match_key("customer_id"), "product": match_key("product_id")}
+    clean = materialize(unflagged.drop("record_key")).withColumns(keys)
 
     by_product, by_customer = for_each(
         clean.sparkSession,

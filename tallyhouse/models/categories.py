@@ -38,7 +38,8 @@ def predict_categories(ods_products: DataFrame) -> DataFrame:
     sizes = examples.groupBy("category").agg(F.count("*").alias("size"))
     example_count, commonest = sizes.agg(F.sum("size"), F.max(F.struct("size", "category"))).first()
     if not example_count:
-        return products.drop("words").selectExpr("*", "string(null) as predicted_category", "double(null) as confidence")
+        no_prediction = ("string(null) as predicted_category", "double(null) as confidence")
+        return products.drop("words").selectExpr("*", *no_prediction)
 
     priors = sizes.select("category", (F.col("size") / example_count).alias("prior"))
     model = materialize(_learn_evidence(examples, priors))
@@ -58,9 +59,9 @@ def _most_probable(texts: DataFrame, model: DataFrame, commonest: str, its_prior
     """Of the categories without any evidence only the commonest can win, so it alone is added as a candidate."""
     hints = lookup(texts.withColumn("word", F.explode("words")), model, "word", "inner", ["words"]).drop("word")
     unhinted = texts.withColumns({"category": F.lit(commonest), "prior": F.lit(its_prior), "evidence": F.lit(0.0)})
-    candidates = hints.unionByName(unhinted).groupBy("words", "category", "prior").agg(F.sum("evidence").alias("evidence"))
+    candidates = hints.unionByName(unhinted).groupBy("words", "category", "prior")
+    scored = candidates.agg(F.expr("ln(prior) + sum(evidence) as log_odds"))
     # Odds are taken relative to the best candidate's, since those of a long name would overflow.
-    scored = candidates.withColumn("log_odds", F.expr("ln(prior) + evidence"))
     relative = scored.withColumn("best", F.max("log_odds").over(Window.partitionBy("words")))
     all_odds = "sum(exp(log_odds - best)) + greatest(1 - sum(prior), 0) * exp(-max(best))"
     return relative.groupBy("words").agg(

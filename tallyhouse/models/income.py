@@ -48,5 +48,5 @@ def _with_features(customers: DataFrame) -> DataFrame:
     age_terms += [f"double(age = '{stand_in}')" for stand_in in (AGE_REPAIR.default, AGE_REPAIR.too_high)]
     aged = customers.withColumn("age_terms", array_to_vector(F.array(*map(F.expr, age_terms))))
     sized = VectorSizeHint(inputCol="age_terms", size=len(age_terms), handleInvalid="optimistic").transform(aged)
-    hashed = FeatureHasher(numFeatures=_HASHED_FEATURES, inputCols=["state", "gender"], outputCol="labels").transform(sized)
-    return VectorAssembler(inputCols=["age_terms", "labels"], outputCol="features").transform(hashed)
+    hasher = FeatureHasher(numFeatures=_HASHED_FEATURES, inputCols=["state", "gender"], outputCol="labels")
+    return VectorAssembler(inputCols=["age_terms", "labels"], outputCol="features").transform(hasher.transform(sized))

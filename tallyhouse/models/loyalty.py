@@ -44,7 +44,8 @@ def predict_repeat_purchases(star: SalesStar, cutoff: date, last_day: date) -> D
     examples = customers.where("not held_out").select(
         F.expr("double(bought_again) as label"), array_to_vector(F.col("history")).alias("features")
     )
-    return customers.select("customer_key", "bought_again", "held_out", _learn_probability(examples).alias("probability"))
+    probability = _learn_probability(examples).alias("probability")
+    return customers.select("customer_key", "bought_again", "held_out", probability)
 
 
 def _learn_probability(examples: DataFrame) -> Column:

@@ -32,15 +32,8 @@ def recommend(star: SalesStar, before: date, offers: int = OFFERS) -> DataFrame:
     """For each customer who bought before ``before``, the best ``offers`` products that only others bought."""
     purchases = materialize(_purchases(star, before))
     purchase_count = purchases.count()
-    shelved = purchases.selectExpr("customer", "product", f"explode(array(category, {_ALL_PRODUCTS})) as shelf")
-    shelves = materialize(_rank_shelves(shelved))
-
-    # Looking past as many places as the customer owns on a shelf always leaves enough new products.
-    owned = shelved.groupBy("customer", "shelf").agg(F.count("*").alias("owned"))
-    visits = owned.withColumn("owned_in_all", F.max("owned").over(Window.partitionBy("customer")))
-    places = visits.selectExpr("*", f"explode(sequence(0, owned + {offers - 1}, {_PLACES_PER_CHUNK})) as start").selectExpr(
-        *visits.columns, f"explode(sequence(start, least(start + {_PLACES_PER_CHUNK}, owned + {offers}) - 1)) as place"
-    )
+    shelves = materialize(_rank_shelves(purchases))
+    places = _places_to_visit(purchases, offers)
     liking = f"if(shelf = {_ALL_PRODUCTS}, 0, owned / shelf_buyers) + {PRIOR_PURCHASES} / {max(purchase_count, 1)}"
     candidates = lookup(places, shelves, ["shelf", "place"], "inner", ["customer"]).selectExpr(
         "customer", "product", f"buyers * ({liking}) / (owned_in_all + {PRIOR_PURCHASES}) as score"
@@ -54,16 +47,32 @@ def recommend(star: SalesStar, before: date, offers: int = OFFERS) -> DataFrame:
 
 def _purchases(star: SalesStar, before: date) -> DataFrame:
     """The different pairs of a known customer and a known product, with the category of its last listing."""
-    sales = star.sales.where((F.col("transaction_date") < before) & ~F.lit(UNKNOWN_KEY).isin(F.col("customer"), F.col("product")))
+    identified = (F.col("customer") != UNKNOWN_KEY) & (F.col("product") != UNKNOWN_KEY)
+    sales = star.sales.where((F.col("transaction_date") < before) & identified)
     categories = star.products.groupBy("product").agg(F.max_by("category", "id").alias("category"))
     pairs = sales.select("customer", "product").distinct()
     known = lookup(pairs, star.members("customer"), "customer", "left_semi", ["product"], keys_from=star.sales)
     return lookup(known, categories, "product", "inner", ["customer"], keys_from=star.sales)
 
 
-def _rank_shelves(shelved: DataFrame) -> DataFrame:
+def _on_shelves(rows: DataFrame) -> DataFrame:
+    """Each row twice: for the ``shelf`` of its category and for that of all products."""
+    return rows.selectExpr("*", f"stack(2, category, {_ALL_PRODUCTS}) as shelf")
+
+
+def _places_to_visit(purchases: DataFrame, offers: int) -> DataFrame:
+    """The top of each shelf that a customer buys from. Looking past as many places as they own leaves enough."""
+    owned = _on_shelves(purchases).groupBy("customer", "shelf").agg(F.count("*").alias("owned"))
+    visits = owned.withColumn("owned_in_all", F.max("owned").over(Window.partitionBy("customer")))
+    chunk_starts = F.explode(F.expr(f"sequence(0, owned + {offers - 1}, {_PLACES_PER_CHUNK})"))
+    places = F.explode(F.expr(f"sequence(start, least(start + {_PLACES_PER_CHUNK}, owned + {offers}) - 1)"))
+    return visits.withColumn("start", chunk_starts).withColumn("place", places)
+
+
+def _rank_shelves(purchases: DataFrame) -> DataFrame:
     """Each shelf's products by ``place``, from 0 for the one with the most ``buyers``."""
-    popularity = shelved.groupBy("shelf", "product").agg(F.count("*").alias("buyers"), F.lit(1).alias("one"))
+    products = purchases.groupBy("category", "product").agg(F.count("*").alias("buyers"))
+    popularity = _on_shelves(products).selectExpr("shelf", "product", "buyers", "1 as one")
     ranked = with_running(
         popularity,
         ["shelf"],

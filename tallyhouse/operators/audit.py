@@ -9,18 +9,21 @@ million resends of one transaction therefore cost a million comparisons, not a m
 """
 
 from collections.abc import Mapping, Sequence
-from functools import cache
+from functools import cache, reduce
+from operator import or_
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.entity import Entity, Field, Verdict
-from tallyhouse.functions.text import match_key
+from tallyhouse.functions.text import is_present, match_key
+from tallyhouse.operators.repairs import repair_columns
 from tallyhouse.operators.rows import repeat_rows, union_all
-from tallyhouse.operators.skew import lookup
+from tallyhouse.operators.skew import fits_broadcast, lookup, with_true_size
 from tallyhouse.run import Run
 from tallyhouse.session import for_each
+from tallyhouse.sources.folders import materialize
 from tallyhouse.sources.schemas import AUDIT
 
 Layer = Mapping[Entity, DataFrame]
@@ -31,10 +34,11 @@ NOT_FOUND_PREFIX = "NOT_FOUND_IN_ODS_"
 AUDITED_PROCESS = "STAGING_TO_ODS"
 
 
-def audit(staged: Layer, cleansed: Layer) -> DataFrame:
+def audit(staged: Layer, cleansed: Layer, same_load: bool = False) -> DataFrame:
     """All findings of the staged tables: those of their field rules and of their foreign keys.
 
-    ``cleansed`` needs a table for each staged entity and for each entity that one refers to.
+    ``cleansed`` needs a table for each staged entity and for each entity that one refers to. ``same_load``
+    promises that it was made from these very staged rows, which allows the cheaper :func:`repair_findings`.
     """
     checks = [(entity, None) for entity in staged if entity.audited_fields]
     checks += [(entity, field) for entity in staged for field in entity.foreign_keys]
@@ -43,6 +47,8 @@ def audit(staged: Layer, cleansed: Layer) -> DataFrame:
         entity, foreign_key = check
         if foreign_key:
             return orphan_findings(staged[entity], cleansed[foreign_key.refers_to], entity, foreign_key.name)
+        if same_load:
+            return repair_findings(staged[entity], entity)
         return field_findings(staged[entity], cleansed[entity], entity)
 
     spark = next(iter(staged.values())).sparkSession
@@ -56,21 +62,45 @@ def stamp_findings(findings: DataFrame, run: Run) -> DataFrame:
 
 
 def field_findings(
-    staged: DataFrame, cleansed: DataFrame, entity: Entity, field_names: Sequence[str] | None = None
+    staged: DataFrame, cleansed: DataFrame, entity: Entity, fields: Sequence[Field] | None = None
 ) -> DataFrame:
     """One finding per staged row, cleansed row of the same business ID, and field in which they disagree.
 
-    All of the entity's rules, or those of ``field_names``, share a single join.
+    All of the entity's rules, or those of ``fields``, share a single join.
     """
-    fields = [entity[name] for name in field_names] if field_names else entity.audited_fields
+    fields = fields or entity.audited_fields
     record_key = match_key(entity.business_id)
     versions = cleansed.groupBy(
         record_key.alias("record_key"), *(F.col(field.name).alias(_cleansed_name(field)) for field in fields)
     ).agg(F.count("*").alias("copies"))
     pairs = lookup(staged.withColumn("record_key", record_key), versions, "record_key", "inner")
-    candidates = pairs.select(entity.business_id, "copies", F.explode(F.array(*map(_finding, fields))).alias("found"))
-    findings = candidates.where(F.isnotnull("found")).select(*_record_columns(entity), "found.*", "copies")
-    return repeat_rows(findings, "copies")
+    candidates = pairs.withColumn("found", F.explode(F.array(*map(_finding, fields))))
+    findings = candidates.where(F.isnotnull("found")).select("id", *_record_columns(entity), "found.*", "copies")
+    return repeat_rows(findings, "copies", spread_by=() if fits_broadcast(versions) else ["id"]).drop("id")
+
+
+def repair_findings(staged: DataFrame, entity: Entity, fields: Sequence[Field] | None = None) -> DataFrame:
+    """The :func:`field_findings` of staged rows against what cleansing makes of those same rows.
+
+    A large table is first narrowed to its :func:`suspect_rows`, so its clean majority is never paired.
+    """
+    fields = fields or entity.audited_fields
+    records = _records(staged, entity, fields)
+    if not fits_broadcast(records):
+        records = materialize(suspect_rows(records, entity, fields).select(*records.columns))
+    repaired = repair_columns(records, {field.name: field.repair for field in fields})
+    return field_findings(records, repaired, entity, fields)
+
+
+def suspect_rows(staged: DataFrame, entity: Entity, fields: Sequence[Field]) -> DataFrame:
+    """The staged rows that can have a finding in their own load, with ``record_key`` and its ``record_rows``.
+
+    These are the rows whose business ID repeats, and those that disagree with their own repair.
+    """
+    records = _records(staged, entity, fields).withColumn("record_key", match_key(entity.business_id))
+    repeated = records.groupBy("record_key").agg(F.count("*").alias("record_rows")).where("record_rows > 1")
+    is_suspect = reduce(or_, map(_disagrees_with_own_repair, fields), F.isnotnull("record_rows"))
+    return lookup(records, with_true_size(repeated), "record_key").where(is_suspect).fillna({"record_rows": 1})
 
 
 def orphan_findings(staged: DataFrame, masters: DataFrame, entity: Entity, field_name: str) -> DataFrame:
@@ -88,13 +118,6 @@ def orphan_findings(staged: DataFrame, masters: DataFrame, entity: Entity, field
     )
 
 
-def disagrees(field: Field, cleaned: Column) -> Column:
-    """Whether the staged column of ``field`` has a finding against the cleansed value ``cleaned``."""
-    rule, original = field.audit, F.col(field.name)
-    differs = ~rule.staged_form(original).eqNullSafe(rule.cleansed_form(cleaned.cast("string")))
-    return differs & ~rule.exempt(original) if rule.exempt else differs
-
-
 @cache
 def verdict_of(field: Field, part: Literal["issue_type", "severity"]) -> Column:
     """One part of the verdict that the staged column of ``field`` gets if it has a finding."""
@@ -104,6 +127,23 @@ def verdict_of(field: Field, part: Literal["issue_type", "severity"]) -> Column:
     return chosen
 
 
+def _records(staged: DataFrame, entity: Entity, fields: Sequence[Field]) -> DataFrame:
+    """The audited columns of the staged rows that cleansing keeps."""
+    columns = dict.fromkeys(["id", entity.business_id, *(field.name for field in fields)])
+    return staged.where(is_present(F.col(entity.business_id))).select(*columns)
+
+
+def _disagrees(field: Field, cleaned: Column) -> Column:
+    rule, original = field.audit, F.col(field.name)
+    differs = ~rule.staged_form(original).eqNullSafe(rule.cleansed_form(cleaned.cast("string")))
+    return differs & ~rule.exempt(original) if rule.exempt else differs
+
+
+@cache
+def _disagrees_with_own_repair(field: Field) -> Column:
+    return _disagrees(field, field.repair.apply(F.col(field.name)))
+
+
 def _cleansed_name(field: Field) -> str:
     return f"_cleansed_{field.name}"
 
@@ -124,4 +164,4 @@ def _finding(field: Field) -> Column:
         cleaned.cast("string").alias("cleaned_value"),
         verdict_of(field, "severity").alias("severity_level"),
     )
-    return F.when(disagrees(field, cleaned), finding)
+    return F.when(_disagrees(field, cleaned), finding)

@@ -10,50 +10,70 @@ that only giants share. They lie in the overlap of two giants, and all of those
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.skew import lookup
+from tallyhouse.operators.rows import union_all
+from tallyhouse.operators.skew import lookup, with_true_size
 from tallyhouse.session import for_each
 from tallyhouse.sources.folders import materialize
 from tallyhouse.sources.literals import literal_frame
 from tallyhouse.sources.schemas import LONG, schema_of
 
-GIANT_BASKET_ITEMS = 256
+GIANT_BASKET_LINES = 256
 
 # The bits of a mask. Should there be more giants, the smaller ones have their pairs listed after all.
 MOST_GIANTS = 63
 
 
-def recurring_pairs(lines: DataFrame, giant_size: int = GIANT_BASKET_ITEMS) -> DataFrame:
+def recurring_pairs(lines: DataFrame, giant_size: int = GIANT_BASKET_LINES) -> DataFrame:
     """The pairs of items that share at least two baskets. ``lines`` has the columns ``basket`` and ``item``.
 
     Returns ``item_a`` < ``item_b``, the numbers of baskets ``with_both``, ``with_a`` and ``with_b``, and
     ``lift``: how much more often they meet than independent items would. An item counts once per basket.
     """
     spark = lines.sparkSession
-    lines = materialize(lines.select("basket", "item").distinct())
-    sizes = lines.groupBy("basket").count()
-    largest = sizes.where(F.col("count") > giant_size).orderBy(F.desc("count"), "basket").limit(MOST_GIANTS)
-    giants, basket_count = for_each(spark, (largest.collect, sizes.count), lambda action: action())
-    bits = [(giant.basket, 1 << position) for position, giant in enumerate(giants)]
+    packs = _pack(lines.select("basket", "item"), giant_size)
+    ordinary = packs.where("giant is null")
+    giant_lines = packs.where("giant is not null").selectExpr("giant as basket", "items[0] as item")
+    largest = giant_lines.groupBy("basket").count().orderBy(F.desc("count"), "basket").limit(MOST_GIANTS)
+    all_baskets = packs.selectExpr("count_if(giant is null) + count(distinct giant)")
+    masked, [(basket_count,)] = for_each(spark, (largest, all_baskets), lambda frame: frame.collect())
+
+    bits = [(giant.basket, 1 << position) for position, giant in enumerate(masked)]
     giant_bits = literal_frame(spark, bits, schema_of(basket=lines.schema["basket"].dataType, bit=LONG))
-    marked = lines.join(F.broadcast(giant_bits), "basket", "left")
+    giant_lines = giant_lines.join(F.broadcast(giant_bits), "basket", "left")
+    held = union_all([giant_lines, ordinary.select(F.explode("items").alias("item"))])
+    items = with_true_size(held.groupBy("item").agg(F.count("*"), F.zeroifnull(F.bit_or("bit")).alias("giants")))
 
-    items = marked.groupBy("item").agg(F.count("*").alias("baskets"), F.zeroifnull(F.bit_or("bit")).alias("giants"))
-    meetings = _pairs_within(marked.where("bit is null")).withColumn("listed", F.lit(1))
-    if len(giants) > 1:
-        meetings = meetings.unionByName(_pairs_within(_overlaps(items, len(giants))).withColumn("listed", F.lit(0)))
-    pairs = meetings.groupBy("item_a", "item_b").agg(F.sum("listed").alias("listed"))
-    pairs = pairs.where(F.col("listed") >= 2 - len(giants))
+    meetings = [_pairs_in_packs(ordinary).withColumn("listed", F.lit(1))]
+    if len(masked) == MOST_GIANTS:
+        meetings.append(_pairs_by_join(giant_lines.where("bit is null")).withColumn("listed", F.lit(1)))
+    if len(masked) > 1:
+        meetings.append(_pairs_by_join(_overlaps(items, len(masked))).withColumn("listed", F.lit(0)))
+    pairs = union_all(meetings).groupBy("item_a", "item_b").agg(F.sum("listed").alias("listed"))
+    pairs = pairs.where(F.col("listed") >= 2 - len(masked))
 
     for side, other in (("a", "b"), ("b", "a")):
         figures = items.toDF(f"item_{side}", f"with_{side}", f"giants_{side}")
-        staples = lines.select("item").toDF(f"item_{side}")
+        staples = held.select("item").toDF(f"item_{side}")
         pairs = lookup(pairs, figures, f"item_{side}", "inner", [f"item_{other}"], keys_from=staples)
     counted = pairs.withColumn("with_both", F.expr("listed + bit_count(giants_a & giants_b)")).where("with_both >= 2")
     lift = F.col("with_both") * float(basket_count) / (F.col("with_a").cast("double") * F.col("with_b"))
     return counted.select("item_a", "item_b", "with_both", "with_a", "with_b", lift.alias("lift"))
 
 
-def _pairs_within(lines: DataFrame) -> DataFrame:
+def _pack(lines: DataFrame, giant_size: int) -> DataFrame:
+    """One row with the sorted ``items`` of each ordinary basket. A ``giant`` keeps a row for each of its items."""
+    giants = lines.groupBy("basket").count().where(F.col("count") > giant_size).selectExpr("basket", "basket as giant")
+    marked = lookup(lines, with_true_size(giants), "basket", spread_by=["item"])
+    packs = marked.groupBy("basket", "giant", F.when(F.isnotnull("giant"), F.col("item")))
+    return materialize(packs.agg(F.sort_array(F.collect_set("item")).alias("items")).select("giant", "items"))
+
+
+def _pairs_in_packs(packs: DataFrame) -> DataFrame:
+    firsts = packs.where(F.size("items") > 1).select("items", F.posexplode("items").alias("position", "item_a"))
+    return firsts.selectExpr("item_a", "explode(slice(items, position + 2, size(items))) as item_b")
+
+
+def _pairs_by_join(lines: DataFrame) -> DataFrame:
     left, right = (lines.selectExpr("basket", f"item as item_{side}") for side in "ab")
     return lookup(left, right, "basket", "inner", ["item_a"]).where("item_a < item_b").drop("basket")
 

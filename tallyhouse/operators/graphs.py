@@ -10,7 +10,7 @@ from itertools import islice
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.skew import HotKeys, find_hot_keys, fits_broadcast, lookup, salted_join
+from tallyhouse.operators.skew import HotKeys, find_hot_keys, fits_broadcast, lookup, salted_join, with_true_size
 from tallyhouse.sources.folders import materialize
 
 _STEPS_BETWEEN_CHECKS = 6
@@ -26,7 +26,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = materialize(_both_ways(links.select("a", "b")).where("a != b").distinct())
     merges = []
     while not edges.isEmpty():
-        leaders = materialize(_pick_leaders(edges, seed=len(merges)))
+        leaders = with_true_size(_pick_leaders(edges, seed=len(merges)))
         merges.append(leaders)
         edges = materialize(_contract(edges, leaders))
     if not merges:
@@ -84,7 +84,8 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.008)
 def _spread_rank(
     state: DataFrame, routes: DataFrame, hubs: HotKeys, floor: float, damping: float, momentum: float
 ) -> DataFrame:
-    own = (F.expr(f"max(if(weight = 0, {name}, null)) as {name}") for name in ("degree", "strength", "current", "previous"))
+    kept = ("degree", "strength", "current", "previous")
+    own = (F.expr(f"max(if(weight = 0, {name}, null)) as {name}") for name in kept)
     rank = F.expr(f"{floor!r}d + {damping!r}d * sum(current * weight / strength) as rank")
     gathered = salted_join(routes, state, ["a"], "inner", hubs, ["b"]).groupBy("b").agg(rank, *own)
     return gathered.selectExpr(

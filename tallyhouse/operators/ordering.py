@@ -4,14 +4,17 @@ All of them cut the ordered rows into slices, work inside each slice, and then a
 slices contribute from a table with at most one row per slice.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import accumulate
+from operator import add
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import total
+from tallyhouse.functions.numbers import mapped_integer, total
+from tallyhouse.operators.skew import with_true_size
 from tallyhouse.sources.folders import materialize
 from tallyhouse.sources.literals import literal_frame
 
@@ -20,12 +23,19 @@ _ID_RANGE = "_id_range"
 _POSITION = "_position"
 _OFFSET = "_offset"
 
-# Surrogate keys are counted in slices of 2^14 consecutive source IDs.
+# Surrogate keys are counted in slices of 2^14 consecutive source IDs, as long as none holds too many rows.
 _ID_BITS_PER_SLICE = 14
+MOST_SLICE_ROWS = 1 << 18
 
 # Up to this many slice sizes, 16 bytes each, are added up in place and broadcast.
 MOST_BROADCAST_SLICES = 100_000
 
+# Up to this many offsets are written into the plan instead, which spares a join and keeps size estimates true.
+_MOST_INLINE_OFFSETS = 256
+
+# A key with no more rows than this is safe in a plain window.
+MOST_WINDOW_ROWS = 10_000
+
 
 @dataclass(frozen=True)
 class Running:
@@ -36,19 +46,22 @@ class Running:
     from_later_rows: bool
 
     def over(self, group: WindowSpec, order: str, column: str) -> Column:
+        """The value of ``column`` within ``group``, or null for a row with nothing on that side."""
         # Later rows are reached by reversing the order: a frame that runs to the end costs quadratic time.
         ordered = group.orderBy(F.desc(order) if self.from_later_rows else order)
         value = F.sum(column) if self.summed else F.last(column, ignorenulls=True)
         return value.over(ordered.rowsBetween(Window.unboundedPreceding, -1))
 
     def of_slice(self) -> Column:
+        """Aggregate: what a whole slice passes on to the slices beyond it."""
         if self.summed:
             return F.sum(self.column)
         nearest = F.min_by if self.from_later_rows else F.max_by
         return nearest(self.column, F.when(F.isnotnull(self.column), F.col(_POSITION)))
 
-    def combine(self, inside: Column, carried: str) -> Column:
-        return F.zeroifnull(inside) + F.zeroifnull(carried) if self.summed else F.coalesce(inside, carried)
+    def combine(self, *nearest_first: Column | str) -> Column:
+        """The final value, from the parts that different stretches of rows contribute."""
+        return reduce(add, map(F.zeroifnull, nearest_first)) if self.summed else F.coalesce(*nearest_first)
 
 
 def total_before(column: str) -> Running:
@@ -72,7 +85,23 @@ def first_after(column: str) -> Running:
 
 
 def with_running(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str], **added: Running) -> DataFrame:
-    """Add running values per key, as a window would, but with a large key split over many tasks."""
+    """Add running values per key, as a window would, but with a large key split over many tasks.
+
+    ``order_by`` must order the rows of a key fully. The keys are counted first, and if all are small, one
+    plain window does the work.
+    """
+    rows = with_true_size(rows)
+    if not rows.groupBy(*keys).count().where(F.col("count") > MOST_WINDOW_ROWS).isEmpty():
+        return _running_in_slices(rows, keys, order_by, added)
+    key = Window.partitionBy(*keys)
+    placed = rows.withColumn(_POSITION, F.row_number().over(key.orderBy(*order_by)))
+    values = (value.combine(value.over(key, _POSITION, value.column)).alias(name) for name, value in added.items())
+    return placed.select(*rows.columns, *values)
+
+
+def _running_in_slices(
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str], added: Mapping[str, Running]
+) -> DataFrame:
     sliced = _slice_in_order(rows, [*keys, *order_by])
     summaries = sliced.groupBy(*keys, _SLICE).agg(*(value.of_slice().alias(name) for name, value in added.items()))
     across = Window.partitionBy(*keys)
@@ -94,7 +123,7 @@ def with_total_before(rows: DataFrame, name: str, order_by: Sequence[Column | st
     """Add ``name``, the sum of the integer column ``weight`` over all earlier rows of the whole table."""
     sliced = _slice_in_order(rows, order_by)
     sizes = sliced.groupBy(_SLICE).agg(total(weight)).collect()
-    placed = sliced.join(_broadcast_offsets(rows.sparkSession, _SLICE, sorted(sizes)), _SLICE)
+    placed = _with_offsets(sliced, _SLICE, sorted(sizes))
     earlier = total_before(weight)
     inside = earlier.over(Window.partitionBy(_SLICE), _POSITION, weight)
     return placed.select(*rows.columns, earlier.combine(inside, _OFFSET).alias(name))
@@ -107,24 +136,31 @@ def number_rows(rows: DataFrame, name: str, order_by: Sequence[Column | str]) ->
 
 
 def surrogate_keys(
-    rows: DataFrame, name: str, order_by: Sequence[str] = ("id",), after: int = 0, ids: DataFrame | None = None
+    rows: DataFrame, name: str, order_by: Sequence[str] = ("id",), after: int = 0, id_counts: DataFrame | None = None
 ) -> DataFrame:
     """Number the rows without gaps, from ``after`` + 1 on, in a new first column ``name``.
 
     ``order_by`` must order the rows fully and lead with an integer row ID. Slices are fixed ranges of
-    that ID, so the keys depend neither on the layout of the input nor on task retries. Unlike
-    :func:`number_rows`, this shuffles the rows once and stores no copy of them. A first pass reads only
-    the IDs, from ``ids`` if given: a cheaper frame that has each ID exactly as often as ``rows``.
+    that ID, so the keys depend neither on the layout of the input nor on task retries. This shuffles the
+    rows once and stores no copy of them; only if very many rows share an ID does :func:`number_rows` take over.
+
+    A first pass reads only the IDs, from ``id_counts`` if given: a cheaper frame in which each ID has the
+    ``count`` of its rows.
     """
     id_range = F.shiftright(order_by[0], _ID_BITS_PER_SLICE).cast("long").alias(_ID_RANGE)
-    sizes = (rows if ids is None else ids).groupBy(id_range).count()
-    known = sizes.orderBy(_ID_RANGE).limit(MOST_BROADCAST_SLICES + 1).collect()
-    if len(known) <= MOST_BROADCAST_SLICES:
-        offsets = _broadcast_offsets(rows.sparkSession, _ID_RANGE, known)
-    else:
-        offsets = with_total_before(materialize(sizes), _OFFSET, [_ID_RANGE], "count").drop("count")
+    id_counts = rows.withColumn("count", F.lit(1)) if id_counts is None else id_counts
+    sizes = id_counts.groupBy(id_range).agg(F.sum("count").alias("size"))
+    largest = sizes.orderBy(F.desc("size")).take(MOST_BROADCAST_SLICES + 1)
+    if largest and largest[0].size > MOST_SLICE_ROWS:
+        return number_rows(rows, name, order_by).select((F.col(name) + after).alias(name), *rows.columns)
+
     inside = F.row_number().over(Window.partitionBy(_ID_RANGE).orderBy(*order_by))
-    numbered = rows.select("*", id_range).withColumn(_POSITION, inside).join(offsets, _ID_RANGE)
+    placed = rows.select("*", id_range).withColumn(_POSITION, inside)
+    if len(largest) <= MOST_BROADCAST_SLICES:
+        numbered = _with_offsets(placed, _ID_RANGE, sorted(largest))
+    else:
+        offsets = with_total_before(materialize(sizes), _OFFSET, [_ID_RANGE], "size")
+        numbered = placed.join(offsets.drop("size"), _ID_RANGE)
     return numbered.select((F.col(_OFFSET) + F.col(_POSITION) + after).alias(name), *rows.columns)
 
 
@@ -137,7 +173,11 @@ def _slice_in_order(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFr
     return materialize(ranged.withColumns({_SLICE: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()}))
 
 
-def _broadcast_offsets(spark: SparkSession, slice_column: str, ordered_sizes: Sequence[Row]) -> DataFrame:
+def _with_offsets(rows: DataFrame, slice_column: str, ordered_sizes: Sequence[Row]) -> DataFrame:
+    """Give each row the total size of the slices before its own."""
     slices = (number for number, _ in ordered_sizes)
-    offsets = accumulate((size for _, size in ordered_sizes), initial=0)
-    return F.broadcast(literal_frame(spark, zip(slices, offsets), f"{slice_column} long, {_OFFSET} long"))
+    offsets = list(zip(slices, accumulate((size for _, size in ordered_sizes), initial=0)))
+    if len(offsets) <= _MOST_INLINE_OFFSETS:
+        return rows.withColumn(_OFFSET, mapped_integer(F.col(slice_column), dict(offsets), default=0))
+    table = literal_frame(rows.sparkSession, offsets, f"{slice_column} long, {_OFFSET} long")
+    return rows.join(F.broadcast(table), slice_column)

@@ -16,7 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, IntegerType, StringType
 
 from tallyhouse.functions.dates import read_date
-from tallyhouse.functions.numbers import PRICE, is_positive_digits, read_money, read_whole_number
+from tallyhouse.functions.numbers import (
+    PRICE,
+    is_positive_digits,
+    read_positive_money,
+    read_positive_number,
+    read_whole_number,
+)
 from tallyhouse.functions.text import trim_to_null
 
 # The standard genders with the spellings that map to them, and the stand-in for a blank email.
@@ -94,7 +100,7 @@ class Money(Repair):
     default: Decimal = Decimal("10.00")
 
     def read(self, text: Column) -> Column:
-        return F.nullifzero(read_money(text))
+        return read_positive_money(text)
 
 
 @dataclass(frozen=True)
@@ -106,8 +112,7 @@ class WholeNumber(Repair):
     allow_zero: bool = False
 
     def read(self, text: Column) -> Column:
-        value = read_whole_number(text)
-        return value if self.allow_zero else F.nullifzero(value)
+        return read_whole_number(text) if self.allow_zero else read_positive_number(text)
 
 
 @dataclass(frozen=True)

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.session import shuffle_partitions
+
 _COPIES_PER_CHUNK = 1 << 16
 
 
@@ -14,18 +16,17 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
+def repeat_rows(rows: DataFrame, copies: str, spread_by: Sequence[str] = ()) -> DataFrame:
     """Emit each row as often as its positive column ``copies`` says, without that column.
 
-    The copies are made in chunks, so no large array is ever held in memory.
+    The copies are made in chunks, so no large array is ever held in memory. With ``spread_by``, columns that
+    tell the rows apart, the chunks are dealt out first, so that one row's copies are made by many tasks.
     """
-    still_due = F.explode(F.sequence(copies, F.lit(1), F.lit(-_COPIES_PER_CHUNK)))
-    chunk = F.least(F.col("_due"), F.lit(_COPIES_PER_CHUNK)).cast("int")
-    return (
-        rows.withColumn("_due", still_due)
-        .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), chunk)))
-        .drop(copies, "_due", "_copy")
-    )
+    chunks = rows.withColumn("_due", F.explode(F.sequence(copies, F.lit(1), F.lit(-_COPIES_PER_CHUNK))))
+    if spread_by:
+        chunks = chunks.repartition(shuffle_partitions(rows.sparkSession), *spread_by, "_due")
+    chunk_size = F.least(F.col("_due"), F.lit(_COPIES_PER_CHUNK)).cast("int")
+    return chunks.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), chunk_size))).drop(copies, "_due", "_copy")
 
 
 def newest_per_key(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:

@@ -1,28 +1,42 @@
-"""Joins that stay balanced when one key, such as a walk-in account, holds much of the table."""
+"""Keeping tasks evenly loaded, above all in joins where one key, such as a walk-in account, holds much of a table."""
 
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.numbers import mapped_integer
 from tallyhouse.operators.frequent import frequent_values
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.folders import materialize
 
-# A hot key is cut into pieces of a quarter of an average shuffle partition, so that pieces which
-# meet in one partition do little harm.
-_PIECES_PER_PARTITION = 4
+# A key is hot if it fills a quarter of an average shuffle partition. It is cut into pieces of a
+# sixteenth, so that pieces which meet in one partition do little harm.
+_HOT_KEYS_PER_PARTITION = 4
+_PIECES_PER_PARTITION = 16
 
 # Rarer keys are left to Spark's adaptive skew join. This also bounds the number of hot keys.
 _LEAST_HOT_SHARE = 0.005
 
+# Hot keys are looked for in this share of the rows. They only steer the join, which sees every row.
+_PROBED_SHARE = 0.05
+
+# Spark gives a task at least 4 MB of a file, but a tenth of that is already worth a task when it is cleansed.
+_LEAST_BYTES_PER_SCAN_TASK = 4 << 20
+_BYTES_WORTH_A_TASK = 400 << 10
+
 HotKeys = Mapping[int, int]
 
 
+def estimated_bytes(table: DataFrame) -> int:
+    """Spark's own estimate of a table's size, as ``explain("cost")`` shows it. No job is run for it."""
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's own size estimate lets it broadcast ``table``, which makes skew harmless."""
-    limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    """Whether the session's limit lets Spark broadcast ``table``, which makes skew harmless."""
+    return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def with_true_size(table: DataFrame) -> DataFrame:
@@ -30,12 +44,22 @@ def with_true_size(table: DataFrame) -> DataFrame:
     return table if fits_broadcast(table) else materialize(table)
 
 
+def spread_out(rows: DataFrame) -> DataFrame:
+    """Deal a table out by ``id`` if it is so small that reading it would leave most cores idle."""
+    size = estimated_bytes(rows)
+    tasks = min(size // _BYTES_WORTH_A_TASK, rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, "id") if tasks > 2 * math.ceil(size / _LEAST_BYTES_PER_SCAN_TASK) else rows
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """The hashes of the few hundred keys at most that would overload a task, and the pieces each needs."""
-    pieces = _PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    frequent = frequent_values(rows, {"key": F.xxhash64(*keys)}, max(_LEAST_HOT_SHARE, 1 / pieces))
-    needed = {row.key_value: math.ceil(pieces * row.estimated_rows / row.total_rows) for row in frequent.collect()}
-    return {key: count for key, count in needed.items() if count > 1}
+    partitions = shuffle_partitions(rows.sparkSession)
+    hot_share = max(_LEAST_HOT_SHARE, 1 / (_HOT_KEYS_PER_PARTITION * partitions))
+    frequent = frequent_values(rows.sample(_PROBED_SHARE, seed=0), {"key": F.xxhash64(*keys)}, hot_share)
+    return {
+        row.key_value: math.ceil(_PIECES_PER_PARTITION * partitions * row.estimated_rows / row.total_rows)
+        for row in frequent.collect()
+    }
 
 
 def salted_join(
@@ -53,7 +77,7 @@ def salted_join(
     # shuffled afresh, which the adaptive skew join needs before it will split a partition.
     own_slot = all_slots = key_hash
     if hot_keys:
-        pieces = _pieces_of(key_hash, hot_keys)
+        pieces = mapped_integer(key_hash, hot_keys, default=1)
         own_slot = key_hash.bitwiseXOR(F.pmod(F.xxhash64(*spread_by), pieces))
         table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
         all_slots = key_hash.bitwiseXOR(F.col("_salt"))
@@ -61,11 +85,6 @@ def salted_join(
     return rows.withColumn("_slot", own_slot).join(right, ["_slot", *keys], how).drop("_slot")
 
 
-def _pieces_of(key_hash: Column, hot_keys: HotKeys) -> Column:
-    entries = ", ".join(f"{key}L, {pieces}" for key, pieces in hot_keys.items())
-    return F.coalesce(F.try_element_at(F.expr(f"map({entries})"), key_hash), F.lit(1))
-
-
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -76,12 +95,28 @@ def lookup(
 ) -> DataFrame:
     """``rows.join(table, on, how)`` for rows whose keys may be badly skewed.
 
-    Nothing is forced into a broadcast. If ``table`` is within the session's limit Spark broadcasts it
-    anyway; otherwise one pass over the key columns finds the hot keys and the join is salted. Where
-    ``rows`` is costly to compute, ``keys_from`` names a cheaper frame with the same keys for that pass.
+    Nothing is forced into a broadcast. If either side is within the session's broadcast limit, skew does no
+    harm; otherwise one pass over the key columns finds the hot keys and the join is salted. Where ``rows``
+    is costly to compute, ``keys_from`` names a cheaper frame with the same keys for that pass.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(table):
+    if fits_broadcast(table) or fits_broadcast(rows):
         return rows.join(table, keys, how)
     hot_keys = find_hot_keys(rows if keys_from is None else keys_from, keys)
     return salted_join(rows, table, keys, how, hot_keys, spread_by)
+
+
+def lookup_all(rows: DataFrame, table: DataFrame, on: str, keys_from: DataFrame | None = None) -> DataFrame:
+    """A left :func:`lookup` in a table that may have hot keys of its own, such as a much repeated master ID.
+
+    Such a key's rows in ``table`` are split into parts, and a row that names it visits every part.
+    """
+    crowded = {} if fits_broadcast(table) else find_hot_keys(table, [on])
+    if not crowded:
+        return lookup(rows, table, on, keys_from=keys_from)
+    pieces = mapped_integer(F.xxhash64(on), crowded, default=1)
+    parted = table.withColumn("_part", F.pmod(F.xxhash64(*table.columns), pieces))
+    # All hot keys together have at most a fixed number of parts per shuffle partition.
+    parts = parted.where(pieces > 1).select(on, "_part").distinct()
+    visits = rows.join(F.broadcast(parts), on, "left").fillna({"_part": 0})
+    return lookup(visits, parted, [on, "_part"]).drop("_part")

@@ -8,6 +8,7 @@ from tallyhouse.operators.audit import Layer
 from tallyhouse.operators.rows import union_all
 from tallyhouse.operators.tallies import ISSUE_COUNTS
 from tallyhouse.run import Run
+from tallyhouse.sources.literals import literal_frame
 from tallyhouse.sources.schemas import SUMMARY
 
 
@@ -18,12 +19,13 @@ def summarize(staged: Layer, tallies: DataFrame, run: Run) -> DataFrame:
     records are staged *rows* less flagged business *IDs*, so two faulty rows that share an ID leave one
     clean record.
     """
+    names = literal_frame(tallies.sparkSession, [(entity.name,) for entity in staged], "table_name string")
     staged_rows = [
-        rows.agg(F.lit(entity.name).alias("table_name"), F.count("*").alias("total_records"))
+        rows.select(F.lit(entity.name).alias("table_name"), F.lit(1).alias("total_records"))
         for entity, rows in staged.items()
     ]
     totals = (
-        union_all([*staged_rows, tallies])
+        union_all([names, *staged_rows, tallies])
         .groupBy("table_name")
         .agg(
             F.count("record_key").alias("flagged_records"),

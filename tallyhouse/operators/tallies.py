@@ -5,12 +5,10 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.entity import SEVERITIES, Field
-from tallyhouse.functions.text import is_present, match_key
-from tallyhouse.operators.audit import Layer, disagrees, orphan_findings, verdict_of
+from tallyhouse.entity import SEVERITIES, Entity, Field
+from tallyhouse.operators.audit import Layer, orphan_findings, suspect_rows, verdict_of
 from tallyhouse.operators.rows import union_all
-from tallyhouse.operators.skew import lookup
-from tallyhouse.sources.folders import materialize
+from tallyhouse.session import for_each
 
 # The column of a tally that counts the findings of each severity.
 ISSUE_COUNTS = {severity: f"{severity.lower()}_issues" for severity in SEVERITIES}
@@ -20,55 +18,48 @@ _RECORD = ("table_name", "record_key")
 
 def tally_findings(findings: DataFrame) -> DataFrame:
     """The tallies of findings that are already there."""
-    return _add_up(_by_severity(findings.withColumn("record_key", F.lower("record_id"))))
+    return _add_up(_one_each(findings))
 
 
 def tally_load(staged: Layer, masters: Layer) -> DataFrame:
     """The tallies that auditing staged tables against their own cleansed rows would give, without the findings.
 
     ``masters`` are the cleansed tables that foreign keys refer to. Many conflicting rows under one ID have
-    a quadratic number of findings; counting them this way takes linear time all the same. A row is
-    compared with its own repair where it lies, and only the rows of repeated IDs are brought together.
+    a quadratic number of findings; counting them this way takes linear time all the same.
     """
-    records = {
-        entity: rows.where(is_present(F.col(entity.business_id))).withColumns(
-            {"table_name": F.lit(entity.name), "record_key": match_key(entity.business_id)}
-        )
+
+    def suspect_values(entity: Entity) -> DataFrame:
+        values = F.inline(F.array(*map(_compared_forms, entity.audited_fields)))
+        suspects = suspect_rows(staged[entity], entity, entity.audited_fields)
+        return suspects.select(F.lit(entity.name).alias("table_name"), "record_key", "record_rows", values)
+
+    counts = [
+        _one_each(orphan_findings(rows, masters[field.refers_to], entity, field.name))
         for entity, rows in staged.items()
-        if entity.audited_fields
-    }
-    sizes = union_all(rows.select(*_RECORD) for rows in records.values()).groupBy(*_RECORD).count()
-    repeated = materialize(sizes.where("count > 1").withColumnRenamed("count", "record_rows"))
-
-    own, shared = [], []
-    for entity, rows in records.items():
-        severities = F.array(*map(_own_severity, entity.audited_fields))
-        own.append(rows.select(*_RECORD, F.explode(severities).alias("severity_level")))
-        values = F.array(*(value for field in entity.audited_fields for value in _staged_and_repaired(field)))
-        shared.append(lookup(rows, repeated, _RECORD, "inner").select(*_RECORD, "record_rows", F.inline(values)))
-    for entity, rows in staged.items():
-        for field in entity.foreign_keys:
-            orphans = orphan_findings(rows, masters[field.refers_to], entity, field.name)
-            own.append(orphans.selectExpr("table_name", "lower(record_id) as record_key", "severity_level"))
-    single = _by_severity(union_all(own).where("severity_level is not null"))
-    return _add_up(single.unionByName(_between_rows(union_all(shared))))
-
-
-def _between_rows(values: DataFrame) -> DataFrame:
-    """A staged value has a finding for each row of its record whose repair differs. Its own is counted already."""
-    alike = values.groupBy(*_RECORD, "record_rows", "field_name", "form")
+        for field in entity.foreign_keys
+    ]
+    if audited := [entity for entity in staged if entity.audited_fields]:
+        spark = staged[audited[0]].sparkSession
+        counts.append(_count_disagreements(union_all(for_each(spark, audited, suspect_values))))
+    return _add_up(union_all(counts))
+
+
+def _count_disagreements(values: DataFrame) -> DataFrame:
+    """A staged value has a finding for each row of its record, less the rows whose repair has the same form."""
+    sides = values.where("record_rows > 1 or staged_form is distinct from repaired_form").selectExpr(
+        "*", "stack(2, false, staged_form, true, repaired_form) as (is_repair, form)"
+    )
     counts = (
-        f"count_if(severity = '{severity}') * (record_rows - count_if(is_repair))"
-        f" - count_if(own_severity = '{severity}') as {name}"
+        f"count_if(not is_repair and severity = '{severity}') * (record_rows - count_if(is_repair)) as {name}"
         for severity, name in ISSUE_COUNTS.items()
     )
-    counted = alike.agg(*map(F.expr, counts)).where(F.greatest(*ISSUE_COUNTS.values()) > 0)
-    return counted.select(*_RECORD, *ISSUE_COUNTS.values())
+    counted = sides.groupBy(*_RECORD, "record_rows", "field_name", "form").agg(*map(F.expr, counts))
+    return counted.where(F.greatest(*ISSUE_COUNTS.values()) > 0).select(*_RECORD, *ISSUE_COUNTS.values())
 
 
-def _by_severity(findings: DataFrame) -> DataFrame:
+def _one_each(findings: DataFrame) -> DataFrame:
     marks = (f"if(severity_level = '{severity}', 1L, 0L) as {name}" for severity, name in ISSUE_COUNTS.items())
-    return findings.selectExpr(*_RECORD, *marks)
+    return findings.selectExpr("table_name", "lower(record_id) as record_key", *marks)
 
 
 def _add_up(counts: DataFrame) -> DataFrame:
@@ -76,21 +67,12 @@ def _add_up(counts: DataFrame) -> DataFrame:
 
 
 @cache
-def _own_severity(field: Field) -> Column:
-    """The severity of a value's finding against its own repair, or null if it has none."""
-    return F.when(disagrees(field, field.repair.apply(F.col(field.name))), verdict_of(field, "severity"))
-
-
-@cache
-def _staged_and_repaired(field: Field) -> tuple[Column, Column]:
-    rule, value, nothing = field.audit, F.col(field.name), F.lit(None).cast("string")
-    severity = verdict_of(field, "severity")
-
-    def entry(is_repair: bool, form: Column, severity: Column, own_severity: Column) -> Column:
-        named = {"form": form, "severity": severity, "own_severity": own_severity}
-        constants = {"field_name": F.lit(field.name), "is_repair": F.lit(is_repair)}
-        return F.struct(*(column.alias(name) for name, column in (constants | named).items()))
-
-    reportable = F.when(~rule.exempt(value), severity) if rule.exempt else severity
-    repaired = rule.cleansed_form(field.repair.apply(value).cast("string"))
-    return entry(False, rule.staged_form(value), reportable, _own_severity(field)), entry(True, repaired, nothing, nothing)
+def _compared_forms(field: Field) -> Column:
+    """A staged value and its repair as the audit compares them. The severity is null for an exempt value."""
+    rule, value, severity = field.audit, F.col(field.name), verdict_of(field, "severity")
+    return F.struct(
+        F.lit(field.name).alias("field_name"),
+        rule.staged_form(value).alias("staged_form"),
+        rule.cleansed_form(field.repair.apply(value).cast("string")).alias("repaired_form"),
+        (F.when(~rule.exempt(value), severity) if rule.exempt else severity).alias("severity"),
+    )

@@ -13,6 +13,7 @@ from tallyhouse.operators.rows import union_all
 from tallyhouse.operators.skew import lookup
 from tallyhouse.operators.tallies import tally_load
 from tallyhouse.plans import incremental, quarantine, star
+from tallyhouse.plans.integrity import check_integrity
 from tallyhouse.plans.load import Load, run_load
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.retail import CUSTOMERS, ENTITIES, PRODUCTS, SALES_ENTITIES, SUPPLIERS, TRANSACTIONS
@@ -40,6 +41,14 @@ def warehouse_audit_first_runs(spark: SparkSession, source: str, warehouse: str
     return house.summary.read()
 
 
+def warehouse_integrity(
+    spark: SparkSession, source: str, warehouse: str | None = None, run: Run = DEFAULT_RUN
+) -> DataFrame:
+    """Run the whole load, then check its keys and copies, and return the violations of each check."""
+    house = _full_load(Extract.from_folder(spark, source), Warehouse.open(spark, warehouse), run, "after")
+    return check_integrity(house, run.run_id)
+
+
 def source_to_staging(
     spark: SparkSession, source: str, warehouse: str | None = None, run: Run = DEFAULT_RUN
 ) -> DataFrame:
@@ -83,7 +92,8 @@ def staging_to_ods(spark: SparkSession, source: str, warehouse: str | None = Non
 def audit_all(spark: SparkSession, source: str, warehouse: str | None = None, run: Run = DEFAULT_RUN) -> DataFrame:
     """Audit the staged rows against their freshly cleansed tables, and return the findings as stored."""
     extract, house = Extract.from_folder(spark, source), Warehouse.open(spark, warehouse)
-    Load(house, run).audit(extract.staged_layer(house.entities, run), extract.cleansed_layer(house.entities, run))
+    staged, cleansed = extract.staged_layer(house.entities, run), extract.cleansed_layer(house.entities, run)
+    Load(house, run).audit(staged, cleansed, same_load=True)
     return house.findings.read_run(run.run_id)
 
 
@@ -135,6 +145,12 @@ def dim_customer_history(spark: SparkSession, source: str, warehouse: str | None
     return _refreshed(table, versions)
 
 
+def fact_sales_as_of(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+    """Store the versioned customer dimension, and return each sale with the version in force on its day."""
+    sales = Extract.from_folder(spark, source).cleansed(TRANSACTIONS)
+    return star.facts_as_of(sales, dim_customer_history(spark, source, warehouse))
+
+
 def ods_to_warehouse(
     spark: SparkSession, source: str, warehouse: str | None = None, run: Run = DEFAULT_RUN
 ) -> DataFrame:
@@ -231,7 +247,9 @@ def quality_gated_load(spark: SparkSession, source: str, warehouse: str | None =
 
 
 def _full_load(extract: Extract, house: Warehouse, run: Run, audit_order: str) -> Warehouse:
-    return run_load(house.spark, extract, house, run.run_id, audit_order, run_time=run.time, data_source=run.data_source)
+    return run_load(
+        house.spark, extract, house, run.run_id, audit_order, run_time=run.time, data_source=run.data_source
+    )
 
 
 def _refreshed(table: Table, rows: DataFrame) -> DataFrame:

@@ -10,14 +10,17 @@ from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.entity import Entity
 from tallyhouse.operators.audit import Layer, audit, stamp_findings
 from tallyhouse.operators.cleansing import cleanse
+from tallyhouse.operators.skew import spread_out
+from tallyhouse.operators.staging import stage
 from tallyhouse.operators.summary import summarize
 from tallyhouse.operators.tallies import tally_findings
 from tallyhouse.plans.control_log import COMPLETED
 from tallyhouse.plans.star import customer_dimension, product_dimension, sales_facts
 from tallyhouse.plans.warehouse import Warehouse
-from tallyhouse.retail import CUSTOMERS, PRODUCTS, SUPPLIERS, TRANSACTIONS
+from tallyhouse.retail import CUSTOMERS, PRODUCTS, TRANSACTIONS
 from tallyhouse.run import DEFAULT_DATA_SOURCE, Run
 from tallyhouse.session import Item, for_each
 from tallyhouse.sources.extracts import Extract
@@ -66,7 +69,7 @@ def run_load(
     actions = {
         SOURCE_TO_STAGING: lambda: load.stage(extract),
         STAGING_TO_ODS: load.cleanse,
-        POPULATE_DQ_AUDIT: load.audit,
+        POPULATE_DQ_AUDIT: lambda: load.audit(same_load=audit_order == "after"),
         SUMMARIZE: load.summarize,
         ODS_TO_DWH: load.build_star,
         DWH_TO_DM: load.publish_marts,
@@ -92,28 +95,34 @@ class Load:
         """Replace the staging tables. A source that lacks a column is refused before any is touched."""
         staging = self.warehouse.staging
 
+        def store(entity: Entity) -> int:
+            return staging[entity].replace(stage(spread_out(source.raw(entity)), entity, self.run))
+
         def work() -> int:
             source.open(staging)
-            return self._in_parallel(staging, lambda entity: staging[entity].replace(source.staged(entity, self.run)))
+            return self._in_parallel(staging, store)
 
         return self._logged(SOURCE_TO_STAGING, work)
 
     def cleanse(self, staged: Layer | None = None) -> int:
         """Replace the ODS tables with the repaired, typed and scored staging rows."""
-        ods = self.warehouse.ods
+        house = self.warehouse
 
-        def work() -> int:
-            rows = staged or self.warehouse.staged_layer()
-            return self._in_parallel(ods, lambda entity: ods[entity].replace(cleanse(rows[entity], entity, self.run)))
+        def store(entity: Entity) -> int:
+            rows = spread_out(staged[entity]) if staged else house.staging[entity].read()
+            return house.ods[entity].replace(cleanse(rows, entity, self.run))
 
-        return self._logged(STAGING_TO_ODS, work)
+        return self._logged(STAGING_TO_ODS, lambda: self._in_parallel(house.ods, store))
 
-    def audit(self, staged: Layer | None = None, cleansed: Layer | None = None) -> int:
-        """Compare staging with the ODS as it is now, and replace this run's findings."""
+    def audit(self, staged: Layer | None = None, cleansed: Layer | None = None, same_load: bool = False) -> int:
+        """Compare staging with the ODS as it is now, and replace this run's findings.
+
+        Set ``same_load`` if the ODS was made from these very staged rows: the findings are the same, but cheaper.
+        """
         house = self.warehouse
 
         def work() -> int:
-            findings = audit(staged or house.staged_layer(), cleansed or house.cleansed_layer())
+            findings = audit(staged or house.staged_layer(), cleansed or house.cleansed_layer(), same_load)
             return house.findings.replace_run(self.run.run_id, stamp_findings(findings, self.run))
 
         return self._logged(POPULATE_DQ_AUDIT, work)
@@ -143,18 +152,13 @@ class Load:
         self, sales: DataFrame | None = None, customers: DataFrame | None = None, suppliers: DataFrame | None = None
     ) -> int:
         """Replace the marts with full copies of the facts, the customer dimension and the cleansed suppliers."""
-        house = self.warehouse
-        copies = [
-            (house.finance_mart, house.fact_sales, sales),
-            (house.marketing_mart, house.dim_customer, customers),
-            (house.hr_mart, house.ods[SUPPLIERS], suppliers),
-        ]
+        given = dict(zip((mart.name for mart, _ in self.warehouse.marts), (sales, customers, suppliers)))
 
-        def publish(copy: tuple[Table, Table, DataFrame | None]) -> int:
-            mart, stored, given = copy
-            return mart.replace(stored.read() if given is None else given)
+        def publish(copy: tuple[Table, Table]) -> int:
+            mart, source = copy
+            return mart.replace(source.read() if given[mart.name] is None else given[mart.name])
 
-        return self._logged(DWH_TO_DM, lambda: self._in_parallel(copies, publish))
+        return self._logged(DWH_TO_DM, lambda: self._in_parallel(self.warehouse.marts, publish))
 
     def unfinished(self, stages: Sequence[str]) -> Sequence[str]:
         """Those of ``stages`` that this run has yet to do, as far as the end of the control log shows.

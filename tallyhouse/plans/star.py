@@ -2,7 +2,7 @@
 
 from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import read_date
@@ -10,8 +10,8 @@ from tallyhouse.functions.numbers import AMOUNT
 from tallyhouse.functions.text import match_key
 from tallyhouse.operators.conform import conform
 from tallyhouse.operators.ordering import first_after, last_before, surrogate_keys, total_before, with_running
-from tallyhouse.operators.rows import newest_per_key, repeat_rows
-from tallyhouse.operators.skew import lookup, with_true_size
+from tallyhouse.operators.rows import newest_per_key, union_all
+from tallyhouse.operators.skew import lookup, lookup_all, with_true_size
 from tallyhouse.retail import CUSTOMERS, PRODUCTS
 from tallyhouse.session import for_each
 from tallyhouse.sources.extracts import Extract
@@ -63,7 +63,7 @@ def with_dimension_keys(
     for role, dimension in (("customer", dim_customer), ("product", dim_product)):
         master = match_key(f"{role}_id").alias("_master")
         keys = dimension.select(master, f"{role}_key")
-        sales = lookup(sales.select("*", master), keys, "_master", keys_from=keys_from.select(master)).drop("_master")
+        sales = lookup_all(sales.select("*", master), keys, "_master", keys_from.select(master)).drop("_master")
     return sales
 
 
@@ -75,15 +75,19 @@ def sourced_facts(ods_transactions: DataFrame, dim_customer: DataFrame, dim_prod
 def sales_facts(ods_transactions: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
     """The sales facts, keyed 1 to N by transaction row, customer key and product key."""
     facts = sourced_facts(ods_transactions, dim_customer, dim_product)
-    # How many facts a sale has depends only on repeated master IDs, which can be broadcast for far longer.
-    ids = with_dimension_keys(ods_transactions, _repeats(dim_customer, "customer"), _repeats(dim_product, "product"))
-    return conform(surrogate_keys(facts, "sale_key", ["id", "customer_key", "product_key"], ids=ids), FACT_SALES)
+    counts = _facts_per_sale(ods_transactions, dim_customer, dim_product)
+    keyed = surrogate_keys(facts, "sale_key", ["id", "customer_key", "product_key"], id_counts=counts)
+    return conform(keyed, FACT_SALES)
 
 
-def _repeats(dimension: DataFrame, role: str) -> DataFrame:
-    """A stand-in for a dimension, with as many rows for each repeated business ID and none for the others."""
-    sizes = dimension.groupBy(match_key(f"{role}_id").alias(f"{role}_id")).count()
-    return with_true_size(repeat_rows(sizes.where("count > 1"), "count")).withColumn(f"{role}_key", F.lit(0))
+def _facts_per_sale(sales: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """The ``count`` of each sale's facts. Only repeated master IDs matter, and they can be broadcast for far longer."""
+    counted = sales
+    for role, dimension in (("customer", dim_customer), ("product", dim_product)):
+        master = match_key(f"{role}_id").alias(role)
+        repeated = dimension.groupBy(master).agg(F.count("*").alias(f"{role}_rows")).where(f"{role}_rows > 1")
+        counted = lookup(counted.select("*", master), with_true_size(repeated), role, keys_from=sales.select(master))
+    return counted.selectExpr("id", "coalesce(customer_rows, 1) * coalesce(product_rows, 1) as count")
 
 
 def deduplicated_facts(transactions: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
@@ -129,3 +133,23 @@ def customer_versions(customers: DataFrame) -> DataFrame:
         "next_start.created_timestamp as valid_to",
         "next_start is null as is_current",
     )
+
+
+def facts_as_of(ods_transactions: DataFrame, versions: DataFrame) -> DataFrame:
+    """Each sale with the ``version_number`` that its customer had in ``versions`` at the end of the day of sale.
+
+    Revenue then stays with the place where a customer lived at the time, and no sale is repeated. The first
+    version also covers all earlier days. The number is null for an unknown customer or an unreadable date.
+    """
+    sales = with_date_and_amount(ods_transactions).withColumn("customer_id", match_key("customer_id"))
+    customer_day = ["customer_id", "transaction_date"]
+    starts = versions.selectExpr(
+        "customer_id", "if(version_number = 1, null, date(valid_from)) as transaction_date", "version_number"
+    )
+    # Both sides are reduced to a row per customer and day first, so even a walk-in account's window is small.
+    days = union_all([sales.select(*customer_day), starts]).groupBy(*customer_day)
+    so_far = Window.partitionBy("customer_id").orderBy(F.asc_nulls_first("transaction_date"))
+    in_force = days.agg(F.max(F.max("version_number")).over(so_far).alias("version_number"))
+    return lookup(sales, in_force, customer_day).select(
+        "id", "transaction_id", "customer_id", "version_number", "transaction_date", "amount"
+    )

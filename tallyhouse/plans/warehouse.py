@@ -11,6 +11,7 @@ from tallyhouse.operators.rows import union_all
 from tallyhouse.plans.control_log import ControlLog
 from tallyhouse.quality.views import register_views
 from tallyhouse.retail import ENTITIES, SUPPLIERS
+from tallyhouse.session import for_each
 from tallyhouse.sources import schemas
 from tallyhouse.sources.extracts import read_history
 from tallyhouse.sources.folders import scratch_folder
@@ -66,6 +67,15 @@ class Warehouse:
             *(self.findings, self.summary, self.log),
         ]
 
+    @property
+    def marts(self) -> list[tuple[Table, Table]]:
+        """Each mart with the table that it is a copy of."""
+        return [
+            (self.finance_mart, self.fact_sales),
+            (self.marketing_mart, self.dim_customer),
+            (self.hr_mart, self.ods[SUPPLIERS]),
+        ]
+
     def staged_layer(self) -> dict[Entity, DataFrame]:
         """The stored staging tables."""
         return {entity: table.read() for entity, table in self.staging.items()}
@@ -90,17 +100,34 @@ class Warehouse:
             table.read().createOrReplaceTempView(table.name)
         self.register_quality_views()
 
+    def add_to_catalog(self, prefix: str) -> None:
+        """Enter the stored tables in the session's catalog, as ``<prefix>_<layer>.<table>``, for BI tools.
+
+        The entries point at the warehouse's folders, so nothing is copied and dropping one deletes no data.
+        Calling this again after a load makes the session see the new files.
+        """
+        catalog = self.spark.catalog
+        for table in filter(StoredTable.exists, self.tables):
+            database = f"{prefix}_{table.parent.rpartition('/')[2]}"
+            name = f"{database}.{table.name}"
+            self.spark.sql("create database if not exists identifier(:database)", {"database": database})
+            if not catalog.tableExists(name):
+                catalog.createTable(name, table.location, "parquet", table.schema, recursiveFileLookup="true")
+            catalog.refreshTable(name)
+
     def describe(self, tables: Iterable[StoredTable] | None = None) -> DataFrame:
         """``row_count`` of each table, and ``total_amount`` of those that hold sales."""
         tables = self.tables if tables is None else list(tables)
-        has_amount = {table.name: "amount" in table.schema.names for table in tables}
-        names = literal_frame(self.spark, has_amount.items(), "table_name string, has_amount boolean")
-        contents = (
-            table.read().selectExpr(f"'{table.name}' as table_name", *["amount"] * has_amount[table.name])
-            for table in tables
-        )
-        rows = union_all([names.withColumn("amount", F.lit(None)), *contents])
+        sales_tables = [table.name for table in tables if "amount" in table.schema.names]
+
+        def contents(table: StoredTable) -> DataFrame:
+            amount = "amount" if table.name in sales_tables else "null"
+            return table.read().selectExpr(f"'{table.name}' as table_name", "1 as rows", f"{amount} as amount")
+
+        # A weightless row for each table keeps the empty ones in the report.
+        names = literal_frame(self.spark, [(table.name, 0) for table in tables], "table_name string, rows int")
+        rows = union_all([names, *for_each(self.spark, tables, contents)])
         return rows.groupBy("table_name").agg(
-            F.count_if(F.isnull("has_amount")).alias("row_count"),
-            F.when(F.max("has_amount"), money_total("amount")).alias("total_amount"),
+            F.sum("rows").alias("row_count"),
+            F.when(F.col("table_name").isin(sales_tables), money_total("amount")).alias("total_amount"),
         )

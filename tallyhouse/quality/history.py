@@ -76,9 +76,8 @@ def stage_statistics(log: DataFrame) -> DataFrame:
         F.max("seconds").alias("max_seconds"),
     )
     figures = outcomes.join(middle_values(entries, group, "seconds"), group, "left").join(_overlaps(log), group)
-    return figures.selectExpr(
-        *outcomes.columns[:-1], "(lower_median + upper_median) / 2 as median_seconds", "max_seconds", "overlapping_count"
-    )
+    median = F.expr("(lower_median + upper_median) / 2 as median_seconds")
+    return figures.select(*outcomes.columns[:-1], median, "max_seconds", "overlapping_count")
 
 
 def _overlaps(log: DataFrame) -> DataFrame:

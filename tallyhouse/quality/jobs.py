@@ -1,13 +1,16 @@
 """Ready-made quality reports over the extract folder ``source`` and the control history kept in it."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.entity import Entity
-from tallyhouse.operators.audit import field_findings, orphan_findings
+from tallyhouse.operators.audit import orphan_findings, repair_findings
 from tallyhouse.operators.rows import union_all
+from tallyhouse.operators.skew import spread_out
 from tallyhouse.quality import history, profiling, views
 from tallyhouse.retail import CUSTOMERS, ENTITIES, PRODUCTS, SUPPLIERS, TRANSACTIONS
-from tallyhouse.sources.extracts import Extract, read_history
+from tallyhouse.sources.extracts import PRIOR, Extract, read_history
 
 # The columns that hold numbers or dates as text.
 FORMATTED_COLUMNS = {
@@ -19,8 +22,8 @@ FORMATTED_COLUMNS = {
 
 def audit_fields(spark: SparkSession, source: str, entity: Entity, *field_names: str) -> DataFrame:
     """The findings of some of an entity's field rules, or of all, without storing them."""
-    extract = Extract.from_folder(spark, source)
-    return field_findings(extract.staged(entity), extract.cleansed(entity), entity, field_names)
+    staged = Extract.from_folder(spark, source).staged(entity)
+    return repair_findings(staged, entity, [entity[name] for name in field_names])
 
 
 def audit_foreign_keys(spark: SparkSession, source: str, entity: Entity, *field_names: str) -> DataFrame:
@@ -141,8 +144,15 @@ def raw_column_profile(spark: SparkSession, source: str) -> DataFrame:
 def value_format_census(spark: SparkSession, source: str) -> DataFrame:
     """The layouts that the source really uses for numbers and dates."""
     extract = Extract.from_folder(spark, source).open(FORMATTED_COLUMNS)
-    tables = {entity.name: extract.raw(entity).select(*names) for entity, names in FORMATTED_COLUMNS.items()}
-    return profiling.format_census(tables)
+    return profiling.format_census(_formatted_columns(lambda entity: spread_out(extract.raw(entity))))
+
+
+def format_drift(spark: SparkSession, source: str) -> DataFrame:
+    """How far the number and date layouts of new rows differ from those of the earlier extract."""
+    prior = Extract.from_folder(spark, source, PRIOR).open(FORMATTED_COLUMNS)
+    current = Extract.from_folder(spark, source).open(FORMATTED_COLUMNS)
+    arrived = _formatted_columns(lambda entity: current.raw(entity).join(prior.raw(entity), "id", "left_anti"))
+    return profiling.layout_drift(_formatted_columns(prior.raw), arrived)
 
 
 def repeated_id_report(spark: SparkSession, source: str) -> DataFrame:
@@ -198,6 +208,10 @@ def finding_review_sample(spark: SparkSession, source: str, seed: int = 1) -> Da
     return history.sample_findings(findings, seed=seed)
 
 
+def _formatted_columns(rows_of: Callable[[Entity], DataFrame]) -> dict[str, DataFrame]:
+    return {entity.name: rows_of(entity).select(*names) for entity, names in FORMATTED_COLUMNS.items()}
+
+
 def _as_view(rows: DataFrame, name: str) -> DataFrame:
     rows.createOrReplaceTempView(name)
     return rows.sparkSession.table(name)

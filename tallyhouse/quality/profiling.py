@@ -7,8 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.entity import Entity, Field
+from tallyhouse.functions.numbers import total
 from tallyhouse.functions.text import is_blank, match_key, shape_of
 from tallyhouse.operators.rows import union_all
+from tallyhouse.sources.folders import materialize
 from tallyhouse.sources.literals import literal_frame
 
 # What cleansing can do to a value: default a blank, default a bad one, respell a good one, or nothing.
@@ -56,6 +58,28 @@ def format_census(tables: Mapping[str, DataFrame]) -> DataFrame:
     return layouts.agg(F.count("*").alias("row_count"), F.min("value").alias("example"))
 
 
+def layout_drift(earlier: Mapping[str, DataFrame], arrived: Mapping[str, DataFrame]) -> DataFrame:
+    """Per column, how far the layouts of newly ``arrived`` values have moved from those of ``earlier`` ones.
+
+    ``drift`` is the share of new values that would need another layout for both mixes to agree (the total
+    variation distance), and null if either side is empty. A source that switches its date format shows up
+    here before cleansing quietly replaces all its values with defaults.
+    """
+    column = ["table_name", "field_name"]
+    sides = {"earlier": earlier, "arrived": arrived}
+    counts = union_all(format_census(tables).withColumnRenamed("row_count", side) for side, tables in sides.items())
+    totals = [total(side).alias(side) for side in sides]
+    layouts = materialize(counts.groupBy(*column, "shape").agg(*totals, F.min("example").alias("example")))
+    sizes = layouts.groupBy(*column).agg(F.sum("earlier").alias("earlier_rows"), F.sum("arrived").alias("new_rows"))
+    figures = (
+        "sum(abs(try_divide(arrived, new_rows) - try_divide(earlier, earlier_rows))) / 2 as drift",
+        "sum(if(earlier = 0, arrived, 0)) as unseen_layout_rows",
+        "min(if(earlier = 0, example, null)) as unseen_example",
+    )
+    # There is one size per declared column.
+    return layouts.join(F.broadcast(sizes), column).groupBy(*sizes.columns).agg(*map(F.expr, figures))
+
+
 def repeated_ids(raw: DataFrame, entity: Entity) -> DataFrame:
     """The business IDs held by several rows. A ``version_count`` of 1 means plain resends."""
     versions = (

@@ -15,7 +15,7 @@ from tallyhouse.run import Run
 from tallyhouse.sources.schemas import DATE, INT, LONG, ROW_ID, TEXT, TIME, schema_of
 from tallyhouse.sources.tables import Table
 from tallyhouse.streaming.recall import RecordMemory
-from tallyhouse.streaming.runner import StreamJob, cached
+from tallyhouse.streaming.runner import StreamJob
 
 # A sale is late if it is recorded more than this many days after its date.
 LATE_AFTER_DAYS = 1
@@ -32,7 +32,9 @@ DAILY_QUALITY = schema_of(
 
 DAILY_REVENUE = schema_of(transaction_date=DATE, transaction_count=LONG, units=LONG, revenue=MONEY_TOTAL)
 
-_VERSION = schema_of(ROW_ID, record_key=TEXT, created_timestamp=TIME, transaction_date=DATE, quantity=INT, amount=AMOUNT)
+_VERSION = schema_of(
+    ROW_ID, record_key=TEXT, created_timestamp=TIME, transaction_date=DATE, quantity=INT, amount=AMOUNT
+)
 
 
 class DailyQuality(StreamJob):
@@ -89,15 +91,18 @@ class DailyRevenue(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         before, after = self.totals[(batch_id - 1) % 2], self.totals[batch_id % 2]
-        with cached(batch):
-            arrived, earlier = self.memory.remember(batch)
-            entries = [before.read(), _contributions(earlier, -1), _contributions(earlier.unionByName(arrived), 1)]
-            days = union_all(entries).groupBy("transaction_date").agg(
-                F.sum("transaction_count").alias("transaction_count"),
-                F.sum("units").alias("units"),
-                money_total("revenue").alias("revenue"),
-            )
-            after.replace(days.where("transaction_count > 0"))
+        arrived, earlier = self.memory.remember(batch)
+        if earlier is None:
+            changes = [_contributions(arrived, 1)]
+        else:
+            changes = [_contributions(earlier, -1), _contributions(earlier.unionByName(arrived), 1)]
+        days = union_all([before.read(), *changes]).groupBy("transaction_date")
+        totals = days.agg(
+            F.sum("transaction_count").alias("transaction_count"),
+            F.sum("units").alias("units"),
+            money_total("revenue").alias("revenue"),
+        )
+        after.replace(totals.where("transaction_count > 0"))
         self.table.replace(after.read())
 
 

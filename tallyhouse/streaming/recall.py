@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.rows import union_all
 from tallyhouse.operators.skew import lookup
 from tallyhouse.sources.literals import empty_frame
-from tallyhouse.sources.tables import BatchLog
-from tallyhouse.streaming.runner import batch_stamp
+from tallyhouse.sources.tables import BatchLog, Table
+from tallyhouse.streaming.runner import batch_stamp, cached
 
 
 class RecordMemory(BatchLog):
@@ -26,16 +26,19 @@ class RecordMemory(BatchLog):
         index = records.groupBy("record_key").agg(F.collect_set("_stamp").alias("_seen_in"))
         return union_all([stamped, index.where("size(_seen_in) > 1")])
 
-    def remember(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Store a cached batch of :meth:`track`. Return its rows, and the earlier rows of the same records."""
-        stamps = batch.selectExpr("explode(coalesce(_seen_in, array(_stamp))) as stamp", "_stamp is not null as is_own")
-        is_own = dict(stamps.groupBy("stamp").agg(F.max("is_own")).collect())
-        arrived = earlier = empty_frame(self.spark, self.schema)
-        for stamp in filter(is_own.get, is_own):
-            self.append(stamp, batch.where("_stamp is not null"))
-            arrived = self.read_batches([stamp])
-        earlier_stamps = [stamp for stamp in is_own if not is_own[stamp]]
-        if earlier_stamps:
+    def remember(self, batch: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """Store a batch of :meth:`track`. Return its rows, and the earlier rows of the same records if it has any."""
+        with cached(batch):
+            stamps = batch.select(F.explode(F.coalesce("_seen_in", F.array("_stamp"))).alias("stamp"), "_stamp")
+            is_own = dict(stamps.groupBy("stamp").agg(F.count("_stamp") > 0).collect())
+            own_stamp = next(filter(is_own.get, is_own), None)
+            if own_stamp is None:
+                return empty_frame(self.spark, self.schema), None
+            self.append(own_stamp, batch.where("_stamp is not null"))
+            arrived, earlier_stamps = self.read_batches([own_stamp]), is_own.keys() - {own_stamp}
+            if not earlier_stamps:
+                return arrived, None
             returning = batch.where("_stamp is null").select("record_key")
-            earlier = lookup(self.read_batches(earlier_stamps), returning, "record_key", "left_semi")
-        return arrived, earlier
+            recalled = Table(self.spark, self.parent, f"{self.name}_recalled", self.schema)
+            recalled.replace(lookup(self.read_batches(earlier_stamps), returning, "record_key", "left_semi"))
+        return arrived, recalled.read()

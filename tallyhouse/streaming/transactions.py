@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.entity import Entity
 from tallyhouse.functions.text import match_key
-from tallyhouse.operators.audit import Layer, field_findings, orphan_findings
+from tallyhouse.operators.audit import Layer, audit, field_findings
 from tallyhouse.operators.cleansing import cleanse
 from tallyhouse.operators.rows import union_all
+from tallyhouse.operators.skew import lookup
 from tallyhouse.operators.staging import stage
 from tallyhouse.plans.star import SOURCED_SALE, sourced_facts
 from tallyhouse.retail import TRANSACTIONS
@@ -15,7 +16,7 @@ from tallyhouse.run import Run
 from tallyhouse.sources.schemas import FINDING, ROW_ID, TEXT, schema_of
 from tallyhouse.sources.tables import BatchLog
 from tallyhouse.streaming.recall import RecordMemory
-from tallyhouse.streaming.runner import StreamJob, batch_stamp, cached
+from tallyhouse.streaming.runner import StreamJob, batch_stamp
 
 
 class CleansedFeed(StreamJob):
@@ -79,7 +80,9 @@ class LiveAudit(StreamJob):
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str, run: Run, masters: Layer, entity: Entity = TRANSACTIONS) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, run: Run, masters: Layer, entity: Entity = TRANSACTIONS
+    ) -> None:
         self.run, self.masters, self.entity = run, masters, entity
         self.table = BatchLog(spark, folder, f"findings_{entity.name}", FINDING)
         remembered = schema_of(ROW_ID, entity.text_schema, record_key=TEXT)
@@ -88,15 +91,15 @@ class LiveAudit(StreamJob):
     def prepare(self, raw: DataFrame) -> DataFrame:
         staged = stage(raw, self.entity, self.run)
         # Rows whose ID was trimmed away are no record, and would otherwise lead to every earlier batch.
-        return self.memory.track(staged.withColumn("record_key", F.nullif(match_key(self.entity.business_id), F.lit(""))))
+        record_key = F.nullif(match_key(self.entity.business_id), F.lit(""))
+        return self.memory.track(staged.withColumn("record_key", record_key))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         entity = self.entity
-        with cached(batch):
-            arrived, earlier = self.memory.remember(batch)
-            findings = [
-                field_findings(arrived, cleanse(arrived.unionByName(earlier), entity, self.run), entity),
-                field_findings(earlier, cleanse(arrived, entity, self.run), entity),
-                *(orphan_findings(arrived, self.masters[key.refers_to], entity, key.name) for key in entity.foreign_keys),
-            ]
-            self.table.append(batch_id, union_all(findings))
+        arrived, earlier = self.memory.remember(batch)
+        findings = [audit({entity: arrived}, self.masters, same_load=True)]
+        if earlier is not None:
+            returned = lookup(arrived, earlier.select("record_key").distinct(), "record_key", "left_semi")
+            for staged, other in ((returned, earlier), (earlier, returned)):
+                findings.append(field_findings(staged, cleanse(other, entity, self.run), entity))
+        self.table.append(batch_id, union_all(findings))

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from tallyhouse import build_session
+from tallyhouse.operators import ordering
 from tests import samples
 from tests.support import write_extract
 
@@ -54,8 +55,9 @@ def medium_source(data_dir):
 
 
 @pytest.fixture
-def cluster_like(spark):
-    """Make tiny tables take the paths of large ones: no broadcasts, and every shuffle partition a task."""
+def cluster_like(spark, monkeypatch):
+    """Make tiny tables take the paths of large ones: no broadcasts or plain windows, and a task per partition."""
+    monkeypatch.setattr(ordering, "MOST_WINDOW_ROWS", 0)
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     for key, value in settings.items():
         spark.conf.set(key, value)

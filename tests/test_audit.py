@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse import Extract, Verdict
-from tallyhouse.operators.audit import audit, field_findings
+from tallyhouse.operators.audit import audit, field_findings, repair_findings
+from tallyhouse.operators.cleansing import cleanse
 from tallyhouse.operators.summary import summarize
 from tallyhouse.operators.tallies import tally_findings, tally_load
 from tallyhouse.retail import CUSTOMERS, ENTITIES, PRODUCTS, TRANSACTIONS
@@ -82,10 +83,12 @@ def test_summary_of_the_worked_example(spark):
 
 
 def test_rows_that_share_an_id_are_held_against_each_other(spark):
-    rows = [(key, "A", "B", age, "MALE", "X", "Y", "2023-01-01", "1", "1") for key, age in zip("CCc", ("34", "34", "40"))]
+    ages = [("C", "34"), ("C", "34"), ("c", "40")]
+    rows = [(key, "A", "B", age, "MALE", "X", "Y", "2023-01-01", "1", "1") for key, age in ages]
     extract = extract_of(spark, {"raw_customers": samples.numbered(rows)})
     findings = field_findings(extract.staged(CUSTOMERS), extract.cleansed(CUSTOMERS), CUSTOMERS)
-    assert_rows(findings, [("C", "34", "40")] * 2 + [("c", "40", "34")] * 2, "record_id", "original_value", "cleaned_value")
+    expected = [("C", "34", "40")] * 2 + [("c", "40", "34")] * 2
+    assert_rows(findings, expected, "record_id", "original_value", "cleaned_value")
 
 
 def test_counting_findings_gives_the_same_tallies_as_making_them(spark, awkward_source):
@@ -94,6 +97,14 @@ def test_counting_findings_gives_the_same_tallies_as_making_them(spark, awkward_
     assert rows_of(tally_load(staged, cleansed)) == rows_of(tally_findings(audit(staged, cleansed)))
 
 
+def test_auditing_only_the_suspect_rows_finds_everything(spark, cluster_like):
+    extract = extract_of(spark, samples.AWKWARD)
+    for entity in ENTITIES:
+        staged = extract.staged(entity).unionByName(extract_of(spark, samples.WORKED).staged(entity))
+        against_cleansed = field_findings(staged, cleanse(staged, entity, DEFAULT_RUN), entity)
+        assert rows_of(repair_findings(staged, entity)) == rows_of(against_cleansed)
+
+
 def test_many_resends_are_not_compared_pair_by_pair(spark):
     rows = 200_000
     extract = one_transaction_many_times(spark, rows, quantity="if(id = 0, 2, 1)")

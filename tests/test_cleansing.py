@@ -3,6 +3,7 @@
 import re
 from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -76,6 +77,11 @@ def test_prices_are_repaired_as_plain_decimal_arithmetic_would(spark, texts):
     assert evaluated(spark, repairs.Money().apply, texts) == {text: plain_price(text) for text in texts}
 
 
+def test_every_short_spelling_around_zero_is_repaired_as_plain_decimal_arithmetic_would(spark):
+    texts = ["".join(marks) for length in range(1, 8) for marks in product("045.", repeat=length)]
+    assert evaluated(spark, repairs.Money().apply, texts) == {text: plain_price(text) for text in texts}
+
+
 @a_few_batches
 @given(any_texts)
 def test_no_text_breaks_a_repair_and_a_second_repair_changes_nothing(spark, texts):

@@ -36,7 +36,8 @@ def test_buyer_counts(spark, source):
     exact = f"""select category, period_type, period_start, count(*) as sales, count(distinct customer_key) as buyers
         from (
             select *, unnest(['month', 'year', 'all']) as period_type, unnest(
-                [date_trunc('month', transaction_date), date_trunc('year', transaction_date), null])::date as period_start
+                [date_trunc('month', transaction_date), date_trunc('year', transaction_date), null]
+            )::date as period_start
             from ({statement("ods_to_warehouse")})
             where customer_key is not null and product_key is not null and transaction_date is not null
         ) group by all"""

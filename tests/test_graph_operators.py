@@ -23,8 +23,8 @@ def exact_ranks(links):
         weights[nodes.index(a), nodes.index(b)] = weights[nodes.index(b), nodes.index(a)] = weight
     strengths = weights.sum(axis=0)
     ranks = np.linalg.solve(np.eye(len(nodes)) - 0.85 * weights / strengths, np.full(len(nodes), 0.15 / len(nodes)))
-    figures = zip(np.count_nonzero(weights, axis=0), strengths, ranks)
-    return {node: (degree, strength, pytest.approx(rank, rel=0.008)) for node, (degree, strength, rank) in zip(nodes, figures)}
+    close_enough = (pytest.approx(rank, rel=0.008) for rank in ranks)
+    return dict(zip(nodes, zip(np.count_nonzero(weights, axis=0), strengths, close_enough)))
 
 
 def is_one_edit_apart(x, y):

@@ -18,6 +18,7 @@ from tallyhouse.quality import history
 from tallyhouse.retail import CUSTOMERS, ENTITIES, SUPPLIERS
 from tallyhouse.run import DEFAULT_RUN, utc_now
 from tallyhouse.sources.extracts import SourceSchemaError, read_history
+from tallyhouse.sources.folders import materialize
 from tallyhouse.sources.literals import literal_frame
 from tallyhouse.statements import statement
 from tests import samples
@@ -62,8 +63,8 @@ def test_reports_on_the_stored_star_equal_those_on_the_extract(loaded, awkward_s
 
 def test_history_reports_run_on_the_stored_history(loaded):
     assert_rows(history.quality_changes(loaded.summary.read()), [(None, False)] * 4, "change_points", "sharp_drop")
-    kinds = rows_of(history.sample_findings(loaded.findings.read(), per_kind=2), "table_name", "field_name", "issue_type")
-    assert max(kinds.values()) == 2
+    sample = history.sample_findings(loaded.findings.read(), per_kind=2)
+    assert max(rows_of(sample, "table_name", "field_name", "issue_type").values()) == 2
 
 
 def test_sql_sees_tables_and_views_under_their_own_names(loaded, tmp_path):
@@ -73,6 +74,44 @@ def test_sql_sees_tables_and_views_under_their_own_names(loaded, tmp_path):
     assert pq.read_table(tmp_path / "result").to_pylist() == [{"ok": True}]
 
 
+def test_the_catalog_sees_each_layer_as_a_database(spark, loaded):
+    for _ in range(2):
+        main(["add-to-catalog", "--warehouse", loaded.root, "--prefix", "shop"])
+    assert rows_of(spark.table("shop_dwh.fact_sales")) == rows_of(loaded.fact_sales.read())
+    assert rows_of(spark.table("shop_control.data_quality_audit")) == rows_of(loaded.findings.read())
+    spark.sql("drop table shop_control.etl_control_log")
+    assert loaded.log.read().count() == 5
+
+
+def test_a_good_load_passes_every_integrity_check(loaded, capsys):
+    main(["verify", "--warehouse", loaded.root])
+    assert "All checks passed" in capsys.readouterr().out
+
+
+def test_integrity_checks_point_at_the_damaged_tables(spark, worked_source, tmp_path):
+    house = run_load(spark, worked_source, str(tmp_path), "night")
+    customers, facts = materialize(house.dim_customer.read()), materialize(house.fact_sales.read())
+    house.dim_customer.replace(customers.where("customer_key != 2"))
+    house.fact_sales.replace(facts.where("sale_key != 5").union(facts.where("sale_key = 1")))
+    house.ods[SUPPLIERS].replace(house.hr_mart.read().where("id > 1"))
+    house.findings.replace_run("night", materialize(house.findings.read().where("table_name != 'products'")))
+    expected = [
+        ("ods_suppliers", "matches_source", 1),
+        ("dim_customer", "matches_source", 1),
+        ("dim_customer", "keys_are_gapless", 1),
+        ("dim_customer", "holds_fact_keys", 1),
+        ("fact_sales", "matches_source", 1),
+        ("fact_sales", "keys_are_gapless", 1),
+        ("dm_finance_sales", "matches_source", 2),
+        ("dm_marketing_customers", "matches_source", 1),
+        ("dm_hr_suppliers", "matches_source", 1),
+        ("data_quality_summary", "matches_source", 1),
+    ]
+    with pytest.raises(SystemExit) as failure:
+        main(["verify", "--warehouse", house.root])
+    assert set(str(failure.value).splitlines()) == {"{}: {} has {} violations".format(*row) for row in expected}
+
+
 def test_a_failed_load_is_logged_and_resumes_where_it_stopped(spark, worked_source, tmp_path, monkeypatch):
     house = Warehouse(spark, str(tmp_path))
     with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="made-up failure"):

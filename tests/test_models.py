@@ -1,6 +1,5 @@
 """The models, by their accuracy on rows they never saw and against brute force. All built rows are made up."""
 
-import random
 from collections import Counter
 from datetime import date, timedelta
 
@@ -126,7 +125,7 @@ def test_offers_are_the_exact_best_of_all_products(spark, awkward_source):
 
 def test_offers_meet_more_later_purchases_than_the_best_sellers_do(spark, medium_source):
     purchases = purchases_of(medium_source)
-    owned, later = ({(buyer, product) for buyer, product, early in purchases if early == side} for side in (True, False))
+    owned, later = ({(buyer, item) for buyer, item, early in purchases if early == side} for side in (True, False))
     best_sellers = [product for product, _ in Counter(product for _, product in owned).most_common()]
     plain = {
         (buyer, product)
@@ -144,8 +143,9 @@ def test_the_forecast_learns_weekday_and_season_but_not_from_the_future(spark):
     def forecast_with_sales_until(last_day):
         days = [day for n in range(600) if (day := date(2022, 6, 1) + timedelta(n)) <= last_day]
         sales = [(f"T{day}{n}", "C1", "P1", "1", "1.00", str(day)) for day in days for n in range(sales_on(day))]
-        tables = {"raw_products": numbered([("P1", "Kite", "Toys", "Acme", "1.00")]), "raw_transactions": numbered(sales)}
-        return pandas_of(forecast.forecast_sales(SalesStar.of(extract_of(spark, tables)), DECEMBER).orderBy("sale_date"))
+        products = [("P1", "Kite", "Toys", "Acme", "1.00")]
+        extract = extract_of(spark, {"raw_products": numbered(products), "raw_transactions": numbered(sales)})
+        return pandas_of(forecast.forecast_sales(SalesStar.of(extract), DECEMBER).orderBy("sale_date"))
 
     result = forecast_with_sales_until(date(2024, 1, 10))
     assert list(result.actual_sales) == [sales_on(DECEMBER + timedelta(n)) for n in range(28)]
@@ -168,7 +168,8 @@ def test_the_forecast_counts_the_facts_whose_date_was_given(spark, awkward_sourc
 
 def test_only_clean_sales_that_are_odd_for_both_product_and_customer_are_unusual(spark, tmp_path):
     def usual(buyer, product, quantity, times):
-        return [(f"{buyer}{product}{n}", buyer, product, quantity, f"{19 + n % 3}.00", "2023-01-05") for n in range(times)]
+        prices = enumerate(f"{19 + n % 3}.00" for n in range(times))
+        return [(f"{buyer}{product}{n}", buyer, product, quantity, price, "2023-01-05") for n, price in prices]
 
     planted = [
         ("DEAR", "C1", "P1", "1", "2000.00", "2023-01-05"),

@@ -11,7 +11,7 @@ from tallyhouse.operators import ordering
 from tallyhouse.operators.frequent import frequent_values
 from tallyhouse.operators.medians import middle_values
 from tallyhouse.operators.rows import repeat_rows
-from tallyhouse.operators.skew import lookup
+from tallyhouse.operators.skew import lookup, lookup_all
 from tallyhouse.sources.literals import literal_frame
 from tests.support import assert_rows, plan_of, rows_of
 
@@ -41,6 +41,18 @@ def test_surrogate_keys_follow_the_ids_whatever_their_gaps_and_layout(spark, mon
     assert "SinglePartition" not in plan_of(keyed)
 
 
+def test_surrogate_keys_span_many_slices(spark):
+    rows = spark.range(1000).selectExpr("id * 20000 as id")
+    assert_rows(ordering.surrogate_keys(rows, "key"), [(n + 1, n * 20000) for n in range(1000)])
+
+
+def test_rows_that_share_an_id_are_numbered_by_many_tasks(spark):
+    rows = spark.range(ordering.MOST_SLICE_ROWS + 1).selectExpr("7 as id", "id as part")
+    keyed = ordering.surrogate_keys(rows, "key", ["id", "part"], after=10)
+    assert keyed.columns == ["key", "id", "part"] and keyed.where("key != part + 11").isEmpty()
+    assert largest_task_share(keyed) < 1 / 2
+
+
 def test_rows_are_numbered_in_any_order(spark, lopsided):
     rows = literal_frame(spark, lopsided, "id long, key string, value long")
     order = [F.desc("key"), "value", "id"]
@@ -48,7 +60,9 @@ def test_rows_are_numbered_in_any_order(spark, lopsided):
     assert rows_of(ordering.number_rows(rows, "n", order)) == rows_of(expected)
 
 
-def test_running_values_equal_plain_windows(spark, lopsided):
+@pytest.mark.parametrize("most_window_rows", [ordering.MOST_WINDOW_ROWS, 100], ids=["small keys", "a large key"])
+def test_running_values_equal_plain_windows(spark, lopsided, monkeypatch, most_window_rows):
+    monkeypatch.setattr(ordering, "MOST_WINDOW_ROWS", most_window_rows)
     rows = literal_frame(spark, lopsided, "id long, key string, value long")
     rows = rows.withColumn("rare", F.expr("if(id in (90, 91, 92), id, null)"))
     actual = ordering.with_running(
@@ -95,6 +109,14 @@ def test_a_hot_key_is_spread_over_the_tasks(spark):
     assert largest_task_share(lookup(rows, table, "key", "inner")) < 1 / 4
 
 
+def test_a_key_that_is_hot_in_the_table_is_spread_too(spark):
+    rows = literal_frame(spark, [(1, 0), (2, 0), (3, 1), (4, -1), (5, None)], "id long, key long")
+    table = spark.range(30_000).selectExpr("case id % 3 when 0 then 0 when 1 then id end as key", "id as match")
+    matched = lookup_all(rows, table, "key")
+    assert rows_of(matched) == rows_of(rows.join(table, "key", "left"))
+    assert largest_task_share(matched) < 1 / 3
+
+
 def test_frequent_values_keep_their_bounds_among_many_rare_ones(spark):
     total = 300_000
     value = "case when id % 3 = 0 then -1 when id % 300 in (1, 2, 4) then -2 when id % 300 = 5 then -3 else id end"
@@ -107,3 +129,9 @@ def test_frequent_values_keep_their_bounds_among_many_rare_ones(spark):
 def test_rows_are_repeated_across_chunk_boundaries(spark):
     counts = [(n, n) for n in (1, 2, 65_536, 65_537, 200_000)]
     assert_rows(repeat_rows(literal_frame(spark, counts, "n long, copies long"), "copies").groupBy("n").count(), counts)
+
+
+def test_the_copies_of_one_row_are_made_by_many_tasks(spark):
+    copies = repeat_rows(literal_frame(spark, [(1, 5_000_000)], "id long, copies long"), "copies", spread_by=["id"])
+    per_task = [count for _, count in copies.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 5_000_000 and max(per_task) < sum(per_task) / 3

@@ -81,8 +81,10 @@ def test_rows_of_one_id_are_compared_across_batches(spark, extract, tmp_path):
     assert rows_of(stored) == rows_of(audit(extract.staged_layer([TRANSACTIONS]), cleansed))
 
 
-def test_the_customer_row_created_last_wins(spark, extract, tmp_path):
-    stored = after_a_rough_ride(spark, CurrentRecords(spark, str(tmp_path), DEFAULT_RUN), tmp_path)
+@pytest.mark.parametrize("batches_per_fold", [1, 2, 32])
+def test_the_customer_row_created_last_wins(spark, extract, tmp_path, batches_per_fold):
+    job = CurrentRecords(spark, str(tmp_path), DEFAULT_RUN, batches_per_fold=batches_per_fold)
+    stored = after_a_rough_ride(spark, job, tmp_path)
     rows = rows_of(extract.cleansed(CUSTOMERS, "created_timestamp"), *stored.columns[1:])
     newest = {row[1].lower(): row for row in sorted(rows, key=lambda row: (row[-1] or datetime.min, row[0]))}
     assert_rows(stored, [(key, *row) for key, row in newest.items()])
