@@ -11,6 +11,7 @@ from tallyhouse.layers import jobs as layer_jobs
 from tallyhouse.marts import jobs as mart_jobs
 from tallyhouse.matching import jobs as matching_jobs
 from tallyhouse.models import jobs as model_jobs
+from tallyhouse.plans import drills
 from tallyhouse.plans import jobs as load_jobs
 from tallyhouse.plans.integrity import check_integrity
 from tallyhouse.plans.load import AUDIT_ORDERS, run_load
@@ -26,7 +27,7 @@ from tallyhouse.streaming.dashboards import DailyQuality, DailyRevenue
 from tallyhouse.streaming.runner import StreamJob, read_arrivals
 from tallyhouse.streaming.transactions import CleansedFeed, FactFeed, LiveAudit, ResendFilter
 
-_JOB_MODULES = (load_jobs, layer_jobs, quality_jobs, mart_jobs, matching_jobs, model_jobs)
+_JOB_MODULES = (load_jobs, drills, layer_jobs, quality_jobs, mart_jobs, matching_jobs, model_jobs)
 
 _STREAMS: dict[str, Callable[[Warehouse, str, Run], StreamJob]] = {
     "cleanse": lambda house, folder, run: CleansedFeed(house.spark, folder, run),

@@ -12,6 +12,7 @@ from tallyhouse.functions.text import is_blank, match_key
 from tallyhouse.marts.sales import SalesStar, sales_totals
 from tallyhouse.operators.cleansing import cleanse
 from tallyhouse.operators.rows import repeat_rows, union_all
+from tallyhouse.operators.skew import lookup
 from tallyhouse.plans.star import with_date_and_amount
 from tallyhouse.retail import PRICE_REPAIR, QUANTITY_REPAIR, TRANSACTIONS
 from tallyhouse.run import DEFAULT_RUN
@@ -131,29 +132,29 @@ def orphan_backlog(
 ) -> DataFrame:
     """The customer and product IDs that sales name but master data lacks, with the revenue at stake.
 
-    ``known_before`` tells whether ``earlier_masters`` held the ID. Sales are added up per ID before
-    either table is consulted, so a hot ID is a single row by then.
+    ``known_before`` tells whether ``earlier_masters`` held the ID. The orphans are picked out first, so
+    only their dates and amounts have to be read.
     """
 
     def ids_of(table: DataFrame, master: Entity) -> DataFrame:
         return table.select(match_key(master.business_id).alias("missing_id")).distinct()
 
     def backlog_of(name: str, master: Entity) -> DataFrame:
-        sales = _sales(staged_transactions.where(~is_blank(name)))
-        named = sales.groupBy(match_key(name).alias("missing_id")).agg(
+        naming = staged_transactions.where(~is_blank(name)).withColumn("missing_id", match_key(name))
+        orphans = _sales(lookup(naming, ids_of(masters[master], master), "missing_id", "left_anti"), "missing_id")
+        missing = orphans.groupBy("missing_id").agg(
             F.count("*").alias("transaction_count"),
             money_total("amount").alias("total_amount"),
             F.min("transaction_date").alias("first_date"),
             F.max("transaction_date").alias("last_date"),
         )
-        missing = named.join(ids_of(masters[master], master), "missing_id", "left_anti")
         earlier = ids_of(earlier_masters[master], master).withColumn("known", F.lit(True))
         return missing.join(earlier, "missing_id", "left").select(
-            F.lit(name).alias("field_name"), *named.columns, F.isnotnull("known").alias("known_before")
+            F.lit(name).alias("field_name"), *missing.columns, F.isnotnull("known").alias("known_before")
         )
 
     return union_all(backlog_of(field.name, field.refers_to) for field in TRANSACTIONS.foreign_keys)
 
 
-def _sales(staged_transactions: DataFrame, *extra: Column) -> DataFrame:
+def _sales(staged_transactions: DataFrame, *extra: Column | str) -> DataFrame:
     return with_date_and_amount(cleanse(staged_transactions, TRANSACTIONS, DEFAULT_RUN, *extra))

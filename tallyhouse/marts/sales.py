@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.entity import Entity
 from tallyhouse.functions.numbers import money_total, total
 from tallyhouse.functions.text import match_key
-from tallyhouse.operators.skew import lookup, with_true_size
+from tallyhouse.operators.skew import lookup, repeated_keys
 from tallyhouse.plans.star import customer_dimension, product_dimension, with_date_and_amount
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.retail import CUSTOMERS, PRODUCTS, SALES_ENTITIES, TRANSACTIONS
@@ -84,8 +84,7 @@ class SalesStar:
 
     def members(self, link: str, attributes: Sequence[str] = ()) -> DataFrame:
         """A dimension's different combinations of link and ``attributes``, each with its number of ``<link>_rows``."""
-        dimension = {"customer": self.customers, "product": self.products}[link]
-        return dimension.groupBy(link, *attributes).agg(F.count("*").alias(f"{link}_rows"))
+        return self._dimension(link).groupBy(link, *attributes).agg(F.count("*").alias(f"{link}_rows"))
 
     def facts(self, customer: Sequence[str] | None = None, product: Sequence[str] | None = None) -> DataFrame:
         """The sales with the named dimension attributes, each with the number of facts it stands for as ``copies``.
@@ -120,6 +119,7 @@ class SalesStar:
             return lookup(sales, self.members(link, attributes), link, keys_from=self.sales)
         if not self.links_repeat:
             return sales.withColumn(f"{link}_rows", F.lit(1))
-        # Only repeated IDs change a weight. They are far fewer than Spark estimates until they are stored.
-        repeated = self.members(link).where(f"{link}_rows > 1")
-        return lookup(sales, with_true_size(repeated), link, keys_from=self.sales)
+        return lookup(sales, repeated_keys(self._dimension(link), link, f"{link}_rows"), link, keys_from=self.sales)
+
+    def _dimension(self, link: str) -> DataFrame:
+        return {"customer": self.customers, "product": self.products}[link]

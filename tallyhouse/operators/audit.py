@@ -20,7 +20,7 @@ from tallyhouse.entity import Entity, Field, Verdict
 from tallyhouse.functions.text import is_present, match_key
 from tallyhouse.operators.repairs import repair_columns
 from tallyhouse.operators.rows import repeat_rows, union_all
-from tallyhouse.operators.skew import fits_broadcast, lookup, with_true_size
+from tallyhouse.operators.skew import fits_broadcast, lookup, repeated_keys
 from tallyhouse.run import Run
 from tallyhouse.session import for_each
 from tallyhouse.sources.folders import materialize
@@ -98,9 +98,9 @@ def suspect_rows(staged: DataFrame, entity: Entity, fields: Sequence[Field]) ->
     These are the rows whose business ID repeats, and those that disagree with their own repair.
     """
     records = _records(staged, entity, fields).withColumn("record_key", match_key(entity.business_id))
-    repeated = records.groupBy("record_key").agg(F.count("*").alias("record_rows")).where("record_rows > 1")
+    repeated = repeated_keys(records, "record_key", "record_rows")
     is_suspect = reduce(or_, map(_disagrees_with_own_repair, fields), F.isnotnull("record_rows"))
-    return lookup(records, with_true_size(repeated), "record_key").where(is_suspect).fillna({"record_rows": 1})
+    return lookup(records, repeated, "record_key").where(is_suspect).fillna({"record_rows": 1})
 
 
 def orphan_findings(staged: DataFrame, masters: DataFrame, entity: Entity, field_name: str) -> DataFrame:

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import mapped_integer
@@ -44,6 +44,11 @@ def with_true_size(table: DataFrame) -> DataFrame:
     return table if fits_broadcast(table) else materialize(table)
 
 
+def repeated_keys(rows: DataFrame, key: Column | str, count_name: str = "count") -> DataFrame:
+    """The keys that several rows share, with their counts. They can be broadcast for far longer than all keys."""
+    return with_true_size(rows.groupBy(key).agg(F.count("*").alias(count_name)).where(F.col(count_name) > 1))
+
+
 def spread_out(rows: DataFrame) -> DataFrame:
     """Deal a table out by ``id`` if it is so small that reading it would leave most cores idle."""
     size = estimated_bytes(rows)

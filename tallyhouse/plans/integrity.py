@@ -53,7 +53,7 @@ def _checks(house: Warehouse, run_id: str) -> Iterator[tuple[StoredTable, str, D
     yield house.fact_sales, MATCHES_SOURCE, _unmatched(sold, booked)
     yield house.fact_sales, KEYS_ARE_GAPLESS, _misnumbered(facts, "sale_key")
 
-    for mart, source in house.marts:
+    for mart, source in zip(house.marts, house.mart_sources):
         yield mart, MATCHES_SOURCE, _unmatched(source.read(), mart.read())
 
     findings = house.findings.read_run(run_id).groupBy(F.concat(F.lit("staging_"), "table_name").alias("name")).count()

@@ -14,7 +14,7 @@ from tallyhouse.operators.skew import lookup
 from tallyhouse.operators.tallies import tally_load
 from tallyhouse.plans import incremental, quarantine, star
 from tallyhouse.plans.integrity import check_integrity
-from tallyhouse.plans.load import Load, run_load
+from tallyhouse.plans.load import Load
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.retail import CUSTOMERS, ENTITIES, PRODUCTS, SALES_ENTITIES, SUPPLIERS, TRANSACTIONS
 from tallyhouse.run import DEFAULT_PRIOR_RUN, DEFAULT_RUN, Run
@@ -27,7 +27,9 @@ def warehouse_full_run(
     spark: SparkSession, source: str, warehouse: str | None = None, run: Run = DEFAULT_RUN
 ) -> DataFrame:
     """Run the whole load, and return the size of each stored table."""
-    return _full_load(Extract.from_folder(spark, source), Warehouse.open(spark, warehouse), run, "after").describe()
+    house = Warehouse.open(spark, warehouse)
+    Load(house, run).run_all(Extract.from_folder(spark, source))
+    return house.describe()
 
 
 def warehouse_audit_first_runs(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
@@ -36,8 +38,8 @@ def warehouse_audit_first_runs(spark: SparkSession, source: str, warehouse: str
     The first audit meets an empty ODS, so it finds nothing but orphans.
     """
     house = Warehouse.open(spark, warehouse)
-    _full_load(Extract.from_folder(spark, source, PRIOR), house, DEFAULT_PRIOR_RUN, "before")
-    _full_load(Extract.from_folder(spark, source), house, DEFAULT_RUN, "before")
+    Load(house, DEFAULT_PRIOR_RUN).run_all(Extract.from_folder(spark, source, PRIOR), audit_order="before")
+    Load(house, DEFAULT_RUN).run_all(Extract.from_folder(spark, source), audit_order="before")
     return house.summary.read()
 
 
@@ -45,7 +47,8 @@ def warehouse_integrity(
     spark: SparkSession, source: str, warehouse: str | None = None, run: Run = DEFAULT_RUN
 ) -> DataFrame:
     """Run the whole load, then check its keys and copies, and return the violations of each check."""
-    house = _full_load(Extract.from_folder(spark, source), Warehouse.open(spark, warehouse), run, "after")
+    house = Warehouse.open(spark, warehouse)
+    Load(house, run).run_all(Extract.from_folder(spark, source))
     return check_integrity(house, run.run_id)
 
 
@@ -174,7 +177,7 @@ def warehouse_to_marts(
     extract, house = Extract.from_folder(spark, source).open(ENTITIES), Warehouse.open(spark, warehouse)
     customers, products = star.dimensions_of(extract)
     sales = star.sales_facts(extract.cleansed(TRANSACTIONS, run=run), customers, products)
-    Load(house, run).publish_marts(sales, customers, extract.cleansed(SUPPLIERS, run=run))
+    Load(house, run).publish_marts([sales, customers, extract.cleansed(SUPPLIERS, run=run)])
     shown = (
         (house.finance_mart, ["sale_key as row_key", "transaction_id as business_id", "amount"]),
         (house.marketing_mart, ["customer_key as row_key", "customer_id as business_id", "city"]),
@@ -246,12 +249,6 @@ def quality_gated_load(spark: SparkSession, source: str, warehouse: str | None =
     )
 
 
-def _full_load(extract: Extract, house: Warehouse, run: Run, audit_order: str) -> Warehouse:
-    return run_load(
-        house.spark, extract, house, run.run_id, audit_order, run_time=run.time, data_source=run.data_source
-    )
-
-
 def _refreshed(table: Table, rows: DataFrame) -> DataFrame:
     table.replace(rows)
     return table.read()

@@ -24,6 +24,7 @@ from tallyhouse.retail import CUSTOMERS, PRODUCTS, TRANSACTIONS
 from tallyhouse.run import DEFAULT_DATA_SOURCE, Run
 from tallyhouse.session import Item, for_each
 from tallyhouse.sources.extracts import Extract
+from tallyhouse.sources.folders import scratch_scope
 from tallyhouse.sources.tables import Table
 
 # The stages, under the names that the control log gives them. Summarising is not logged.
@@ -58,26 +59,12 @@ def run_load(
 ) -> Warehouse:
     """Load ``source``, a folder of raw tables or any extract, into ``warehouse`` and offer its quality views.
 
-    The run's time defaults to the clock and its ID to that time. If a stage fails, it is logged, no
-    later stage starts and the error is raised. Calling again with the same ``run_id`` then goes on at
-    that stage, unless ``resume`` is off or another run came in between. A finished run is done afresh.
+    The run's time defaults to the clock and its ID to that time. :meth:`Load.run_all` explains the audit
+    order, and what happens when a stage fails.
     """
-    if audit_order not in AUDIT_ORDERS:
-        raise ValueError(f"The audit order must be one of {', '.join(AUDIT_ORDERS)}, not {audit_order!r}")
     extract = source if isinstance(source, Extract) else Extract.from_folder(spark, source)
     load = Load(Warehouse.open(spark, warehouse), Run.at(run_time, run_id, data_source))
-    actions = {
-        SOURCE_TO_STAGING: lambda: load.stage(extract),
-        STAGING_TO_ODS: load.cleanse,
-        POPULATE_DQ_AUDIT: lambda: load.audit(same_load=audit_order == "after"),
-        SUMMARIZE: load.summarize,
-        ODS_TO_DWH: load.build_star,
-        DWH_TO_DM: load.publish_marts,
-    }
-    stages = AUDIT_ORDERS[audit_order]
-    for name in load.unfinished(stages) if resume else stages:
-        actions[name]()
-    load.warehouse.register_quality_views()
+    load.run_all(extract, audit_order, resume)
     return load.warehouse
 
 
@@ -91,6 +78,28 @@ class Load:
     warehouse: Warehouse
     run: Run
 
+    def run_all(self, source: Extract, audit_order: str = "after", resume: bool = True) -> None:
+        """Do all stages, auditing ``"after"`` or ``"before"`` cleansing, and offer the quality views.
+
+        If a stage fails, it is logged, no later stage starts and the error is raised. Calling again under the
+        same run ID then goes on at that stage, unless ``resume`` is off or another run came in between. A
+        finished run is done afresh.
+        """
+        if audit_order not in AUDIT_ORDERS:
+            raise ValueError(f"The audit order must be one of {', '.join(AUDIT_ORDERS)}, not {audit_order!r}")
+        actions = {
+            SOURCE_TO_STAGING: lambda: self.stage(source),
+            STAGING_TO_ODS: self.cleanse,
+            POPULATE_DQ_AUDIT: lambda: self.audit(same_load=audit_order == "after"),
+            SUMMARIZE: self.summarize,
+            ODS_TO_DWH: self.build_star,
+            DWH_TO_DM: self.publish_marts,
+        }
+        stages = AUDIT_ORDERS[audit_order]
+        for name in self.unfinished(stages) if resume else stages:
+            actions[name]()
+        self.warehouse.register_quality_views()
+
     def stage(self, source: Extract) -> int:
         """Replace the staging tables. A source that lacks a column is refused before any is touched."""
         staging = self.warehouse.staging
@@ -148,17 +157,19 @@ class Load:
 
         return self._logged(ODS_TO_DWH, work)
 
-    def publish_marts(
-        self, sales: DataFrame | None = None, customers: DataFrame | None = None, suppliers: DataFrame | None = None
-    ) -> int:
+    def publish_marts(self, originals: Sequence[DataFrame] | None = None) -> int:
         """Replace the marts with full copies of the facts, the customer dimension and the cleansed suppliers."""
-        given = dict(zip((mart.name for mart, _ in self.warehouse.marts), (sales, customers, suppliers)))
+        house = self.warehouse
+
+        def publish(copy: tuple[Table, DataFrame]) -> int:
+            mart, original = copy
+            return mart.replace(original)
 
-        def publish(copy: tuple[Table, Table]) -> int:
-            mart, source = copy
-            return mart.replace(source.read() if given[mart.name] is None else given[mart.name])
+        def work() -> int:
+            rows = originals or [table.read() for table in house.mart_sources]
+            return self._in_parallel(zip(house.marts, rows, strict=True), publish)
 
-        return self._logged(DWH_TO_DM, lambda: self._in_parallel(self.warehouse.marts, publish))
+        return self._logged(DWH_TO_DM, work)
 
     def unfinished(self, stages: Sequence[str]) -> Sequence[str]:
         """Those of ``stages`` that this run has yet to do, as far as the end of the control log shows.
@@ -175,7 +186,8 @@ class Load:
         return stages[stages.index(logged[done - 1]) + 1 :] if 0 < done < len(logged) else stages
 
     def _logged(self, process_name: str, work: Callable[[], int]) -> int:
-        return self.warehouse.log.record(process_name, self.run.run_id, work)
+        with scratch_scope(self.warehouse.spark):
+            return self.warehouse.log.record(process_name, self.run.run_id, work)
 
     def _in_parallel(self, items: Iterable[Item], store: Callable[[Item], int]) -> int:
         return sum(for_each(self.warehouse.spark, items, store))

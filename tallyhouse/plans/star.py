@@ -11,7 +11,7 @@ from tallyhouse.functions.text import match_key
 from tallyhouse.operators.conform import conform
 from tallyhouse.operators.ordering import first_after, last_before, surrogate_keys, total_before, with_running
 from tallyhouse.operators.rows import newest_per_key, union_all
-from tallyhouse.operators.skew import lookup, lookup_all, with_true_size
+from tallyhouse.operators.skew import lookup, lookup_all, repeated_keys
 from tallyhouse.retail import CUSTOMERS, PRODUCTS
 from tallyhouse.session import for_each
 from tallyhouse.sources.extracts import Extract
@@ -81,12 +81,12 @@ def sales_facts(ods_transactions: DataFrame, dim_customer: DataFrame, dim_produc
 
 
 def _facts_per_sale(sales: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
-    """The ``count`` of each sale's facts. Only repeated master IDs matter, and they can be broadcast for far longer."""
+    """The ``count`` of each sale's facts, which depends on repeated master IDs only."""
     counted = sales
     for role, dimension in (("customer", dim_customer), ("product", dim_product)):
         master = match_key(f"{role}_id").alias(role)
-        repeated = dimension.groupBy(master).agg(F.count("*").alias(f"{role}_rows")).where(f"{role}_rows > 1")
-        counted = lookup(counted.select("*", master), with_true_size(repeated), role, keys_from=sales.select(master))
+        repeated = repeated_keys(dimension, master, f"{role}_rows")
+        counted = lookup(counted.select("*", master), repeated, role, keys_from=sales.select(master))
     return counted.selectExpr("id", "coalesce(customer_rows, 1) * coalesce(product_rows, 1) as count")
 
 

@@ -63,18 +63,19 @@ class Warehouse:
             *self.staging.values(),
             *self.ods.values(),
             *(self.dim_customer, self.dim_product, self.fact_sales),
-            *(self.finance_mart, self.marketing_mart, self.hr_mart),
+            *self.marts,
             *(self.findings, self.summary, self.log),
         ]
 
     @property
-    def marts(self) -> list[tuple[Table, Table]]:
-        """Each mart with the table that it is a copy of."""
-        return [
-            (self.finance_mart, self.fact_sales),
-            (self.marketing_mart, self.dim_customer),
-            (self.hr_mart, self.ods[SUPPLIERS]),
-        ]
+    def marts(self) -> list[Table]:
+        """The finance, marketing and HR marts."""
+        return [self.finance_mart, self.marketing_mart, self.hr_mart]
+
+    @property
+    def mart_sources(self) -> list[Table]:
+        """The tables that the marts are copies of, in the same order."""
+        return [self.fact_sales, self.dim_customer, self.ods[SUPPLIERS]]
 
     def staged_layer(self) -> dict[Entity, DataFrame]:
         """The stored staging tables."""

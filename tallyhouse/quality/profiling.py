@@ -10,6 +10,7 @@ from tallyhouse.entity import Entity, Field
 from tallyhouse.functions.numbers import total
 from tallyhouse.functions.text import is_blank, match_key, shape_of
 from tallyhouse.operators.rows import union_all
+from tallyhouse.operators.skew import lookup, repeated_keys
 from tallyhouse.sources.folders import materialize
 from tallyhouse.sources.literals import literal_frame
 
@@ -82,9 +83,10 @@ def layout_drift(earlier: Mapping[str, DataFrame], arrived: Mapping[str, DataFra
 
 def repeated_ids(raw: DataFrame, entity: Entity) -> DataFrame:
     """The business IDs held by several rows. A ``version_count`` of 1 means plain resends."""
+    records = raw.where(~is_blank(entity.business_id)).withColumn("business_id", match_key(entity.business_id))
     versions = (
-        raw.where(~is_blank(entity.business_id))
-        .groupBy(match_key(entity.business_id).alias("business_id"), *entity.field_names[1:])
+        lookup(records, repeated_keys(records, "business_id"), "business_id", "left_semi")
+        .groupBy("business_id", *entity.field_names[1:])
         .agg(*map(F.expr, ("count(*) as row_count", "min(id) as first_id", "max(id) as last_id")))
     )
     figures = (
@@ -93,7 +95,7 @@ def repeated_ids(raw: DataFrame, entity: Entity) -> DataFrame:
         "min(first_id) as first_id",
         "max(last_id) as last_id",
     )
-    repeated = versions.groupBy("business_id").agg(*map(F.expr, figures)).where("row_count > 1")
+    repeated = versions.groupBy("business_id").agg(*map(F.expr, figures))
     return repeated.select(F.lit(entity.name).alias("table_name"), "*")
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -38,9 +39,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def for_each(spark: SparkSession, items: Iterable[Item], action: Callable[[Item], Result]) -> list[Result]:
     """Call ``action`` on a handful of items at once, so that small tables load in the shadow of a large one.
 
-    The caller's job group and tags carry over. Every action has ended before the first failure is
-    raised, so nothing is still writing when a stage is reported as failed.
+    The caller's job group, tags and scratch scope carry over. Every action has ended before the first
+    failure is raised, so nothing is still writing when a stage is reported as failed.
     """
     with ThreadPoolExecutor() as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        pending = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in pending]

@@ -3,11 +3,16 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[str] | None] = ContextVar("scratch_folders", default=None)
+
 
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
@@ -51,14 +56,34 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new, empty folder in the shared folder. It is removed when this application ends."""
+    """Make a new, empty folder in the shared folder. It lasts until its scope, or else this application, ends."""
     location = f"{shared_folder(spark)}/tallyhouse-{purpose}-{uuid.uuid4().hex}"
     file_system, path = _resolve(spark, location)
     file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
+    if (made := _made_in_scope.get()) is None:
+        file_system.deleteOnExit(path)
+    else:
+        made.append(location)
     return location
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends, so that a long job does not pile them up.
+
+    No frame that was built inside the block may be used after it.
+    """
+    made: list[str] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for location in made:
+            file_system, path = _resolve(spark, location)
+            file_system.delete(path, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and read that back.
 

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.entity import Entity
 from tallyhouse.retail import TRANSACTIONS
+from tallyhouse.sources.folders import scratch_scope
 from tallyhouse.sources.tables import StoredTable
 
 # State holds a row per transaction ever seen, so it lives on disk unless the session says otherwise.
@@ -56,8 +57,13 @@ class StreamJob(ABC):
         With an ``interval`` such as ``"1 minute"`` it runs until it is stopped. Without one it works off
         what has arrived and ends.
         """
+
+        def store(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope(raw.sparkSession):
+                self.store(batch, batch_id)
+
         pace = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self.prepare(raw).writeStream.outputMode(self.output_mode).foreachBatch(self.store).trigger(**pace)
+        writer = self.prepare(raw).writeStream.outputMode(self.output_mode).foreachBatch(store).trigger(**pace)
         with _defaulted(raw.sparkSession, STATE_DEFAULTS):
             return writer.start(checkpointLocation=f"{self.table.parent}/_progress/{self.table.name}")
 

@@ -12,6 +12,7 @@ from tallyhouse.cli import main
 from tallyhouse.marts import finance, marketing
 from tallyhouse.marts.sales import SalesStar
 from tallyhouse.operators.repairs import Text, WholeNumber
+from tallyhouse.plans import drills
 from tallyhouse.plans import load as load_module
 from tallyhouse.plans.load import AUDIT_ORDERS
 from tallyhouse.quality import history
@@ -22,7 +23,7 @@ from tallyhouse.sources.folders import materialize
 from tallyhouse.sources.literals import literal_frame
 from tallyhouse.statements import statement
 from tests import samples
-from tests.support import assert_matches_statement, assert_rows, extract_of, rows_of, write_extract
+from tests.support import assert_matches_statement, assert_rows, extract_of, query_source, rows_of, write_extract
 
 STAGE, CLEANSE, AUDIT, SUMMARIZE, STAR, MARTS = AUDIT_ORDERS["after"]
 
@@ -138,6 +139,24 @@ def test_a_failed_load_is_logged_and_resumes_where_it_stopped(spark, worked_sour
     assert_rows(house.finance_mart.read(), expected)
 
 
+def test_the_ledger_drill_logs_every_execution_with_the_rows_it_wrote(spark, awkward_source):
+    sizes = rows_of(query_source(awkward_source, statement("warehouse_full_run")), "table_name", "row_count")
+
+    def written(*prefixes):
+        return sum(rows for name, rows in sizes if name.startswith(prefixes))
+
+    entries = sorted(rows_of(drills.run_ledger(spark, awkward_source)))
+    assert [entry[:5] for entry in entries] == [
+        (1, "SOURCE_TO_STAGING", "COMPLETED", written("staging_"), None),
+        (2, "STAGING_TO_ODS", "COMPLETED", written("ods_"), None),
+        (3, "POPULATE_DQ_AUDIT", "COMPLETED", written("data_quality_audit"), None),
+        (4, "ODS_TO_DWH", "COMPLETED", written("dim_", "fact_"), None),
+        (5, "DWH_TO_DM", "FAILED", 0, "stopped on purpose"),
+        (6, "DWH_TO_DM", "COMPLETED", written("dm_"), None),
+    ]
+    assert all(start <= end for *_, start, end in entries)
+
+
 def test_auditing_first_compares_with_the_load_before_and_keeps_its_history(spark, worked_source, tmp_path):
     house = run_load(spark, worked_source, str(tmp_path), audit_order="before", run_time=datetime(2024, 1, 1))
     assert_rows(spark.table("vw_dq_issues_by_type"), [("REFERENTIAL_MISMATCH", 10)], "issue_type", "issues")

@@ -134,6 +134,16 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert folders.shared_folder(spark).removeprefix("file:") in file
 
 
+def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
+    kept = folders.materialize(spark.range(3))
+    shared = Path(folders.shared_folder(spark).removeprefix("file:"))
+    before = set(shared.iterdir())
+    with folders.scratch_scope(spark):
+        for_each(spark, [spark.range(1), spark.range(2)], folders.materialize)
+        assert len(set(shared.iterdir()) - before) == 2
+    assert set(shared.iterdir()) == before and kept.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
