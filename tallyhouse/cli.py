@@ -8,20 +8,24 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.layers import jobs as layer_jobs
+from tallyhouse.marts import finance, marketing, vendors
 from tallyhouse.marts import jobs as mart_jobs
+from tallyhouse.marts.sales import SalesStar
 from tallyhouse.matching import jobs as matching_jobs
 from tallyhouse.models import jobs as model_jobs
 from tallyhouse.plans import drills
 from tallyhouse.plans import jobs as load_jobs
 from tallyhouse.plans.integrity import check_integrity
-from tallyhouse.plans.load import AUDIT_ORDERS, run_load
+from tallyhouse.plans.load import AUDIT_ORDERS, Load, run_load
 from tallyhouse.plans.warehouse import Warehouse
+from tallyhouse.quality import history
 from tallyhouse.quality import jobs as quality_jobs
-from tallyhouse.quality.views import LATEST_SUMMARY_VIEW
-from tallyhouse.retail import ENTITIES
-from tallyhouse.run import Run
+from tallyhouse.quality.views import LATEST_SUMMARY
+from tallyhouse.retail import ENTITIES, TRANSACTIONS
+from tallyhouse.run import Run, utc_now
 from tallyhouse.session import build_session
 from tallyhouse.sources.delimited import load_deliveries
+from tallyhouse.sources.extracts import Extract
 from tallyhouse.streaming.customers import CurrentRecords
 from tallyhouse.streaming.dashboards import DailyQuality, DailyRevenue
 from tallyhouse.streaming.runner import StreamJob, read_arrivals
@@ -29,6 +33,20 @@ from tallyhouse.streaming.transactions import CleansedFeed, FactFeed, LiveAudit,
 
 _JOB_MODULES = (load_jobs, drills, layer_jobs, quality_jobs, mart_jobs, matching_jobs, model_jobs)
 
+REPORTS: dict[str, Callable[[Warehouse], DataFrame]] = {
+    "monthly-revenue": lambda house: finance.monthly_revenue(SalesStar.stored(house)),
+    "revenue-rollup": lambda house: finance.revenue_rollup(SalesStar.stored(house)),
+    "reconciliation": lambda house: finance.reconcile(house.ods[TRANSACTIONS].read(), SalesStar.stored(house)),
+    "segments": lambda house: marketing.demographic_segments(SalesStar.stored(house)),
+    "rfm-scores": lambda house: marketing.rfm_scores(SalesStar.stored(house), utc_now().date()),
+    "cohorts": lambda house: marketing.cohort_retention(SalesStar.stored(house)),
+    "top-products": lambda house: marketing.top_products(SalesStar.stored(house)),
+    "suppliers": lambda house: vendors.city_overview(house.hr_mart.read()),
+    "defect-lifecycle": lambda house: history.defect_lifecycle(house.findings.read()),
+    "quality-changes": lambda house: history.quality_changes(house.summary.read()),
+    "stage-times": lambda house: history.stage_statistics(house.log.read()),
+}
+
 _STREAMS: dict[str, Callable[[Warehouse, str, Run], StreamJob]] = {
     "cleanse": lambda house, folder, run: CleansedFeed(house.spark, folder, run),
     "facts": lambda house, folder, run: FactFeed(
@@ -69,7 +87,15 @@ def _load(options: argparse.Namespace) -> None:
         run_time=options.run_time,
         resume=options.resume,
     )
-    house.spark.table(LATEST_SUMMARY_VIEW).show(truncate=False)
+    house.spark.table(LATEST_SUMMARY.name).show(truncate=False)
+
+
+def _stage(options: argparse.Namespace) -> None:
+    """Run one stage of the load on the tables as they are stored now."""
+    spark = _session()
+    load = Load(Warehouse(spark, options.warehouse), Run.at(options.run_time, options.run_id))
+    rows = load.run_stage(options.name, Extract.from_folder(spark, options.source) if options.source else None)
+    print(f"{options.name} stored {rows} rows under run {load.run.run_id}")
 
 
 def _verify(options: argparse.Namespace) -> None:
@@ -96,6 +122,11 @@ def _sql(options: argparse.Namespace) -> None:
     _deliver(spark.sql(options.query), options)
 
 
+def _report(options: argparse.Namespace) -> None:
+    """Compute a business or quality report from a warehouse."""
+    _deliver(REPORTS[options.name](Warehouse(_session(), options.warehouse)), options)
+
+
 def _job(options: argparse.Namespace) -> None:
     """Run one ready-made job on an extract."""
     job = ready_made_jobs()[options.name]
@@ -141,17 +172,23 @@ def _parser() -> argparse.ArgumentParser:
         return options
 
     load = command("load", _load, "source", "warehouse")
-    load.add_argument("--run-id", help="default: the run's time as yyyyMMddHHmmss")
-    load.add_argument("--run-time", type=datetime.fromisoformat, help="in UTC; default: now")
     load.add_argument("--audit-order", choices=AUDIT_ORDERS, default="after", help="relative to cleansing")
     load.add_argument("--resume", action=argparse.BooleanOptionalAction, default=True, help="skip finished stages")
+    stage = command("stage", _stage, "warehouse")
+    stage.add_argument("name", choices=AUDIT_ORDERS["after"])
+    stage.add_argument("--source", metavar="FOLDER", help="the extract, for SOURCE_TO_STAGING")
+    for options in (load, stage):
+        options.add_argument("--run-id", required=options is stage, help="for a load by default its time")
+        options.add_argument("--run-time", type=datetime.fromisoformat, help="in UTC; default: now")
 
     sql = command("sql", _sql, "warehouse")
     sql.add_argument("query")
     job = command("job", _job, "source")
     job.add_argument("name", choices=ready_made_jobs(), metavar="NAME")
     job.add_argument("--warehouse", metavar="FOLDER", help="where a job that stores tables keeps them")
-    for options in (sql, job):
+    report = command("report", _report, "warehouse")
+    report.add_argument("name", choices=REPORTS)
+    for options in (sql, job, report):
         options.add_argument("--output", metavar="FOLDER", help="a new folder for the whole result, as Parquet")
         options.add_argument("--rows", type=int, default=20, help="how many rows to print without --output")
 

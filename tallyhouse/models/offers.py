@@ -15,6 +15,7 @@ from tallyhouse.marts.sales import SalesStar
 from tallyhouse.operators.ordering import total_after, total_before, with_running
 from tallyhouse.operators.skew import lookup
 from tallyhouse.retail import UNKNOWN_KEY
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.folders import materialize
 
 OFFERS = 10
@@ -31,14 +32,25 @@ _PLACES_PER_CHUNK = 1024
 def recommend(star: SalesStar, before: date, offers: int = OFFERS) -> DataFrame:
     """For each customer who bought before ``before``, the best ``offers`` products that only others bought."""
     purchases = materialize(_purchases(star, before))
-    purchase_count = purchases.count()
     shelves = materialize(_rank_shelves(purchases))
-    places = _places_to_visit(purchases, offers)
-    liking = f"if(shelf = {_ALL_PRODUCTS}, 0, owned / shelf_buyers) + {PRIOR_PURCHASES} / {max(purchase_count, 1)}"
-    candidates = lookup(places, shelves, ["shelf", "place"], "inner", ["customer"]).selectExpr(
-        "customer", "product", f"buyers * ({liking}) / (owned_in_all + {PRIOR_PURCHASES}) as score"
+    liking = f"if(shelf = {_ALL_PRODUCTS}, 0, owned / shelf_buyers) + {PRIOR_PURCHASES} / {max(purchases.count(), 1)}"
+
+    def products_at(places: DataFrame, how: str) -> DataFrame:
+        found = lookup(places, shelves, ["shelf", "place"], how, ["customer"])
+        return found.select(*places.columns, "product", F.expr(f"buyers * ({liking}) as appeal"))
+
+    # Looking past as many places as the customer owns on a shelf always leaves enough new products. So
+    # nothing with less appeal than the product at such a last place is needed, from any shelf.
+    owned = _on_shelves(purchases).groupBy("customer", "shelf").agg(F.count("*").alias("owned"))
+    last_places = products_at(owned.withColumn("place", F.col("owned") + offers - 1), "left")
+    customer = Window.partitionBy("customer")
+    visits = last_places.withColumns(
+        {"owned_in_all": F.max("owned").over(customer), "least_appeal": F.zeroifnull(F.max("appeal").over(customer))}
+    )
+    candidates = products_at(_places_up_to(visits.drop("product", "appeal")), "inner").where("appeal >= least_appeal")
+    new = candidates.selectExpr("customer", "product", f"appeal / (owned_in_all + {PRIOR_PURCHASES}) as score").join(
+        purchases, ["customer", "product"], "left_anti"
     )
-    new = candidates.join(purchases, ["customer", "product"], "left_anti")
     scored = new.groupBy("customer", "product").agg(F.max("score").alias("score"))
     best_first = Window.partitionBy("customer").orderBy(F.desc("score"), "product")
     ranked = scored.withColumn("product_rank", F.row_number().over(best_first)).where(F.col("product_rank") <= offers)
@@ -60,13 +72,12 @@ def _on_shelves(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", f"stack(2, category, {_ALL_PRODUCTS}) as shelf")
 
 
-def _places_to_visit(purchases: DataFrame, offers: int) -> DataFrame:
-    """The top of each shelf that a customer buys from. Looking past as many places as they own leaves enough."""
-    owned = _on_shelves(purchases).groupBy("customer", "shelf").agg(F.count("*").alias("owned"))
-    visits = owned.withColumn("owned_in_all", F.max("owned").over(Window.partitionBy("customer")))
-    chunk_starts = F.explode(F.expr(f"sequence(0, owned + {offers - 1}, {_PLACES_PER_CHUNK})"))
-    places = F.explode(F.expr(f"sequence(start, least(start + {_PLACES_PER_CHUNK}, owned + {offers}) - 1)"))
-    return visits.withColumn("start", chunk_starts).withColumn("place", places)
+def _places_up_to(visits: DataFrame) -> DataFrame:
+    """Each row once for every ``place`` up to its own. A walk-in account's long list is made by many tasks."""
+    chunks = visits.withColumn("start", F.explode(F.expr(f"sequence(0, place, {_PLACES_PER_CHUNK})")))
+    spread = chunks.repartition(shuffle_partitions(visits.sparkSession), "customer", "start")
+    places = F.expr(f"sequence(start, least(start + {_PLACES_PER_CHUNK - 1}, place))")
+    return spread.withColumn("place", F.explode(places))
 
 
 def _rank_shelves(purchases: DataFrame) -> DataFrame:

@@ -22,11 +22,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     A component is named after an arbitrary member. The method is randomised contraction (Bögeholz,
     Brand and Todor, 2020): each node merges into the neighbour with the lowest lot, which shrinks the
     graph by a constant share. So even a long chain takes a logarithmic number of ever cheaper steps.
+    The first step draws no lots but goes by name, which at once collapses a star around its least node.
     """
     edges = materialize(_both_ways(links.select("a", "b")).where("a != b").distinct())
     merges = []
     while not edges.isEmpty():
-        leaders = with_true_size(_pick_leaders(edges, seed=len(merges)))
+        leaders = with_true_size(_pick_leaders(edges, step=len(merges)))
         merges.append(leaders)
         edges = materialize(_contract(edges, leaders))
     if not merges:
@@ -38,9 +39,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     return components
 
 
-def _pick_leaders(edges: DataFrame, seed: int) -> DataFrame:
+def _pick_leaders(edges: DataFrame, step: int) -> DataFrame:
     def lot(end: str) -> Column:
-        return F.expr(f"struct(xxhash64({seed}, {end}) as lot, {end} as node)")
+        drawn = F.xxhash64(F.lit(step), end) if step else F.lit(0)
+        return F.struct(drawn.alias("lot"), F.col(end).alias("node"))
 
     return edges.groupBy("a").agg(F.min(F.least(lot("a"), lot("b")))["node"]).toDF("node", "leader")
 

@@ -22,8 +22,8 @@ _LEAST_HOT_SHARE = 0.005
 # Hot keys are looked for in this share of the rows. They only steer the join, which sees every row.
 _PROBED_SHARE = 0.05
 
-# Spark gives a task at least 4 MB of a file, but a tenth of that is already worth a task when it is cleansed.
-_LEAST_BYTES_PER_SCAN_TASK = 4 << 20
+# Spark reads a table of this size in one or two tasks, although a far smaller part is worth a task of its own.
+_SMALL_TABLE_BYTES = 8 << 20
 _BYTES_WORTH_A_TASK = 400 << 10
 
 HotKeys = Mapping[int, int]
@@ -53,7 +53,7 @@ def spread_out(rows: DataFrame) -> DataFrame:
     """Deal a table out by ``id`` if it is so small that reading it would leave most cores idle."""
     size = estimated_bytes(rows)
     tasks = min(size // _BYTES_WORTH_A_TASK, rows.sparkSession.sparkContext.defaultParallelism)
-    return rows.repartition(tasks, "id") if tasks > 2 * math.ceil(size / _LEAST_BYTES_PER_SCAN_TASK) else rows
+    return rows.repartition(tasks, "id") if tasks > 2 and size <= _SMALL_TABLE_BYTES else rows
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:

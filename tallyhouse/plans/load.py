@@ -87,18 +87,24 @@ class Load:
         """
         if audit_order not in AUDIT_ORDERS:
             raise ValueError(f"The audit order must be one of {', '.join(AUDIT_ORDERS)}, not {audit_order!r}")
-        actions = {
+        stages = AUDIT_ORDERS[audit_order]
+        for name in self.unfinished(stages) if resume else stages:
+            self.run_stage(name, source, same_load=audit_order == "after")
+        self.warehouse.register_quality_views()
+
+    def run_stage(self, name: str, source: Extract | None = None, same_load: bool = False) -> int:
+        """Do one stage by its name. Only staging needs the ``source``, and only the audit heeds ``same_load``."""
+        if name == SOURCE_TO_STAGING and source is None:
+            raise ValueError(f"{name} needs a source")
+        stages = {
             SOURCE_TO_STAGING: lambda: self.stage(source),
             STAGING_TO_ODS: self.cleanse,
-            POPULATE_DQ_AUDIT: lambda: self.audit(same_load=audit_order == "after"),
+            POPULATE_DQ_AUDIT: lambda: self.audit(same_load=same_load),
             SUMMARIZE: self.summarize,
             ODS_TO_DWH: self.build_star,
             DWH_TO_DM: self.publish_marts,
         }
-        stages = AUDIT_ORDERS[audit_order]
-        for name in self.unfinished(stages) if resume else stages:
-            actions[name]()
-        self.warehouse.register_quality_views()
+        return stages[name]()
 
     def stage(self, source: Extract) -> int:
         """Replace the staging tables. A source that lacks a column is refused before any is touched."""

@@ -6,16 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.entity import Entity
-from tallyhouse.functions.numbers import money_total
+from tallyhouse.functions.numbers import MONEY_TOTAL, money_total
 from tallyhouse.operators.rows import union_all
 from tallyhouse.plans.control_log import ControlLog
-from tallyhouse.quality.views import register_views
+from tallyhouse.quality.views import ISSUES_BY_TYPE, LATEST_SUMMARY, TREND
 from tallyhouse.retail import ENTITIES, SUPPLIERS
 from tallyhouse.session import for_each
 from tallyhouse.sources import schemas
 from tallyhouse.sources.extracts import read_history
 from tallyhouse.sources.folders import scratch_folder
-from tallyhouse.sources.literals import literal_frame
 from tallyhouse.sources.tables import RunHistory, StoredTable, Table
 
 
@@ -47,6 +46,8 @@ class Warehouse:
         self.summary = RunHistory(spark, control, "data_quality_summary", schemas.SUMMARY)
         self.log = ControlLog(spark, control, "etl_control_log", schemas.CONTROL_LOG)
 
+        self._views = {self.findings.name: (ISSUES_BY_TYPE, TREND), self.summary.name: (LATEST_SUMMARY,)}
+
     @classmethod
     def open(cls, spark: SparkSession, root: "str | Warehouse | None") -> "Warehouse":
         """The warehouse at ``root``; without one, a new warehouse that lasts until the application ends."""
@@ -93,7 +94,10 @@ class Warehouse:
 
     def register_quality_views(self) -> None:
         """Offer the three quality views to SQL, over the history as it is stored now."""
-        register_views(self.findings.read(), self.summary.read())
+        for table in (self.findings, self.summary):
+            rows = table.read()
+            for view in self._views[table.name]:
+                view.register(rows)
 
     def register_tables(self) -> None:
         """Offer every table, as it is stored now, and the quality views to SQL under their own names."""
@@ -102,33 +106,28 @@ class Warehouse:
         self.register_quality_views()
 
     def add_to_catalog(self, prefix: str) -> None:
-        """Enter the stored tables in the session's catalog, as ``<prefix>_<layer>.<table>``, for BI tools.
+        """Enter the stored tables and their views in the session's catalog, as ``<prefix>_<layer>.<name>``.
 
         The entries point at the warehouse's folders, so nothing is copied and dropping one deletes no data.
         Calling this again after a load makes the session see the new files.
         """
-        catalog = self.spark.catalog
+        spark, catalog = self.spark, self.spark.catalog
         for table in filter(StoredTable.exists, self.tables):
-            database = f"{prefix}_{table.parent.rpartition('/')[2]}"
+            database = f"`{prefix}_{table.parent.rpartition('/')[2]}`"
             name = f"{database}.{table.name}"
-            self.spark.sql("create database if not exists identifier(:database)", {"database": database})
+            spark.sql(f"create database if not exists {database}")
             if not catalog.tableExists(name):
                 catalog.createTable(name, table.location, "parquet", table.schema, recursiveFileLookup="true")
             catalog.refreshTable(name)
+            for view in self._views.get(table.name, ()):
+                spark.sql(f"create or replace view {database}.{view.name} as {view.query.format(rows=name)}")
 
     def describe(self, tables: Iterable[StoredTable] | None = None) -> DataFrame:
         """``row_count`` of each table, and ``total_amount`` of those that hold sales."""
-        tables = self.tables if tables is None else list(tables)
-        sales_tables = [table.name for table in tables if "amount" in table.schema.names]
-
-        def contents(table: StoredTable) -> DataFrame:
-            amount = "amount" if table.name in sales_tables else "null"
-            return table.read().selectExpr(f"'{table.name}' as table_name", "1 as rows", f"{amount} as amount")
-
-        # A weightless row for each table keeps the empty ones in the report.
-        names = literal_frame(self.spark, [(table.name, 0) for table in tables], "table_name string, rows int")
-        rows = union_all([names, *for_each(self.spark, tables, contents)])
-        return rows.groupBy("table_name").agg(
-            F.sum("rows").alias("row_count"),
-            F.when(F.col("table_name").isin(sales_tables), money_total("amount")).alias("total_amount"),
-        )
+
+        def size_of(table: StoredTable) -> DataFrame:
+            amount = money_total("amount") if "amount" in table.schema.names else F.lit(None).cast(MONEY_TOTAL)
+            sizes = table.read().agg(F.lit(table.name), F.count("*"), amount)
+            return sizes.toDF("table_name", "row_count", "total_amount")
+
+        return union_all(for_each(self.spark, self.tables if tables is None else tables, size_of))

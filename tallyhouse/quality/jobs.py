@@ -169,17 +169,17 @@ def repair_counts(spark: SparkSession, source: str) -> DataFrame:
 
 def dq_issues_by_type(spark: SparkSession, source: str) -> DataFrame:
     """Offer, and return, the view that counts every run's findings by table, issue type and severity."""
-    return _as_view(views.issues_by_type(read_history(spark, source, "audit_history")), views.ISSUES_BY_TYPE_VIEW)
+    return views.ISSUES_BY_TYPE.register(read_history(spark, source, "audit_history"))
 
 
 def dq_trend(spark: SparkSession, source: str) -> DataFrame:
     """Offer, and return, the view of how each table's findings develop from run to run."""
-    return _as_view(views.trend(read_history(spark, source, "audit_history")), views.TREND_VIEW)
+    return views.TREND.register(read_history(spark, source, "audit_history"))
 
 
 def dq_latest_summary(spark: SparkSession, source: str) -> DataFrame:
     """Offer, and return, the view of each table's most recent quality summary."""
-    return _as_view(views.latest_summary(read_history(spark, source, "summary_history")), views.LATEST_SUMMARY_VIEW)
+    return views.LATEST_SUMMARY.register(read_history(spark, source, "summary_history"))
 
 
 def finding_lifecycle(spark: SparkSession, source: str) -> DataFrame:
@@ -210,8 +210,3 @@ def finding_review_sample(spark: SparkSession, source: str, seed: int = 1) -> Da
 
 def _formatted_columns(rows_of: Callable[[Entity], DataFrame]) -> dict[str, DataFrame]:
     return {entity.name: rows_of(entity).select(*names) for entity, names in FORMATTED_COLUMNS.items()}
-
-
-def _as_view(rows: DataFrame, name: str) -> DataFrame:
-    rows.createOrReplaceTempView(name)
-    return rows.sparkSession.table(name)

@@ -1,37 +1,54 @@
-"""The three standing views over the stored findings and summaries."""
+"""The three standing views over the stored findings and summaries.
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+They are written as SQL, so that a session and a permanent catalog share one definition of each.
+"""
 
-# The names under which SQL sees the views.
-ISSUES_BY_TYPE_VIEW = "vw_dq_issues_by_type"
-TREND_VIEW = "vw_dq_trend"
-LATEST_SUMMARY_VIEW = "vw_dq_latest_summary"
+from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
 
-def issues_by_type(findings: DataFrame) -> DataFrame:
-    """The number of findings of every run, by table, issue type and severity."""
-    kinds = findings.groupBy("audit_run_id", "table_name", "issue_type", "severity_level")
-    return kinds.agg(F.count("*").alias("issues"))
 
+@dataclass(frozen=True)
+class View:
+    """A named ``query``, in which ``{rows}`` stands for the table that it reads."""
 
-def trend(findings: DataFrame) -> DataFrame:
-    """The number of findings and the time of the first, per run and table that has any."""
-    runs = findings.groupBy("audit_run_id", "table_name")
-    return runs.agg(F.count("*").alias("issues_found"), F.min("audit_timestamp").alias("run_timestamp"))
+    name: str
+    query: str
 
+    def register(self, rows: DataFrame) -> DataFrame:
+        """Offer the view over ``rows`` to SQL in their session, and return it."""
+        result = rows.sparkSession.sql(self.query, rows=rows)
+        result.createOrReplaceTempView(self.name)
+        return result
 
-def latest_summary(summaries: DataFrame) -> DataFrame:
-    """Each table's most recent summary rows. Runs that tie are all kept.
 
-    Spark applies the rank filter before the shuffle too, so each task sends on only its own latest rows.
+# The number of findings of every run, by table, issue type and severity.
+ISSUES_BY_TYPE = View(
+    "vw_dq_issues_by_type",
     """
-    newest_first = Window.partitionBy("table_name").orderBy(F.desc("audit_timestamp"))
-    return summaries.withColumn("_rank", F.rank().over(newest_first)).where("_rank = 1").drop("_rank")
-
-
-def register_views(findings: DataFrame, summaries: DataFrame) -> None:
-    """Offer the three views to SQL in the frames' session."""
-    issues_by_type(findings).createOrReplaceTempView(ISSUES_BY_TYPE_VIEW)
-    trend(findings).createOrReplaceTempView(TREND_VIEW)
-    latest_summary(summaries).createOrReplaceTempView(LATEST_SUMMARY_VIEW)
+    select audit_run_id, table_name, issue_type, severity_level, count(*) as issues
+    from {rows}
+    group by all
+    """,
+)
+
+# The number of findings and the time of the first, per run and table that has any.
+TREND = View(
+    "vw_dq_trend",
+    """
+    select audit_run_id, table_name, count(*) as issues_found, min(audit_timestamp) as run_timestamp
+    from {rows}
+    group by all
+    """,
+)
+
+# Each table's most recent summary rows, with all runs that tie. Spark applies the rank filter before
+# the shuffle too, so each task sends on only its own latest rows.
+LATEST_SUMMARY = View(
+    "vw_dq_latest_summary",
+    """
+    select * except (recency)
+    from (select *, rank() over (partition by table_name order by audit_timestamp desc) as recency from {rows})
+    where recency = 1
+    """,
+)

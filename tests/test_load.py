@@ -8,9 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse import AuditRule, Entity, Extract, Field, Load, Run, Verdict, Warehouse, run_load
-from tallyhouse.cli import main
-from tallyhouse.marts import finance, marketing
-from tallyhouse.marts.sales import SalesStar
+from tallyhouse.cli import REPORTS, main
 from tallyhouse.operators.repairs import Text, WholeNumber
 from tallyhouse.plans import drills
 from tallyhouse.plans import load as load_module
@@ -56,14 +54,28 @@ def test_every_stored_table_matches_its_statement(loaded, awkward_source):
 
 
 @pytest.mark.parametrize(
-    "report", [finance.monthly_revenue, finance.revenue_rollup, marketing.cohort_retention, marketing.top_products]
+    "report, stated_as",
+    [
+        ("monthly-revenue", "monthly_revenue"),
+        ("revenue-rollup", "revenue_rollup"),
+        ("reconciliation", "revenue_reconciliation"),
+        ("segments", "customer_demographic_segments"),
+        ("rfm-scores", "customer_rfm_scores"),
+        ("cohorts", "cohort_retention"),
+        ("top-products", "top_products"),
+        ("suppliers", "supplier_city_overview"),
+    ],
 )
-def test_reports_on_the_stored_star_equal_those_on_the_extract(loaded, awkward_source, report):
-    assert_matches_statement(report(SalesStar.stored(loaded)), awkward_source, statement(report.__name__))
+def test_reports_on_the_stored_star_equal_those_on_the_extract(loaded, awkward_source, monkeypatch, report, stated_as):
+    monkeypatch.setattr("tallyhouse.cli.utc_now", lambda: DEFAULT_RUN.time)
+    assert_matches_statement(REPORTS[report](loaded), awkward_source, statement(stated_as))
 
 
-def test_history_reports_run_on_the_stored_history(loaded):
-    assert_rows(history.quality_changes(loaded.summary.read()), [(None, False)] * 4, "change_points", "sharp_drop")
+def test_history_reports_run_on_the_stored_history(loaded, capsys):
+    assert_rows(REPORTS["quality-changes"](loaded), [(None, False)] * 4, "change_points", "sharp_drop")
+    assert_rows(REPORTS["defect-lifecycle"](loaded), [(0, 0)] * 4, "continuing_defects", "gone_defects")
+    main(["report", "stage-times", "--warehouse", loaded.root])
+    assert MARTS in capsys.readouterr().out
     sample = history.sample_findings(loaded.findings.read(), per_kind=2)
     assert max(rows_of(sample, "table_name", "field_name", "issue_type").values()) == 2
 
@@ -80,6 +92,8 @@ def test_the_catalog_sees_each_layer_as_a_database(spark, loaded):
         main(["add-to-catalog", "--warehouse", loaded.root, "--prefix", "shop"])
     assert rows_of(spark.table("shop_dwh.fact_sales")) == rows_of(loaded.fact_sales.read())
     assert rows_of(spark.table("shop_control.data_quality_audit")) == rows_of(loaded.findings.read())
+    assert rows_of(spark.table("shop_control.vw_dq_latest_summary")) == rows_of(loaded.summary.read())
+    assert spark.table("shop_control.vw_dq_trend").count() == 4
     spark.sql("drop table shop_control.etl_control_log")
     assert loaded.log.read().count() == 5
 
@@ -139,6 +153,12 @@ def test_a_failed_load_is_logged_and_resumes_where_it_stopped(spark, worked_sour
     assert_rows(house.finance_mart.read(), expected)
 
 
+def test_stages_can_be_run_one_by_one(spark, worked_source, tmp_path, capsys):
+    for name in AUDIT_ORDERS["after"]:
+        main(["stage", name, "--source", worked_source, "--warehouse", str(tmp_path), "--run-id", "by hand"])
+    assert re.findall(r"stored (\d+) rows", capsys.readouterr().out) == ["19", "18", "31", "4", "14", "14"]
+
+
 def test_the_ledger_drill_logs_every_execution_with_the_rows_it_wrote(spark, awkward_source):
     sizes = rows_of(query_source(awkward_source, statement("warehouse_full_run")), "table_name", "row_count")
 
