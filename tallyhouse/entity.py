@@ -97,6 +97,11 @@ class Entity:
     def audited_fields(self) -> list[Field]:
         return [field for field in self.fields if field.audit]
 
+    @property
+    def audited_columns(self) -> list[str]:
+        """The columns that the field rules read: the business ID and the audited fields."""
+        return list(dict.fromkeys([self.business_id, *(field.name for field in self.audited_fields)]))
+
     @property
     def foreign_keys(self) -> list[Field]:
         return [field for field in self.fields if field.refers_to]

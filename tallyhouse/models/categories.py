@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.models.holdout import is_held_out
 from tallyhouse.operators.skew import lookup
 from tallyhouse.retail import DEFAULT_BRAND, DEFAULT_CATEGORY
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.folders import materialize
 
 # Each word counts as if it had also been seen this often, spread like the categories overall.
@@ -57,14 +58,18 @@ def _learn_evidence(examples: DataFrame, priors: DataFrame) -> DataFrame:
 
 def _most_probable(texts: DataFrame, model: DataFrame, commonest: str, its_prior: float) -> DataFrame:
     """Of the categories without any evidence only the commonest can win, so it alone is added as a candidate."""
+    # Each text meets many categories, so even a few texts are worth several tasks.
+    texts = texts.withColumn("lot", F.xxhash64("words")).repartition(shuffle_partitions(texts.sparkSession), "lot")
+    text = ["lot", "words"]
     hints = lookup(texts.withColumn("word", F.explode("words")), model, "word", "inner", ["words"]).drop("word")
     unhinted = texts.withColumns({"category": F.lit(commonest), "prior": F.lit(its_prior), "evidence": F.lit(0.0)})
-    candidates = hints.unionByName(unhinted).groupBy("words", "category", "prior")
+    candidates = hints.unionByName(unhinted).groupBy(*text, "category", "prior")
     scored = candidates.agg(F.expr("ln(prior) + sum(evidence) as log_odds"))
     # Odds are taken relative to the best candidate's, since those of a long name would overflow.
-    relative = scored.withColumn("best", F.max("log_odds").over(Window.partitionBy("words")))
+    relative = scored.withColumn("best", F.max("log_odds").over(Window.partitionBy(*text)))
     all_odds = "sum(exp(log_odds - best)) + greatest(1 - sum(prior), 0) * exp(-max(best))"
-    return relative.groupBy("words").agg(
+    predictions = relative.groupBy(*text).agg(
         F.max(F.struct("log_odds", "category"))["category"].alias("predicted_category"),
         F.expr(f"1 / ({all_odds}) as confidence"),
     )
+    return predictions.drop("lot")

@@ -66,16 +66,18 @@ def field_findings(
 ) -> DataFrame:
     """One finding per staged row, cleansed row of the same business ID, and field in which they disagree.
 
-    All of the entity's rules, or those of ``fields``, share a single join.
+    All of the entity's rules, or those of ``fields``, share a single join. Where either side has a
+    column ``copies``, each of its rows stands for that many.
     """
     fields = fields or entity.audited_fields
     record_key = match_key(entity.business_id)
     versions = cleansed.groupBy(
         record_key.alias("record_key"), *(F.col(field.name).alias(_cleansed_name(field)) for field in fields)
-    ).agg(F.count("*").alias("copies"))
+    ).agg(F.sum(_copies_in(cleansed)).alias("version_rows"))
     pairs = lookup(staged.withColumn("record_key", record_key), versions, "record_key", "inner")
     candidates = pairs.withColumn("found", F.explode(F.array(*map(_finding, fields))))
-    findings = candidates.where(F.isnotnull("found")).select("id", *_record_columns(entity), "found.*", "copies")
+    copies = (_copies_in(staged) * F.col("version_rows")).alias("copies")
+    findings = candidates.where(F.isnotnull("found")).select("id", *_record_columns(entity), "found.*", copies)
     return repeat_rows(findings, "copies", spread_by=() if fits_broadcast(versions) else ["id"]).drop("id")
 
 
@@ -133,6 +135,10 @@ def _records(staged: DataFrame, entity: Entity, fields: Sequence[Field]) -> Data
     return staged.where(is_present(F.col(entity.business_id))).select(*columns)
 
 
+def _copies_in(rows: DataFrame) -> Column:
+    return F.col("copies") if "copies" in rows.columns else F.lit(1)
+
+
 def _disagrees(field: Field, cleaned: Column) -> Column:
     rule, original = field.audit, F.col(field.name)
     differs = ~rule.staged_form(original).eqNullSafe(rule.cleansed_form(cleaned.cast("string")))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.rows import union_all
-from tallyhouse.operators.skew import lookup, with_true_size
+from tallyhouse.operators.skew import find_hot_keys, lookup, salted_join, with_true_size
 from tallyhouse.session import for_each
 from tallyhouse.sources.folders import materialize
 from tallyhouse.sources.literals import literal_frame
@@ -75,7 +75,8 @@ def _pairs_in_packs(packs: DataFrame) -> DataFrame:
 
 def _pairs_by_join(lines: DataFrame) -> DataFrame:
     left, right = (lines.selectExpr("basket", f"item as item_{side}") for side in "ab")
-    return lookup(left, right, "basket", "inner", ["item_a"]).where("item_a < item_b").drop("basket")
+    pairs = salted_join(left, right.hint("merge"), ["basket"], "inner", find_hot_keys(lines, ["basket"]), ["item_a"])
+    return pairs.where("item_a < item_b").drop("basket")
 
 
 def _overlaps(items: DataFrame, giant_count: int) -> DataFrame:

@@ -10,7 +10,7 @@ from itertools import islice
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.skew import HotKeys, find_hot_keys, fits_broadcast, lookup, salted_join, with_true_size
+from tallyhouse.operators.skew import find_hot_keys, fits_broadcast, lookup, salted_join, with_true_size
 from tallyhouse.sources.folders import materialize
 
 _STEPS_BETWEEN_CHECKS = 6
@@ -22,12 +22,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     A component is named after an arbitrary member. The method is randomised contraction (Bögeholz,
     Brand and Todor, 2020): each node merges into the neighbour with the lowest lot, which shrinks the
     graph by a constant share. So even a long chain takes a logarithmic number of ever cheaper steps.
-    The first step draws no lots but goes by name, which at once collapses a star around its least node.
+
+    Each draw of lots serves for two steps, which collapses a star of any size. The first simply goes by
+    name, so a star around its least node needs only one.
     """
     edges = materialize(_both_ways(links.select("a", "b")).where("a != b").distinct())
     merges = []
     while not edges.isEmpty():
-        leaders = with_true_size(_pick_leaders(edges, step=len(merges)))
+        leaders = with_true_size(_pick_leaders(edges, draw=len(merges) // 2))
         merges.append(leaders)
         edges = materialize(_contract(edges, leaders))
     if not merges:
@@ -39,9 +41,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     return components
 
 
-def _pick_leaders(edges: DataFrame, step: int) -> DataFrame:
+def _pick_leaders(edges: DataFrame, draw: int) -> DataFrame:
     def lot(end: str) -> Column:
-        drawn = F.xxhash64(F.lit(step), end) if step else F.lit(0)
+        drawn = F.xxhash64(F.lit(draw), end) if draw else F.lit(0)
         return F.struct(drawn.alias("lot"), F.col(end).alias("node"))
 
     return edges.groupBy("a").agg(F.min(F.least(lot("a"), lot("b")))["node"]).toDF("node", "leader")
@@ -70,26 +72,31 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.008)
 
     # A weightless loop hands each node its own state, so that a step is one join and one aggregation.
     routes = edges.unionByName(nodes.selectExpr("a", "a as b", "0 as weight"))
-    hubs = {} if fits_broadcast(routes) else find_hot_keys(routes, ["a"])
+    hubs = None if fits_broadcast(nodes) else find_hot_keys(routes, ["a"])
+
+    def along_routes(state: DataFrame) -> DataFrame:
+        if hubs is None:
+            return routes.join(F.broadcast(state), "a")
+        return salted_join(routes, state, ["a"], "inner", hubs, ["b"])
+
     floor = (1 - damping) / node_count
     guess = floor + F.col("strength") * (damping / total_strength)
     state = nodes.withColumns({"current": guess, "previous": guess})
     momenta = _chebyshev_momenta(damping)
     while True:
         for momentum in islice(momenta, _STEPS_BETWEEN_CHECKS):
-            state = _spread_rank(state, routes, hubs, floor, damping, momentum)
+            state = _gather_rank(along_routes(state), floor, damping, momentum)
         state = materialize(state)
         if _is_settled(state, floor, damping, tolerance):
             return state.selectExpr("a as node", "degree", "strength", "rank")
 
 
-def _spread_rank(
-    state: DataFrame, routes: DataFrame, hubs: HotKeys, floor: float, damping: float, momentum: float
-) -> DataFrame:
+def _gather_rank(sent: DataFrame, floor: float, damping: float, momentum: float) -> DataFrame:
+    """The next state, from the present one as it was ``sent`` along every route."""
     kept = ("degree", "strength", "current", "previous")
     own = (F.expr(f"max(if(weight = 0, {name}, null)) as {name}") for name in kept)
     rank = F.expr(f"{floor!r}d + {damping!r}d * sum(current * weight / strength) as rank")
-    gathered = salted_join(routes, state, ["a"], "inner", hubs, ["b"]).groupBy("b").agg(rank, *own)
+    gathered = sent.groupBy("b").agg(rank, *own)
     return gathered.selectExpr(
         "b as a",
         "degree",

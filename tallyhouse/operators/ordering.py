@@ -149,18 +149,20 @@ def surrogate_keys(
     """
     id_range = F.shiftright(order_by[0], _ID_BITS_PER_SLICE).cast("long").alias(_ID_RANGE)
     id_counts = rows.withColumn("count", F.lit(1)) if id_counts is None else id_counts
-    sizes = id_counts.groupBy(id_range).agg(F.sum("count").alias("size"))
-    largest = sizes.orderBy(F.desc("size")).take(MOST_BROADCAST_SLICES + 1)
-    if largest and largest[0].size > MOST_SLICE_ROWS:
+    sizes = with_true_size(id_counts.groupBy(id_range).agg(F.sum("count").alias("size")))
+    # An ordered take would bring this many sizes from every partition; a plain one stops when it has enough.
+    known = sizes.take(MOST_BROADCAST_SLICES + 1)
+    all_known = len(known) <= MOST_BROADCAST_SLICES
+    largest = max((row.size for row in known), default=0) if all_known else sizes.agg(F.max("size")).first()[0]
+    if largest > MOST_SLICE_ROWS:
         return number_rows(rows, name, order_by).select((F.col(name) + after).alias(name), *rows.columns)
 
     inside = F.row_number().over(Window.partitionBy(_ID_RANGE).orderBy(*order_by))
     placed = rows.select("*", id_range).withColumn(_POSITION, inside)
-    if len(largest) <= MOST_BROADCAST_SLICES:
-        numbered = _with_offsets(placed, _ID_RANGE, sorted(largest))
+    if all_known:
+        numbered = _with_offsets(placed, _ID_RANGE, sorted(known))
     else:
-        offsets = with_total_before(materialize(sizes), _OFFSET, [_ID_RANGE], "size")
-        numbered = placed.join(offsets.drop("size"), _ID_RANGE)
+        numbered = placed.join(with_total_before(sizes, _OFFSET, [_ID_RANGE], "size").drop("size"), _ID_RANGE)
     return numbered.select((F.col(_OFFSET) + F.col(_POSITION) + after).alias(name), *rows.columns)
 
 

@@ -50,10 +50,11 @@ def repeated_keys(rows: DataFrame, key: Column | str, count_name: str = "count")
 
 
 def spread_out(rows: DataFrame) -> DataFrame:
-    """Deal a table out by ``id`` if it is so small that reading it would leave most cores idle."""
+    """Deal a table out by ``id`` if it is one file, so small that reading it would leave most cores idle."""
     size = estimated_bytes(rows)
     tasks = min(size // _BYTES_WORTH_A_TASK, rows.sparkSession.sparkContext.defaultParallelism)
-    return rows.repartition(tasks, "id") if tasks > 2 and size <= _SMALL_TABLE_BYTES else rows
+    is_cramped = size <= _SMALL_TABLE_BYTES and tasks > 2 and len(rows.inputFiles()) == 1
+    return rows.repartition(tasks, "id") if is_cramped else rows
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
@@ -100,12 +101,15 @@ def lookup(
 ) -> DataFrame:
     """``rows.join(table, on, how)`` for rows whose keys may be badly skewed.
 
-    Nothing is forced into a broadcast. If either side is within the session's broadcast limit, skew does no
-    harm; otherwise one pass over the key columns finds the hot keys and the join is salted. Where ``rows``
-    is costly to compute, ``keys_from`` names a cheaper frame with the same keys for that pass.
+    A ``table`` within the session's size limit is broadcast. Otherwise one pass over the key columns finds
+    the hot keys and the join is salted. Where ``rows`` is costly to compute, ``keys_from`` names a cheaper
+    frame with the same keys for that pass.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(table) or fits_broadcast(rows):
+    if fits_broadcast(table):
+        # Without the hint, adaptive planning may go back to a shuffle that a later grouping can share.
+        return rows.join(F.broadcast(table), keys, how)
+    if _is_work_for_one_task(rows):
         return rows.join(table, keys, how)
     hot_keys = find_hot_keys(rows if keys_from is None else keys_from, keys)
     return salted_join(rows, table, keys, how, hot_keys, spread_by)
@@ -125,3 +129,7 @@ def lookup_all(rows: DataFrame, table: DataFrame, on: str, keys_from: DataFrame
     parts = parted.where(pieces > 1).select(on, "_part").distinct()
     visits = rows.join(F.broadcast(parts), on, "left").fillna({"_part": 0})
     return lookup(visits, parted, [on, "_part"]).drop("_part")
+
+
+def _is_work_for_one_task(rows: DataFrame) -> bool:
+    return estimated_bytes(rows) <= _BYTES_WORTH_A_TASK and fits_broadcast(rows)

@@ -11,7 +11,7 @@ from tallyhouse.functions.text import match_key
 from tallyhouse.operators.conform import conform
 from tallyhouse.operators.ordering import first_after, last_before, surrogate_keys, total_before, with_running
 from tallyhouse.operators.rows import newest_per_key, union_all
-from tallyhouse.operators.skew import lookup, lookup_all, repeated_keys
+from tallyhouse.operators.skew import lookup, lookup_all, repeated_keys, spread_out
 from tallyhouse.retail import CUSTOMERS, PRODUCTS
 from tallyhouse.session import for_each
 from tallyhouse.sources.extracts import Extract
@@ -74,7 +74,7 @@ def sourced_facts(ods_transactions: DataFrame, dim_customer: DataFrame, dim_prod
 
 def sales_facts(ods_transactions: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
     """The sales facts, keyed 1 to N by transaction row, customer key and product key."""
-    facts = sourced_facts(ods_transactions, dim_customer, dim_product)
+    facts = sourced_facts(spread_out(ods_transactions), dim_customer, dim_product)
     counts = _facts_per_sale(ods_transactions, dim_customer, dim_product)
     keyed = surrogate_keys(facts, "sale_key", ["id", "customer_key", "product_key"], id_counts=counts)
     return conform(keyed, FACT_SALES)

@@ -80,7 +80,7 @@ class DailyRevenue(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, run: Run) -> None:
         self.run = run
         self.table = Table(spark, folder, "daily_revenue", DAILY_REVENUE)
-        self.memory = RecordMemory(spark, folder, "daily_revenue_versions", _VERSION)
+        self.memory = RecordMemory(spark, folder, "daily_revenue_versions", _VERSION, _newest)
         # Batches take turns with two tables, so a replay still finds the totals that it started from.
         self.totals = [Table(spark, folder, f"daily_revenue_{turn}", DAILY_REVENUE) for turn in ("even", "odd")]
 
@@ -106,7 +106,11 @@ class DailyRevenue(StreamJob):
         self.table.replace(after.read())
 
 
+def _newest(versions: DataFrame) -> DataFrame:
+    return newest_per_key(versions, ["record_key"])
+
+
 def _contributions(versions: DataFrame, sign: int) -> DataFrame:
-    return newest_per_key(versions, ["record_key"]).selectExpr(
+    return _newest(versions).selectExpr(
         "transaction_date", f"{sign} as transaction_count", f"{sign} * quantity as units", f"{sign} * amount as revenue"
     )

@@ -2,43 +2,72 @@
 
 Keeping the rows themselves in Spark's state would gather a hot record in one task, and searching all
 history for every batch would get slower by the day. So the rows go to a table with a subfolder per
-batch, and the state is only an index: for each record, the batches it was seen in. Most records are
-new and need no search at all; for the others, only the batches that the index names are read.
+batch, and the state is only an index: for each record, the batches it was seen in.
+
+Most records are new and need no search at all. The past of the others is condensed and stored again with
+their new rows. So only a record's latest batch is ever read, even if it turns up in every one.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructType
 
 from tallyhouse.operators.rows import union_all
-from tallyhouse.operators.skew import lookup
+from tallyhouse.operators.skew import lookup, with_true_size
 from tallyhouse.sources.literals import empty_frame
-from tallyhouse.sources.tables import BatchLog, Table
+from tallyhouse.sources.schemas import LONG, schema_of
+from tallyhouse.sources.tables import BatchLog
 from tallyhouse.streaming.runner import batch_stamp, cached
 
 
-class RecordMemory(BatchLog):
-    """The rows of a stream so far. Its schema must include ``id`` and ``record_key``."""
+class RecordMemory:
+    """The rows of a stream so far, in the table ``name`` under ``folder``.
+
+    ``schema`` must include ``id`` and ``record_key``. ``condense`` reduces earlier rows to what a job still
+    needs of them, such as each record's newest.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        name: str,
+        schema: StructType,
+        condense: Callable[[DataFrame], DataFrame],
+    ) -> None:
+        self.schema, self.condense = schema, condense
+        self.log = BatchLog(spark, folder, name, schema_of(schema, stamp=LONG, is_earlier=BooleanType()))
 
     def track(self, rows: DataFrame) -> DataFrame:
-        """The stream, for update mode, with an index row mixed in for each record that earlier batches had too."""
-        stamped = rows.select(*self.schema.names, batch_stamp().alias("_stamp"))
-        records = stamped.where("record_key is not null")
-        index = records.groupBy("record_key").agg(F.collect_set("_stamp").alias("_seen_in"))
-        return union_all([stamped, index.where("size(_seen_in) > 1")])
+        """The stream, for update mode, mixed with a pointer to the previous batch of each record that has one."""
+        arrived = rows.select(*self.schema.names, batch_stamp().alias("stamp"), F.lit(False).alias("is_earlier"))
+        records = arrived.where("record_key is not null").groupBy("record_key")
+        returning = records.agg(F.sort_array(F.collect_set("stamp")).alias("stamps")).where("size(stamps) > 1")
+        pointers = returning.selectExpr("record_key", "element_at(stamps, -2) as stamp", "true as is_earlier")
+        return union_all([arrived, pointers])
 
     def remember(self, batch: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-        """Store a batch of :meth:`track`. Return its rows, and the earlier rows of the same records if it has any."""
+        """Store a batch of :meth:`track`. Return its rows, and the condensed past of their records if they have one."""
         with cached(batch):
-            stamps = batch.select(F.explode(F.coalesce("_seen_in", F.array("_stamp"))).alias("stamp"), "_stamp")
-            is_own = dict(stamps.groupBy("stamp").agg(F.count("_stamp") > 0).collect())
-            own_stamp = next(filter(is_own.get, is_own), None)
-            if own_stamp is None:
-                return empty_frame(self.spark, self.schema), None
-            self.append(own_stamp, batch.where("_stamp is not null"))
-            arrived, earlier_stamps = self.read_batches([own_stamp]), is_own.keys() - {own_stamp}
-            if not earlier_stamps:
-                return arrived, None
-            returning = batch.where("_stamp is null").select("record_key")
-            recalled = Table(self.spark, self.parent, f"{self.name}_recalled", self.schema)
-            recalled.replace(lookup(self.read_batches(earlier_stamps), returning, "record_key", "left_semi"))
-        return arrived, recalled.read()
+            stamps = batch.select("stamp", "is_earlier").distinct().collect()
+            if not stamps:
+                return empty_frame(self.log.spark, self.schema), None
+            (own_stamp,) = (row.stamp for row in stamps if not row.is_earlier)
+            earlier_stamps = [row.stamp for row in stamps if row.is_earlier]
+            if any(stamp >= own_stamp for stamp in earlier_stamps):
+                raise RuntimeError("The clock went back between two batches, so their order is no longer known")
+            rows = batch.where("not is_earlier")
+            if earlier_stamps:
+                past = self._recall(batch.where("is_earlier"), earlier_stamps)
+                rows = union_all([rows, past.withColumns({"stamp": F.lit(own_stamp), "is_earlier": F.lit(True)})])
+            self.log.append(own_stamp, rows)
+        stored = self.log.read_batches([own_stamp])
+        arrived, earlier = (stored.where(F.col("is_earlier") == it).select(*self.schema.names) for it in (False, True))
+        return arrived, earlier if earlier_stamps else None
+
+    def _recall(self, pointers: DataFrame, stamps: list[int]) -> DataFrame:
+        place = ["record_key", "stamp"]
+        found = lookup(self.log.read_batches(stamps), with_true_size(pointers.select(*place)), place, "left_semi")
+        return self.condense(found.select(*self.schema.names))

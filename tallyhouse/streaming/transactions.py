@@ -13,7 +13,7 @@ from tallyhouse.operators.staging import stage
 from tallyhouse.plans.star import SOURCED_SALE, sourced_facts
 from tallyhouse.retail import TRANSACTIONS
 from tallyhouse.run import Run
-from tallyhouse.sources.schemas import FINDING, ROW_ID, TEXT, schema_of
+from tallyhouse.sources.schemas import FINDING, LONG, ROW_ID, TEXT, schema_of
 from tallyhouse.sources.tables import BatchLog
 from tallyhouse.streaming.recall import RecordMemory
 from tallyhouse.streaming.runner import StreamJob, batch_stamp
@@ -85,14 +85,14 @@ class LiveAudit(StreamJob):
     ) -> None:
         self.run, self.masters, self.entity = run, masters, entity
         self.table = BatchLog(spark, folder, f"findings_{entity.name}", FINDING)
-        remembered = schema_of(ROW_ID, entity.text_schema, record_key=TEXT)
-        self.memory = RecordMemory(spark, folder, f"audited_{entity.name}", remembered)
+        remembered = schema_of(ROW_ID, entity.text_schema, record_key=TEXT, copies=LONG)
+        self.memory = RecordMemory(spark, folder, f"audited_{entity.name}", remembered, self._count_copies)
 
     def prepare(self, raw: DataFrame) -> DataFrame:
         staged = stage(raw, self.entity, self.run)
         # Rows whose ID was trimmed away are no record, and would otherwise lead to every earlier batch.
         record_key = F.nullif(match_key(self.entity.business_id), F.lit(""))
-        return self.memory.track(staged.withColumn("record_key", record_key))
+        return self.memory.track(staged.withColumns({"record_key": record_key, "copies": F.lit(1)}))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         entity = self.entity
@@ -101,5 +101,9 @@ class LiveAudit(StreamJob):
         if earlier is not None:
             returned = lookup(arrived, earlier.select("record_key").distinct(), "record_key", "left_semi")
             for staged, other in ((returned, earlier), (earlier, returned)):
-                findings.append(field_findings(staged, cleanse(other, entity, self.run), entity))
+                findings.append(field_findings(staged, cleanse(other, entity, self.run, "copies"), entity))
         self.table.append(batch_id, union_all(findings))
+
+    def _count_copies(self, rows: DataFrame) -> DataFrame:
+        alike = rows.groupBy("record_key", *self.entity.audited_columns)
+        return alike.agg(F.min("id").alias("id"), F.sum("copies").alias("copies"))

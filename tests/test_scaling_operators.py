@@ -11,7 +11,7 @@ from tallyhouse.operators import ordering
 from tallyhouse.operators.frequent import frequent_values
 from tallyhouse.operators.medians import middle_values
 from tallyhouse.operators.rows import repeat_rows
-from tallyhouse.operators.skew import lookup, lookup_all
+from tallyhouse.operators.skew import lookup, lookup_all, repeated_keys
 from tallyhouse.sources.literals import literal_frame
 from tests.support import assert_rows, plan_of, rows_of
 
@@ -109,6 +109,14 @@ def test_a_hot_key_is_spread_over_the_tasks(spark):
     assert largest_task_share(lookup(rows, table, "key", "inner")) < 1 / 4
 
 
+def test_a_table_within_the_size_limit_stays_broadcast_before_a_grouping(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "3m")
+    rows = spark.range(200_000).selectExpr("id", "if(id % 3 = 0, 0, id) as key")
+    grouped = lookup(rows, repeated_keys(rows, "key"), "key", "left_semi").groupBy("key", "id").count()
+    assert len(grouped.collect()) == 66_667
+    assert "SortMergeJoin" not in plan_of(grouped) and "ShuffledHashJoin" not in plan_of(grouped)
+
+
 def test_a_key_that_is_hot_in_the_table_is_spread_too(spark):
     rows = literal_frame(spark, [(1, 0), (2, 0), (3, 1), (4, -1), (5, None)], "id long, key long")
     table = spark.range(30_000).selectExpr("case id % 3 when 0 then 0 when 1 then id end as key", "id as match")

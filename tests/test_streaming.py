@@ -112,6 +112,21 @@ def test_a_correction_withdraws_revenue_even_from_another_day(spark, tmp_path):
     assert_rows(stored, [(date(2023, 1, 2), 2, 8, 16), (date(2023, 1, 4), 1, 1, 2), (None, 1, 2, 4)])
 
 
+def test_a_record_in_every_batch_is_remembered_by_its_versions_only(spark, extract, tmp_path):
+    quantities = [["1"] * 50 + ["2"], ["1"] * 50, ["3"]]
+    deliveries = [
+        [sale(100 * number + n, "T1", quantity, "2023-01-01", 1) for n, quantity in enumerate(batch)]
+        for number, batch in enumerate(quantities)
+    ]
+    job = LiveAudit(spark, str(tmp_path), DEFAULT_RUN, extract.cleansed_layer(SALES_ENTITIES))
+    conflicts = after_a_rough_ride(spark, job, tmp_path, deliveries).where("field_name = 'quantity'")
+    rows = {"1": 100, "2": 1, "3": 1}
+    expected = {(one, other): rows[one] * rows[other] for one in rows for other in rows if one != other}
+    assert rows_of(conflicts, "original_value", "cleaned_value") == expected
+    carried_forward = job.memory.log.read().where("is_earlier")
+    assert_rows(carried_forward, [("1", 50), ("2", 1), ("1", 100), ("2", 1)], "quantity", "copies")
+
+
 def test_daily_quality_counts_each_defect_once(spark, tmp_path):
     deliveries = [
         [sale(1, "T1", "1", "2023-01-04", 5), sale(2, " ", "x", None, 5)],
