@@ -35,7 +35,10 @@ def estimated_bytes(table: DataFrame) -> int:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the session's limit lets Spark broadcast ``table``, which makes skew harmless."""
+    """Whether ``table`` is within ``spark.sql.autoBroadcastJoinThreshold``, by the test that Spark itself applies.
+
+    The estimate starts from the sizes of the files read and gives no credit for filters or groupings.
+    """
     return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
@@ -78,6 +81,8 @@ def salted_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return the copies made of the right side")
+    if differing := [key for key in keys if dict(rows.dtypes)[key] != dict(table.dtypes)[key]]:
+        raise TypeError(f"Equal keys of different types hash differently; cast {', '.join(differing)} first")
     key_hash = F.xxhash64(*keys)
     # Even without hot keys the hash joins the key. A side that was just grouped by the key is then
     # shuffled afresh, which the adaptive skew join needs before it will split a partition.

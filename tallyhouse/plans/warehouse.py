@@ -14,7 +14,7 @@ from tallyhouse.retail import ENTITIES, SUPPLIERS
 from tallyhouse.session import for_each
 from tallyhouse.sources import schemas
 from tallyhouse.sources.extracts import read_history
-from tallyhouse.sources.folders import scratch_folder
+from tallyhouse.sources.folders import absolute, scratch_folder
 from tallyhouse.sources.tables import RunHistory, StoredTable, Table
 
 
@@ -117,7 +117,8 @@ class Warehouse:
             name = f"{database}.{table.name}"
             spark.sql(f"create database if not exists {database}")
             if not catalog.tableExists(name):
-                catalog.createTable(name, table.location, "parquet", table.schema, recursiveFileLookup="true")
+                location = absolute(spark, table.location)
+                catalog.createTable(name, location, "parquet", table.schema, recursiveFileLookup="true")
             catalog.refreshTable(name)
             for view in self._views.get(table.name, ()):
                 spark.sql(f"create or replace view {database}.{view.name} as {view.query.format(rows=name)}")

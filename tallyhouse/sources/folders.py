@@ -1,6 +1,5 @@
 """Folders on whatever file system Spark is configured for, and scratch space that outlives executors."""
 
-import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -9,6 +8,8 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.session import is_local
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("scratch_folders", default=None)
@@ -25,6 +26,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def absolute(spark: SparkSession, location: str) -> str:
+    """``location`` with its file system and full path, so that it means the same to every application."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def write_file(spark: SparkSession, folder: str, name: str, contents: bytes) -> None:
     """Write or replace one small file in such a way that no reader ever sees a part of it."""
     hadoop = spark._jvm.org.apache.hadoop.fs
@@ -49,7 +56,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_local(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
     return context.getCheckpointDir()

@@ -152,6 +152,7 @@ class KeyedTable(PartitionedTable):
         gains_rows = dict(changes.groupBy(self._bucket).agg(F.max("_stays")).collect())
         if not gains_rows:
             return
+        # Overwriting by partition skips a bucket that is left without rows, so those are cleared one by one.
         emptied = {bucket for bucket, gains in gains_rows.items() if not gains}
         if emptied:
             emptied -= self._buckets_in(self._read_buckets(emptied).join(changes, self.key, "left_anti"))

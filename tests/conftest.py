@@ -15,8 +15,6 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
-            # On tiny tables the JVM's optimising compiler costs more than it saves.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(scratch / "catalog"),

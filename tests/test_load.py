@@ -1,5 +1,6 @@
 """The full load: what it stores, what it logs, and how it recovers."""
 
+import os
 import re
 from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
@@ -88,8 +89,8 @@ def test_sql_sees_tables_and_views_under_their_own_names(loaded, tmp_path):
 
 
 def test_the_catalog_sees_each_layer_as_a_database(spark, loaded):
-    for _ in range(2):
-        main(["add-to-catalog", "--warehouse", loaded.root, "--prefix", "shop"])
+    for root in (os.path.relpath(loaded.root), loaded.root):
+        main(["add-to-catalog", "--warehouse", root, "--prefix", "shop"])
     assert rows_of(spark.table("shop_dwh.fact_sales")) == rows_of(loaded.fact_sales.read())
     assert rows_of(spark.table("shop_control.data_quality_audit")) == rows_of(loaded.findings.read())
     assert rows_of(spark.table("shop_control.vw_dq_latest_summary")) == rows_of(loaded.summary.read())

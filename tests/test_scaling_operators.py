@@ -102,6 +102,11 @@ def test_a_salted_join_equals_a_plain_one(spark, lopsided, how):
     assert rows_of(lookup(rows, table, "key", how)) == rows_of(rows.join(table, "key", how))
 
 
+def test_a_salted_join_refuses_keys_of_different_types(spark):
+    with pytest.raises(TypeError, match="cast id first"):
+        lookup(spark.range(3), spark.range(3).selectExpr("int(id) as id"), "id")
+
+
 def test_a_hot_key_is_spread_over_the_tasks(spark):
     rows = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, 0, id) as key")
     table = spark.range(30_000).selectExpr("id as key")

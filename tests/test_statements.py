@@ -1,6 +1,7 @@
 """Every job whose result plain SQL can state returns exactly that, with a plan fit for a large cluster."""
 
 import re
+from pathlib import Path
 
 import pytest
 
@@ -25,6 +26,11 @@ SENSITIVE_TO_EMPTINESS = """
 """.split()
 
 
+def test_the_catalogue_lists_every_job():
+    catalogue = (Path(__file__).parent.parent / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^\| `(\w+)`", catalogue, re.MULTILINE)) == JOBS.keys()
+
+
 @pytest.mark.parametrize("name", STATED)
 def test_job_matches_its_statement(spark, awkward_source, name):
     result = JOBS[name](spark, awkward_source)
