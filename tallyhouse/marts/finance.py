@@ -65,10 +65,13 @@ def revenue_rollup(star: SalesStar) -> DataFrame:
 
 def amount_quantiles(star: SalesStar) -> DataFrame:
     """Per category, the exact count and range of sale amounts, and estimates of the median and upper percentiles."""
-    facts = star.facts(product=["category"]).where("revenue is not null").select("category", "revenue", "copies")
+    facts = star.facts(product=["category"]).where("revenue is not null")
+    # Counting equal amounts first leaves one sketch per shuffle partition to merge, not one per input file.
+    counted = facts.groupBy("category", "revenue").agg(F.sum("copies").alias("copies"))
+    amounts = repeat_rows(counted, "copies", spread_by=["category", "revenue"])
     # The sketch keeps doubles, which hold whole cents exactly.
     cents = F.percentile_approx(F.expr("bigint(revenue * 100)"), list(AMOUNT_QUANTILES.values()), _QUANTILE_ACCURACY)
-    sketched = repeat_rows(facts, "copies").groupBy("category").agg(
+    sketched = amounts.groupBy("category").agg(
         F.count("*").alias("sale_count"),
         F.min("revenue").alias("min_amount"),
         F.max("revenue").alias("max_amount"),

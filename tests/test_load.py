@@ -12,6 +12,7 @@ from tallyhouse import AuditRule, Entity, Extract, Field, Load, Run, Verdict, Wa
 from tallyhouse.cli import REPORTS, main
 from tallyhouse.operators.repairs import Text, WholeNumber
 from tallyhouse.plans import drills
+from tallyhouse.plans import jobs as load_jobs
 from tallyhouse.plans import load as load_module
 from tallyhouse.plans.load import AUDIT_ORDERS
 from tallyhouse.quality import history
@@ -104,6 +105,10 @@ def test_a_good_load_passes_every_integrity_check(loaded, capsys):
     assert "All checks passed" in capsys.readouterr().out
 
 
+def test_every_integrity_check_is_reported_even_for_an_empty_load(spark, empty_source):
+    assert_rows(load_jobs.warehouse_integrity(spark, empty_source), [(0,)] * 16, "violations")
+
+
 def test_integrity_checks_point_at_the_damaged_tables(spark, worked_source, tmp_path):
     house = run_load(spark, worked_source, str(tmp_path), "night")
     customers, facts = materialize(house.dim_customer.read()), materialize(house.fact_sales.read())
