@@ -26,7 +26,7 @@ PRIOR_PURCHASES = 8
 # The shelf that holds every product. No cleansed category is empty.
 _ALL_PRODUCTS = "''"
 
-_PLACES_PER_CHUNK = 1024
+PLACES_PER_CHUNK = 1024
 
 
 def recommend(star: SalesStar, before: date, offers: int = OFFERS) -> DataFrame:
@@ -74,9 +74,9 @@ def _on_shelves(rows: DataFrame) -> DataFrame:
 
 def _places_up_to(visits: DataFrame) -> DataFrame:
     """Each row once for every ``place`` up to its own. A walk-in account's long list is made by many tasks."""
-    chunks = visits.withColumn("start", F.explode(F.expr(f"sequence(0, place, {_PLACES_PER_CHUNK})")))
+    chunks = visits.withColumn("start", F.explode(F.expr(f"sequence(0, place, {PLACES_PER_CHUNK})")))
     spread = chunks.repartition(shuffle_partitions(visits.sparkSession), "customer", "start")
-    places = F.expr(f"sequence(start, least(start + {_PLACES_PER_CHUNK - 1}, place))")
+    places = F.expr(f"sequence(start, least(start + {PLACES_PER_CHUNK - 1}, place))")
     return spread.withColumn("place", F.explode(places))
 
 

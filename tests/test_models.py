@@ -103,7 +103,9 @@ def test_held_out_buyers_who_came_back_rank_above_those_who_did_not(spark, mediu
     assert (np.sign(back[:, None] - lapsed).mean() + 1) / 2 >= 0.75
 
 
-def test_offers_are_the_exact_best_of_all_products(spark, awkward_source):
+@pytest.mark.parametrize("places_per_chunk", [offers.PLACES_PER_CHUNK, 3])
+def test_offers_are_the_exact_best_of_all_products(spark, awkward_source, monkeypatch, places_per_chunk):
+    monkeypatch.setattr(offers, "PLACES_PER_CHUNK", places_per_chunk)
     listings = query_source(awkward_source, f"from ({statement('ods_products')}) order by id").to_pylist()
     category = {row["product_id"].lower(): row["category"] for row in listings}
     owned = {(buyer, product) for buyer, product, early in purchases_of(awkward_source) if early}

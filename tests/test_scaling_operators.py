@@ -12,8 +12,11 @@ from tallyhouse.operators.frequent import frequent_values
 from tallyhouse.operators.medians import middle_values
 from tallyhouse.operators.rows import repeat_rows
 from tallyhouse.operators.skew import lookup, lookup_all, repeated_keys
+from tallyhouse.plans.star import sales_facts
+from tallyhouse.retail import TRANSACTIONS
 from tallyhouse.sources.literals import literal_frame
-from tests.support import assert_rows, plan_of, rows_of
+from tests import samples
+from tests.support import assert_rows, extract_of, plan_of, rows_of
 
 pytestmark = pytest.mark.usefixtures("cluster_like")
 
@@ -130,6 +133,17 @@ def test_a_key_that_is_hot_in_the_table_is_spread_too(spark):
     assert largest_task_share(matched) < 1 / 3
 
 
+def test_the_facts_of_a_much_repeated_customer_are_numbered_by_many_tasks(spark):
+    copies = ordering.MOST_SLICE_ROWS
+    customers = spark.range(1, copies + 1).selectExpr("id as customer_key", "'c1' as customer_id")
+    products = literal_frame(spark, [(1, "P1")], "product_key long, product_id string")
+    facts = sales_facts(extract_of(spark, samples.WORKED).cleansed(TRANSACTIONS), customers, products)
+    assert facts.where("transaction_id = 'T1' and sale_key = customer_key").count() == copies
+    later = [(copies + n - 1, f"T{n}", None) for n in range(2, 6)]
+    assert_rows(facts.where("transaction_id != 'T1'"), later, "sale_key", "transaction_id", "customer_key")
+    assert largest_task_share(facts) < 1 / 2
+
+
 def test_frequent_values_keep_their_bounds_among_many_rare_ones(spark):
     total = 300_000
     value = "case when id % 3 = 0 then -1 when id % 300 in (1, 2, 4) then -2 when id % 300 = 5 then -3 else id end"

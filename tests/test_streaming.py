@@ -13,7 +13,7 @@ from tallyhouse.operators.audit import audit
 from tallyhouse.plans.star import dimensions_of, sourced_facts
 from tallyhouse.retail import CUSTOMERS, SALES_ENTITIES, TRANSACTIONS
 from tallyhouse.run import DEFAULT_RUN
-from tallyhouse.sources.literals import arrow_table
+from tallyhouse.sources.literals import arrow_table, literal_frame
 from tallyhouse.streaming.customers import CurrentRecords
 from tallyhouse.streaming.dashboards import DailyQuality, DailyRevenue
 from tallyhouse.streaming.runner import STATE_DEFAULTS, read_arrivals
@@ -127,6 +127,13 @@ def test_a_record_in_every_batch_is_remembered_by_its_versions_only(spark, extra
     assert_rows(carried_forward, [("1", 50), ("2", 1), ("1", 100), ("2", 1)], "quantity", "copies")
 
 
+def test_a_batch_that_seems_older_than_its_past_is_refused(spark, tmp_path):
+    memory = DailyRevenue(spark, str(tmp_path), DEFAULT_RUN).memory
+    batch = literal_frame(spark, [(5, False), (5, True)], "stamp long, is_earlier boolean")
+    with pytest.raises(RuntimeError, match="clock went back"):
+        memory.remember(batch)
+
+
 def test_daily_quality_counts_each_defect_once(spark, tmp_path):
     deliveries = [
         [sale(1, "T1", "1", "2023-01-04", 5), sale(2, " ", "x", None, 5)],
