@@ -90,7 +90,13 @@ def with_running(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column
     ``order_by`` must order the rows of a key fully. The keys are counted first, and if all are small, one
     plain window does the work.
     """
-    rows = with_true_size(rows)
+    return running_values(with_true_size(rows), keys, order_by, **added)
+
+
+def running_values(
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str], **added: Running
+) -> DataFrame:
+    """:func:`with_running` without a stored copy, for rows whose keys are cheap to read a second time."""
     if not rows.groupBy(*keys).count().where(F.col("count") > MOST_WINDOW_ROWS).isEmpty():
         return _running_in_slices(rows, keys, order_by, added)
     key = Window.partitionBy(*keys)

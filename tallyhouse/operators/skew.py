@@ -52,12 +52,12 @@ def repeated_keys(rows: DataFrame, key: Column | str, count_name: str = "count")
     return with_true_size(rows.groupBy(key).agg(F.count("*").alias(count_name)).where(F.col(count_name) > 1))
 
 
-def spread_out(rows: DataFrame) -> DataFrame:
-    """Deal a table out by ``id`` if it is one file, so small that reading it would leave most cores idle."""
+def spread_out(rows: DataFrame, by: str = "id", most_bytes: int = _SMALL_TABLE_BYTES) -> DataFrame:
+    """Deal a table out by a column if it is one file, so small that reading it would leave most cores idle."""
     size = estimated_bytes(rows)
     tasks = min(size // _BYTES_WORTH_A_TASK, rows.sparkSession.sparkContext.defaultParallelism)
-    is_cramped = size <= _SMALL_TABLE_BYTES and tasks > 2 and len(rows.inputFiles()) == 1
-    return rows.repartition(tasks, "id") if is_cramped else rows
+    is_cramped = size <= most_bytes and tasks > 2 and len(rows.inputFiles()) == 1
+    return rows.repartition(tasks, by) if is_cramped else rows
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
