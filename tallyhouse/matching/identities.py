@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import fingerprint, match_key
 from tallyhouse.operators.graphs import connected_components
-from tallyhouse.operators.rows import union_all
 from tallyhouse.operators.similarity import one_edit_pairs
-from tallyhouse.operators.skew import lookup
+from tallyhouse.operators.skew import join_in_blocks, lookup
 from tallyhouse.plans.star import VERSIONED_ATTRIBUTES
 from tallyhouse.retail import CUSTOMERS, UNKNOWN_KEY, is_real_address
 from tallyhouse.sources.folders import materialize
@@ -19,17 +18,19 @@ def similar_customers(customers: DataFrame) -> DataFrame:
 
     ``customers`` are cleansed rows with a flag ``age_kept``; defaulted ages, names and cities match nothing.
     ``name_distance`` is 0 if the two have a name in common, else 1. Equal rows are merged before
-    matching, so the work grows with the pairs reported and not with the size of a city.
+    matching, so the work grows with the pairs reported and not with the size of a city, and the pairs of a
+    crowded profile are made by many tasks.
     """
     holders = _profile_holders(customers)
     ids = holders.select("profile", "member")
-    first, second = ids.toDF("a", "member_a"), ids.toDF("b", "member_b")
-    same = lookup(first, second.toDF("a", "member_b"), "a", "inner", ["member_a"]).where("member_a < member_b")
     near = materialize(_near_profiles(holders.drop("member").distinct()))
-    near = lookup(first, near, "a", "inner", ["member_a"])
-    near = lookup(second, near, "b", "inner", ["member_b"]).where("member_a != member_b")
-    ordered = ("least(member_a, member_b) as customer_a", "greatest(member_a, member_b) as customer_b")
-    pairs = union_all(found.selectExpr(*ordered, f"{edits} as edits") for edits, found in enumerate((same, near)))
+    # Each ID is filed under its own profile and, as a visitor, under the later profiles one slip away.
+    visitors = lookup(ids.toDF("a", "member"), near, "a", "inner", ["member"]).selectExpr("b as profile", "member")
+    callers = ids.withColumn("edits", F.lit(0)).union(materialize(visitors).withColumn("edits", F.lit(1)))
+    met = join_in_blocks(callers, ids.toDF("profile", "host"), "profile")
+    pairs = met.where("member < host or edits = 1 and member > host").selectExpr(
+        "least(member, host) as customer_a", "greatest(member, host) as customer_b", "edits"
+    )
     return pairs.groupBy("customer_a", "customer_b").agg(F.min("edits").alias("name_distance"))
 
 

@@ -1,6 +1,7 @@
 -- uses: supplier_addresses
 with recursive links(a, b) as (
-    select distinct one.supplier, other.supplier from supplier_addresses one join supplier_addresses other using (address)
+    select distinct one.supplier, other.supplier
+    from supplier_addresses one join supplier_addresses other using (address)
 ), reach(supplier, reached) as (
     select supplier, supplier from supplier_addresses
     union

@@ -3,9 +3,10 @@
 A staged row is held against *every* cleansed row with its business ID, so differences between rows
 that share an ID become findings. The cleansed side may stem from the same load or an earlier one.
 
-Such rows are never actually paired one by one. The cleansed rows of an ID are first merged into
-their different versions, each with a count, and a finding is repeated by that count at the end. A
-million resends of one transaction therefore cost a million comparisons, not a million squared.
+The few rows of an ordinary ID are simply joined. Those of a crowded one are never paired one by one:
+its cleansed rows are first merged into their different versions, each with a count, and a finding is
+repeated by that count at the end. A million resends of one transaction therefore cost a million
+comparisons, not a million squared. Where the versions themselves are many, they are paired in blocks.
 """
 
 from collections.abc import Mapping, Sequence
@@ -20,7 +21,7 @@ from tallyhouse.entity import Entity, Field, Verdict
 from tallyhouse.functions.text import is_present, match_key
 from tallyhouse.operators.repairs import repair_columns
 from tallyhouse.operators.rows import repeat_rows, union_all
-from tallyhouse.operators.skew import fits_broadcast, lookup, repeated_keys
+from tallyhouse.operators.skew import fits_broadcast, join_in_blocks, lookup, repeated_keys, with_true_size
 from tallyhouse.run import Run
 from tallyhouse.session import for_each
 from tallyhouse.sources.folders import materialize
@@ -33,6 +34,9 @@ ORPHAN = Verdict("REFERENTIAL_MISMATCH", "CRITICAL")
 NOT_FOUND_PREFIX = "NOT_FOUND_IN_ODS_"
 AUDITED_PROCESS = "STAGING_TO_ODS"
 
+# An ID is crowded if it has more rows than this, both sides together.
+CROWDED_ROWS = 256
+
 
 def audit(staged: Layer, cleansed: Layer, same_load: bool = False) -> DataFrame:
     """All findings of the staged tables: those of their field rules and of their foreign keys.
@@ -70,15 +74,24 @@ def field_findings(
     column ``copies``, each of its rows stands for that many.
     """
     fields = fields or entity.audited_fields
-    record_key = match_key(entity.business_id)
-    versions = cleansed.groupBy(
-        record_key.alias("record_key"), *(F.col(field.name).alias(_cleansed_name(field)) for field in fields)
-    ).agg(F.sum(_copies_in(cleansed)).alias("version_rows"))
-    pairs = lookup(staged.withColumn("record_key", record_key), versions, "record_key", "inner")
-    candidates = pairs.withColumn("found", F.explode(F.array(*map(_finding, fields))))
-    copies = (_copies_in(staged) * F.col("version_rows")).alias("copies")
-    findings = candidates.where(F.isnotnull("found")).select("id", *_record_columns(entity), "found.*", copies)
-    return repeat_rows(findings, "copies", spread_by=() if fits_broadcast(versions) else ["id"]).drop("id")
+    record_key = match_key(entity.business_id).alias("record_key")
+    values = (F.col(field.name).alias(_cleansed_name(field)) for field in fields)
+    sides = (
+        _records(staged, entity, fields, record_key, _copies_in(staged).alias("copies")),
+        cleansed.select("id", record_key, *values, _copies_in(cleansed).alias("copies")),
+    )
+    # Only hashes are shuffled to find the crowded IDs. An ID that shares the hash of one just takes its way.
+    key_hash = F.xxhash64("record_key").alias("key_hash")
+    sizes = union_all(side.select(key_hash, "copies") for side in sides).groupBy("key_hash").sum("copies")
+    crowded = with_true_size(sizes.where(F.col("sum(copies)") > CROWDED_ROWS).select("key_hash"))
+
+    def parts(how: str) -> list[DataFrame]:
+        return [lookup(side.select("*", key_hash), crowded, "key_hash", how).drop("key_hash") for side in sides]
+
+    if crowded.isEmpty():
+        return _ordinary_findings(*sides, entity, fields)
+    ordinary = _ordinary_findings(*parts("left_anti"), entity, fields)
+    return ordinary.union(_crowded_findings(*parts("left_semi"), entity, fields))
 
 
 def repair_findings(staged: DataFrame, entity: Entity, fields: Sequence[Field] | None = None) -> DataFrame:
@@ -129,10 +142,34 @@ def verdict_of(field: Field, part: Literal["issue_type", "severity"]) -> Column:
     return chosen
 
 
-def _records(staged: DataFrame, entity: Entity, fields: Sequence[Field]) -> DataFrame:
+def _ordinary_findings(staged: DataFrame, cleansed: DataFrame, entity: Entity, fields: Sequence[Field]) -> DataFrame:
+    pairs = staged.join(cleansed.drop("id").withColumnRenamed("copies", "version_rows"), "record_key")
+    return _repeated_in_place(_findings_in(pairs, entity, fields)).drop("id")
+
+
+def _crowded_findings(staged: DataFrame, cleansed: DataFrame, entity: Entity, fields: Sequence[Field]) -> DataFrame:
+    """Only a finding with many copies is shuffled, so that several tasks make them."""
+    versions = cleansed.groupBy("record_key", *map(_cleansed_name, fields)).agg(F.sum("copies").alias("version_rows"))
+    found = _findings_in(join_in_blocks(materialize(staged), materialize(versions), "record_key"), entity, fields)
+    has_many = F.col("copies") > CROWDED_ROWS
+    spread = repeat_rows(found.where(has_many), "copies", spread_by=["id", "cleaned_value"])
+    return _repeated_in_place(found.where(~has_many)).union(spread).drop("id")
+
+
+def _findings_in(pairs: DataFrame, entity: Entity, fields: Sequence[Field]) -> DataFrame:
+    candidates = pairs.withColumn("found", F.explode(F.array(*map(_finding, fields))))
+    copies = (F.col("copies") * F.col("version_rows")).alias("copies")
+    return candidates.where(F.isnotnull("found")).select("id", *_record_columns(entity), "found.*", copies)
+
+
+def _repeated_in_place(findings: DataFrame) -> DataFrame:
+    return findings.selectExpr("*", "explode(array_repeat(true, int(copies))) as _copy").drop("copies", "_copy")
+
+
+def _records(staged: DataFrame, entity: Entity, fields: Sequence[Field], *extra: Column) -> DataFrame:
     """The audited columns of the staged rows that cleansing keeps."""
     columns = dict.fromkeys(["id", entity.business_id, *(field.name for field in fields)])
-    return staged.where(is_present(F.col(entity.business_id))).select(*columns)
+    return staged.where(is_present(F.col(entity.business_id))).select(*columns, *extra)
 
 
 def _copies_in(rows: DataFrame) -> Column:

@@ -4,14 +4,15 @@ Listing a basket's pairs costs the square of its size. That is nothing for a sho
 hopeless for a giant one, such as a bulk import booked as one checkout. A pair must share two baskets
 to be reported, so the pairs of a giant need not be listed: each item notes in a bit mask which giants
 hold it, and a pair found elsewhere adds the bits its two masks have in common. That leaves the pairs
-that only giants share. They lie in the overlap of two giants, and all of those are reported anyway.
+that only giants share. For those, a giant lists just the items that a larger one holds too. So no pair
+is listed more often than baskets hold it, and the largest basket lists none.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.rows import union_all
-from tallyhouse.operators.skew import find_hot_keys, lookup, salted_join, with_true_size
+from tallyhouse.operators.skew import join_in_blocks, lookup, with_true_size
 from tallyhouse.session import for_each
 from tallyhouse.sources.folders import materialize
 from tallyhouse.sources.literals import literal_frame
@@ -41,13 +42,12 @@ def recurring_pairs(lines: DataFrame, giant_size: int = GIANT_BASKET_LINES) -> D
     giant_bits = literal_frame(spark, bits, schema_of(basket=lines.schema["basket"].dataType, bit=LONG))
     giant_lines = giant_lines.join(F.broadcast(giant_bits), "basket", "left")
     held = union_all([giant_lines, ordinary.select(F.explode("items").alias("item"))])
-    items = with_true_size(held.groupBy("item").agg(F.count("*"), F.zeroifnull(F.bit_or("bit")).alias("giants")))
+    giants = F.zeroifnull(F.bit_or("bit")).alias("giants")
+    items = with_true_size(held.groupBy("item").agg(F.count("*").alias("baskets"), giants))
 
     meetings = [_pairs_in_packs(ordinary).withColumn("listed", F.lit(1))]
-    if len(masked) == MOST_GIANTS:
-        meetings.append(_pairs_by_join(giant_lines.where("bit is null")).withColumn("listed", F.lit(1)))
-    if len(masked) > 1:
-        meetings.append(_pairs_by_join(_overlaps(items, len(masked))).withColumn("listed", F.lit(0)))
+    if masked:
+        meetings.append(_pairs_in_giants(lookup(giant_lines, items, "item", "inner", ["basket"])))
     pairs = union_all(meetings).groupBy("item_a", "item_b").agg(F.sum("listed").alias("listed"))
     pairs = pairs.where(F.col("listed") >= 2 - len(masked))
 
@@ -73,15 +73,9 @@ def _pairs_in_packs(packs: DataFrame) -> DataFrame:
     return firsts.selectExpr("item_a", "explode(slice(items, position + 2, size(items))) as item_b")
 
 
-def _pairs_by_join(lines: DataFrame) -> DataFrame:
-    left, right = (lines.selectExpr("basket", f"item as item_{side}") for side in "ab")
-    pairs = salted_join(left, right.hint("merge"), ["basket"], "inner", find_hot_keys(lines, ["basket"]), ["item_a"])
+def _pairs_in_giants(lines: DataFrame) -> DataFrame:
+    """The pairs that may recur. Those of a giant with a bit are counted through the masks and not as ``listed``."""
+    needed = lines.where("if(bit is null, baskets > 1, (giants & (bit - 1)) != 0)")
+    firsts = materialize(needed.selectExpr("basket", "item as item_a", "int(bit is null) as listed"))
+    pairs = join_in_blocks(firsts, firsts.selectExpr("basket", "item_a as item_b"), "basket")
     return pairs.where("item_a < item_b").drop("basket")
-
-
-def _overlaps(items: DataFrame, giant_count: int) -> DataFrame:
-    """The lines of one imagined basket per two giants, holding the items that are in both."""
-    two_giants = [(1 << first) | (1 << second) for second in range(giant_count) for first in range(second)]
-    masks = F.expr(f"array({', '.join(f'{mask}L' for mask in two_giants)})")
-    shared = items.where("bit_count(giants) > 1").select("item", "giants", F.explode(masks).alias("basket"))
-    return shared.where("(giants & basket) = basket")

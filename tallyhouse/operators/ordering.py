@@ -129,7 +129,7 @@ def with_total_before(rows: DataFrame, name: str, order_by: Sequence[Column | st
     """Add ``name``, the sum of the integer column ``weight`` over all earlier rows of the whole table."""
     sliced = _slice_in_order(rows, order_by)
     sizes = sliced.groupBy(_SLICE).agg(total(weight)).collect()
-    placed = _with_offsets(sliced, _SLICE, sorted(sizes))
+    placed = _with_offsets(sliced, _SLICE, _totals_before(sizes))
     earlier = total_before(weight)
     inside = earlier.over(Window.partitionBy(_SLICE), _POSITION, weight)
     return placed.select(*rows.columns, earlier.combine(inside, _OFFSET).alias(name))
@@ -141,21 +141,33 @@ def number_rows(rows: DataFrame, name: str, order_by: Sequence[Column | str]) ->
     return counted.withColumn(name, F.col(name) + 1).drop("_one")
 
 
-def surrogate_keys(
-    rows: DataFrame, name: str, order_by: Sequence[str] = ("id",), after: int = 0, id_counts: DataFrame | None = None
-) -> DataFrame:
+def number_by_rank(rows: DataFrame, name: str, rank: Column, after: int = 0) -> tuple[DataFrame, int]:
+    """Number the rows without gaps, from ``after`` + 1 on, in a new first column; also return how many they are.
+
+    ``rank`` is a small natural number. Lower ranks come first, and the order within a rank is left open, so no
+    row is shuffled. The rows are stored with their places first, so a retried task cannot change a number.
+    """
+    rank_and_task = F.shiftleft(F.col("_rank"), 32) + F.spark_partition_id()
+    place = {_SLICE: rank_and_task, _POSITION: F.monotonically_increasing_id()}
+    placed = materialize(rows.withColumn("_rank", rank.cast("long")).sortWithinPartitions("_rank").withColumns(place))
+    slices = sorted(placed.groupBy(_SLICE).agg(F.count("*"), F.min(_POSITION)).collect())
+    starts = list(accumulate((size for _, size, _ in slices), initial=0))
+    offsets = [(number, start - first) for (number, _, first), start in zip(slices, starts)]
+    number = (F.col(_OFFSET) + F.col(_POSITION) + after + 1).alias(name)
+    return _with_offsets(placed, _SLICE, offsets).select(number, *rows.columns), starts[-1]
+
+
+def surrogate_keys(rows: DataFrame, name: str, order_by: Sequence[str] = ("id",), after: int = 0) -> DataFrame:
     """Number the rows without gaps, from ``after`` + 1 on, in a new first column ``name``.
 
     ``order_by`` must order the rows fully and lead with an integer row ID. Slices are fixed ranges of
     that ID, so the keys depend neither on the layout of the input nor on task retries. This shuffles the
     rows once and stores no copy of them; only if very many rows share an ID does :func:`number_rows` take over.
 
-    A first pass reads only the IDs, from ``id_counts`` if given: a cheaper frame in which each ID has the
-    ``count`` of its rows.
+    A first pass reads only the IDs, so rows that are costly to compute should be stored beforehand.
     """
     id_range = F.shiftright(order_by[0], _ID_BITS_PER_SLICE).cast("long").alias(_ID_RANGE)
-    id_counts = rows.withColumn("count", F.lit(1)) if id_counts is None else id_counts
-    sizes = with_true_size(id_counts.groupBy(id_range).agg(F.sum("count").alias("size")))
+    sizes = with_true_size(rows.groupBy(id_range).agg(F.count("*").alias("size")))
     # An ordered take would bring this many sizes from every partition; a plain one stops when it has enough.
     known = sizes.take(MOST_BROADCAST_SLICES + 1)
     all_known = len(known) <= MOST_BROADCAST_SLICES
@@ -166,7 +178,7 @@ def surrogate_keys(
     inside = F.row_number().over(Window.partitionBy(_ID_RANGE).orderBy(*order_by))
     placed = rows.select("*", id_range).withColumn(_POSITION, inside)
     if all_known:
-        numbered = _with_offsets(placed, _ID_RANGE, sorted(known))
+        numbered = _with_offsets(placed, _ID_RANGE, _totals_before(known))
     else:
         numbered = placed.join(with_total_before(sizes, _OFFSET, [_ID_RANGE], "size").drop("size"), _ID_RANGE)
     return numbered.select((F.col(_OFFSET) + F.col(_POSITION) + after).alias(name), *rows.columns)
@@ -181,10 +193,14 @@ def _slice_in_order(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFr
     return materialize(ranged.withColumns({_SLICE: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()}))
 
 
-def _with_offsets(rows: DataFrame, slice_column: str, ordered_sizes: Sequence[Row]) -> DataFrame:
-    """Give each row the total size of the slices before its own."""
-    slices = (number for number, _ in ordered_sizes)
-    offsets = list(zip(slices, accumulate((size for _, size in ordered_sizes), initial=0)))
+def _totals_before(sizes: Sequence[Row]) -> list[tuple[int, int]]:
+    """Each slice with the total size of the slices before it."""
+    ordered = sorted(sizes)
+    return list(zip((number for number, _ in ordered), accumulate((size for _, size in ordered), initial=0)))
+
+
+def _with_offsets(rows: DataFrame, slice_column: str, offsets: Sequence[tuple[int, int]]) -> DataFrame:
+    """Give each row the offset of its slice."""
     if len(offsets) <= _MOST_INLINE_OFFSETS:
         return rows.withColumn(_OFFSET, mapped_integer(F.col(slice_column), dict(offsets), default=0))
     table = literal_frame(rows.sparkSession, offsets, f"{slice_column} long, {_OFFSET} long")

@@ -26,6 +26,9 @@ _PROBED_SHARE = 0.05
 _SMALL_TABLE_BYTES = 8 << 20
 _BYTES_WORTH_A_TASK = 400 << 10
 
+# Where a key has many rows on both sides of a join, one piece of work pairs about this many of each.
+_BLOCK_ROWS = 128
+
 HotKeys = Mapping[int, int]
 
 
@@ -62,13 +65,7 @@ def spread_out(rows: DataFrame, by: str = "id", most_bytes: int = _SMALL_TABLE_B
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """The hashes of the few hundred keys at most that would overload a task, and the pieces each needs."""
-    partitions = shuffle_partitions(rows.sparkSession)
-    hot_share = max(_LEAST_HOT_SHARE, 1 / (_HOT_KEYS_PER_PARTITION * partitions))
-    frequent = frequent_values(rows.sample(_PROBED_SHARE, seed=0), {"key": F.xxhash64(*keys)}, hot_share)
-    return {
-        row.key_value: math.ceil(_PIECES_PER_PARTITION * partitions * row.estimated_rows / row.total_rows)
-        for row in frequent.collect()
-    }
+    return _probe(rows, {"key": F.xxhash64(*keys)})["key"]
 
 
 def salted_join(
@@ -103,12 +100,13 @@ def lookup(
     how: str = "left",
     spread_by: Sequence[str] = ("id",),
     keys_from: DataFrame | None = None,
+    hot_keys: HotKeys | None = None,
 ) -> DataFrame:
     """``rows.join(table, on, how)`` for rows whose keys may be badly skewed.
 
     A ``table`` within the session's size limit is broadcast. Otherwise one pass over the key columns finds
     the hot keys and the join is salted. Where ``rows`` is costly to compute, ``keys_from`` names a cheaper
-    frame with the same keys for that pass.
+    frame with the same keys for that pass; where the ``hot_keys`` are known, there is none.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
@@ -116,24 +114,80 @@ def lookup(
         return rows.join(F.broadcast(table), keys, how)
     if _is_work_for_one_task(rows):
         return rows.join(table, keys, how)
-    hot_keys = find_hot_keys(rows if keys_from is None else keys_from, keys)
+    if hot_keys is None:
+        hot_keys = find_hot_keys(rows if keys_from is None else keys_from, keys)
     return salted_join(rows, table, keys, how, hot_keys, spread_by)
 
 
-def lookup_all(rows: DataFrame, table: DataFrame, on: str, keys_from: DataFrame | None = None) -> DataFrame:
+def lookup_each(
+    rows: DataFrame,
+    tables: Mapping[str, DataFrame],
+    spread_by: Sequence[str] = ("id",),
+    keys_from: DataFrame | None = None,
+    keys_repeat: bool = False,
+) -> DataFrame:
+    """Left lookups in several ``tables``, each on the column it is named after, with one search for all hot keys.
+
+    Set ``keys_repeat`` if the tables may have hot keys of their own.
+    """
+    hashes = {key: F.xxhash64(key) for key, table in tables.items() if not fits_broadcast(table)}
+    hot_keys = _probe(rows if keys_from is None else keys_from, hashes) if hashes else {}
+    for key, table in tables.items():
+        join = lookup_all if keys_repeat else lookup
+        rows = join(rows, table, key, spread_by=spread_by, hot_keys=hot_keys.get(key))
+    return rows
+
+
+def lookup_all(
+    rows: DataFrame, table: DataFrame, on: str, spread_by: Sequence[str] = ("id",), hot_keys: HotKeys | None = None
+) -> DataFrame:
     """A left :func:`lookup` in a table that may have hot keys of its own, such as a much repeated master ID.
 
     Such a key's rows in ``table`` are split into parts, and a row that names it visits every part.
     """
     crowded = {} if fits_broadcast(table) else find_hot_keys(table, [on])
     if not crowded:
-        return lookup(rows, table, on, keys_from=keys_from)
+        return lookup(rows, table, on, spread_by=spread_by, hot_keys=hot_keys)
     pieces = mapped_integer(F.xxhash64(on), crowded, default=1)
     parted = table.withColumn("_part", F.pmod(F.xxhash64(*table.columns), pieces))
     # All hot keys together have at most a fixed number of parts per shuffle partition.
     parts = parted.where(pieces > 1).select(on, "_part").distinct()
     visits = rows.join(F.broadcast(parts), on, "left").fillna({"_part": 0})
-    return lookup(visits, parted, [on, "_part"]).drop("_part")
+    return lookup(visits, parted, [on, "_part"], spread_by=spread_by).drop("_part")
+
+
+def join_in_blocks(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
+    """An inner join that shares out its work by the pairs it makes, however few rows make them.
+
+    The rows of a key are cut into blocks on both sides, and each pair of blocks can go to a task of its own.
+    Both frames are read twice, and equal rows stay in one block.
+    """
+    sides = {"_left": left, "_right": right}
+    keys = (rows.select(on, F.lit(side).alias("side")) for side, rows in sides.items())
+    blocks = (F.ceil(F.count_if(F.col("side") == side) / _BLOCK_ROWS).alias(side) for side in sides)
+    large = materialize(DataFrame.union(*keys).groupBy(on).agg(*blocks).where("_left * _right > 1"))
+    if large.isEmpty():
+        return lookup(left, right, on, "inner", left.columns)
+
+    def dealt(own: str, other: str) -> DataFrame:
+        rows = sides[own]
+        sized = lookup(rows, large, on, spread_by=rows.columns).fillna(dict.fromkeys(sides, 1))
+        placed = sized.withColumn(own, F.pmod(F.xxhash64(*rows.columns), F.col(own)))
+        copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        # A stated number of partitions is not merged again for being small, as the rows are before they are paired.
+        return copied.repartition(shuffle_partitions(rows.sparkSession), on, *sides)
+
+    return dealt("_left", "_right").join(dealt("_right", "_left").hint("merge"), [on, *sides]).drop(*sides)
+
+
+def _probe(rows: DataFrame, hashes: Mapping[str, Column]) -> dict[str, HotKeys]:
+    partitions = shuffle_partitions(rows.sparkSession)
+    hot_share = max(_LEAST_HOT_SHARE, 1 / (_HOT_KEYS_PER_PARTITION * partitions))
+    found: dict[str, dict[int, int]] = {name: {} for name in hashes}
+    frequent = frequent_values(rows.sample(_PROBED_SHARE, seed=0), hashes, hot_share)
+    for name, key, key_rows, all_rows in frequent.collect():
+        found[name][key] = math.ceil(_PIECES_PER_PARTITION * partitions * key_rows / all_rows)
+    return found
 
 
 def _is_work_for_one_task(rows: DataFrame) -> bool:

@@ -44,6 +44,22 @@ def tally_load(staged: Layer, masters: Layer) -> DataFrame:
     return _add_up(union_all(counts))
 
 
+def finding_count() -> Column:
+    """The column ``finding_count``: all findings of a tally."""
+    return F.expr(" + ".join(ISSUE_COUNTS.values())).alias("finding_count")
+
+
+def worst_rank() -> Column:
+    """The column ``worst_rank``: the place among the severities, from 0, of a tally's worst finding."""
+    ranks = (F.when(F.col(name) > 0, rank) for rank, name in enumerate(ISSUE_COUNTS.values()))
+    return F.greatest(*ranks).alias("worst_rank")
+
+
+def severity_named(rank: Column) -> Column:
+    """The severity with a given :func:`worst_rank`."""
+    return F.get(F.lit(list(SEVERITIES)), rank)
+
+
 def _count_disagreements(values: DataFrame) -> DataFrame:
     """A staged value has a finding for each row of its record, less the rows whose repair has the same form."""
     sides = values.where("record_rows > 1 or staged_form is distinct from repaired_form").selectExpr(

@@ -11,14 +11,16 @@ from tallyhouse.functions.text import match_key
 from tallyhouse.operators.conform import conform
 from tallyhouse.operators.ordering import first_after, last_before, surrogate_keys, total_before, with_running
 from tallyhouse.operators.rows import newest_per_key, union_all
-from tallyhouse.operators.skew import lookup, lookup_all, repeated_keys, spread_out
+from tallyhouse.operators.skew import lookup, lookup_each, spread_out
 from tallyhouse.retail import CUSTOMERS, PRODUCTS
 from tallyhouse.session import for_each
 from tallyhouse.sources.extracts import Extract
+from tallyhouse.sources.folders import materialize
 from tallyhouse.sources.schemas import DIM_CUSTOMER, DIM_PRODUCT, FACT_SALES, LONG, ROW_ID, SALE, schema_of
 
 # A fact that is identified by its source row instead of a sale key.
 SOURCED_SALE = schema_of(ROW_ID, SALE)
+FACT_IDENTITY = ("id", "customer_key", "product_key")
 
 # The customer attributes whose change opens a new version.
 VERSIONED_ATTRIBUTES = ("first_name", "last_name", "age", "gender", "city", "state")
@@ -59,12 +61,11 @@ def with_dimension_keys(
     A sale without a master row keeps a null key, and one whose master ID repeats appears once per match.
     ``keys_from`` is a frame that is cheaper than ``sales`` to search for hot customers and products.
     """
-    keys_from = sales if keys_from is None else keys_from
-    for role, dimension in (("customer", dim_customer), ("product", dim_product)):
-        master = match_key(f"{role}_id").alias("_master")
-        keys = dimension.select(master, f"{role}_key")
-        sales = lookup_all(sales.select("*", master), keys, "_master", keys_from.select(master)).drop("_master")
-    return sales
+    dimensions = {"customer": dim_customer, "product": dim_product}
+    links = [match_key(f"{role}_id").alias(f"_{role}") for role in dimensions]
+    keys = {f"_{role}": dimensions[role].select(link, f"{role}_key") for role, link in zip(dimensions, links)}
+    probed = (sales if keys_from is None else keys_from).select(*links)
+    return lookup_each(sales.select("*", *links), keys, keys_from=probed, keys_repeat=True).drop(*keys)
 
 
 def sourced_facts(ods_transactions: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
@@ -73,21 +74,12 @@ def sourced_facts(ods_transactions: DataFrame, dim_customer: DataFrame, dim_prod
 
 
 def sales_facts(ods_transactions: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
-    """The sales facts, keyed 1 to N by transaction row, customer key and product key."""
-    facts = sourced_facts(spread_out(ods_transactions), dim_customer, dim_product)
-    counts = _facts_per_sale(ods_transactions, dim_customer, dim_product)
-    keyed = surrogate_keys(facts, "sale_key", ["id", "customer_key", "product_key"], id_counts=counts)
-    return conform(keyed, FACT_SALES)
-
-
-def _facts_per_sale(sales: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
-    """The ``count`` of each sale's facts, which depends on repeated master IDs only."""
-    counted = sales
-    for role, dimension in (("customer", dim_customer), ("product", dim_product)):
-        master = match_key(f"{role}_id").alias(role)
-        repeated = repeated_keys(dimension, master, f"{role}_rows")
-        counted = lookup(counted.select("*", master), repeated, role, keys_from=sales.select(master))
-    return counted.selectExpr("id", "coalesce(customer_rows, 1) * coalesce(product_rows, 1) as count")
+    """The sales facts, keyed 1 to N by transaction row, customer key and product key.
+
+    They are stored before they are numbered, so that the transactions are read and joined only once.
+    """
+    facts = materialize(sourced_facts(spread_out(ods_transactions), dim_customer, dim_product))
+    return conform(surrogate_keys(facts, "sale_key", FACT_IDENTITY), FACT_SALES)
 
 
 def deduplicated_facts(transactions: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:

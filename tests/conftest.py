@@ -2,11 +2,12 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallyhouse import build_session
 from tallyhouse.operators import ordering
 from tests import samples
-from tests.support import write_extract
+from tests.support import plan_of, write_extract
 
 
 @pytest.fixture(scope="session")
@@ -55,6 +56,19 @@ def medium_source(data_dir):
     return str(data_dir / "sf0.01")
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plans of all frames that a test writes, scratch tables included."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return plans
+
+
 @pytest.fixture
 def cluster_like(spark, monkeypatch):
     """Make tiny tables take the paths of large ones: no broadcasts or plain windows, and a task per partition."""

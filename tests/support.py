@@ -8,6 +8,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from tallyhouse import Extract
 from tallyhouse.retail import ENTITIES
@@ -61,6 +62,11 @@ def assert_matches_statement(result, source, sql):
     assert rows_of(actual) == rows_of(expected)
 
 
+def largest_task_share(rows):
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def plan_of(frame):
     with redirect_stdout(io.StringIO()) as printed:
         frame.explain("formatted")

@@ -1,5 +1,6 @@
 """The audit's findings, their tallies and the summary."""
 
+import re
 from decimal import Decimal
 
 import pytest
@@ -13,7 +14,7 @@ from tallyhouse.operators.tallies import tally_findings, tally_load
 from tallyhouse.retail import CUSTOMERS, ENTITIES, PRODUCTS, TRANSACTIONS
 from tallyhouse.run import DEFAULT_RUN
 from tests import samples
-from tests.support import assert_rows, extract_of, rows_of
+from tests.support import assert_rows, extract_of, largest_task_share, plan_of, rows_of
 
 WORKED_FINDINGS = [
     ("customers", "C2", "age", "MissingValue", None, "25", "HIGH"),
@@ -112,6 +113,30 @@ def test_many_resends_are_not_compared_pair_by_pair(spark):
     assert_rows(findings.groupBy("original_value").count(), [("1", rows - 1), ("2", rows - 1)])
 
 
+@pytest.mark.parametrize("broadcasts", [True, False])
+def test_the_pairs_of_one_conflicting_id_are_made_by_many_tasks(spark, request, broadcasts):
+    if not broadcasts:
+        request.getfixturevalue("cluster_like")
+    staged = one_transaction_many_times(spark, 2000, quantity="id + 1").staged(TRANSACTIONS)
+    findings = repair_findings(staged, TRANSACTIONS)
+    assert_rows(findings.groupBy("original_value").count().drop("original_value"), [(1999,)] * 2000)
+    assert largest_task_share(findings) < 1 / 3
+
+
+def test_ordinary_ids_are_shuffled_once_on_each_side(spark, cluster_like):
+    extract = extract_of(spark, samples.WORKED)
+    findings = field_findings(extract.staged(TRANSACTIONS), extract.cleansed(TRANSACTIONS), TRANSACTIONS)
+    assert len(re.findall(r"^\(\d+\) Exchange", plan_of(findings), re.MULTILINE)) == 2
+
+
+def test_crowded_ids_have_the_same_findings_as_ordinary_ones(spark, monkeypatch):
+    extract = extract_of(spark, samples.AWKWARD)
+    ordinary = rows_of(field_findings(extract.staged(CUSTOMERS), extract.cleansed(CUSTOMERS), CUSTOMERS))
+    for crowded_rows in (1, 30):
+        monkeypatch.setattr("tallyhouse.operators.audit.CROWDED_ROWS", crowded_rows)
+        assert rows_of(field_findings(extract.staged(CUSTOMERS), extract.cleansed(CUSTOMERS), CUSTOMERS)) == ordinary
+
+
 def test_a_quadratic_number_of_findings_is_counted_without_making_them(spark):
     rows = 100_000
     staged = one_transaction_many_times(spark, rows, quantity="id + 1").staged_layer([TRANSACTIONS])

@@ -8,12 +8,13 @@ import numpy as np
 import pytest
 
 from tallyhouse.marts import jobs as mart_jobs
+from tallyhouse.matching import identities
 from tallyhouse.operators import cooccurrence
 from tallyhouse.operators.graphs import connected_components, page_rank
 from tallyhouse.operators.similarity import one_edit_pairs
 from tallyhouse.sources.literals import literal_frame
 from tallyhouse.statements import statement
-from tests.support import assert_rows, query_source, rows_of
+from tests.support import assert_rows, largest_task_share, query_source, rows_of
 
 
 def exact_ranks(links):
@@ -27,6 +28,13 @@ def exact_ranks(links):
     return dict(zip(nodes, zip(np.count_nonzero(weights, axis=0), strengths, close_enough)))
 
 
+def results_of(monkeypatch, module, name):
+    """A list that gathers what a function of ``module`` returns."""
+    results, function = [], getattr(module, name)
+    monkeypatch.setattr(module, name, lambda *arguments: results.append(function(*arguments)) or results[-1])
+    return results
+
+
 def is_one_edit_apart(x, y):
     longer, shorter = sorted((x, y), key=len, reverse=True)
     if len(x) == len(y):
@@ -52,7 +60,10 @@ def test_page_rank_is_within_tolerance_on_graphs_that_converge_slowly(spark):
     assert {node: tuple(figures) for node, *figures in ranks.collect()} == exact_ranks(links)
 
 
-def test_product_centrality_solves_the_equations_of_the_products_bought_together(spark, awkward_source, empty_source):
+@pytest.mark.parametrize("broadcasts", [True, False])
+def test_product_centrality_solves_the_equations_of_the_pairs(spark, request, awkward_source, empty_source, broadcasts):
+    if not broadcasts:
+        request.getfixturevalue("cluster_like")
     pairs = query_source(awkward_source, statement("products_bought_together"))
     links = list(rows_of(pairs, "product_a", "product_b", "pair_checkouts"))
     ranks = mart_jobs.product_centrality(spark, awkward_source)
@@ -79,6 +90,25 @@ def test_the_pairs_of_a_giant_basket_are_never_listed(spark):
     assert_rows(cooccurrence.recurring_pairs(lines), [(5, 6, 2, 2, 2, 1.0)])
 
 
+def test_equal_giants_list_a_pair_no_more_often_than_they_hold_it(spark, monkeypatch):
+    listed, size = results_of(monkeypatch, cooccurrence, "_pairs_in_giants"), cooccurrence.GIANT_BASKET_LINES + 1
+    lines = spark.range(63 * size).selectExpr(f"id div {size} as basket", f"id % {size} as item")
+    assert_rows(cooccurrence.recurring_pairs(lines).groupBy("with_both").count(), [(63, size * (size - 1) // 2)])
+    assert listed[0].count() == 62 * size * (size - 1) // 2
+
+
+@pytest.mark.parametrize("broadcasts", [True, False])
+def test_the_pairs_of_a_crowded_profile_are_made_by_many_tasks(spark, request, monkeypatch, broadcasts):
+    if not broadcasts:
+        request.getfixturevalue("cluster_like")
+    joined = results_of(monkeypatch, identities, "join_in_blocks")
+    customers = spark.range(1500).selectExpr(
+        "string(id) customer_id", "'Ann' first_name", "'Lee' last_name", "'ELY' city", "'40' age", "true age_kept"
+    )
+    assert identities.similar_customers(customers).count() == 1500 * 1499 // 2
+    assert largest_task_share(joined[0].where("member < host")) < 1 / 3
+
+
 def test_one_edit_pairs_are_found_among_all_short_texts(spark):
     texts = ["".join(letters) for length in range(5) for letters in product("aé🎁", repeat=length)]
     rows = list(enumerate(product(texts, "xy")))

@@ -7,16 +7,16 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import ordering
+from tallyhouse.operators import ordering, skew
 from tallyhouse.operators.frequent import frequent_values
 from tallyhouse.operators.medians import middle_values
 from tallyhouse.operators.rows import repeat_rows
-from tallyhouse.operators.skew import lookup, lookup_all, repeated_keys
+from tallyhouse.operators.skew import join_in_blocks, lookup, lookup_all, repeated_keys
 from tallyhouse.plans.star import sales_facts
 from tallyhouse.retail import TRANSACTIONS
 from tallyhouse.sources.literals import literal_frame
 from tests import samples
-from tests.support import assert_rows, extract_of, plan_of, rows_of
+from tests.support import assert_rows, extract_of, largest_task_share, plan_of, rows_of
 
 pytestmark = pytest.mark.usefixtures("cluster_like")
 
@@ -29,11 +29,6 @@ def lopsided():
     return [(n, draw.choice(keys), draw.choice([None, None, draw.randrange(40)])) for n in range(400)]
 
 
-def largest_task_share(rows):
-    sizes = rows_of(rows.select(F.spark_partition_id().alias("task")))
-    return max(sizes.values()) / sizes.total()
-
-
 @pytest.mark.parametrize("most_broadcast", [ordering.MOST_BROADCAST_SLICES, 3], ids=["broadcast", "beyond broadcast"])
 def test_surrogate_keys_follow_the_ids_whatever_their_gaps_and_layout(spark, monkeypatch, most_broadcast):
     monkeypatch.setattr(ordering, "MOST_BROADCAST_SLICES", most_broadcast)
@@ -144,6 +139,28 @@ def test_the_facts_of_a_much_repeated_customer_are_numbered_by_many_tasks(spark)
     assert largest_task_share(facts) < 1 / 2
 
 
+def test_the_facts_take_one_search_for_hot_keys_and_one_pass_with_joins(spark, written_plans, monkeypatch):
+    probed, probe = [], skew.frequent_values
+    monkeypatch.setattr(skew, "frequent_values", lambda rows, *more: probed.append(rows) or probe(rows, *more))
+    sales = spark.range(1000).selectExpr(
+        *("id", "'T' transaction_id", "'C1' customer_id", "'P1' product_id"),
+        *("1 quantity", "1.00 unit_price", "'' transaction_date"),
+    )
+    roles = ("customer", "product")
+    dimensions = (literal_frame(spark, [(1, "C1")], f"{role}_key long, {role}_id string") for role in roles)
+    facts = sales_facts(sales, *dimensions)
+    assert sum("Range (0, 1000" in plan for plan in [*written_plans, *map(plan_of, [*probed, facts])]) == 2
+
+
+def test_a_join_in_blocks_equals_a_plain_one_and_shares_out_its_pairs(spark):
+    left = spark.range(1600).selectExpr("case when id < 1500 then 0 when id < 1590 then id end as key", "id as a")
+    right = spark.range(800, 1600).selectExpr("case when id < 1500 then 0 when id < 1580 then id end as key", "id as b")
+    pairs = join_in_blocks(left, right, "key")
+    figures = (F.count("*"), F.bit_xor(F.xxhash64("key", "a", "b")))
+    assert pairs.agg(*figures).first() == left.join(right, "key").agg(*figures).first()
+    assert largest_task_share(pairs) < 1 / 3
+
+
 def test_frequent_values_keep_their_bounds_among_many_rare_ones(spark):
     total = 300_000
     value = "case when id % 3 = 0 then -1 when id % 300 in (1, 2, 4) then -2 when id % 300 = 5 then -3 else id end"
