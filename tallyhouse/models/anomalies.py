@@ -1,38 +1,48 @@
 """Transactions that pass every audit rule and still look wrong, such as a lost decimal point or a stuck key.
 
-What is normal is learned per product and per customer, as the median and the spread of logarithms.
-Both come from quantile sketches, which the outliers being looked for cannot drag along and which stay
-small for a walk-in account with a third of all sales.
+What is normal is learned for every product and every customer, as the median of logarithms and their median
+absolute deviation. The outliers being looked for cannot drag either along. Both come from one quantile sketch,
+which stays small for a walk-in account with a third of all sales.
+
+A thin history leans on a broader norm, which counts as two sales: a product's list price, and the usual quantity
+of all sales. So a product's very first sale is checked, and a buyer's third bulk order makes it a habit.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import match_key
-from tallyhouse.operators.skew import lookup
+from tallyhouse.operators.rows import union_all
+from tallyhouse.operators.skew import lookup, lookup_each
 from tallyhouse.session import for_each
 from tallyhouse.sources.folders import materialize
 
 UNUSUAL_DEVIATIONS = 4.0
 
-# With fewer clean sales than this, a product or customer has no normal to depart from.
-LEAST_HISTORY = 8
+_PRIOR_SALES = 2
 
 # The least spread, in natural logarithms: even under a fixed price, a discount or a second pack is no anomaly.
 _LEAST_SPREAD = {"unit_price": 0.25, "quantity": 0.7}
 
-# The 10th and 90th percentile of a normal distribution lie 2.563 standard deviations apart.
-_QUANTILES = [0.1, 0.5, 0.9]
-_DEVIATIONS_BETWEEN_QUANTILES = 2.563
+# The standard deviation of a normal distribution, in median absolute deviations.
+_DEVIATIONS_PER_SPREAD = 1.4826
+
+# A history is represented by this many evenly spaced quantiles.
+_QUANTILES = 21
 _SKETCH_ACCURACY = 1000
 
 
-def find_unusual(ods_transactions: DataFrame, tallies: DataFrame, threshold: float = UNUSUAL_DEVIATIONS) -> DataFrame:
+def find_unusual(
+    ods_transactions: DataFrame, tallies: DataFrame, listings: DataFrame, threshold: float = UNUSUAL_DEVIATIONS
+) -> DataFrame:
     """The transactions without a finding in ``tallies`` that lie more than ``threshold`` spreads from normal.
 
     A price is held against its product's prices. A quantity must be too high both for the product and
     for the customer, so neither goods sold by the dozen nor wholesale buyers are flagged. ``reason`` names
     the greater departure, and ``anomaly_score`` is its size in spreads.
+
+    ``listings`` are the cleansed products with a real price; a product without one is judged by its sales alone.
+    Every sale is part of its product's and its customer's history, so it always has both norms.
     """
     shown = ["id", "transaction_id", "customer_id", "product_id", "quantity", "unit_price"]
     sales = ods_transactions.select(*shown, match_key("transaction_id").alias("record_key"))
@@ -40,32 +50,44 @@ def find_unusual(ods_transactions: DataFrame, tallies: DataFrame, threshold: flo
     keys = {"customer": match_key("customer_id"), "product": match_key("product_id")}
     clean = materialize(unflagged.drop("record_key")).withColumns(keys)
 
-    by_product, by_customer = for_each(
-        clean.sparkSession,
-        (_norms(clean, "product", "unit_price", "quantity"), _norms(clean, "customer", "quantity")),
-        materialize,
-    )
-    compared = lookup(lookup(clean, by_product, "product"), by_customer, "customer", keys_from=clean)
+    usual_quantity = F.lit(clean.agg(F.percentile_approx("quantity", 0.5, _SKETCH_ACCURACY)).first()[0]).cast("int")
+    list_prices = listings.groupBy(keys["product"].alias("product")).agg(F.max_by("price", "id").alias("unit_price"))
+    priors = {key: clean.select(key).distinct().withColumn("quantity", usual_quantity) for key in keys}
+    priors["product"] = priors["product"].join(list_prices, "product", "left")
+    norms = for_each(clean.sparkSession, keys, lambda key: materialize(_norms(clean, key, priors[key])))
+
     price = _departure("product", "unit_price")
     quantity = F.least(_departure("product", "quantity"), _departure("customer", "quantity"))
     score = F.greatest(F.abs(price), quantity)
     reason = F.when(score == quantity, "QUANTITY_TOO_HIGH").when(price > 0, "PRICE_TOO_HIGH").otherwise("PRICE_TOO_LOW")
+    compared = lookup_each(clean, dict(zip(keys, norms)))
     return compared.where(score > threshold).select(
         *shown,
-        F.expr("product_unit_price[1] as usual_price"),
-        F.expr("coalesce(product_quantity[1], customer_quantity[1]) as usual_quantity"),
+        F.exp("product_unit_price.centre").cast(clean.schema["unit_price"].dataType).alias("usual_price"),
+        F.round(F.exp("product_quantity.centre")).cast("int").alias("usual_quantity"),
         reason.alias("reason"),
         score.alias("anomaly_score"),
     )
 
 
-def _norms(clean: DataFrame, key: str, *measures: str) -> DataFrame:
-    quantiles = (F.percentile_approx(name, _QUANTILES, _SKETCH_ACCURACY).alias(f"{key}_{name}") for name in measures)
-    norms = clean.groupBy(key).agg(F.count("*").alias("history"), *quantiles)
-    return norms.where(F.col("history") >= LEAST_HISTORY).drop("history")
+def _norms(clean: DataFrame, key: str, priors: DataFrame) -> DataFrame:
+    """Per ``key``, the ``centre`` and ``spread`` of the logarithms of each measure that ``priors`` has."""
+    measures, middle = priors.columns[1:], _QUANTILES // 2
+    shares = [(at + 0.5) / _QUANTILES for at in range(_QUANTILES)]
+    imagined = priors.withColumn("_sale", F.explode(F.lit([*range(_PRIOR_SALES)]))).drop("_sale")
+    histories = union_all([clean.select(*priors.columns), imagined]).groupBy(key)
+    quantiles = (F.percentile_approx(F.log(name), shares, _SKETCH_ACCURACY).alias(name) for name in measures)
+
+    def norm(measure: str) -> Column:
+        centre, least = F.col(measure)[middle], _LEAST_SPREAD[measure]
+        deviation = F.sort_array(F.transform(measure, lambda value: F.abs(value - centre)))[middle]
+        excess = F.greatest(_DEVIATIONS_PER_SPREAD * deviation - least, F.lit(0))
+        spread = least + excess * (1 - _PRIOR_SALES / F.col("sales"))
+        return F.struct(centre.alias("centre"), spread.alias("spread")).alias(f"{key}_{measure}")
+
+    return histories.agg(F.count("*").alias("sales"), *quantiles).select(key, *map(norm, measures))
 
 
 def _departure(key: str, measure: str) -> Column:
-    low, median, high = (f"double({key}_{measure}[{position}])" for position in range(len(_QUANTILES)))
-    spread = f"greatest(ln({high} / {low}) / {_DEVIATIONS_BETWEEN_QUANTILES}, {_LEAST_SPREAD[measure]})"
-    return F.expr(f"ln({measure} / {median}) / {spread}")
+    norm = F.col(f"{key}_{measure}")
+    return (F.log(measure) - norm.centre) / norm.spread

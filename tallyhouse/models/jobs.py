@@ -58,4 +58,6 @@ def unusual_transactions(spark: SparkSession, source: str) -> DataFrame:
     """The transactions that pass every audit rule but have a price or quantity far from normal."""
     extract = Extract.from_folder(spark, source)
     cleansed = extract.cleansed_layer(SALES_ENTITIES)
-    return anomalies.find_unusual(cleansed[TRANSACTIONS], tally_load(extract.staged_layer([TRANSACTIONS]), cleansed))
+    tallies = tally_load(extract.staged_layer([TRANSACTIONS]), cleansed)
+    listings = extract.cleansed(PRODUCTS, PRICE_REPAIR.accepts(F.col("price")).alias("is_real")).where("is_real")
+    return anomalies.find_unusual(cleansed[TRANSACTIONS], tallies, listings)

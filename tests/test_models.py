@@ -55,7 +55,7 @@ def test_models_cope_with_next_to_nothing_to_learn_from(spark, tmp_path):
     assert probability == (None if held_out else 0)
 
 
-def test_predictions_are_complete_and_in_range_on_awkward_rows(spark, awkward_source):
+def test_predictions_are_complete_and_in_range_on_awkward_rows(spark, cluster_like, awkward_source):
     assert pandas_of(jobs.income_model(spark, awkward_source)).predicted_income.between(0.009, 1e8).all()
     assert pandas_of(jobs.product_category_model(spark, awkward_source)).confidence.between(0, 1).all()
     assert pandas_of(jobs.repeat_purchase_model(spark, awkward_source)).probability.between(0, 1).all()
@@ -85,6 +85,11 @@ def test_categories_of_held_out_products_are_mostly_right(spark, medium_source):
     assert (held_out.predicted_category == held_out.category).mean() >= 0.5
 
 
+def test_with_enough_products_four_of_five_held_out_categories_are_right(spark, data_dir):
+    held_out = pandas_of(jobs.product_category_model(spark, str(data_dir / "sf0.1")).where("held_out"))
+    assert (held_out.predicted_category == held_out.category).mean() >= 0.8
+
+
 def test_held_out_incomes_are_closer_than_the_median(spark, medium_source):
     customers = pandas_of(jobs.income_model(spark, medium_source)).dropna().astype({"known_income": float})
     held_out, median = customers[customers.held_out], customers[~customers.held_out].known_income.median()
@@ -104,7 +109,9 @@ def test_held_out_buyers_who_came_back_rank_above_those_who_did_not(spark, mediu
 
 
 @pytest.mark.parametrize("places_per_chunk", [offers.PLACES_PER_CHUNK, 3])
-def test_offers_are_the_exact_best_of_all_products(spark, awkward_source, monkeypatch, places_per_chunk):
+def test_offers_are_the_exact_best_of_all_products(spark, request, awkward_source, monkeypatch, places_per_chunk):
+    if places_per_chunk != offers.PLACES_PER_CHUNK:
+        request.getfixturevalue("cluster_like")
     monkeypatch.setattr(offers, "PLACES_PER_CHUNK", places_per_chunk)
     listings = query_source(awkward_source, f"from ({statement('ods_products')}) order by id").to_pylist()
     category = {row["product_id"].lower(): row["category"] for row in listings}
@@ -155,6 +162,15 @@ def test_the_forecast_learns_weekday_and_season_but_not_from_the_future(spark):
     assert list(result.predicted_sales) == list(forecast_with_sales_until(date(2023, 11, 30)).predicted_sales)
 
 
+def test_the_forecast_beats_the_mean_of_the_four_weeks_before(spark, data_dir):
+    source = str(data_dir / "sf0.1")
+    trailing = f"""select category, count(*) / 28 as mean from ({statement("ods_to_warehouse")})
+        where transaction_date between date '{DECEMBER}' - 28 and date '{DECEMBER}' - 1 group by all"""
+    means = query_source(source, trailing).to_pandas()
+    days = pandas_of(jobs.sales_forecast(spark, source)).merge(means, "left").fillna(0)
+    assert (days.predicted_sales - days.actual_sales).abs().sum() < (days["mean"] - days.actual_sales).abs().sum()
+
+
 def test_the_forecast_counts_the_facts_whose_date_was_given(spark, awkward_source):
     exact = f"""with given as (
             select category, facts.transaction_date as day
@@ -188,3 +204,19 @@ def test_only_clean_sales_that_are_odd_for_both_product_and_customer_are_unusual
     }
     expected = [("DEAR", "PRICE_TOO_HIGH"), ("CHEAP", "PRICE_TOO_LOW"), ("MANY", "QUANTITY_TOO_HIGH")]
     assert_rows(jobs.unusual_transactions(spark, write_extract(tmp_path, tables)), expected, "transaction_id", "reason")
+
+
+def test_thin_histories_hide_no_outlier_and_blame_no_habit(spark, cluster_like, tmp_path):
+    lengths = (1, 2, 5, 8, 9)
+    prices = [(f"P{length}", "2000.00" if n == 0 else "20.00") for length in lengths for n in range(length)]
+    sales = [("C0", product, "1", price) for product, price in prices + [("P0", "20.00")] * 99]
+    sales += [(f"C{length}", "P0", "200", "20.00") for length in (1, 7, 8) for _ in range(length)]
+    tables = {
+        "raw_customers": numbered([customer(f"C{length}") for length in (0, 1, 7, 8)]),
+        "raw_products": numbered((f"P{n}", "Kite", "Toys", "Acme", "20" if n < 5 else None) for n in (0, *lengths)),
+        "raw_transactions": numbered([(f"T{n}", *sale, "2023-01-05") for n, sale in enumerate(sales)]),
+    }
+    expected = [("C0", f"P{length}", "PRICE_TOO_HIGH", 20) for length in lengths]
+    expected += [("C1", "P0", "QUANTITY_TOO_HIGH", 20)]
+    unusual = jobs.unusual_transactions(spark, write_extract(tmp_path, tables))
+    assert_rows(unusual, expected, "customer_id", "product_id", "reason", "usual_price")
