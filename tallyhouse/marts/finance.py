@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.entity import Entity
 from tallyhouse.functions.dates import month_of
-from tallyhouse.functions.numbers import AMOUNT, MONEY_TOTAL, money_total, total
+from tallyhouse.functions.numbers import MONEY_TOTAL, money_total, total
 from tallyhouse.functions.text import is_blank, match_key
 from tallyhouse.marts.sales import SalesStar, sales_totals
 from tallyhouse.operators.cleansing import cleanse
-from tallyhouse.operators.rows import repeat_rows, union_all
+from tallyhouse.operators.ordering import total_after, total_before, with_running
+from tallyhouse.operators.rows import union_all
 from tallyhouse.operators.skew import lookup
 from tallyhouse.plans.star import with_date_and_amount
 from tallyhouse.retail import PRICE_REPAIR, QUANTITY_REPAIR, TRANSACTIONS
@@ -22,9 +23,6 @@ ROLLUP_LEVELS = (("category", "brand"), ("category", "state"), ("category",), ("
 
 AMOUNT_QUANTILES = {"p50_amount": 0.5, "p90_amount": 0.9, "p99_amount": 0.99}
 
-# An estimated quantile is off by at most one position in this many.
-_QUANTILE_ACCURACY = 10_000
-
 
 def monthly_revenue(star: SalesStar) -> DataFrame:
     """Sales, units, buyers and revenue per month, with the year to date and the calendar month before.
@@ -64,21 +62,50 @@ def revenue_rollup(star: SalesStar) -> DataFrame:
 
 
 def amount_quantiles(star: SalesStar) -> DataFrame:
-    """Per category, the exact count and range of sale amounts, and estimates of the median and upper percentiles."""
+    """Per category, the count and range of sale amounts, their median and their upper percentiles.
+
+    Equal amounts are counted, and the quantiles are read off the running counts, so they are even exact.
+    """
     facts = star.facts(product=["category"]).where("revenue is not null")
-    # Counting equal amounts first leaves one sketch per shuffle partition to merge, not one per input file.
     counted = facts.groupBy("category", "revenue").agg(F.sum("copies").alias("copies"))
-    amounts = repeat_rows(counted, "copies", spread_by=["category", "revenue"])
-    # The sketch keeps doubles, which hold whole cents exactly.
-    cents = F.percentile_approx(F.expr("bigint(revenue * 100)"), list(AMOUNT_QUANTILES.values()), _QUANTILE_ACCURACY)
-    sketched = amounts.groupBy("category").agg(
-        F.count("*").alias("sale_count"),
+    placed = with_running(counted, ["category"], ["revenue"], below=total_before("copies"), above=total_after("copies"))
+    share_reached = F.expr("(below + copies) / (below + copies + above)")
+    return placed.groupBy("category").agg(
+        F.sum("copies").alias("sale_count"),
         F.min("revenue").alias("min_amount"),
+        *(F.min(F.when(share_reached >= q, F.col("revenue"))).alias(name) for name, q in AMOUNT_QUANTILES.items()),
         F.max("revenue").alias("max_amount"),
-        cents.alias("cents"),
     )
-    estimates = (F.expr(f"cents[{i}] * 0.01").cast(AMOUNT).alias(name) for i, name in enumerate(AMOUNT_QUANTILES))
-    return sketched.select("category", "sale_count", "min_amount", *estimates, "max_amount")
+
+
+def restatement(old: SalesStar, new: SalesStar) -> DataFrame:
+    """Why each month's revenue differs between the stars of two extracts, whose sales are paired by source ``id``.
+
+    ``new_revenue`` is ``old_revenue`` plus ``added``, ``moved_in``, ``corrected`` and ``rematched``, less ``removed``
+    and ``moved_out``. A sale is rematched if its master IDs repeat more or less often than before.
+    """
+
+    def side(star: SalesStar, name: str) -> DataFrame:
+        sale = F.struct(month_of("transaction_date").alias("month"), F.zeroifnull("revenue").alias("amount"), "copies")
+        return star.facts().select("id", sale.alias(name))
+
+    stays = "old is not null and new is not null and old.month <=> new.month"
+    pairs = side(old, "old").join(side(new, "new"), "id", "full").withColumn("stays", F.expr(stays))
+    entries = pairs.selectExpr("*", "stack(2, false, old, true, new) as (is_new, sale)").where("sale is not null")
+    revenue = "sale.amount * sale.copies"
+    sums = {
+        "old_revenue": ("not is_new", revenue),
+        "added": ("old is null", revenue),
+        "removed": ("new is null", revenue),
+        "moved_in": ("is_new and old is not null and not stays", revenue),
+        "moved_out": ("not is_new and new is not null and not stays", revenue),
+        "corrected": ("is_new and stays", "(new.amount - old.amount) * old.copies"),
+        "rematched": ("is_new and stays", "new.amount * (new.copies - old.copies)"),
+        "new_revenue": ("is_new", revenue),
+    }
+    return entries.groupBy(F.col("sale.month").alias("sale_month")).agg(
+        *(money_total(F.when(F.expr(applies), F.expr(value))).alias(name) for name, (applies, value) in sums.items())
+    )
 
 
 def reconcile(ods_transactions: DataFrame, star: SalesStar) -> DataFrame:

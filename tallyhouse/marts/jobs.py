@@ -38,6 +38,11 @@ def revenue_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     return finance.reconcile(extract.cleansed(TRANSACTIONS), SalesStar.of(extract))
 
 
+def revenue_restatement(spark: SparkSession, source: str) -> DataFrame:
+    """Why each month's revenue changed since the earlier extract, by cause."""
+    return finance.restatement(SalesStar.of(Extract.from_folder(spark, source, PRIOR)), _star(spark, source))
+
+
 def revenue_on_defaults(spark: SparkSession, source: str) -> DataFrame:
     """How much revenue rests on quantities, prices or dates that cleansing made up."""
     return finance.revenue_on_defaults(Extract.from_folder(spark, source).staged(TRANSACTIONS))
@@ -53,7 +58,7 @@ def orphan_id_backlog(spark: SparkSession, source: str) -> DataFrame:
 
 
 def approx_amount_quantiles(spark: SparkSession, source: str) -> DataFrame:
-    """Estimates of the median and upper percentiles of sale amounts per category."""
+    """The median and upper percentiles of sale amounts per category."""
     return finance.amount_quantiles(_star(spark, source))
 
 

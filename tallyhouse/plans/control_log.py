@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tallyhouse.run import utc_now
+from tallyhouse.run import Run, utc_now
 from tallyhouse.sources.folders import write_file
 from tallyhouse.sources.literals import arrow_table
 from tallyhouse.sources.tables import StoredTable
@@ -33,6 +33,8 @@ class _Entry:
     error_message: str | None
     created_timestamp: datetime
     audit_run_id: str
+    run_time: datetime
+    audit_order: str | None
 
     def ended(self, status: str, **outcome: object) -> "_Entry":
         return replace(self, status=status, end_time=max(self.start_time, utc_now()), **outcome)
@@ -48,13 +50,14 @@ class ControlLog(StoredTable):
     def read(self) -> DataFrame:
         return self._scan(self.location, self.schema, recursiveFileLookup=True)
 
-    def record(self, process_name: str, run_id: str, work: Callable[[], int]) -> int:
+    def record(self, process_name: str, run: Run, work: Callable[[], int], audit_order: str | None = None) -> int:
         """Log ``work`` as RUNNING, do it, and log the number of rows it returns or the error it raises.
 
         The error is then raised again. If the application dies instead, the entry stays RUNNING.
         """
         execution, now = uuid.uuid4().hex, utc_now()
-        entry = _Entry(time.time_ns() // 1000, process_name, RUNNING, now, None, 0, None, now, run_id)
+        identity = (run.run_id, run.time, audit_order)
+        entry = _Entry(time.time_ns() // 1000, process_name, RUNNING, now, None, 0, None, now, *identity)
         self._store(execution, entry)
         try:
             rows = work()
@@ -66,14 +69,15 @@ class ControlLog(StoredTable):
 
     def import_entries(self, entries: DataFrame) -> int:
         """Take over the log of an earlier installation, replacing any that was taken over before."""
-        return self._overwrite(f"{self.location}/imported", entries)
+        return self._overwrite(f"{self.location}/origin=imported", entries)
 
-    def latest_entries(self, count: int) -> list[Row]:
-        """The last ``count`` entries made by runs of this library, newest first."""
+    def latest_per_stage(self) -> dict[str, Row]:
+        """The last entry of each stage that this library ran, by stage, in the order in which they started."""
         if not self.exists():
-            return []
-        own = self.read().where("audit_run_id is not null").orderBy(F.desc("id"))
-        return own.select("audit_run_id", "process_name", "status").take(count)
+            return {}
+        own = self.read().where("audit_run_id is not null").drop("error_message")
+        latest = own.groupBy("process_name").agg(F.max(F.struct("*")).alias("entry")).select("entry.*")
+        return {entry.process_name: entry for entry in sorted(latest.collect(), key=lambda entry: entry.id)}
 
     def _store(self, execution: str, entry: _Entry) -> None:
         contents = io.BytesIO()

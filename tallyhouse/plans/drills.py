@@ -1,19 +1,23 @@
-"""Recovery drills: make a load fail, start it again, and show what that leaves behind.
+"""Drills: rehearsals of a restart, of separately scheduled stages and of a repeated audit.
 
-They rehearse a restart on real data and on the cluster's own storage, before a real failure calls for one.
+They show on real data and on the cluster's own storage what each leaves behind, before operations depend on it.
 A drill always works in a new scratch warehouse.
 """
 
 from copy import copy
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.ordering import surrogate_keys
+from tallyhouse.operators.rows import union_all
+from tallyhouse.plans import load as stages
 from tallyhouse.plans.load import Load
 from tallyhouse.plans.warehouse import Warehouse
-from tallyhouse.run import DEFAULT_RUN, Run
-from tallyhouse.sources.extracts import Extract, read_history
+from tallyhouse.quality.views import ISSUES_BY_TYPE, LATEST_SUMMARY, TREND
+from tallyhouse.run import DEFAULT_PRIOR_RUN, DEFAULT_RUN, Run
+from tallyhouse.sources.extracts import PRIOR, Extract, read_history
 from tallyhouse.sources.folders import materialize
 from tallyhouse.sources.tables import Table
 
@@ -58,6 +62,87 @@ def run_ledger(spark: SparkSession, source: str, run: Run = DEFAULT_RUN) -> Data
     return entries.selectExpr("int(number) as execution_number", *shown)
 
 
+def stage_by_stage_load(spark: SparkSession, source: str, run: Run = DEFAULT_RUN) -> DataFrame:
+    """Call single stages out of their usual order on a used warehouse, and size what each has just written.
+
+    The warehouse holds the earlier extract, so the first star and marts are still made from its ODS, and the
+    audit holds the new rows against it.
+    """
+    house = Warehouse.open(spark, None)
+    Load(house, DEFAULT_PRIOR_RUN).run_all(Extract.from_folder(spark, source, PRIOR))
+    star = (stages.ODS_TO_DWH, [house.dim_customer, house.dim_product, house.fact_sales])
+    marts = (stages.DWH_TO_DM, house.marts)
+    calls = [
+        (stages.SOURCE_TO_STAGING, house.staging.values()),
+        star,
+        (stages.POPULATE_DQ_AUDIT, [house.findings]),
+        (stages.STAGING_TO_ODS, house.ods.values()),
+        (stages.SUMMARIZE, [house.summary]),
+        *(marts, star, marts),
+    ]
+    described = []
+    for number, (name, tables) in enumerate(calls, start=1):
+        Load(house, run).run_stage(name, Extract.from_folder(spark, source) if number == 1 else None)
+        sizes = house.describe(tables).select(F.lit(number).alias("call_number"), "*")
+        if name == stages.SUMMARIZE:
+            totals = house.summary.read_run(run.run_id).agg(F.sum("clean_records"), F.sum("issues_found")).first()
+            clean_records, issues_found = (F.lit(total).cast("long") for total in totals)
+            sizes = sizes.withColumns({"clean_records": clean_records, "issues_found": issues_found})
+        described.append(materialize(sizes))
+    return union_all(described)
+
+
+def live_quality_views(spark: SparkSession, source: str) -> DataFrame:
+    """Offer the quality views once, and read them after an import, after a new run and after that run's repeat."""
+    house = Warehouse.open(spark, None)
+    house.register_quality_views()
+    repeat = replace(DEFAULT_RUN, run_id=DEFAULT_PRIOR_RUN.run_id)
+    changes = (
+        lambda: _import_quality_history(house, source),
+        lambda: _audit_and_summarize(house, Extract.from_folder(spark, source, PRIOR), DEFAULT_PRIOR_RUN),
+        lambda: _audit_and_summarize(house, Extract.from_folder(spark, source), repeat),
+    )
+    shown = {
+        ISSUES_BY_TYPE.name: ["issue_type", "severity_level", "issues"],
+        LATEST_SUMMARY.name: ["issues_found as issues", "data_quality_percentage", "audit_timestamp as run_timestamp"],
+        TREND.name: ["issues_found as issues", "run_timestamp"],
+    }
+    readings = []
+    for number, change in enumerate(changes, start=1):
+        change()
+        views = (
+            spark.table(view).selectExpr(
+                f"{number} as change_number", f"'{view}' as view_name", "audit_run_id", "table_name", *own
+            )
+            for view, own in shown.items()
+        )
+        readings.append(materialize(union_all(views)))
+    return union_all(readings)
+
+
+def numbered_quality_history(spark: SparkSession, source: str, run: Run = DEFAULT_RUN) -> DataFrame:
+    """Continue the handed-over findings and summaries with a run that is then repeated; return all rows' IDs."""
+    house = Warehouse.open(spark, None)
+    _import_quality_history(house, source)
+    for extract in (Extract.from_folder(spark, source, PRIOR), Extract.from_folder(spark, source)):
+        _audit_and_summarize(house, extract, run)
+    house.register_quality_views()
+    tables = (house.findings, house.summary)
+    rows = union_all(table.read().withColumn("stored_in", F.lit(table.name)) for table in tables)
+    return rows.select("stored_in", "id", "audit_run_id", "table_name", "record_id", "field_name", "issue_type")
+
+
+def _import_quality_history(house: Warehouse, source: str) -> None:
+    house.findings.import_runs(read_history(house.spark, source, "audit_history"))
+    house.summary.import_runs(read_history(house.spark, source, "summary_history"))
+
+
+def _audit_and_summarize(house: Warehouse, extract: Extract, run: Run) -> None:
+    load, staged = Load(house, run), extract.staged_layer(house.entities, run)
+    load.audit(staged, extract.cleansed_layer(house.entities, run), same_load=True)
+    load.summarize(staged)
+
+
 def _run_until_stopped(load: Load, source: Extract) -> None:
     try:
         load.run_all(source)

@@ -1,18 +1,34 @@
-"""Incremental loads: finding what changed between extracts and merging only that."""
+"""Incremental loads: finding what changed between extracts and merging only that.
 
-from pyspark.sql import DataFrame
+A merge first compares checksums of whole buckets. It then pairs the old and new rows of the buckets that
+differ, in one shuffle, and writes those buckets straight from the pairs.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.entity import Entity
 from tallyhouse.functions.text import checksum, is_blank
 from tallyhouse.operators.cleansing import cleanse
+from tallyhouse.operators.conform import conform
 from tallyhouse.operators.ordering import surrogate_keys
+from tallyhouse.operators.rows import union_all
 from tallyhouse.operators.staging import stage
+from tallyhouse.plans.control_log import COMPLETED
+from tallyhouse.plans.load import ODS_TO_DWH, Load
+from tallyhouse.plans.star import FACT_IDENTITY, sourced_facts
 from tallyhouse.plans.warehouse import Warehouse
+from tallyhouse.retail import CUSTOMERS, PRODUCTS, TRANSACTIONS
 from tallyhouse.run import Run
+from tallyhouse.session import for_each
+from tallyhouse.sources.extracts import Extract
 from tallyhouse.sources.folders import materialize
-from tallyhouse.sources.schemas import DIM_PRODUCT, LONG, TEXT, schema_of
-from tallyhouse.sources.tables import KeyedTable, by_range
+from tallyhouse.sources.literals import empty_frame
+from tallyhouse.sources.schemas import LONG, ROW_ID, TEXT, schema_of
+from tallyhouse.sources.tables import KeyedTable, Table, by_range
 
 # What happened to a row since the load before.
 INSERTED = "INSERTED"
@@ -21,7 +37,12 @@ DELETED = "DELETED"
 UNCHANGED = "UNCHANGED"
 RETIRED = "RETIRED"
 
-_PRODUCT_ATTRIBUTES = DIM_PRODUCT.names[1:]
+# The stages of an incremental load that a full one lacks, under the names that the control log gives them.
+ADOPT_DWH_KEYS = "ADOPT_DWH_KEYS"
+MERGE_INTO_DWH = "MERGE_INTO_DWH"
+
+# Runs of this many bits of IDs are paired in one task, so that a task writes to few buckets.
+_ID_BITS_PER_RUN = 16
 
 
 def row_changes(before: DataFrame, after: DataFrame, entity: Entity) -> DataFrame:
@@ -44,59 +65,168 @@ def row_changes(before: DataFrame, after: DataFrame, entity: Entity) -> DataFram
 def merged_ods_table(warehouse: Warehouse, entity: Entity) -> KeyedTable:
     """The cleansed table that :func:`merge_extract` keeps. Each row carries a checksum of its raw text."""
     schema = schema_of(entity.ods_schema, raw_checksum=LONG)
-    return KeyedTable(warehouse.spark, warehouse.layer("incremental"), f"ods_{entity.name}", schema, "id", by_range())
+    return KeyedTable(warehouse.spark, warehouse.layer("incremental"), f"ods_{entity.name}", schema, ["id"], by_range())
 
 
-def merge_extract(table: KeyedTable, raw: DataFrame, entity: Entity, run: Run) -> None:
-    """Bring a cleansed table up to date with a full extract, cleansing only new and edited rows.
+def merge_extract(table: KeyedTable, raw: DataFrame, entity: Entity, run: Run) -> int:
+    """Bring a cleansed table up to date with a full extract, and return the bytes rewritten.
 
     Edits are recognised by the stored checksums, so the earlier extract is not needed, unchanged rows
     keep their ``processed_timestamp``, and merging the same extract again rewrites nothing.
     """
     arrived = raw.where(~is_blank(entity.business_id)).withColumn("raw_checksum", checksum(*entity.field_names))
-
-    def cleansed(rows: DataFrame) -> DataFrame:
-        return cleanse(stage(rows, entity, run), entity, run, "raw_checksum")
-
+    cleansed = conform(cleanse(stage(arrived, entity, run), entity, run, "raw_checksum"), table.schema)
     if not table.exists():
-        table.merge(cleansed(arrived))
-        return
-    stored = table.read().selectExpr("id", "raw_checksum as stored_checksum")
-    changes = materialize(arrived.join(stored, "id", "full").where("raw_checksum is distinct from stored_checksum"))
-    gone = F.isnull("raw_checksum")
-    table.merge(cleansed(changes.where(~gone)), deletes=changes.where(gone))
+        return table.replace_parts(cleansed)
+    buckets = table.differing_buckets(*(rows.select("id", "raw_checksum") for rows in (table.read(), arrived)))
+    if not buckets:
+        return 0
+    pairs = _paired(table.read(buckets), cleansed.where(table.part.isin(*buckets)), ["id"])
+    merged = pairs.selectExpr("if(old.raw_checksum = new.raw_checksum, old, new) as kept").where("kept is not null")
+    return table.replace_parts(merged.select("kept.*"), buckets, clustered=True)
 
 
-def stable_product_table(warehouse: Warehouse) -> KeyedTable:
-    """The product dimension that :func:`upsert_products` keeps. Each row carries its source ``id``."""
-    schema = schema_of(product_key=LONG, id=LONG, **dict.fromkeys(_PRODUCT_ATTRIBUTES, TEXT), change_type=TEXT)
-    return KeyedTable(warehouse.spark, warehouse.layer("incremental"), "dim_product", schema, "id", by_range())
+class LastingKeys:
+    """The rows of a star table under surrogate keys that are never changed, removed or reused.
 
+    A row is known by its ``identity``, which leads with its source ``id``. One that leaves the source keeps
+    its key and is marked as ``gone``. A merge stores its whole result before it touches a bucket. If it is cut
+    short after that, readers see the result all the same, and the next merge finishes it.
+    """
 
-def upsert_products(table: KeyedTable, ods_products: DataFrame) -> None:
-    """Upsert cleansed products without renumbering, so that published facts keep valid keys.
-
-    New rows continue after the greatest stored key. A row that left the source stays as RETIRED, so no
-    key is ever changed, removed or reused. ``change_type`` tells what the latest upsert did to a row.
+    def __init__(self, warehouse: Warehouse, published: Table, gone: str, identity: Sequence[str] = ("id",)) -> None:
+        self.published, self.gone, self.identity = published, gone, list(identity)
+        self.key = published.schema.names[0]
+        self._values = schema_of(ROW_ID, published.schema[1:])
+        schema = schema_of(StructType(published.schema.fields[:1]), self._values, last_change=TEXT, changed_by=TEXT)
+        folder = warehouse.layer("incremental")
+        self.table = KeyedTable(warehouse.spark, folder, published.name, schema, identity, by_range())
+        self._pending = Table(warehouse.spark, folder, f"pending_{published.name}", schema_of(schema, last_key=LONG))
+
+    def read(self) -> DataFrame:
+        """All rows, with their ``last_change`` and the run that they were ``changed_by``."""
+        unsettled = self._unsettled()
+        if unsettled is None:
+            return self.table.read()
+        return self.table.read().where(~self.table.part.isin(*self.table.parts_of(unsettled))).unionByName(unsettled)
+
+    def current(self) -> DataFrame:
+        """The rows that are still in the source."""
+        return self.read().where(_is_current("last_change"))
+
+    def changes(self, run: Run) -> DataFrame:
+        """The rows with the ``change_type`` that ``run``, the latest, gave them, but for those deleted before it."""
+        is_news = (F.col("changed_by") == run.run_id) | (F.col("last_change") == RETIRED)
+        change_type = F.when(is_news, F.col("last_change")).otherwise(UNCHANGED).alias("change_type")
+        shown = self.read().where(is_news | _is_current("last_change"))
+        return shown.select(self.key, *self._values.names, change_type)
+
+    def start_over(self, rows: DataFrame) -> int:
+        """Key ``rows`` from 1, as a full load does, in place of all stored rows. Return the bytes written."""
+        self.settle()
+        keyed = surrogate_keys(conform(rows, self._values), self.key, self.identity)
+        earlier = self.table.parts_of(self.table.read()) if self.table.exists() else ()
+        return self.table.replace_parts(keyed.withColumn("last_change", F.lit(UNCHANGED)), earlier)
+
+    def merge(self, rows: DataFrame, run: Run) -> int:
+        """Make ``rows`` the current rows, and return the bytes rewritten. New rows continue the numbering."""
+        self.settle()
+        table, arrived = self.table, conform(rows, self._values)
+        stored = table.read()
+        buckets = table.differing_buckets(stored.where(_is_current("last_change")).select(*arrived.columns), arrived)
+        if not buckets:
+            return 0
+        pairs = _paired(table.read(buckets), arrived.where(table.part.isin(*buckets)), self.identity)
+        old_values, was_current = F.struct(*(f"old.{name}" for name in arrived.columns)), _is_current("old.last_change")
+        change = (
+            F.when(F.isnull("old"), INSERTED)
+            .when(F.isnull("new"), F.when(was_current, self.gone))
+            .when(F.col("old.last_change") == DELETED, INSERTED)
+            .when(old_values != F.col("new"), UPDATED)
+            .when(~was_current, UNCHANGED)
+        )
+        merged = pairs.withColumns({"kept": F.coalesce("new", old_values), "change": change}).select(
+            f"old.{self.key}",
+            "kept.*",
+            F.coalesce("change", "old.last_change").alias("last_change"),
+            F.when(F.isnull("change"), F.col("old.changed_by")).otherwise(run.run_id).alias("changed_by"),
+            F.lit(stored.agg(F.max(self.key)).first()[0] or 0).alias("last_key"),
+        )
+        self._pending.replace(merged)
+        return self.settle()
+
+    def settle(self) -> int:
+        """Move the stored result of a merge, if there is one, into the buckets. Return the bytes written."""
+        unsettled = self._unsettled()
+        if unsettled is None:
+            return 0
+        written = self.table.replace_parts(unsettled, clustered=True)
+        self._pending.replace(empty_frame(self.table.spark, self._pending.schema))
+        return written
+
+    def publish(self) -> int:
+        """Replace the star's own table by all rows that are not deleted, and return their number."""
+        return self.published.replace(self.read().where(F.col("last_change") != DELETED))
+
+    def _unsettled(self) -> DataFrame | None:
+        rows = self._pending.read()
+        any_row = rows.first()
+        if any_row is None:
+            return None
+        new = surrogate_keys(rows.where(F.isnull(self.key)).drop(self.key), self.key, self.identity, any_row.last_key)
+        return rows.where(F.isnotnull(self.key)).unionByName(new).drop("last_key")
+
+
+class LastingStar:
+    """A warehouse's star schema, kept up to date without renumbering."""
+
+    def __init__(self, warehouse: Warehouse) -> None:
+        self.warehouse = warehouse
+        self.customers = LastingKeys(warehouse, warehouse.dim_customer, RETIRED)
+        self.products = LastingKeys(warehouse, warehouse.dim_product, RETIRED)
+        self.facts = LastingKeys(warehouse, warehouse.fact_sales, DELETED, FACT_IDENTITY)
+
+    def load(self, source: Extract, run: Run) -> None:
+        """Carry an extract through staging, cleansing and the star to the marts. The audit is left to :class:`Load`.
+
+        If a full load has numbered the star since the last call, its keys are taken over first. Every sale is
+        matched anew, so it gains or loses facts when its master rows come or go; retired rows match nothing.
+        """
+        load, latest = Load(self.warehouse, run), self.warehouse.log.latest_per_stage()
+        rebuilt, adopted = latest.get(ODS_TO_DWH), latest.get(ADOPT_DWH_KEYS)
+        if rebuilt and not (adopted and adopted.status == COMPLETED and adopted.id > rebuilt.id):
+            load.logged(ADOPT_DWH_KEYS, lambda: self._follow_ods(None))
+        load.stage(source)
+        load.cleanse()
+        load.logged(MERGE_INTO_DWH, lambda: self._follow_ods(run))
+        load.publish_marts()
+
+    def _follow_ods(self, run: Run | None) -> int:
+        """Merge the stored ODS into the star, or without a ``run`` just key it. Return the rows published."""
+        ods = self.warehouse.cleansed_layer()
+
+        def follow(table: LastingKeys, rows: DataFrame) -> int:
+            if run is None:
+                table.start_over(rows)
+                return 0
+            table.merge(rows, run)
+            return table.publish()
+
+        dimensions = ((self.customers, ods[CUSTOMERS]), (self.products, ods[PRODUCTS]))
+        members = sum(for_each(self.warehouse.spark, dimensions, lambda pair: follow(*pair)))
+        facts = sourced_facts(ods[TRANSACTIONS], self.customers.current(), self.products.current())
+        return members + follow(self.facts, materialize(facts))
+
+
+def _is_current(last_change: str) -> Column:
+    return ~F.col(last_change).isin(RETIRED, DELETED)
+
+
+def _paired(old: DataFrame, new: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """A full outer join, into the structs ``old`` and ``new``, in which null equals null.
+
+    Unlike a join it leaves neighbouring IDs in one task, so that writing the buckets needs no second shuffle.
     """
-    if not table.exists():
-        table.merge(surrogate_keys(ods_products, "product_key").withColumn("change_type", F.lit(INSERTED)))
-        return
-    stored, attributes = table.read(), F.struct(*_PRODUCT_ATTRIBUTES)
-    old = stored.select("id", "product_key", F.col("change_type").alias("was"), attributes.alias("old"))
-    new = ods_products.select("id", attributes.alias("new"))
-    change_type = (
-        F.when(F.isnull("old"), INSERTED)
-        .when(F.isnull("new"), RETIRED)
-        .when(F.col("old") == F.col("new"), UNCHANGED)
-        .otherwise(UPDATED)
-    )
-    changes = materialize(
-        old.join(new, "id", "full")
-        .withColumns({"change_type": change_type, "kept": F.coalesce("new", "old")})
-        .where("change_type is distinct from was or old != new")
-        .select("product_key", "id", "kept.*", "change_type")
-    )
-    last_key = stored.agg(F.max("product_key")).first()[0] or 0
-    inserted = surrogate_keys(changes.where("product_key is null").drop("product_key"), "product_key", after=last_key)
-    table.merge(changes.where("product_key is not null").unionByName(inserted))
+    sides = union_all(rows.select(*identity, F.struct("*").alias(side)) for rows, side in ((old, "old"), (new, "new")))
+    in_runs = sides.withColumn("_run", F.shiftright(identity[0], _ID_BITS_PER_RUN)).repartition("_run")
+    return in_runs.groupBy("_run", *identity).agg(*(F.first(side, True).alias(side) for side in ("old", "new")))

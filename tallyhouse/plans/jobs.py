@@ -1,25 +1,30 @@
 """Ready-made loads. Each reads the extract folder ``source`` and reports on what it stored.
 
 Without a ``warehouse`` folder a job works in a new, empty one that lasts until the application ends.
-A job for a single stage stores that stage's tables and computes the layers before it on the fly.
+A job for a single stage stores that stage's tables. It works from the stored layer before it if the warehouse
+has one, and only otherwise computes that layer from the source, on the fly.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import total
 from tallyhouse.functions.text import is_missing
+from tallyhouse.operators.audit import Layer, audit
+from tallyhouse.operators.cleansing import cleanse
 from tallyhouse.operators.rows import union_all
-from tallyhouse.operators.skew import lookup
-from tallyhouse.operators.tallies import tally_load
-from tallyhouse.plans import incremental, quarantine, star
+from tallyhouse.operators.skew import lookup_each
+from tallyhouse.operators.tallies import tally_findings, tally_load
+from tallyhouse.plans import corrections, erasure, incremental, lineage, quarantine, star
 from tallyhouse.plans.integrity import check_integrity
-from tallyhouse.plans.load import Load
+from tallyhouse.plans.load import DWH_TO_DM, ODS_TO_DWH, POPULATE_DQ_AUDIT, SUMMARIZE, Load
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.retail import CUSTOMERS, ENTITIES, PRODUCTS, SALES_ENTITIES, SUPPLIERS, TRANSACTIONS
-from tallyhouse.run import DEFAULT_PRIOR_RUN, DEFAULT_RUN, Run
+from tallyhouse.run import DEFAULT_NEXT_RUN, DEFAULT_PRIOR_RUN, DEFAULT_RUN, Run
 from tallyhouse.session import for_each
-from tallyhouse.sources.extracts import PRIOR, Extract
+from tallyhouse.sources.extracts import PRIOR, Extract, read_history
 from tallyhouse.sources.tables import Table
 
 
@@ -40,7 +45,49 @@ def warehouse_audit_first_runs(spark: SparkSession, source: str, warehouse: str
     house = Warehouse.open(spark, warehouse)
     Load(house, DEFAULT_PRIOR_RUN).run_all(Extract.from_folder(spark, source, PRIOR), audit_order="before")
     Load(house, DEFAULT_RUN).run_all(Extract.from_folder(spark, source), audit_order="before")
-    return house.summary.read()
+    return house.summary.read().drop("id")
+
+
+def warehouse_incremental_run(
+    spark: SparkSession, source: str, warehouse: str | None = None, run: Run = DEFAULT_RUN
+) -> DataFrame:
+    """Bring a warehouse up to the current extract without renumbering, and return what happened to each fact.
+
+    An empty warehouse first gets a full load of the earlier extract.
+    """
+    house = _loaded(spark, warehouse, Extract.from_folder(spark, source, PRIOR), DEFAULT_PRIOR_RUN)
+    lasting = incremental.LastingStar(house)
+    lasting.load(Extract.from_folder(spark, source), run)
+    return lasting.facts.changes(run)
+
+
+def ods_correction_run(
+    spark: SparkSession, source: str, warehouse: str | None = None, run: Run = DEFAULT_NEXT_RUN
+) -> DataFrame:
+    """Put list prices in place of defaulted ones in the stored ODS, audit and publish again, and trace each one.
+
+    An empty warehouse first gets a full load of the current extract.
+    """
+    house = _loaded(spark, warehouse, Extract.from_folder(spark, source), DEFAULT_RUN)
+    corrected = corrections.correct_unit_prices(house)
+    for name in (POPULATE_DQ_AUDIT, SUMMARIZE, ODS_TO_DWH, DWH_TO_DM):
+        Load(house, run).run_stage(name)
+    return corrections.trace_corrections(house, corrected, run.run_id)
+
+
+def customer_erasure(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+    """Erase the customers that the source has deleted since the earlier extract, and tell what that did to each table.
+
+    An empty warehouse first gets a full load of the earlier extract, and the handed-over findings.
+    """
+    prior, current = Extract.from_folder(spark, source, PRIOR), Extract.from_folder(spark, source)
+    house = Warehouse.open(spark, warehouse)
+    if not house.fact_sales.exists():
+        Load(house, DEFAULT_PRIOR_RUN).run_all(prior)
+        house.findings.import_runs(read_history(spark, source, "audit_history"))
+    counts = erasure.erase_customers(house, erasure.departed_customers(prior.raw(CUSTOMERS), current.raw(CUSTOMERS)))
+    names = {row.table_name for row in counts.collect()}
+    return counts.join(house.describe(table for table in house.tables if table.name in names), "table_name")
 
 
 def warehouse_integrity(
@@ -84,7 +131,7 @@ def source_to_staging(
 def staging_to_ods(spark: SparkSession, source: str, warehouse: str | None = None, run: Run = DEFAULT_RUN) -> DataFrame:
     """Store the cleansed tables, and return how many rows of each earned each quality score."""
     extract, house = Extract.from_folder(spark, source), Warehouse.open(spark, warehouse)
-    Load(house, run).cleanse(extract.staged_layer(house.entities, run))
+    Load(house, run).cleanse(None if _stored(house.staging.values()) else extract.staged_layer(house.entities, run))
     scores = union_all(
         table.read().selectExpr(f"'{table.name}' as table_name", "int(data_quality_score) as data_quality_score")
         for table in house.ods.values()
@@ -93,11 +140,10 @@ def staging_to_ods(spark: SparkSession, source: str, warehouse: str | None = Non
 
 
 def audit_all(spark: SparkSession, source: str, warehouse: str | None = None, run: Run = DEFAULT_RUN) -> DataFrame:
-    """Audit the staged rows against their freshly cleansed tables, and return the findings as stored."""
-    extract, house = Extract.from_folder(spark, source), Warehouse.open(spark, warehouse)
-    staged, cleansed = extract.staged_layer(house.entities, run), extract.cleansed_layer(house.entities, run)
-    Load(house, run).audit(staged, cleansed, same_load=True)
-    return house.findings.read_run(run.run_id)
+    """Audit the staged rows against the cleansed tables, and return the findings as stored."""
+    house = Warehouse.open(spark, warehouse)
+    Load(house, run).audit(*_audited_layers(house, Extract.from_folder(spark, source), run))
+    return house.findings.read_run(run.run_id).drop("id")
 
 
 def audit_before_cleanse(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
@@ -108,15 +154,19 @@ def audit_before_cleanse(spark: SparkSession, source: str, warehouse: str | None
     load, staged = Load(house, DEFAULT_RUN), current.staged_layer(house.entities)
     load.audit(staged)
     load.cleanse(staged)
-    return house.findings.read_run(DEFAULT_RUN.run_id)
+    return house.findings.read_run(DEFAULT_RUN.run_id).drop("id")
 
 
 def dq_summary(spark: SparkSession, source: str, warehouse: str | None = None, run: Run = DEFAULT_RUN) -> DataFrame:
-    """Store and return the run's quality summary. The findings are only counted, not stored."""
-    extract, house = Extract.from_folder(spark, source), Warehouse.open(spark, warehouse)
-    staged = extract.staged_layer(house.entities, run)
-    Load(house, run).summarize(staged, tally_load(staged, extract.cleansed_layer(house.entities, run)))
-    return house.summary.read_run(run.run_id)
+    """Store and return the summary of the run's stored findings. If it has none, they are only counted."""
+    house = Warehouse.open(spark, warehouse)
+    staged, cleansed, same_load = _audited_layers(house, Extract.from_folder(spark, source), run)
+    if house.findings.has_run(run.run_id):
+        tallies = None
+    else:
+        tallies = tally_load(staged, cleansed) if same_load else tally_findings(audit(staged, cleansed))
+    Load(house, run).summarize(staged, tallies)
+    return house.summary.read_run(run.run_id).drop("id")
 
 
 def dim_customer(spark: SparkSession, source: str) -> DataFrame:
@@ -135,6 +185,13 @@ def fact_sales(spark: SparkSession, source: str) -> DataFrame:
     return star.sales_facts(extract.cleansed(TRANSACTIONS), *star.dimensions_of(extract))
 
 
+def sale_lineage(spark: SparkSession, source: str) -> DataFrame:
+    """Each sales fact with the source rows that it was made from and the findings against them."""
+    extract = Extract.from_folder(spark, source)
+    cleansed = extract.cleansed_layer(SALES_ENTITIES)
+    return lineage.trace_sales(cleansed, tally_load(extract.staged_layer(SALES_ENTITIES), cleansed))
+
+
 def fact_sales_deduplicated(spark: SparkSession, source: str) -> DataFrame:
     """Sales facts that count each transaction once."""
     extract = Extract.from_folder(spark, source).open(SALES_ENTITIES)
@@ -144,8 +201,7 @@ def fact_sales_deduplicated(spark: SparkSession, source: str) -> DataFrame:
 def dim_customer_history(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Store and return the customer dimension with a row per version and its period of validity."""
     versions = star.customer_versions(Extract.from_folder(spark, source).cleansed(CUSTOMERS, "created_timestamp"))
-    table = Table(spark, Warehouse.open(spark, warehouse).layer("dwh"), "dim_customer_history", versions.schema)
-    return _refreshed(table, versions)
+    return _refreshed(Warehouse.open(spark, warehouse).customer_history, versions)
 
 
 def fact_sales_as_of(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
@@ -159,12 +215,10 @@ def ods_to_warehouse(
 ) -> DataFrame:
     """Store the star schema, and return each stored fact with the dimension rows that its keys lead to."""
     extract, house = Extract.from_folder(spark, source), Warehouse.open(spark, warehouse)
-    Load(house, run).build_star(extract.cleansed_layer(SALES_ENTITIES, run))
-    facts = house.fact_sales.read()
+    Load(house, run).build_star(None if _stored(house.ods.values()) else extract.cleansed_layer(SALES_ENTITIES, run))
     customers = house.dim_customer.read().select("customer_key", "customer_id", "age", "state")
     products = house.dim_product.read().select("product_key", "product_id", "category")
-    joined = lookup(facts, customers, "customer_key", spread_by=["sale_key"])
-    joined = lookup(joined, products, "product_key", spread_by=["sale_key"], keys_from=facts)
+    joined = lookup_each(house.fact_sales.read(), {"customer_key": customers, "product_key": products}, ["sale_key"])
     return joined.select(
         "sale_key", "transaction_id", *customers.columns, *products.columns, "transaction_date", "amount"
     )
@@ -174,10 +228,13 @@ def warehouse_to_marts(
     spark: SparkSession, source: str, warehouse: str | None = None, run: Run = DEFAULT_RUN
 ) -> DataFrame:
     """Store the three marts, and return the key and leading values of every stored row."""
-    extract, house = Extract.from_folder(spark, source).open(ENTITIES), Warehouse.open(spark, warehouse)
-    customers, products = star.dimensions_of(extract)
-    sales = star.sales_facts(extract.cleansed(TRANSACTIONS, run=run), customers, products)
-    Load(house, run).publish_marts([sales, customers, extract.cleansed(SUPPLIERS, run=run)])
+    extract, house = Extract.from_folder(spark, source), Warehouse.open(spark, warehouse)
+    if _stored(house.mart_sources[:2]):
+        sales, customers = house.fact_sales.read(), house.dim_customer.read()
+    else:
+        customers, products = star.dimensions_of(extract.open(ENTITIES))
+        sales = star.sales_facts(extract.cleansed(TRANSACTIONS, run=run), customers, products)
+    Load(house, run).publish_marts([sales, customers, _suppliers(house, extract, run)])
     shown = (
         (house.finance_mart, ["sale_key as row_key", "transaction_id as business_id", "amount"]),
         (house.marketing_mart, ["customer_key as row_key", "customer_id as business_id", "city"]),
@@ -188,17 +245,22 @@ def warehouse_to_marts(
 
 def mart_finance_sales(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Refresh the finance mart alone and return it."""
-    return _refreshed(Warehouse.open(spark, warehouse).finance_mart, fact_sales(spark, source))
+    house = Warehouse.open(spark, warehouse)
+    facts = house.fact_sales.read() if house.fact_sales.exists() else fact_sales(spark, source)
+    return _refreshed(house.finance_mart, facts)
 
 
 def mart_marketing_customers(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Refresh the marketing mart alone and return it."""
-    return _refreshed(Warehouse.open(spark, warehouse).marketing_mart, dim_customer(spark, source))
+    house = Warehouse.open(spark, warehouse)
+    customers = house.dim_customer.read() if house.dim_customer.exists() else dim_customer(spark, source)
+    return _refreshed(house.marketing_mart, customers)
 
 
 def mart_hr_suppliers(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Refresh the HR mart alone and return it."""
-    return _refreshed(Warehouse.open(spark, warehouse).hr_mart, Extract.from_folder(spark, source).cleansed(SUPPLIERS))
+    house = Warehouse.open(spark, warehouse)
+    return _refreshed(house.hr_mart, _suppliers(house, Extract.from_folder(spark, source), DEFAULT_RUN))
 
 
 def extract_changes(spark: SparkSession, source: str) -> DataFrame:
@@ -218,13 +280,15 @@ def ods_incremental_merge(spark: SparkSession, source: str, warehouse: str | Non
     return table.read().select(*TRANSACTIONS.ods_schema.names)
 
 
-def dim_product_upsert(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+def dim_product_upsert(
+    spark: SparkSession, source: str, warehouse: str | None = None, run: Run = DEFAULT_RUN
+) -> DataFrame:
     """Upsert the current products into the stored dimension, which starts as the earlier extract's; return it."""
-    table = incremental.stable_product_table(Warehouse.open(spark, warehouse))
-    if not table.exists():
-        incremental.upsert_products(table, Extract.from_folder(spark, source, PRIOR).cleansed(PRODUCTS))
-    incremental.upsert_products(table, Extract.from_folder(spark, source).cleansed(PRODUCTS))
-    return table.read()
+    products = incremental.LastingStar(Warehouse.open(spark, warehouse)).products
+    if not products.table.exists():
+        products.start_over(Extract.from_folder(spark, source, PRIOR).cleansed(PRODUCTS))
+    products.merge(Extract.from_folder(spark, source).cleansed(PRODUCTS), run)
+    return products.changes(run)
 
 
 def rejected_rows(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
@@ -249,6 +313,29 @@ def quality_gated_load(spark: SparkSession, source: str, warehouse: str | None =
     )
 
 
+def _stored(tables: Iterable[Table]) -> bool:
+    return all(table.exists() for table in tables)
+
+
+def _loaded(spark: SparkSession, warehouse: str | None, extract: Extract, run: Run) -> Warehouse:
+    house = Warehouse.open(spark, warehouse)
+    if not house.fact_sales.exists():
+        Load(house, run).run_all(extract)
+    return house
+
+
+def _audited_layers(house: Warehouse, extract: Extract, run: Run) -> tuple[Layer, Layer, bool]:
+    """The staged and the cleansed layer, and whether the one is known to be made from the other."""
+    staged = house.staged_layer() if _stored(house.staging.values()) else extract.staged_layer(house.entities, run)
+    if _stored(house.ods.values()):
+        return staged, house.cleansed_layer(), False
+    return staged, {entity: cleanse(rows, entity, run) for entity, rows in staged.items()}, True
+
+
+def _suppliers(house: Warehouse, extract: Extract, run: Run) -> DataFrame:
+    return house.ods[SUPPLIERS].read() if house.ods[SUPPLIERS].exists() else extract.cleansed(SUPPLIERS, run=run)
+
+
 def _refreshed(table: Table, rows: DataFrame) -> DataFrame:
     table.replace(rows)
     return table.read()

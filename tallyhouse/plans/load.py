@@ -4,13 +4,14 @@ Stages hand over through stored tables only, so each can be run, or repeated, on
 """
 
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
-from itertools import takewhile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.entity import Entity
+from tallyhouse.functions.text import checksum
 from tallyhouse.operators.audit import Layer, audit, stamp_findings
 from tallyhouse.operators.cleansing import cleanse
 from tallyhouse.operators.skew import spread_out
@@ -42,8 +43,9 @@ AUDIT_ORDERS = {
     "before": (SOURCE_TO_STAGING, POPULATE_DQ_AUDIT, STAGING_TO_ODS, SUMMARIZE, ODS_TO_DWH, DWH_TO_DM),
 }
 
-# A run that has left more log entries than this without finishing starts from the beginning.
-_ENTRIES_TO_RESUME_FROM = 1000
+
+class RestartRefused(RuntimeError):
+    """A stopped load can neither go on nor start over without spoiling its audit."""
 
 
 def run_load(
@@ -73,23 +75,26 @@ class Load:
     """The stages of one run. Each returns the number of rows that it stored.
 
     A stage reads the stored tables of the layer before it, unless it is handed other input.
+    ``audit_order`` is what the log says of the stages: :meth:`run_all` sets it, and single stages have none.
     """
 
     warehouse: Warehouse
     run: Run
+    audit_order: str | None = None
 
     def run_all(self, source: Extract, audit_order: str = "after", resume: bool = True) -> None:
         """Do all stages, auditing ``"after"`` or ``"before"`` cleansing, and offer the quality views.
 
         If a stage fails, it is logged, no later stage starts and the error is raised. Calling again under the
-        same run ID then goes on at that stage, unless ``resume`` is off or another run came in between. A
-        finished run is done afresh.
+        same run ID then goes on at that stage, as :meth:`restart_point` decides, unless ``resume`` is off.
         """
         if audit_order not in AUDIT_ORDERS:
             raise ValueError(f"The audit order must be one of {', '.join(AUDIT_ORDERS)}, not {audit_order!r}")
-        stages = AUDIT_ORDERS[audit_order]
-        for name in self.unfinished(stages) if resume else stages:
-            self.run_stage(name, source, same_load=audit_order == "after")
+        run, stages = self.restart_point(source, audit_order) if resume else (self.run, AUDIT_ORDERS[audit_order])
+        load = Load(self.warehouse, run, audit_order)
+        for name in stages:
+            # Only an ODS that this very call has made is known to be the repair of the staged rows.
+            load.run_stage(name, source, same_load=audit_order == "after" and STAGING_TO_ODS in stages)
         self.warehouse.register_quality_views()
 
     def run_stage(self, name: str, source: Extract | None = None, same_load: bool = False) -> int:
@@ -117,7 +122,7 @@ class Load:
             source.open(staging)
             return self._in_parallel(staging, store)
 
-        return self._logged(SOURCE_TO_STAGING, work)
+        return self.logged(SOURCE_TO_STAGING, work)
 
     def cleanse(self, staged: Layer | None = None) -> int:
         """Replace the ODS tables with the repaired, typed and scored staging rows."""
@@ -127,7 +132,7 @@ class Load:
             rows = spread_out(staged[entity]) if staged else house.staging[entity].read()
             return house.ods[entity].replace(cleanse(rows, entity, self.run))
 
-        return self._logged(STAGING_TO_ODS, lambda: self._in_parallel(house.ods, store))
+        return self.logged(STAGING_TO_ODS, lambda: self._in_parallel(house.ods, store))
 
     def audit(self, staged: Layer | None = None, cleansed: Layer | None = None, same_load: bool = False) -> int:
         """Compare staging with the ODS as it is now, and replace this run's findings.
@@ -138,16 +143,19 @@ class Load:
 
         def work() -> int:
             findings = audit(staged or house.staged_layer(), cleansed or house.cleansed_layer(), same_load)
-            return house.findings.replace_run(self.run.run_id, stamp_findings(findings, self.run))
+            return house.findings.replace_run(self.run.run_id, stamp_findings(findings, self.run), self._table_rank())
 
-        return self._logged(POPULATE_DQ_AUDIT, work)
+        return self.logged(POPULATE_DQ_AUDIT, work)
 
     def summarize(self, staged: Layer | None = None, tallies: DataFrame | None = None) -> int:
         """Roll this run's findings up against the staging tables as they are now, and replace its summary."""
         house = self.warehouse
         if tallies is None:
             tallies = tally_findings(house.findings.read_run(self.run.run_id))
-        return house.summary.replace_run(self.run.run_id, summarize(staged or house.staged_layer(), tallies, self.run))
+        summary = summarize(staged or house.staged_layer(), tallies, self.run)
+        rows = house.summary.replace_run(self.run.run_id, summary, self._table_rank("staging_"))
+        house.refresh_catalog()
+        return rows
 
     def build_star(self, cleansed: Layer | None = None) -> int:
         """Replace both dimensions and then the facts, which take their keys from the stored dimensions."""
@@ -161,7 +169,7 @@ class Load:
             facts = sales_facts(ods[TRANSACTIONS], house.dim_customer.read(), house.dim_product.read())
             return members + house.fact_sales.replace(facts)
 
-        return self._logged(ODS_TO_DWH, work)
+        return self.logged(ODS_TO_DWH, work)
 
     def publish_marts(self, originals: Sequence[DataFrame] | None = None) -> int:
         """Replace the marts with full copies of the facts, the customer dimension and the cleansed suppliers."""
@@ -175,25 +183,64 @@ class Load:
             rows = originals or [table.read() for table in house.mart_sources]
             return self._in_parallel(zip(house.marts, rows, strict=True), publish)
 
-        return self._logged(DWH_TO_DM, work)
+        return self.logged(DWH_TO_DM, work)
 
-    def unfinished(self, stages: Sequence[str]) -> Sequence[str]:
-        """Those of ``stages`` that this run has yet to do, as far as the end of the control log shows.
+    def restart_point(self, source: Extract, audit_order: str) -> tuple[Run, Sequence[str]]:
+        """The run to go on as, and the stages that it has yet to do.
 
-        Skipping matters for more than speed: an audit that came before cleansing cannot be repeated once
-        the earlier ODS is gone.
+        A stopped attempt is continued, under its own run time, if its audit order is the same, staging still
+        holds just what ``source`` gives, and no other run came in between. Otherwise, and after a finished
+        attempt, the load starts over. But once an attempt has touched the ODS, no audit can come before
+        cleansing any more, and one that did cannot be made again. A restart that needs either is refused.
         """
-        logged = [name for name in stages if name != SUMMARIZE]
-        latest = self.warehouse.log.latest_entries(_ENTRIES_TO_RESUME_FROM)
-        done = 0
-        for entry in reversed(list(takewhile(lambda entry: entry.audit_run_id == self.run.run_id, latest))):
-            if entry.process_name in logged[: done + 1]:
-                done = logged.index(entry.process_name) + (entry.status == COMPLETED)
-        return stages[stages.index(logged[done - 1]) + 1 :] if 0 < done < len(logged) else stages
-
-    def _logged(self, process_name: str, work: Callable[[], int]) -> int:
+        stages, attempt = AUDIT_ORDERS[audit_order], self._stopped_attempt()
+        orders = {audit_order, *(entry.audit_order for entry in attempt.values())} - {None}
+        done, last_id = 0, 0
+        for name in (name for name in stages if name != SUMMARIZE):
+            entry = attempt.get(name)
+            if not entry or entry.status != COMPLETED or entry.id < last_id:
+                break
+            done, last_id = stages.index(name) + 1, entry.id
+        if done and (len(orders) > 1 or not self._is_staged(source)):
+            done = 0
+        if "before" in orders and STAGING_TO_ODS in attempt and POPULATE_DQ_AUDIT in stages[done:]:
+            raise RestartRefused(
+                f"Run {self.run.run_id} has replaced the ODS that an audit before cleansing needs. "
+                "Restart it with its own source and audit order, use a new run ID, or turn resuming off."
+            )
+        return replace(self.run, time=attempt[SOURCE_TO_STAGING].run_time) if done else self.run, stages[done:]
+
+    def logged(self, process_name: str, work: Callable[[], int]) -> int:
+        """Do ``work``, which returns a number of rows, as a stage of this run."""
         with scratch_scope(self.warehouse.spark):
-            return self.warehouse.log.record(process_name, self.run.run_id, work)
+            rows = self.warehouse.log.record(process_name, self.run, work, self.audit_order)
+        self.warehouse.refresh_catalog()
+        return rows
+
+    def _stopped_attempt(self) -> dict[str, Row]:
+        """The stages' last entries since staging, if all are this run's and they do not end with published marts."""
+        latest = self.warehouse.log.latest_per_stage()
+        if SOURCE_TO_STAGING not in latest:
+            return {}
+        entries = [entry for entry in latest.values() if entry.id >= latest[SOURCE_TO_STAGING].id]
+        is_finished = (entries[-1].process_name, entries[-1].status) == (DWH_TO_DM, COMPLETED)
+        is_own = all(entry.audit_run_id == self.run.run_id and entry.run_time for entry in entries)
+        return {entry.process_name: entry for entry in entries} if is_own and not is_finished else {}
+
+    def _is_staged(self, source: Extract) -> bool:
+        """Whether the staging tables hold the rows of ``source``. Checksums are compared, so nothing is shuffled."""
+
+        def differs(entity: Entity) -> bool:
+            stored = self.warehouse.staging[entity].read()
+            both = stored.unionByName(source.staged(entity, self.run)).drop("load_timestamp")
+            return bool(both.agg(F.bit_xor(checksum(*both.columns))).first()[0])
+
+        return not self._in_parallel(self.warehouse.entities, differs)
+
+    def _table_rank(self, prefix: str = "") -> Column:
+        """The place of a row's ``table_name`` among the warehouse's entities."""
+        names = [prefix + entity.name for entity in self.warehouse.entities]
+        return F.array_position(F.lit(names), F.col("table_name"))
 
     def _in_parallel(self, items: Iterable[Item], store: Callable[[Item], int]) -> int:
         return sum(for_each(self.warehouse.spark, items, store))

@@ -6,13 +6,12 @@ from pyspark.sql import functions as F
 from tallyhouse.entity import SERIOUS_SEVERITIES, Entity
 from tallyhouse.functions.text import is_blank, is_missing, match_key
 from tallyhouse.operators.skew import lookup
-from tallyhouse.operators.tallies import ISSUE_COUNTS
+from tallyhouse.operators.tallies import finding_count, severity_named, worst_rank
 from tallyhouse.plans.load import SOURCE_TO_STAGING, STAGING_TO_ODS
 from tallyhouse.plans.warehouse import Warehouse
-from tallyhouse.session import for_each
 from tallyhouse.sources.folders import materialize
 from tallyhouse.sources.schemas import LONG, TEXT, schema_of
-from tallyhouse.sources.tables import Table
+from tallyhouse.sources.tables import Table, replace_together
 
 # Where the quality gate sends a row.
 PUBLISHED = "PUBLISHED"
@@ -40,10 +39,8 @@ def grade_rows(cleansed: DataFrame, tallies: DataFrame, entity: Entity) -> DataF
 
     Findings name a business ID and not a row, so rows that share an ID share their fate.
     """
-    worst = F.coalesce(*(F.when(F.col(name) > 0, severity) for severity, name in reversed(ISSUE_COUNTS.items())))
-    grades = tallies.where(F.col("table_name") == entity.name).select(
-        "record_key", F.expr(" + ".join(ISSUE_COUNTS.values())).alias("finding_count"), worst.alias("worst_severity")
-    )
+    worst = severity_named(worst_rank()).alias("worst_severity")
+    grades = tallies.where(F.col("table_name") == entity.name).select("record_key", finding_count(), worst)
     graded = lookup(cleansed.withColumn("record_key", match_key(entity.business_id)), materialize(grades), "record_key")
     destination = F.when(F.col("worst_severity").isin(*SERIOUS_SEVERITIES), QUARANTINE).otherwise(PUBLISHED)
     return graded.drop("record_key").withColumns(
@@ -53,11 +50,11 @@ def grade_rows(cleansed: DataFrame, tallies: DataFrame, entity: Entity) -> DataF
 
 def gate_rows(warehouse: Warehouse, cleansed: DataFrame, tallies: DataFrame, entity: Entity) -> dict[str, Table]:
     """Store each cleansed row in one of two tables: held back if it has a serious finding, else published."""
-    spark, schema = warehouse.spark, schema_of(entity.ods_schema, finding_count=LONG, worst_severity=TEXT)
-    tables = {
-        PUBLISHED: Table(spark, warehouse.layer("published"), f"published_{entity.name}", schema),
-        QUARANTINE: Table(spark, warehouse.layer("quarantine"), f"held_{entity.name}", schema),
-    }
-    graded = grade_rows(cleansed, tallies, entity)
-    for_each(spark, tables, lambda name: tables[name].replace(graded.where(F.col("destination") == name)))
-    return tables
+    schema = schema_of(entity.ods_schema, finding_count=LONG, worst_severity=TEXT)
+    published, held = (
+        Table(warehouse.spark, warehouse.layer("gate"), f"{fate}_{entity.name}", schema)
+        for fate in ("published", "held")
+    )
+    table_name = F.when(F.col("destination") == PUBLISHED, published.name).otherwise(held.name)
+    replace_together([published, held], grade_rows(cleansed, tallies, entity), table_name)
+    return {PUBLISHED: published, QUARANTINE: held}

@@ -13,7 +13,7 @@ from tallyhouse.quality.views import ISSUES_BY_TYPE, LATEST_SUMMARY, TREND
 from tallyhouse.retail import ENTITIES, SUPPLIERS
 from tallyhouse.session import for_each
 from tallyhouse.sources import schemas
-from tallyhouse.sources.extracts import read_history
+from tallyhouse.sources.extracts import HISTORY_SCHEMAS, read_history
 from tallyhouse.sources.folders import absolute, scratch_folder
 from tallyhouse.sources.tables import RunHistory, StoredTable, Table
 
@@ -37,16 +37,17 @@ class Warehouse:
         self.dim_customer = Table(spark, dwh, "dim_customer", schemas.DIM_CUSTOMER)
         self.dim_product = Table(spark, dwh, "dim_product", schemas.DIM_PRODUCT)
         self.fact_sales = Table(spark, dwh, "fact_sales", schemas.FACT_SALES)
+        self.customer_history = Table(spark, dwh, "dim_customer_history", schemas.CUSTOMER_VERSION)
 
         self.finance_mart = Table(spark, marts, "dm_finance_sales", schemas.FACT_SALES)
         self.marketing_mart = Table(spark, marts, "dm_marketing_customers", schemas.DIM_CUSTOMER)
         self.hr_mart = Table(spark, marts, "dm_hr_suppliers", SUPPLIERS.ods_schema)
 
-        self.findings = RunHistory(spark, control, "data_quality_audit", schemas.AUDIT)
-        self.summary = RunHistory(spark, control, "data_quality_summary", schemas.SUMMARY)
+        self.findings = RunHistory(spark, control, "data_quality_audit", HISTORY_SCHEMAS["audit_history"])
+        self.summary = RunHistory(spark, control, "data_quality_summary", HISTORY_SCHEMAS["summary_history"])
         self.log = ControlLog(spark, control, "etl_control_log", schemas.CONTROL_LOG)
 
-        self._views = {self.findings.name: (ISSUES_BY_TYPE, TREND), self.summary.name: (LATEST_SUMMARY,)}
+        self._catalog_entries: set[str] = set()
 
     @classmethod
     def open(cls, spark: SparkSession, root: "str | Warehouse | None") -> "Warehouse":
@@ -91,13 +92,12 @@ class Warehouse:
         self.findings.import_runs(read_history(self.spark, folder, "audit_history"))
         self.summary.import_runs(read_history(self.spark, folder, "summary_history"))
         self.log.import_entries(read_history(self.spark, folder, "control_log_history"))
+        self.refresh_catalog()
 
     def register_quality_views(self) -> None:
-        """Offer the three quality views to SQL, over the history as it is stored now."""
-        for table in (self.findings, self.summary):
-            rows = table.read()
-            for view in self._views[table.name]:
-                view.register(rows)
+        """Offer the three quality views to SQL. They follow the stored history, whoever writes to it."""
+        for name, query in self._view_queries().items():
+            self.spark.sql(f"create or replace temporary view {name} as {query}")
 
     def register_tables(self) -> None:
         """Offer every table, as it is stored now, and the quality views to SQL under their own names."""
@@ -109,8 +109,10 @@ class Warehouse:
         """Enter the stored tables and their views in the session's catalog, as ``<prefix>_<layer>.<name>``.
 
         The entries point at the warehouse's folders, so nothing is copied and dropping one deletes no data.
-        Calling this again after a load makes the session see the new files.
+        The views always show the stored history. The tables are refreshed after each stage that runs on this
+        object; after other writers, Spark's ``refresh table`` makes a session see the new files.
         """
+        views = self._view_queries()
         spark, catalog = self.spark, self.spark.catalog
         for table in filter(StoredTable.exists, self.tables):
             database = f"`{prefix}_{table.parent.rpartition('/')[2]}`"
@@ -119,9 +121,15 @@ class Warehouse:
             if not catalog.tableExists(name):
                 location = absolute(spark, table.location)
                 catalog.createTable(name, location, "parquet", table.schema, recursiveFileLookup="true")
-            catalog.refreshTable(name)
-            for view in self._views.get(table.name, ()):
-                spark.sql(f"create or replace view {database}.{view.name} as {view.query.format(rows=name)}")
+            self._catalog_entries.add(name)
+        for name, query in views.items():
+            spark.sql(f"create or replace view `{prefix}_control`.{name} as {query}")
+        self.refresh_catalog()
+
+    def refresh_catalog(self) -> None:
+        """Make the session list the files of the tables that :meth:`add_to_catalog` entered anew."""
+        for name in filter(self.spark.catalog.tableExists, self._catalog_entries):
+            self.spark.catalog.refreshTable(name)
 
     def describe(self, tables: Iterable[StoredTable] | None = None) -> DataFrame:
         """``row_count`` of each table, and ``total_amount`` of those that hold sales."""
@@ -132,3 +140,8 @@ class Warehouse:
             return sizes.toDF("table_name", "row_count", "total_amount")
 
         return union_all(for_each(self.spark, self.tables if tables is None else tables, size_of))
+
+    def _view_queries(self) -> dict[str, str]:
+        findings, summary = self.findings.as_sql(), self.summary.as_sql()
+        sources = {ISSUES_BY_TYPE: findings, TREND: findings, LATEST_SUMMARY: summary}
+        return {view.name: view.query.format(rows=rows) for view, rows in sources.items()}

@@ -53,3 +53,4 @@ class Run:
 # The ready-made jobs stamp their rows with these runs unless given others, so their results repeat.
 DEFAULT_RUN = Run.at(datetime(2024, 1, 1))
 DEFAULT_PRIOR_RUN = Run.at(datetime(2023, 12, 1))
+DEFAULT_NEXT_RUN = Run.at(datetime(2024, 1, 2))

@@ -15,7 +15,6 @@ from tallyhouse.entity import Entity
 from tallyhouse.session import for_each
 from tallyhouse.sources.extracts import Extract, table_name
 from tallyhouse.sources.folders import materialize
-from tallyhouse.sources.tables import Table
 
 _FORMAT = {
     "header": True,
@@ -52,7 +51,7 @@ def load_deliveries(spark: SparkSession, deliveries: str, source: str, entities:
         return materialize(read_delimited(spark, f"{deliveries}/{entity.name}", entity.raw_schema))
 
     def store(entity: Entity) -> None:
-        Table(spark, source, table_name(entity), entity.raw_schema).replace(parsed[entity])
+        parsed[entity].write.parquet(f"{source}/{table_name(entity)}", "overwrite")
 
     parsed = dict(zip(entities, for_each(spark, entities, parse)))
     for_each(spark, entities, store)

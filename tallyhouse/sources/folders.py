@@ -5,6 +5,8 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,6 +34,24 @@ def absolute(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def size_of(spark: SparkSession, location: str) -> int:
+    """The bytes of all files under ``location``."""
+    file_system, path = _resolve(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
+def read_file(spark: SparkSession, folder: str, name: str) -> bytes | None:
+    """The contents of one small file, or None if there is none."""
+    file_system, path = _resolve(spark, f"{folder}/{name}")
+    if not file_system.exists(path):
+        return None
+    stream = file_system.open(path)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
 def write_file(spark: SparkSession, folder: str, name: str, contents: bytes) -> None:
     """Write or replace one small file in such a way that no reader ever sees a part of it."""
     hadoop = spark._jvm.org.apache.hadoop.fs
@@ -50,7 +70,7 @@ def write_file(spark: SparkSession, folder: str, name: str, contents: bytes) ->
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every machine of the cluster can reach.
 
-    Only a session in local mode may go without one; it then gets a temporary folder.
+    Only a session in local mode may go without one; it then gets a temporary folder that ends with the process.
     """
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -58,8 +78,12 @@ def shared_folder(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if not is_local(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
-    return context.getCheckpointDir()
+    return Path(_local_folder().name).as_uri()
+
+
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="tallyhouse-", ignore_cleanup_errors=True)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

@@ -1,6 +1,7 @@
 """Declared schemas of the star and control tables. Those of the source entities follow from their fields."""
 
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     DateType,
     DecimalType,
@@ -33,6 +34,14 @@ DIM_CUSTOMER = schema_of(
     customer_key=LONG, customer_id=TEXT, first_name=TEXT, last_name=TEXT, age=INT, gender=TEXT, city=TEXT, state=TEXT
 )
 
+CUSTOMER_VERSION = schema_of(
+    schema_of(customer_id=TEXT, version_number=INT),
+    DIM_CUSTOMER[2:],
+    valid_from=TIME,
+    valid_to=TIME,
+    is_current=BooleanType(),
+)
+
 DIM_PRODUCT = schema_of(product_key=LONG, product_id=TEXT, product_name=TEXT, category=TEXT, brand=TEXT)
 
 SALE = schema_of(
@@ -84,4 +93,4 @@ LOG_ENTRY = schema_of(
     created_timestamp=TIME,
 )
 
-CONTROL_LOG = schema_of(LOG_ENTRY, audit_run_id=TEXT)
+CONTROL_LOG = schema_of(LOG_ENTRY, audit_run_id=TEXT, run_time=TIME, audit_order=TEXT)

@@ -1,12 +1,14 @@
 """Parquet tables with a declared schema, and the ways in which they are written.
 
-Each is a plain folder that any Parquet reader understands. Every write can be repeated without
-harm, so a failed job is recovered by running it again. A table takes one writer at a time.
+Each is a plain folder that any Parquet reader understands. All replacing is Spark's dynamic partition overwrite:
+the new files are written beside the old ones and swapped in when the job commits. So a failed write leaves the
+last good rows, and a table may be rewritten from itself. A table takes one writer at a time.
 """
 
 import hashlib
+import json
 import re
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -14,11 +16,16 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from tallyhouse.functions.text import checksum
 from tallyhouse.operators.conform import conform
+from tallyhouse.operators.ordering import number_by_rank
+from tallyhouse.operators.skew import fits_broadcast
 from tallyhouse.sources import folders
 from tallyhouse.sources.literals import empty_frame
 from tallyhouse.sources.schemas import LONG, TEXT
 
+_TABLE = "table"
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -45,138 +52,210 @@ class StoredTable:
             return empty_frame(self.spark, schema)
         return self.spark.read.schema(schema).parquet(location, **options)
 
-    def _overwrite(self, location: str, rows: DataFrame) -> int:
+    def _overwrite(self, location: str, rows: DataFrame, **options: object) -> int:
+        """Make ``rows`` the contents of a folder that is named ``column=value``, and return their number."""
+        parent, _, subfolder = location.rpartition("/")
+        column, value = subfolder.split("=", 1)
         written = Observation()
-        conform(rows, self.schema).observe(written, F.expr("count(*) as rows")).write.parquet(location, "overwrite")
+        counted = conform(rows, self.schema).observe(written, F.expr("count(*) as rows"))
+        _swap_in(counted.withColumn(column, F.lit(value)), parent, column, **options)
+        if not written.get["rows"]:
+            self._write_empty(location)
         return written.get["rows"]
 
+    def _write_empty(self, location: str) -> None:
+        """Store the absence of rows, which a dynamic overwrite passes over."""
+        empty_frame(self.spark, self.schema).write.parquet(location, "overwrite")
+
 
 class Table(StoredTable):
     """A table that each load replaces as a whole."""
 
+    @property
+    def location(self) -> str:
+        return f"{self.parent}/{_TABLE}={self.name}"
+
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows`` the whole contents, even if there are none, and return their number."""
         return self._overwrite(self.location, rows)
 
 
+def replace_together(tables: Sequence[Table], rows: DataFrame, table_name: Column) -> None:
+    """Replace tables of one folder and schema in a single pass, each with the rows that bear its name."""
+    written = Observation()
+    named = rows.select(*tables[0].schema.names, table_name.alias(_TABLE))
+    _swap_in(named.observe(written, F.collect_set(_TABLE).alias("names")), tables[0].parent, _TABLE)
+    for table in tables:
+        if table.name not in written.get["names"]:
+            table.replace(empty_frame(table.spark, table.schema))
+
+
 class PartitionedTable(StoredTable):
     """A table with a subfolder for each value of a hidden column, replaced subfolder by subfolder."""
 
     partition: ClassVar[StructField]
 
-    def read(self, where: Column | None = None) -> DataFrame:
-        """The stored rows. A condition on the hidden column keeps other subfolders from being scanned."""
+    def read(self, parts: Collection | None = None) -> DataFrame:
+        """The stored rows, or those of some ``parts``."""
         rows = self._scan(self.location, StructType([*self.schema, self.partition]))
-        return (rows if where is None else rows.where(where)).drop(self.partition.name)
+        chosen = rows if parts is None else rows.where(F.col(self.partition.name).isin(*parts))
+        return chosen.drop(self.partition.name)
+
+    def _location_of(self, part: object) -> str:
+        return f"{self.location}/{self.partition.name}={part}"
+
+
+class BatchLog(PartitionedTable):
+    """A table that a stream appends to. Each micro-batch owns a subfolder, so a replayed batch replaces itself."""
+
+    partition = StructField("batch", LONG)
 
-    def _location_of(self, value: object) -> str:
-        return f"{self.location}/{self.partition.name}={value}"
+    def append(self, batch_id: int, rows: DataFrame, **options: object) -> int:
+        """Store the rows of one micro-batch, with any Parquet ``options``, and return their number."""
+        return self._overwrite(self._location_of(batch_id), rows, **options)
 
-    def _replace_partitions(self, rows: DataFrame, value: Column) -> None:
-        """Replace just those subfolders for which there are rows. They are swapped in when the job commits."""
-        placed = conform(rows, self.schema).withColumn(self.partition.name, value)
-        # Rebalancing gives a small partition one file and still spreads a large one over many tasks.
-        writer = placed.hint("rebalance", self.partition.name).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.location, "overwrite", self.partition.name)
+    def read_batches(self, batch_ids: Collection[int]) -> DataFrame:
+        """The rows of some stored micro-batches. The other subfolders are not even listed."""
+        return self.spark.read.schema(self.schema).parquet(*map(self._location_of, batch_ids))
+
+
+class SortedIntoParts(PartitionedTable):
+    """A table in which a row's own values tell its subfolder."""
+
+    @property
+    def part(self) -> Column:
+        """The subfolder of a row."""
+        raise NotImplementedError
 
+    def parts_of(self, rows: DataFrame) -> set:
+        """The subfolders that ``rows`` belong in."""
+        return {part for (part,) in rows.select(self.part).distinct().collect()}
 
-class RunHistory(PartitionedTable):
-    """A table that gathers rows by ``audit_run_id`` and in which one run can be replaced alone.
+    def replace_parts(self, rows: DataFrame, parts: Collection = (), clustered: bool = False) -> int:
+        """Replace the subfolders for which there are ``rows``, empty the other ``parts``, and return the bytes written.
+
+        Unless the rows are ``clustered`` by subfolder already, they are rebalanced: a small subfolder gets one
+        file, and a large one is still written by many tasks.
+        """
+        column, written = self.partition.name, Observation()
+        placed = conform(rows, self.schema).withColumn(column, self.part)
+        arranged = placed if clustered else placed.hint("rebalance", column)
+        _swap_in(arranged.observe(written, F.collect_set(column).alias("parts")), self.location, column)
+        for part in set(parts).difference(written.get["parts"]):
+            self._write_empty(self._location_of(part))
+        return sum(folders.size_of(self.spark, self._location_of(part)) for part in written.get["parts"])
+
+
+class RunHistory(SortedIntoParts):
+    """A table that gathers rows by ``audit_run_id``, gives each a lasting ``id``, and can replace one run alone.
 
     The run ID is stored in the files and the subfolder is named after its digest. So any text can be an
     ID, it is never read back as a number, and IDs that differ only in case never share a subfolder.
+
+    The last ``id`` given out is noted in a small file before the rows are written. So no ``id`` ever returns,
+    not even that of a replaced row, and only a failed write leaves a gap.
     """
 
     partition = StructField("run", TEXT)
     _UNSAFE_IN_NAMES = "[^A-Za-z0-9_-]"
     _LEGIBLE_LENGTH = 40
     _DIGEST_LENGTH = 24
+    _NO_RUN = "none"
+    _NUMBERING = "_numbering.json"
+
+    @property
+    def part(self) -> Column:
+        legible = F.substring(F.regexp_replace("audit_run_id", self._UNSAFE_IN_NAMES, ""), 1, self._LEGIBLE_LENGTH)
+        digest = F.substring(F.sha2("audit_run_id", 256), 1, self._DIGEST_LENGTH)
+        return F.coalesce(F.concat(legible, F.lit("_"), digest), F.lit(self._NO_RUN))
+
+    def has_run(self, run_id: str) -> bool:
+        """Whether a run was stored, be it without rows."""
+        return folders.exists(self.spark, self._run_location(run_id))
 
     def read_run(self, run_id: str) -> DataFrame:
         """The rows of one run."""
         return self._scan(self._run_location(run_id), self.schema)
 
-    def replace_run(self, run_id: str, rows: DataFrame) -> int:
-        """Make ``rows`` all that is stored for a run, even if there are none, and return their number."""
-        return self._overwrite(self._run_location(run_id), rows.withColumn("audit_run_id", F.lit(run_id)))
+    def replace_run(self, run_id: str, rows: DataFrame, rank: Column | None = None) -> int:
+        """Make ``rows`` all that is stored for a run, even if there are none, and return their number.
+
+        They take the next IDs, those of a lower ``rank`` first.
+        """
+        numbering = self._numbering()
+        last_id = numbering.get("last_id", 0)
+        numbered, count = number_by_rank(rows.drop("id"), "id", F.lit(0) if rank is None else rank, last_id)
+        if count:
+            self._note(numbering | {"last_id": last_id + count})
+        return self._overwrite(self._run_location(run_id), numbered.withColumn("audit_run_id", F.lit(run_id)))
 
     def import_runs(self, rows: DataFrame) -> None:
-        """Store the rows of many runs, replacing those runs only. Rows without a run ID form one run."""
-        legible = F.substring(F.regexp_replace("audit_run_id", self._UNSAFE_IN_NAMES, ""), 1, self._LEGIBLE_LENGTH)
-        digest = F.substring(F.sha2("audit_run_id", 256), 1, self._DIGEST_LENGTH)
-        self._replace_partitions(rows, F.coalesce(F.concat(legible, F.lit("_"), digest), F.lit("none")))
+        """Store the history of an earlier installation, replacing its runs only. Rows without a run ID form one run.
+
+        The rows keep their ``id``, unless this table gave out IDs before: then they are moved up behind those.
+        """
+        least, greatest = rows.agg(F.min("id"), F.max("id")).first()
+        if greatest is None:
+            return
+        numbering = self._numbering()
+        shift = numbering.get("import_shift", max(0, numbering.get("last_id", least - 1) + 1 - least))
+        self._note({"import_shift": shift, "last_id": max(greatest + shift, numbering.get("last_id", greatest))})
+        self.replace_parts(rows.withColumn("id", F.col("id") + shift))
+
+    def as_sql(self) -> str:
+        """A subquery that lists the table's files whenever it runs. An unwritten table gets an empty file for it."""
+        if not self.read().inputFiles():
+            self._write_empty(self._location_of(self._NO_RUN))
+        folder = folders.absolute(self.spark, self.location).replace("`", "``")
+        return f"(select {', '.join(self.schema.names)} from parquet.`{folder}`)"
 
     def _run_location(self, run_id: str) -> str:
         legible = re.sub(self._UNSAFE_IN_NAMES, "", run_id)[: self._LEGIBLE_LENGTH]
         digest = hashlib.sha256(run_id.encode()).hexdigest()[: self._DIGEST_LENGTH]
         return self._location_of(f"{legible}_{digest}")
 
+    def _numbering(self) -> dict[str, int]:
+        return json.loads(folders.read_file(self.spark, self.location, self._NUMBERING) or "{}")
 
-class BatchLog(PartitionedTable):
-    """A table that a stream appends to. Each micro-batch owns a subfolder, so a replayed batch replaces itself."""
-
-    partition = StructField("batch", LONG)
-
-    def append(self, batch_id: int, rows: DataFrame) -> int:
-        """Store the rows of one micro-batch and return their number."""
-        return self._overwrite(self._location_of(batch_id), rows)
-
-    def read_batches(self, batch_ids: Collection[int]) -> DataFrame:
-        """The rows of some stored micro-batches. The other subfolders are not even listed."""
-        return self.spark.read.schema(self.schema).parquet(*map(self._location_of, batch_ids))
+    def _note(self, numbering: dict[str, int]) -> None:
+        folders.write_file(self.spark, self.location, self._NUMBERING, json.dumps(numbering).encode())
 
 
 @dataclass(frozen=True)
-class KeyedTable(PartitionedTable):
-    """A table with one row per ``key``, in which a merge rewrites only the buckets that it changes.
+class KeyedTable(SortedIntoParts):
+    """A table with one row per combination of ``keys``, in which a merge rewrites only the buckets that it changes.
 
-    ``bucket_of`` maps a key to one of a bounded number of buckets: see :func:`by_hash` and :func:`by_range`.
+    ``bucket_of`` maps the first key to one of a bounded number of buckets: see :func:`by_hash` and :func:`by_range`.
     """
 
-    key: str
+    keys: Sequence[str]
     bucket_of: Callable[[str], Column]
 
     partition = StructField("bucket", LONG)
 
-    def merge(self, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
-        """Insert or replace ``upserts`` and remove the keys in ``deletes``. No key may come twice.
+    @property
+    def part(self) -> Column:
+        return self.bucket_of(self.keys[0]).cast("long")
+
+    def merge(self, upserts: DataFrame, deletes: DataFrame | None = None) -> int:
+        """Insert or replace ``upserts``, remove the keys in ``deletes``, and return the bytes written.
 
-        Both frames are read more than once, and must not depend on this table.
+        No key may come twice, and both frames are read more than once. If their keys can be broadcast, the
+        untouched rows go back into their buckets without a shuffle.
         """
-        if not self.exists():
-            self._replace_partitions(upserts, self._bucket)
-            return
-        changes = upserts.select(self.key, F.lit(True).alias("_stays"))
+        changed = upserts.select(*self.keys)
         if deletes is not None:
-            changes = changes.unionByName(deletes.select(self.key, F.lit(False).alias("_stays")))
-        gains_rows = dict(changes.groupBy(self._bucket).agg(F.max("_stays")).collect())
-        if not gains_rows:
-            return
-        # Overwriting by partition skips a bucket that is left without rows, so those are cleared one by one.
-        emptied = {bucket for bucket, gains in gains_rows.items() if not gains}
-        if emptied:
-            emptied -= self._buckets_in(self._read_buckets(emptied).join(changes, self.key, "left_anti"))
-        untouched = self._read_buckets(gains_rows).join(changes, self.key, "left_anti")
-        self._replace_partitions(untouched.unionByName(conform(upserts, self.schema)), self._bucket)
-        for bucket in emptied:
-            self._overwrite(self._location_of(bucket), empty_frame(self.spark, self.schema))
-
-    def fold_in(self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> None:
-        """Upsert ``rows``, leaving it to ``resolve`` to pick one row per key from the stored and the new ones."""
-        buckets = self._buckets_in(rows)
-        if buckets:
-            rivals = self._read_buckets(buckets).unionByName(conform(rows, self.schema))
-            self._replace_partitions(resolve(rivals), self._bucket)
-
-    @property
-    def _bucket(self) -> Column:
-        return self.bucket_of(self.key).cast("long")
+            changed = changed.union(deletes.select(*self.keys))
+        buckets, few = self.parts_of(changed), fits_broadcast(changed)
+        if not buckets:
+            return 0
+        untouched = self.read(buckets).join(F.broadcast(changed) if few else changed, list(self.keys), "left_anti")
+        return self.replace_parts(untouched.unionByName(conform(upserts, self.schema)), buckets, clustered=few)
 
-    def _buckets_in(self, rows: DataFrame) -> set[int]:
-        return {bucket for (bucket,) in rows.select(self._bucket).distinct().collect()}
-
-    def _read_buckets(self, buckets: Collection[int]) -> DataFrame:
-        return self.read(F.col(self.partition.name).isin(*buckets))
+    def differing_buckets(self, old: DataFrame, new: DataFrame) -> set[int]:
+        """The buckets in which two frames of the same columns differ. Only a checksum per bucket is shuffled."""
+        sums = old.unionByName(new).groupBy(self.part).agg(F.bit_xor(checksum(*old.columns)))
+        return {bucket for bucket, difference in sums.collect() if difference}
 
 
 def by_hash(buckets: int) -> Callable[[str], Column]:
@@ -187,3 +266,7 @@ def by_hash(buckets: int) -> Callable[[str], Column]:
 def by_range(buckets: int = 1024, id_bits: int = 24) -> Callable[[str], Column]:
     """Buckets for growing integer IDs: runs of 2^``id_bits`` IDs take turns, so recent rows share a few."""
     return lambda key: F.pmod(F.shiftright(key, id_bits), F.lit(buckets))
+
+
+def _swap_in(rows: DataFrame, folder: str, column: str, **options: object) -> None:
+    rows.write.options(partitionOverwriteMode="dynamic", **options).parquet(folder, "overwrite", column)

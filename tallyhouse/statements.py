@@ -2,13 +2,17 @@
 
 Each lies in the ``sql`` folder beside its job's code and reads the source tables under their own
 names. A first line such as ``-- uses: ods_customers, fact_sales`` names the statements it builds on.
+``earlier_fact_sales`` is ``fact_sales`` computed from the earlier extract, and so for any name.
 The jobs never run these statements: they are written to be obviously right, not to scale.
 """
 
 from collections.abc import Iterable
 from pathlib import Path
 
+from tallyhouse.retail import ENTITIES
+
 _USES = "-- uses:"
+_EARLIER = "earlier_"
 _PACKAGE = Path(__file__).parent
 
 
@@ -23,7 +27,11 @@ def statement(name: str, more_folders: Iterable[Path] = ()) -> str:
     texts: dict[str, str] = {}
 
     def include(needed: str) -> None:
-        text = files[needed].read_text(encoding="utf-8")
+        if needed.startswith(_EARLIER):
+            swapped = ", ".join(f"raw_{entity.name} as (from prior_{entity.name})" for entity in ENTITIES)
+            text = f"with {swapped} from ({statement(needed.removeprefix(_EARLIER))})"
+        else:
+            text = files[needed].read_text(encoding="utf-8")
         first_line = text.partition("\n")[0]
         if first_line.startswith(_USES):
             for used in first_line.removeprefix(_USES).split(","):

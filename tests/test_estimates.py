@@ -17,6 +17,8 @@ KIND = ("table_name", "field_name", "issue_type")
 
 @pytest.fixture(params=["awkward_source", "medium_source"])
 def source(request):
+    if request.param == "awkward_source":
+        request.getfixturevalue("cluster_like")
     return request.getfixturevalue(request.param)
 
 

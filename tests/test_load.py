@@ -7,6 +7,7 @@ from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse import AuditRule, Entity, Extract, Field, Load, Run, Verdict, Warehouse, run_load
 from tallyhouse.cli import REPORTS, main
@@ -52,7 +53,11 @@ def test_every_stored_table_matches_its_statement(loaded, awkward_source):
         "data_quality_summary": "dq_summary",
     }
     for table in loaded.tables[:-1]:
-        assert_matches_statement(table.read(), awkward_source, statement(renamed.get(table.name, table.name)))
+        rows = table.read()
+        if table in (loaded.findings, loaded.summary):
+            assert_rows(rows, zip(range(1, rows.count() + 1)), "id")
+            rows = rows.drop("id")
+        assert_matches_statement(rows, awkward_source, statement(renamed.get(table.name, table.name)))
 
 
 @pytest.mark.parametrize(
@@ -211,8 +216,20 @@ def test_auditing_first_compares_with_the_load_before_and_keeps_its_history(spar
 def test_which_stages_a_restart_does(spark, tmp_path, executions, remaining):
     house = Warehouse(spark, str(tmp_path))
     for name, run_id in executions:
-        house.log.record(name, run_id, lambda: 0)
-    assert Load(house, Run.at(run_id="a")).unfinished(AUDIT_ORDERS["after"]) == remaining
+        house.log.record(name, Run.at(run_id=run_id), lambda: 0)
+    assert Load(house, Run.at(run_id="a")).restart_point(Extract.empty(spark), "after")[1] == remaining
+
+
+def test_a_run_resumes_at_the_right_stage_after_any_number_of_failures(spark, tmp_path):
+    house = Warehouse(spark, str(tmp_path))
+    for name in (STAGE, AUDIT, CLEANSE):
+        house.log.record(name, DEFAULT_RUN, lambda: 0, "before")
+    last = house.log.read().where(f"process_name = '{CLEANSE}'")
+    later_ids = F.explode(F.sequence(last.id + 1, last.id + 1500))
+    attempt = {"id": later_ids, "process_name": F.lit(STAR), "status": F.lit("FAILED")}
+    assert house.log.import_entries(last.withColumns(attempt)) == 1500
+    restart = Load(house, Run.at(run_id=DEFAULT_RUN.run_id)).restart_point(Extract.empty(spark), "before")
+    assert restart == (DEFAULT_RUN, (SUMMARIZE, STAR, MARTS))
 
 
 def test_an_entry_is_running_during_the_work_and_history_stays_as_it_was(spark, awkward_source, tmp_path):
@@ -224,12 +241,12 @@ def test_an_entry_is_running_during_the_work_and_history_stays_as_it_was(spark,
         assert_rows(house.log.read().where("audit_run_id = 'a'"), [("RUNNING", None)], "status", "end_time")
         return 7
 
-    house.log.record(STAGE, "a", work)
+    house.log.record(STAGE, Run.at(run_id="a"), work)
     own = house.log.read().where("audit_run_id = 'a' and end_time >= start_time")
     assert_rows(own, [("COMPLETED", 7)], "status", "records_processed")
-    earlier = house.log.read().where("audit_run_id is null").drop("audit_run_id")
+    earlier = house.log.read().where("audit_run_id is null").drop("audit_run_id", "run_time", "audit_order")
     assert rows_of(earlier) == rows_of(read_history(spark, awkward_source, "control_log_history"))
-    assert rows_of(house.findings.read()) == rows_of(read_history(spark, awkward_source, "audit_history").drop("id"))
+    assert rows_of(house.findings.read()) == rows_of(read_history(spark, awkward_source, "audit_history"))
 
 
 def test_a_source_without_a_declared_column_is_refused_before_anything_is_replaced(spark, tmp_path):

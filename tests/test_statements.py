@@ -22,9 +22,19 @@ STATED = {name: name for name in JOBS if name in statement_files()} | SHARED_STA
 SENSITIVE_TO_EMPTINESS = """
     warehouse_full_run source_to_staging dq_summary dim_customer_history ods_incremental_merge dim_product_upsert
     raw_column_profile repair_counts finding_lifecycle stage_run_times revenue_rollup revenue_on_defaults
-    customer_rfm_scores products_bought_together supplier_identity_groups
+    customer_rfm_scores products_bought_together supplier_identity_groups warehouse_incremental_run customer_erasure
 """.split()
 
+# Jobs that neither join nor order rows, or only call others that are tested without broadcasts themselves.
+SAME_AT_ANY_SIZE = re.compile(
+    "audit_(customer|product|transaction|supplier|orphan)_|mart_|dq_(issues|trend|latest)|rejected_rows|source_to"
+    "|staging_to|warehouse_(audit_first|to_marts)|restart_stopped_run|stage_by_stage_load|live_quality_views"
+)
+SIZE_SENSITIVE = [
+    name for name in STATED if not SAME_AT_ANY_SIZE.match(name) and JOBS[name].__module__ != "tallyhouse.layers.jobs"
+]
+UNFIT = re.compile("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow")
+
 
 def test_the_catalogue_lists_every_job():
     catalogue = (Path(__file__).parent.parent / "docs" / "jobs.md").read_text(encoding="utf-8")
@@ -32,10 +42,10 @@ def test_the_catalogue_lists_every_job():
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_statement(spark, awkward_source, name):
+def test_job_matches_its_statement(spark, awkward_source, written_plans, name):
     result = JOBS[name](spark, awkward_source)
     assert_matches_statement(result, awkward_source, statement(STATED[name]))
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas", plan_of(result))
+    assert not any(map(UNFIT.search, [plan_of(result), *written_plans]))
 
 
 @pytest.mark.parametrize("name", SENSITIVE_TO_EMPTINESS)
@@ -43,6 +53,6 @@ def test_job_matches_its_statement_without_rows(spark, empty_source, name):
     assert_matches_statement(JOBS[name](spark, empty_source), empty_source, statement(name))
 
 
-@pytest.mark.parametrize("name", ["audit_all", "fact_sales", "dim_customer_history", "top_products"])
+@pytest.mark.parametrize("name", SIZE_SENSITIVE)
 def test_job_matches_its_statement_when_salted_and_sliced(spark, cluster_like, awkward_source, name):
     assert_matches_statement(JOBS[name](spark, awkward_source), awkward_source, statement(name))

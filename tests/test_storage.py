@@ -5,6 +5,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse import Extract, Run, Warehouse
 from tallyhouse.plans import incremental, quarantine
@@ -19,13 +20,17 @@ from tests import samples
 from tests.support import assert_rows, extract_of, rows_of
 
 PAIR = schema_of(id=LONG, value=TEXT)
-FILED = schema_of(audit_run_id=TEXT, value=TEXT)
+FILED = schema_of(id=LONG, audit_run_id=TEXT, value=TEXT)
 
 
 def files_in(location):
     return set(Path(location).rglob("*.parquet"))
 
 
+def filed(spark, rows):
+    return literal_frame(spark, [(row_id, *row) for row_id, row in enumerate(rows, 1)], FILED)
+
+
 def products(spark, names_by_id):
     rows = [(row_id, f"P{row_id}", name, "Home", "Acme", "1.00", None) for row_id, name in names_by_id.items()]
     return extract_of(spark, {"raw_products": rows})
@@ -44,16 +49,37 @@ def test_any_text_is_a_run_id_and_replacing_one_run_spares_the_others(spark, tmp
     table = RunHistory(spark, str(tmp_path), "t", FILED)
     kept = [(run_id, "old") for run_id in (None, "", "7", "run", "none")]
     replaced = ["007", "Run", "../a b/*=%ä🎁", "x" * 300]
-    table.import_runs(literal_frame(spark, kept + [(run_id, "old") for run_id in (*replaced, "gone")], FILED))
+    table.import_runs(filed(spark, kept + [(run_id, "old") for run_id in (*replaced, "gone")]))
     for run_id in replaced:
-        table.replace_run(run_id, literal_frame(spark, [(run_id, "new")], FILED))
-    table.replace_run("gone", literal_frame(spark, [], FILED))
-    assert_rows(table.read(), kept + [(run_id, "new") for run_id in replaced])
-    assert_rows(table.read_run("7"), [("7", "old")])
+        table.replace_run(run_id, filed(spark, [(run_id, "new")]))
+    table.replace_run("gone", filed(spark, []))
+    assert_rows(table.read().drop("id"), kept + [(run_id, "new") for run_id in replaced])
+    assert_rows(table.read_run("7"), [(3, "7", "old")])
+
+
+def test_an_id_never_returns_even_after_an_empty_run_or_a_late_import(spark, tmp_path):
+    table = RunHistory(spark, str(tmp_path), "t", FILED)
+    for size in (2, 0, 1):
+        table.replace_run("a", filed(spark, [("a", "own")] * size))
+    for _ in range(2):
+        table.import_runs(filed(spark, [("old", "imported")] * 2))
+    table.replace_run("b", filed(spark, [("b", "own")]))
+    assert_rows(table.read(), [(3, "a"), (4, "old"), (5, "old"), (6, "b")], "id", "audit_run_id")
+
+
+def test_a_failed_write_leaves_the_earlier_rows(spark, tmp_path):
+    whole = Table(spark, str(tmp_path), "a", PAIR)
+    keyed = KeyedTable(spark, str(tmp_path), "b", PAIR, ["id"], by_range())
+    failing = spark.range(1, 9).withColumn("value", F.expr("if(id < 8, 'new', raise_error('made-up failure'))"))
+    for table, write in ((whole, whole.replace), (keyed, keyed.merge)):
+        write(literal_frame(spark, [(1, "old")], PAIR))
+        with pytest.raises(Exception, match="made-up failure"):
+            write(failing)
+        assert_rows(table.read(), [(1, "old")])
 
 
 def test_a_merge_rewrites_only_the_buckets_that_it_changes(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "t", PAIR, "id", by_range(id_bits=4))
+    table = KeyedTable(spark, str(tmp_path), "t", PAIR, ["id"], by_range(id_bits=4))
     table.merge(literal_frame(spark, [(n, "old") for n in (0, 16, 17, 32, 48, 49)], PAIR))
     untouched = files_in(f"{table.location}/bucket=0")
     table.merge(literal_frame(spark, [(16, "new"), (64, "new")], PAIR), literal_frame(spark, [(32,), (48,)], "id long"))
@@ -61,17 +87,18 @@ def test_a_merge_rewrites_only_the_buckets_that_it_changes(spark, tmp_path):
     assert untouched and files_in(f"{table.location}/bucket=0") == untouched
 
 
-def test_merging_the_same_extract_again_writes_nothing(spark, tmp_path):
+def test_merging_the_same_extract_again_writes_nothing(spark, tmp_path, written_plans):
     table = incremental.merged_ods_table(Warehouse(spark, str(tmp_path)), PRODUCTS)
 
     def merge(day, names_by_id):
-        incremental.merge_extract(table, products(spark, names_by_id).raw(PRODUCTS), PRODUCTS, Run.at(day))
+        return incremental.merge_extract(table, products(spark, names_by_id).raw(PRODUCTS), PRODUCTS, Run.at(day))
 
     first, second, third = (datetime(2024, 1, day) for day in (1, 2, 3))
     merge(first, {1: "Lamp", 2: "Desk", 3: "Mug"})
-    merge(second, {1: "Lamp", 2: "Desk ", 4: "Pen"})
+    assert merge(second, {1: "Lamp", 2: "Desk ", 4: "Pen"}) > 0
+    assert written_plans[-1].count(") Exchange") == written_plans[-1].count(") Scan parquet") == 1
     written = files_in(table.location)
-    merge(third, {1: "Lamp", 2: "Desk ", 4: "Pen"})
+    assert merge(third, {1: "Lamp", 2: "Desk ", 4: "Pen"}) == 0
     assert files_in(table.location) == written
     assert_rows(table.read(), [(1, first), (2, second), (4, second)], "id", "processed_timestamp")
     merge(third, {})
@@ -79,16 +106,35 @@ def test_merging_the_same_extract_again_writes_nothing(spark, tmp_path):
 
 
 def test_product_keys_are_never_changed_or_reused(spark, tmp_path):
-    table = incremental.stable_product_table(Warehouse(spark, str(tmp_path)))
+    table = incremental.LastingStar(Warehouse(spark, str(tmp_path))).products
     steps = [
         ({20: "Desk", 30: "Mug"}, [(1, 20, "INSERTED"), (2, 30, "INSERTED")]),
         ({10: "Lamp", 20: "desk"}, [(1, 20, "UPDATED"), (2, 30, "RETIRED"), (3, 10, "INSERTED")]),
         ({10: "Lamp", 20: "desk"}, [(1, 20, "UNCHANGED"), (2, 30, "RETIRED"), (3, 10, "UNCHANGED")]),
         ({30: "Mug"}, [(1, 20, "RETIRED"), (2, 30, "UNCHANGED"), (3, 10, "RETIRED")]),
     ]
-    for names_by_id, expected in steps:
-        incremental.upsert_products(table, products(spark, names_by_id).cleansed(PRODUCTS))
-        assert_rows(table.read(), expected, "product_key", "id", "change_type")
+    for day, (names_by_id, expected) in enumerate(steps, 1):
+        run = Run.at(datetime(2024, 1, day))
+        assert (table.merge(products(spark, names_by_id).cleansed(PRODUCTS), run) == 0) == (day == 3)
+        assert_rows(table.changes(run), expected, "product_key", "id", "change_type")
+
+
+def test_no_key_is_lost_if_a_merge_dies_while_it_swaps_a_bucket(spark, tmp_path, monkeypatch):
+    table = incremental.LastingStar(Warehouse(spark, str(tmp_path))).products
+    table.start_over(products(spark, {20: "Desk", 30: "Mug"}).cleansed(PRODUCTS))
+    replace_parts = KeyedTable.replace_parts
+
+    def lose_the_bucket(self, rows, **options):
+        replace_parts(self, rows.limit(0), [0])
+        raise RuntimeError("made-up crash")
+
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="made-up crash"):
+        patched.setattr(KeyedTable, "replace_parts", lose_the_bucket)
+        table.merge(products(spark, {10: "Lamp", 30: "Mug"}).cleansed(PRODUCTS), Run.at(run_id="a"))
+    assert table.table.read().isEmpty()
+    assert_rows(table.read(), [(1, 20), (2, 30), (3, 10)], "product_key", "id")
+    table.merge(products(spark, {5: "Pen"}).cleansed(PRODUCTS), Run.at(run_id="b"))
+    assert_rows(table.table.read(), [(1, 20), (2, 30), (3, 10), (4, 5)], "product_key", "id")
 
 
 def test_a_rejected_row_is_kept_with_all_its_values(spark, tmp_path):
@@ -131,7 +177,7 @@ def test_a_bad_delivery_is_refused_and_the_extract_stays(spark, tmp_path, bad_fi
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     (file,) = folders.materialize(spark.range(3, numPartitions=1)).inputFiles()
-    assert folders.shared_folder(spark).removeprefix("file:") in file
+    assert folders.shared_folder(spark).removeprefix("file://") in file
 
 
 def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
