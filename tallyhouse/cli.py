@@ -15,6 +15,8 @@ from tallyhouse.matching import jobs as matching_jobs
 from tallyhouse.models import jobs as model_jobs
 from tallyhouse.plans import drills
 from tallyhouse.plans import jobs as load_jobs
+from tallyhouse.plans.erasure import erase_customers
+from tallyhouse.plans.incremental import LastingStar
 from tallyhouse.plans.integrity import check_integrity
 from tallyhouse.plans.load import AUDIT_ORDERS, Load, run_load
 from tallyhouse.plans.warehouse import Warehouse
@@ -28,7 +30,8 @@ from tallyhouse.sources.delimited import load_deliveries
 from tallyhouse.sources.extracts import Extract
 from tallyhouse.streaming.customers import CurrentRecords
 from tallyhouse.streaming.dashboards import DailyQuality, DailyRevenue
-from tallyhouse.streaming.runner import StreamJob, read_arrivals
+from tallyhouse.streaming.orphans import OrphanCases
+from tallyhouse.streaming.runner import StreamJob
 from tallyhouse.streaming.transactions import CleansedFeed, FactFeed, LiveAudit, ResendFilter
 
 _JOB_MODULES = (load_jobs, drills, layer_jobs, quality_jobs, mart_jobs, matching_jobs, model_jobs)
@@ -57,6 +60,7 @@ _STREAMS: dict[str, Callable[[Warehouse, str, Run], StreamJob]] = {
     "customers": lambda house, folder, run: CurrentRecords(house.spark, folder, run),
     "daily-quality": lambda house, folder, run: DailyQuality(house.spark, folder),
     "daily-revenue": lambda house, folder, run: DailyRevenue(house.spark, folder, run),
+    "orphans": lambda house, folder, run: OrphanCases(house.spark, folder),
 }
 
 
@@ -98,13 +102,27 @@ def _stage(options: argparse.Namespace) -> None:
     print(f"{options.name} stored {rows} rows under run {load.run.run_id}")
 
 
+def _update(options: argparse.Namespace) -> None:
+    """Bring a warehouse up to a new extract without renumbering its dimensions and facts."""
+    house, run = Warehouse(_session(), options.warehouse), Run.at(options.run_time, options.run_id)
+    star = LastingStar(house)
+    star.load(Extract.from_folder(house.spark, options.source), run)
+    star.facts.changes(run).groupBy("change_type").count().show()
+
+
+def _erase(options: argparse.Namespace) -> None:
+    """Erase the customers whose IDs are in the customer_id column of a Parquet table."""
+    house = Warehouse(_session(), options.warehouse)
+    erase_customers(house, house.spark.read.parquet(options.customers)).show(truncate=False)
+
+
 def _verify(options: argparse.Namespace) -> None:
-    """Check a warehouse's keys and copies after a load, and fail if any check is violated."""
+    """Check a warehouse's keys and copies after a full load, and fail if any check is violated."""
     house = Warehouse(_session(), options.warehouse)
-    latest = house.log.latest_entries(1)
+    latest = list(house.log.latest_per_stage().values())
     if not latest:
         raise SystemExit(f"Nothing has been loaded into {options.warehouse}")
-    violated = check_integrity(house, latest[0].audit_run_id).where("violations > 0").collect()
+    violated = check_integrity(house, latest[-1].audit_run_id).where("violations > 0").collect()
     if violated:
         raise SystemExit("\n".join(f"{table}: {check} has {count} violations" for table, check, count in violated))
     print("All checks passed")
@@ -156,8 +174,7 @@ def _stream(options: argparse.Namespace) -> None:
     """Run a streaming job on the files that arrive in an inbox."""
     house = Warehouse(_session(), options.warehouse)
     job = _STREAMS[options.name](house, house.layer("live"), Run.at())
-    arrivals = read_arrivals(house.spark, options.inbox, job.entity, options.files_per_batch)
-    job.start(arrivals, options.interval).awaitTermination()
+    job.start(job.arrivals(options.inbox, options.files_per_batch), options.interval).awaitTermination()
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -177,7 +194,7 @@ def _parser() -> argparse.ArgumentParser:
     stage = command("stage", _stage, "warehouse")
     stage.add_argument("name", choices=AUDIT_ORDERS["after"])
     stage.add_argument("--source", metavar="FOLDER", help="the extract, for SOURCE_TO_STAGING")
-    for options in (load, stage):
+    for options in (load, stage, command("update", _update, "source", "warehouse")):
         options.add_argument("--run-id", required=options is stage, help="for a load by default its time")
         options.add_argument("--run-time", type=datetime.fromisoformat, help="in UTC; default: now")
 
@@ -193,6 +210,7 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--rows", type=int, default=20, help="how many rows to print without --output")
 
     command("jobs", _jobs)
+    command("erase", _erase, "customers", "warehouse")
     command("verify", _verify, "warehouse")
     catalog = command("add-to-catalog", _add_to_catalog, "warehouse")
     catalog.add_argument("--prefix", default="retail", help="databases are named <prefix>_<layer>; default: retail")

@@ -1,7 +1,5 @@
 """Keeping one current row per record as new versions arrive."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.entity import Entity
@@ -11,67 +9,28 @@ from tallyhouse.operators.rows import newest_per_key
 from tallyhouse.operators.staging import stage
 from tallyhouse.retail import CUSTOMERS
 from tallyhouse.run import Run
+from tallyhouse.sources.folders import materialize
 from tallyhouse.sources.schemas import ROW_ID, TEXT, TIME, schema_of
-from tallyhouse.sources.tables import BatchLog, KeyedTable, StoredTable, by_hash
+from tallyhouse.sources.tables import KeyedTable, by_hash
 from tallyhouse.streaming.runner import StreamJob
 
 
-@dataclass(frozen=True)
-class NewestRows(StoredTable):
-    """A table of the newest row per ``match_id``, in which an upsert costs only as much as its own rows.
-
-    Any sizeable batch touches every bucket, so merging each at once would rewrite the whole table each time.
-    Batches therefore take turns with a few slots, which readers see along with the settled rows and which
-    are folded into those after each turn. Since the newest row wins, meeting a row twice does no harm.
-    """
-
-    buckets: int
-    batches_per_fold: int
-
-    def read(self) -> DataFrame:
-        return self._newest(self._settled.read().unionByName(self._recent.read()))
-
-    def upsert(self, batch_id: int, rows: DataFrame) -> None:
-        """Take in one micro-batch. Repeating it changes nothing."""
-        slot = batch_id % self.batches_per_fold
-        self._recent.append(slot, self._newest(rows))
-        if slot == self.batches_per_fold - 1:
-            self._settled.fold_in(self._recent.read(), self._newest)
-
-    @property
-    def _recent(self) -> BatchLog:
-        return BatchLog(self.spark, self.location, "recent", self.schema)
-
-    @property
-    def _settled(self) -> KeyedTable:
-        return KeyedTable(self.spark, self.location, "settled", self.schema, "match_id", by_hash(self.buckets))
-
-    @staticmethod
-    def _newest(rivals: DataFrame) -> DataFrame:
-        return newest_per_key(rivals, ["match_id"])
-
-
 class CurrentRecords(StreamJob):
-    """Upserts arriving rows, cleansed, into a table with one row per business ID, ignoring case.
+    """Upserts arriving rows, cleansed, into a table whose files hold one row per business ID, ignoring case.
 
-    The row created last wins, not the one that arrives last, so a late old row or a replayed batch changes
-    nothing. Neither ``buckets`` nor ``batches_per_fold`` can be changed once the table exists.
+    The row created last wins, not the one that arrives last, so a late old row or a replayed batch rewrites
+    nothing. A winner has its bucket rewritten, so choose about one of the ``buckets`` per million records; their
+    number cannot be changed once the table exists.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        run: Run,
-        entity: Entity = CUSTOMERS,
-        buckets: int = 16,
-        batches_per_fold: int = 32,
+        self, spark: SparkSession, folder: str, run: Run, entity: Entity = CUSTOMERS, buckets: int = 16
     ) -> None:
         self.run, self.entity = run, entity
         schema = schema_of(
             schema_of(match_id=TEXT), ROW_ID, entity.typed_schema, data_quality_score=TEXT, created_timestamp=TIME
         )
-        self.table = NewestRows(spark, folder, f"current_{entity.name}", schema, buckets, batches_per_fold)
+        self.table = KeyedTable(spark, folder, f"current_{entity.name}", schema, ["match_id"], by_hash(buckets))
 
     def prepare(self, raw: DataFrame) -> DataFrame:
         match_id = match_key(self.entity.business_id).alias("match_id")
@@ -79,4 +38,8 @@ class CurrentRecords(StreamJob):
         return cleansed.select(*self.table.schema.names)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.upsert(batch_id, batch)
+        arrived = materialize(newest_per_key(batch, ["match_id"]))
+        stored = self.table.read(self.table.parts_of(arrived)).join(arrived, "match_id", "left_semi")
+        held = stored.selectExpr("match_id", "struct(created_timestamp, id) as held")
+        rivals = arrived.join(held, "match_id", "left")
+        self.table.merge(materialize(rivals.where("held is null or struct(created_timestamp, id) > held").drop("held")))

@@ -91,7 +91,7 @@ class DailyRevenue(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         before, after = self.totals[(batch_id - 1) % 2], self.totals[batch_id % 2]
-        arrived, earlier = self.memory.remember(batch)
+        arrived, earlier = self.memory.remember(batch, batch_id)
         if earlier is None:
             changes = [_contributions(arrived, 1)]
         else:

@@ -1,32 +1,47 @@
 """Finding a record's earlier rows when another row of it arrives.
 
-Keeping the rows themselves in Spark's state would gather a hot record in one task, and searching all
-history for every batch would get slower by the day. So the rows go to a table with a subfolder per
-batch, and the state is only an index: for each record, the batches it was seen in.
+Keeping the rows themselves in Spark's state would gather a hot record in one task. So the state is only a count
+per record, which tells the few returning records from the many new ones. The rows go to Parquet files sorted by a
+hash of the record, and a search skips every row group that holds none of the hashes wanted.
 
-Most records are new and need no search at all. The past of the others is condensed and stored again with
-their new rows. So only a record's latest batch is ever read, even if it turns up in every one.
+To keep the folders few, batches are merged as a binary counter carries: 1 and 1 make 2, and so on. The place of
+everything follows from Spark's batch ID alone, and a batch never overwrites what its own replay would read.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import StructType
 
 from tallyhouse.operators.rows import union_all
-from tallyhouse.operators.skew import lookup, with_true_size
-from tallyhouse.sources.literals import empty_frame
-from tallyhouse.sources.schemas import LONG, schema_of
+from tallyhouse.operators.skew import lookup
+from tallyhouse.sources.folders import materialize
+from tallyhouse.sources.schemas import INT, schema_of
 from tallyhouse.sources.tables import BatchLog
-from tallyhouse.streaming.runner import batch_stamp, cached
+
+# A folder that has reached this many batches, a power of two, is never rewritten.
+BATCHES_PER_FULL_FOLDER = 256
+
+_BUCKETS = 1 << 16
+_SMALL_ROW_GROUPS = {"parquet.block.size": 4 << 20}
+
+
+def with_totals(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A stream for update mode: ``rows``, and a row with the ``total`` so far for each of their keys that repeats."""
+    return union_all([rows, rows.groupBy(*keys).agg(F.count("*").alias("total")).where("total > 1")])
+
+
+def first_sightings(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys in a batch of :func:`with_totals`. A key ``is_new`` if all its rows so far are in this batch."""
+    return batch.groupBy(*keys).agg(F.expr("count_if(total is null) = coalesce(max(total), 1) as is_new"))
 
 
 class RecordMemory:
     """The rows of a stream so far, in the table ``name`` under ``folder``.
 
-    ``schema`` must include ``id`` and ``record_key``. ``condense`` reduces earlier rows to what a job still
-    needs of them, such as each record's newest.
+    ``schema`` must include ``id`` and ``record_key``; rows with a null key are no record. ``condense`` reduces
+    rows to what a job still needs of them, such as each record's newest.
     """
 
     def __init__(
@@ -38,36 +53,40 @@ class RecordMemory:
         condense: Callable[[DataFrame], DataFrame],
     ) -> None:
         self.schema, self.condense = schema, condense
-        self.log = BatchLog(spark, folder, name, schema_of(schema, stamp=LONG, is_earlier=BooleanType()))
+        self.log = BatchLog(spark, folder, name, schema_of(schema, bucket=INT))
+        self._bucket = F.pmod(F.hash("record_key"), F.lit(_BUCKETS))
 
     def track(self, rows: DataFrame) -> DataFrame:
-        """The stream, for update mode, mixed with a pointer to the previous batch of each record that has one."""
-        arrived = rows.select(*self.schema.names, batch_stamp().alias("stamp"), F.lit(False).alias("is_earlier"))
-        records = arrived.where("record_key is not null").groupBy("record_key")
-        returning = records.agg(F.sort_array(F.collect_set("stamp")).alias("stamps")).where("size(stamps) > 1")
-        pointers = returning.selectExpr("record_key", "element_at(stamps, -2) as stamp", "true as is_earlier")
-        return union_all([arrived, pointers])
-
-    def remember(self, batch: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """The stream in the form that :meth:`remember` takes."""
+        return with_totals(rows.select(*self.schema.names), ["record_key"])
+
+    def remember(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame | None]:
         """Store a batch of :meth:`track`. Return its rows, and the condensed past of their records if they have one."""
-        with cached(batch):
-            stamps = batch.select("stamp", "is_earlier").distinct().collect()
-            if not stamps:
-                return empty_frame(self.log.spark, self.schema), None
-            (own_stamp,) = (row.stamp for row in stamps if not row.is_earlier)
-            earlier_stamps = [row.stamp for row in stamps if row.is_earlier]
-            if any(stamp >= own_stamp for stamp in earlier_stamps):
-                raise RuntimeError("The clock went back between two batches, so their order is no longer known")
-            rows = batch.where("not is_earlier")
-            if earlier_stamps:
-                past = self._recall(batch.where("is_earlier"), earlier_stamps)
-                rows = union_all([rows, past.withColumns({"stamp": F.lit(own_stamp), "is_earlier": F.lit(True)})])
-            self.log.append(own_stamp, rows)
-        stored = self.log.read_batches([own_stamp])
-        arrived, earlier = (stored.where(F.col("is_earlier") == it).select(*self.schema.names) for it in (False, True))
-        return arrived, earlier if earlier_stamps else None
-
-    def _recall(self, pointers: DataFrame, stamps: list[int]) -> DataFrame:
-        place = ["record_key", "stamp"]
-        found = lookup(self.log.read_batches(stamps), with_true_size(pointers.select(*place)), place, "left_semi")
-        return self.condense(found.select(*self.schema.names))
+        batch = materialize(batch)
+        arrived = batch.where("total is null").select(*self.schema.names)
+        earlier = self._recall(batch.where("record_key is not null"), batch_id) if batch_id else None
+
+        before, after = (set(_folders_of(batches)) for batches in (batch_id, batch_id + 1))
+        rows = arrived.where("record_key is not null")
+        if merged := before - after:
+            rows = self.condense(rows.unionByName(self.log.read_batches(merged).drop("bucket")))
+        by_bucket = rows.withColumn("bucket", self._bucket).hint("rebalance", "bucket").sortWithinPartitions("bucket")
+        self.log.append((after - before).pop(), by_bucket, **_SMALL_ROW_GROUPS)
+        return arrived, earlier
+
+    def search(self, records: DataFrame, batches: int) -> DataFrame:
+        """The rows that the first ``batches`` left of some ``record_key`` values."""
+        buckets = ", ".join(str(bucket) for (bucket,) in records.select(self._bucket).distinct().collect())
+        nearby = self.log.read_batches(_folders_of(batches)).where(f"bucket in ({buckets})")
+        return lookup(nearby, records, "record_key", "left_semi").select(*self.schema.names)
+
+    def _recall(self, batch: DataFrame, batch_id: int) -> DataFrame | None:
+        returning = materialize(first_sightings(batch, ["record_key"]).where("not is_new").select("record_key"))
+        return None if returning.isEmpty() else materialize(self.condense(self.search(returning, batch_id)))
+
+
+def _folders_of(batches: int) -> list[int]:
+    """The folders that hold so many batches: the full ones, and one for each binary digit of the rest."""
+    rest = batches % BATCHES_PER_FULL_FOLDER
+    full = range(BATCHES_PER_FULL_FOLDER, batches + 1, BATCHES_PER_FULL_FOLDER)
+    return [*full, *(1 << digit for digit in range(rest.bit_length()) if rest >> digit & 1)]

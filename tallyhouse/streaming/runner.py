@@ -5,13 +5,15 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructField, StructType
 
 from tallyhouse.entity import Entity
 from tallyhouse.retail import TRANSACTIONS
 from tallyhouse.sources.folders import scratch_scope
+from tallyhouse.sources.schemas import LONG, TEXT, TIME
 from tallyhouse.sources.tables import StoredTable
 
 # State holds a row per transaction ever seen, so it lives on disk unless the session says otherwise.
@@ -24,16 +26,26 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-
-def read_arrivals(spark: SparkSession, inbox: str, entity: Entity, files_per_batch: int | None = None) -> DataFrame:
-    """The raw rows of the Parquet files that appear under ``inbox``, read with the entity's declared schema."""
-    reader = spark.readStream.schema(entity.raw_schema).option("recursiveFileLookup", True)
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(inbox)
+# What a column of each type reads as in a file that lacks it. No source sends these values.
+_STAND_INS = {LONG: "null", TEXT: r"'\u0000absent\u0000'", TIME: "timestamp_ntz'1600-02-29 01:02:03.456789'"}
 
 
-def batch_stamp() -> Column:
-    """A number that tells micro-batches apart: their start, which Spark logs and uses again in a replay."""
-    return F.unix_millis(F.current_timestamp())
+def read_arrivals(spark: SparkSession, inbox: str, entity: Entity, files_per_batch: int | None = None) -> DataFrame:
+    """The raw rows of the Parquet files that appear under ``inbox``, read with the entity's declared schema.
+
+    A file that lacks a column fails its batch, so that cleansing never fills a whole column with defaults. The
+    stream goes on once the file has been sent again, complete and under the same name.
+    """
+    stand_ins = {field.name: _STAND_INS[field.dataType] for field in entity.raw_schema}
+    schema = StructType(
+        [StructField(f.name, f.dataType, metadata={"EXISTS_DEFAULT": stand_ins[f.name]}) for f in entity.raw_schema]
+    )
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    rows = (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(inbox)
+    missing = F.concat_ws(", ", *(F.when(F.col(name).eqNullSafe(F.expr(it)), name) for name, it in stand_ins.items()))
+    refusal = F.concat("_metadata.file_path", F.lit(" lacks the declared columns "), missing)
+    checked = rows.where(F.assert_true(missing == "", refusal).isNull())
+    return checked.select(*(F.col(name).alias(name, metadata={"checked": True}) for name in stand_ins))
 
 
 class StreamJob(ABC):
@@ -43,6 +55,10 @@ class StreamJob(ABC):
     entity: Entity = TRANSACTIONS
     table: StoredTable
 
+    def arrivals(self, inbox: str, files_per_batch: int | None = None) -> DataFrame:
+        """The stream that this job takes, from the Parquet files that appear under ``inbox``."""
+        return read_arrivals(self.table.spark, inbox, self.entity, files_per_batch)
+
     @abstractmethod
     def prepare(self, raw: DataFrame) -> DataFrame:
         """The streaming part of the job."""
@@ -68,15 +84,6 @@ class StreamJob(ABC):
             return writer.start(checkpointLocation=f"{self.table.parent}/_progress/{self.table.name}")
 
 
-@contextmanager
-def cached(batch: DataFrame) -> Iterator[DataFrame]:
-    """Keep a micro-batch while it is used more than once, so that its source and state are read only once."""
-    try:
-        yield batch.persist()
-    finally:
-        batch.unpersist()
-
-
 @contextmanager
 def _defaulted(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Fill in unset settings while a query starts. The query keeps its own copy of them."""

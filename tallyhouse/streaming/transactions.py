@@ -7,6 +7,7 @@ from tallyhouse.entity import Entity
 from tallyhouse.functions.text import match_key
 from tallyhouse.operators.audit import Layer, audit, field_findings
 from tallyhouse.operators.cleansing import cleanse
+from tallyhouse.operators.conform import conform
 from tallyhouse.operators.rows import union_all
 from tallyhouse.operators.skew import lookup
 from tallyhouse.operators.staging import stage
@@ -15,8 +16,8 @@ from tallyhouse.retail import TRANSACTIONS
 from tallyhouse.run import Run
 from tallyhouse.sources.schemas import FINDING, LONG, ROW_ID, TEXT, schema_of
 from tallyhouse.sources.tables import BatchLog
-from tallyhouse.streaming.recall import RecordMemory
-from tallyhouse.streaming.runner import StreamJob, batch_stamp
+from tallyhouse.streaming.recall import RecordMemory, first_sightings, with_totals
+from tallyhouse.streaming.runner import StreamJob
 
 
 class CleansedFeed(StreamJob):
@@ -52,8 +53,8 @@ class FactFeed(StreamJob):
 class ResendFilter(StreamJob):
     """Stages a stream, keeping only the first row with each combination of staged values.
 
-    ``dropDuplicates`` would send every copy of a row to one task. This aggregates instead, so each task
-    passes on one copy, and a row is new if its first and last sighting are the same batch.
+    ``dropDuplicates`` would send every copy of a row to one task. This counts them instead, so each task
+    passes on one copy, and a row is new if all its copies so far are in the same batch.
     """
 
     output_mode = "update"
@@ -63,12 +64,11 @@ class ResendFilter(StreamJob):
         self.table = BatchLog(spark, folder, f"unique_{entity.name}", entity.text_schema)
 
     def prepare(self, raw: DataFrame) -> DataFrame:
-        staged = stage(raw, self.entity, self.run).withColumn("stamp", batch_stamp())
-        sightings = staged.groupBy(*self.entity.field_names).agg(F.expr("min(stamp) = max(stamp) as is_new"))
-        return sightings.where("is_new")
+        staged = stage(raw, self.entity, self.run).select(*self.entity.field_names)
+        return with_totals(staged, self.entity.field_names)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.append(batch_id, batch)
+        self.table.append(batch_id, first_sightings(batch, self.entity.field_names).where("is_new"))
 
 
 class LiveAudit(StreamJob):
@@ -90,13 +90,13 @@ class LiveAudit(StreamJob):
 
     def prepare(self, raw: DataFrame) -> DataFrame:
         staged = stage(raw, self.entity, self.run)
-        # Rows whose ID was trimmed away are no record, and would otherwise lead to every earlier batch.
+        # Rows whose ID was trimmed away are no record, and have no past to be compared with.
         record_key = F.nullif(match_key(self.entity.business_id), F.lit(""))
         return self.memory.track(staged.withColumns({"record_key": record_key, "copies": F.lit(1)}))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         entity = self.entity
-        arrived, earlier = self.memory.remember(batch)
+        arrived, earlier = self.memory.remember(batch, batch_id)
         findings = [audit({entity: arrived}, self.masters, same_load=True)]
         if earlier is not None:
             returned = lookup(arrived, earlier.select("record_key").distinct(), "record_key", "left_semi")
@@ -106,4 +106,4 @@ class LiveAudit(StreamJob):
 
     def _count_copies(self, rows: DataFrame) -> DataFrame:
         alike = rows.groupBy("record_key", *self.entity.audited_columns)
-        return alike.agg(F.min("id").alias("id"), F.sum("copies").alias("copies"))
+        return conform(alike.agg(F.min("id").alias("id"), F.sum("copies").alias("copies")), self.memory.schema)

@@ -1,6 +1,7 @@
 """Streaming jobs end up where the batch computation does, despite disorder, restarts and replayed batches."""
 
 import random
+import re
 from datetime import date, datetime
 
 import pyarrow.parquet as pq
@@ -11,15 +12,17 @@ from tallyhouse import Warehouse
 from tallyhouse.cli import main
 from tallyhouse.operators.audit import audit
 from tallyhouse.plans.star import dimensions_of, sourced_facts
-from tallyhouse.retail import CUSTOMERS, SALES_ENTITIES, TRANSACTIONS
+from tallyhouse.retail import CUSTOMERS, PRODUCTS, SALES_ENTITIES, TRANSACTIONS
 from tallyhouse.run import DEFAULT_RUN
 from tallyhouse.sources.literals import arrow_table, literal_frame
+from tallyhouse.streaming import recall
 from tallyhouse.streaming.customers import CurrentRecords
 from tallyhouse.streaming.dashboards import DailyQuality, DailyRevenue
-from tallyhouse.streaming.runner import STATE_DEFAULTS, read_arrivals
+from tallyhouse.streaming.orphans import OrphanCases
+from tallyhouse.streaming.runner import STATE_DEFAULTS
 from tallyhouse.streaming.transactions import CleansedFeed, FactFeed, LiveAudit, ResendFilter
 from tests import samples
-from tests.support import assert_rows, extract_of, rows_of
+from tests.support import assert_rows, extract_of, plan_of, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -28,16 +31,24 @@ def extract(spark):
 
 
 def deliver(inbox, entity, rows):
-    inbox.mkdir(exist_ok=True)
+    inbox.mkdir(parents=True, exist_ok=True)
     pq.write_table(arrow_table(rows, entity.raw_schema), inbox / f"{len(list(inbox.iterdir()))}.parquet")
 
 
 def work_off(spark, job, inbox):
-    job.start(read_arrivals(spark, str(inbox), job.entity, files_per_batch=1)).awaitTermination()
+    job.start(job.arrivals(str(inbox), files_per_batch=1)).awaitTermination()
+
+
+def turn_the_clock_back(tmp_path, job, batch_id):
+    """Corrupt the progress log on purpose: the batch now seems to have started in 1970."""
+    offsets = tmp_path / "_progress" / job.table.name / "offsets"
+    entry = offsets / str(batch_id)
+    entry.write_text(re.sub(r'"batchTimestampMs":\d+', '"batchTimestampMs":1', entry.read_text()))
+    (offsets / f".{batch_id}.crc").unlink()
 
 
 def after_a_rough_ride(spark, job, tmp_path, deliveries=None):
-    """Feed the job three batches, and crash it after the second is stored but before Spark notes that."""
+    """Feed the job its batches, and crash it after the second is stored but before Spark notes that."""
     if deliveries is None:
         rows = list(samples.AWKWARD[f"raw_{job.entity.name}"])
         random.Random(4).shuffle(rows)
@@ -55,8 +66,9 @@ def after_a_rough_ride(spark, job, tmp_path, deliveries=None):
     job.store = store_and_crash_once
     with pytest.raises(StreamingQueryException, match="made-up crash"):
         work_off(spark, job, tmp_path / "inbox")
+    turn_the_clock_back(tmp_path, job, 1)
     work_off(spark, job, tmp_path / "inbox")
-    assert stored == [0, 1, 1, 2]
+    assert stored == [0, 1, *range(1, len(deliveries))]
     return job.table.read()
 
 
@@ -81,10 +93,13 @@ def test_rows_of_one_id_are_compared_across_batches(spark, extract, tmp_path):
     assert rows_of(stored) == rows_of(audit(extract.staged_layer([TRANSACTIONS]), cleansed))
 
 
-@pytest.mark.parametrize("batches_per_fold", [1, 2, 32])
-def test_the_customer_row_created_last_wins(spark, extract, tmp_path, batches_per_fold):
-    job = CurrentRecords(spark, str(tmp_path), DEFAULT_RUN, batches_per_fold=batches_per_fold)
-    stored = after_a_rough_ride(spark, job, tmp_path)
+@pytest.mark.parametrize("broadcasts", [True, False])
+def test_the_files_hold_just_the_customer_row_created_last(spark, request, extract, tmp_path, broadcasts):
+    if not broadcasts:
+        request.getfixturevalue("cluster_like")
+    job = CurrentRecords(spark, str(tmp_path), DEFAULT_RUN)
+    after_a_rough_ride(spark, job, tmp_path)
+    stored = spark.read.parquet(job.table.location).drop("bucket")
     rows = rows_of(extract.cleansed(CUSTOMERS, "created_timestamp"), *stored.columns[1:])
     newest = {row[1].lower(): row for row in sorted(rows, key=lambda row: (row[-1] or datetime.min, row[0]))}
     assert_rows(stored, [(key, *row) for key, row in newest.items()])
@@ -123,15 +138,47 @@ def test_a_record_in_every_batch_is_remembered_by_its_versions_only(spark, extra
     rows = {"1": 100, "2": 1, "3": 1}
     expected = {(one, other): rows[one] * rows[other] for one in rows for other in rows if one != other}
     assert rows_of(conflicts, "original_value", "cleaned_value") == expected
-    carried_forward = job.memory.log.read().where("is_earlier")
-    assert_rows(carried_forward, [("1", 50), ("2", 1), ("1", 100), ("2", 1)], "quantity", "copies")
-
-
-def test_a_batch_that_seems_older_than_its_past_is_refused(spark, tmp_path):
-    memory = DailyRevenue(spark, str(tmp_path), DEFAULT_RUN).memory
-    batch = literal_frame(spark, [(5, False), (5, True)], "stamp long, is_earlier boolean")
-    with pytest.raises(RuntimeError, match="clock went back"):
-        memory.remember(batch)
+    assert_rows(job.memory.log.read_batches([1, 2]), [("1", 100), ("2", 1), ("3", 1)], "quantity", "copies")
+
+
+def test_a_record_is_found_in_merged_folders_through_a_pushed_filter(spark, cluster_like, tmp_path, monkeypatch):
+    monkeypatch.setattr(recall, "BATCHES_PER_FULL_FOLDER", 4)
+    names = ["A", "B", "C", "D", "E", "A"], ["B", "C", "D", "E", "A"]
+    deliveries = [[sale(n, name, "1", "2023-01-01", 1 + n)] for n, name in enumerate(names[0])]
+    deliveries.append([sale(10 + n, name, "3", "2023-01-02", 20) for n, name in enumerate(names[1])])
+    job = DailyRevenue(spark, str(tmp_path), DEFAULT_RUN)
+    assert_rows(after_a_rough_ride(spark, job, tmp_path, deliveries), [(date(2023, 1, 2), 5, 15, 30)])
+    found = job.memory.search(literal_frame(spark, [("b",)], "record_key string"), len(deliveries))
+    assert_rows(found, [(1,), (10,)], "id")
+    assert re.search(r"PushedFilters: .*EqualTo\(bucket", plan_of(found))
+
+
+@pytest.mark.parametrize("column", ["id", "transaction_id", "unit_price", "created_timestamp"])
+def test_a_delivery_without_a_column_is_refused_until_it_is_mended(spark, tmp_path, column):
+    job, inbox = CleansedFeed(spark, str(tmp_path), DEFAULT_RUN), tmp_path / "inbox"
+    deliver(inbox, TRANSACTIONS, [sale(1, "T1", "1", None, None)])
+    complete = pq.read_table(inbox / "0.parquet")
+    pq.write_table(complete.drop_columns(column), inbox / "0.parquet")
+    with pytest.raises(StreamingQueryException, match=f"0.parquet lacks the declared columns {column}"):
+        work_off(spark, job, inbox)
+    assert job.table.read().isEmpty()
+    pq.write_table(complete, inbox / "0.parquet")
+    work_off(spark, job, inbox)
+    assert_rows(job.table.read(), [(2,)], "unit_price")
+
+
+def test_orphan_cases_are_resolved_and_withdrawn_as_master_rows_arrive(spark, tmp_path):
+    job, inbox = OrphanCases(spark, str(tmp_path)), tmp_path / "inbox"
+    deliver(inbox / "customers", CUSTOMERS, [(1, " c1", *[None] * 10)])
+    deliver(inbox / "transactions", TRANSACTIONS, [sale(n, "T", "1", None, day) for n, day in enumerate([None, 3, 6])])
+    steps = [(None, {0: None, 1: None, 2: None}), (9, {0: 9, 1: 9, 2: 9}), (6, {0: 6, 1: 6}), (7, {0: 6, 1: 6})]
+    for listed_on, resolved_on in steps:
+        listings = [(listed_on, "P1", None, None, None, None, datetime(2023, 1, listed_on))] if listed_on else []
+        deliver(inbox / "products", PRODUCTS, listings)
+        work_off(spark, job, inbox)
+        cases = {n: ("RESOLVED", datetime(2023, 1, day)) if day else ("OPEN", None) for n, day in resolved_on.items()}
+        expected = [(n, "p1", *case) for n, case in cases.items()]
+        assert_rows(job.table.read(), expected, "id", "reference_id", "status", "resolved_timestamp")
 
 
 def test_daily_quality_counts_each_defect_once(spark, tmp_path):
