@@ -174,7 +174,7 @@ def train_language_model(labelled: DataFrame, documents_per_language: int = 5000
     return LanguageModel(languages, alphabet, spark.sparkContext.broadcast(weights), scripts >= _LEAST_SCRIPT_SHARE)
 
 
-def keep_identified(documents: DataFrame, model: LanguageModel, least_score: float = 0.5) -> DataFrame:
+def keep_identified(documents: DataFrame, model: LanguageModel, least_score: float = 0.65) -> DataFrame:
     """The rows, with all their columns, whose main language scores above ``least_score``. ``und`` never does."""
     return documents.where(model.identify("text").score > least_score)
 
@@ -230,7 +230,8 @@ class _Words:
         hashes = np.zeros_like(self.symbols)
         inside_word = self.symbols != 0
         for length in range(1, _LONGEST_GRAM + 1):
-            hashes = (np.roll(hashes * inside_word, 1) + self.symbols + np.uint32(length << 24)) * np.uint32(_MULTIPLIER)
+            extended = np.roll(hashes * inside_word, 1) + self.symbols + np.uint32(length << 24)
+            hashes = extended * np.uint32(_MULTIPLIER)
             yield hashes >> np.uint32(32 - _BUCKET_BITS)
 
 

@@ -2,7 +2,8 @@
 with tokens as (
     select doc_id, unnest(list_append(regexp_extract_all(lowered, '[^\x20\x09-\x0D]+'), chr(10))) as token
     from (
-        select doc_id, translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') as lowered
+        select doc_id,
+            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') as lowered
         from documents
     )
 ),

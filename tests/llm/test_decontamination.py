@@ -31,7 +31,8 @@ def test_search_matches_all_pairs(spark, cluster_like, monkeypatch, small_corpus
         for kept in (int(threshold * (size - 4)) + 4 + extra for extra in (-1, 0, 1)):
             rows.append((len(rows) + 2000, f"{prose(kept, 700)}\n{'  '.join(words[:kept]).upper()} {prose(size, 9)}"))
     items += [(None, prose("repeated", 20)), (7001, None), (7002, ""), (7003, "one"), (7004, "the")]
-    items += [(7005, prose("very long", 30))] * 2 + [(7006, prose("very long", 30)), (7007, prose("first of one ID", 9))]
+    items += [(item_id, prose("very long", 30)) for item_id in (7005, 7005, 7006)]
+    items += [(7007, prose("first of one ID", 9))]
     found = contamination(documents_of(spark, rows), documents_of(spark, items, ITEMS), threshold)
     assert_rows(found, contamination_by_loop(rows, items, threshold))
 

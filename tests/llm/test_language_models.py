@@ -20,7 +20,8 @@ def model(spark):
 
 
 def bits_of(spark, model, texts, schema="doc_id long, text string"):
-    return [row.bits for (row,) in documents_of(spark, enumerate(texts), schema).select(model.code_length("text")).collect()]
+    documents = documents_of(spark, enumerate(texts), schema)
+    return [code.bits for (code,) in documents.select(model.code_length("text")).collect()]
 
 
 @pytest.mark.parametrize("broadcast_words", [100, 1 << 19])
@@ -66,7 +67,8 @@ def test_the_mixer_adapts_within_a_text(spark, model, monkeypatch):
 
 def test_a_score_depends_on_no_other_row(spark, model):
     documents = documents_of(spark, ODD_ROWS)
-    scores = (rows.select("text", model.code_length("text")) for rows in (documents.coalesce(1), documents.repartition(7)))
+    layouts = (documents.coalesce(1), documents.repartition(7))
+    scores = (rows.select("text", model.code_length("text")) for rows in layouts)
     together, apart = (set(each.collect()) for each in scores)
     assert together == apart and len(together) == len({text for _, text in ODD_ROWS})
     assert len({code for text, code in together if not (text or "").strip()}) == 1

@@ -35,7 +35,8 @@ def test_unlisted_and_wordless_sources_are_left_out(spark):
 def test_each_source_is_balanced_whatever_the_partitioning(spark, cluster_like, monkeypatch, block_documents):
     monkeypatch.setattr(mixing, "BLOCK_DOCUMENTS", block_documents)
     chance = random.Random(0)
-    rows = [(at, "w " * int(chance.expovariate(0.02)), chance.choice(["a", "a", "a", "b", "c", None])) for at in range(900)]
+    sources = ["a", "a", "a", "b", "c", None]
+    rows = [(at, "w " * int(chance.expovariate(0.02)), chance.choice(sources)) for at in range(900)]
     documents = documents_of(spark, rows, SOURCED)
     plan = plan_mix(documents, WEIGHTS, budget_share=1.2).collect()
     assert len(plan) == len(rows)

@@ -36,7 +36,9 @@ def planted(window):
 
 
 @pytest.mark.parametrize(("window", "most_bucket_runs"), [(200, 8192), (200, 2), (21, 50)])
-def test_removal_matches_a_count_of_all_windows(spark, cluster_like, monkeypatch, sample_rows, window, most_bucket_runs):
+def test_removal_matches_a_count_of_all_windows(
+    spark, cluster_like, monkeypatch, sample_rows, window, most_bucket_runs
+):
     monkeypatch.setattr(repeats, "MOST_BUCKET_RUNS", most_bucket_runs)
     rows = sample_rows + ODD_ROWS + planted(window)
     found = repeats.remove_repeats(documents_of(spark, rows), window).collect()

@@ -34,13 +34,15 @@ def test_only_equal_texts_have_equal_fingerprints(spark):
 
 def test_likeness_is_the_share_of_common_passages(spark):
     a, b, c, d, e = (prose(seed, 400) for seed in range(5))
-    pairs = [(a, a), (a + b + c + d, a + b + c + e), (a + b, b + a), (a, b), (None, ""), ("hi", "ho"), ("z" * 9999,) * 2]
+    pairs = [(a, a), (a + b + c + d, a + b + c + e), (a + b, b + a), (a, b)]
+    pairs += [(None, ""), ("hi", "ho"), ("z" * 9999, "z" * 9999)]
     assert compared(spark, likeness, pairs) == pytest.approx([1, 0.75, 1, 0, 1, 0, 1], abs=0.03)
 
 
 def test_a_moved_passage_is_located(spark):
     before, passage, other = prose(1, 50), prose(2, 80), prose(3, 200)
-    ([found], nothing) = compared(spark, shared_passages, [(f"{before}<{passage}", f"{other}>{passage}!"), (before, other)])
+    pairs = [(f"{before}<{passage}", f"{other}>{passage}!"), (before, other)]
+    [found], nothing = compared(spark, shared_passages, pairs)
     assert found.right_start - found.left_start == len(other) - len(before)
     assert 0 < found.left_start - len(before) <= K and len(passage) - 3 * K < found.reach <= len(passage) - K
     assert nothing == []
