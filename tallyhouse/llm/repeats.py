@@ -48,7 +48,8 @@ def repeated_spans(documents: DataFrame, window: int = 200) -> DataFrame:
     texts = documents.select(document_key(), F.col("text").cast("binary").alias("content"))
     runs = stored(_anchored_runs(texts, window))
     shared_anchors = runs.groupBy("anchor").count().where("count > 1").select("anchor")
-    suspects = stored(_with_digests(lookup(runs, shared_anchors, "anchor", "left_semi", ["doc", "start"]), texts, window))
+    in_company = lookup(runs, shared_anchors, "anchor", "left_semi", ["doc", "start"])
+    suspects = stored(_with_digests(in_company, texts, window))
 
     sample = (F.first(name).alias(name) for name in ("anchor", "content"))
     distinct = stored(suspects.groupBy("digest").agg(*sample, F.count("*").alias("copies")))
@@ -77,10 +78,13 @@ def remove_repeats(documents: DataFrame, window: int = 200) -> DataFrame:
     spans = repeated_spans(documents, window).groupBy("doc").agg(F.collect_list(F.array("start", "end")).alias("found"))
     joined = documents.select(document_key(), "text").join(stored(spans), "doc", "left")
     n_bytes = F.zeroifnull(F.octet_length("text")).cast("long").alias("n_bytes")
-    return joined.select("doc.doc_id", n_bytes, _cut_out("text", "found").alias("cut")).select("doc_id", "n_bytes", "cut.*")
+    cut = joined.select("doc.doc_id", n_bytes, _cut_out("text", "found").alias("cut"))
+    return cut.select("doc_id", "n_bytes", "cut.*")
 
 
-def equal_windows(data: np.ndarray, starts: np.ndarray, groups: np.ndarray, copies: np.ndarray, window: int) -> np.ndarray:
+def equal_windows(
+    data: np.ndarray, starts: np.ndarray, groups: np.ndarray, copies: np.ndarray, window: int
+) -> np.ndarray:
     """Which suffixes of ``data`` have their first ``window`` bytes in common with another of their group.
 
     ``groups`` must be sorted, and a suffix stands for as many as its ``copies`` say. Each pass orders the groups
@@ -141,8 +145,15 @@ def _anchored_runs(texts: DataFrame, window: int) -> DataFrame:
 def _with_digests(runs: DataFrame, texts: DataFrame, window: int) -> DataFrame:
     """Give each run the ``content`` that its windows cover, and a ``digest`` of it."""
     wanted = stored(runs.groupBy("doc").agg(F.collect_set(F.struct("anchor", "start", "windows")).alias("runs")))
-    found = texts.join(wanted, "doc").select("doc", "content", F.inline("runs"))
-    cut = found.withColumn("content", F.substring("content", F.col("start") + 1, F.col("windows") + window - 1))
+
+    def cut_from(content: Column) -> Column:
+        def covered(run: Column) -> Column:
+            return run.withField("content", F.substring(content, run.start + 1, run.windows + window - 1))
+
+        return F.transform("runs", covered)
+
+    # Binding the text as an argument keeps Spark from copying all of it for each run.
+    cut = texts.join(wanted, "doc").select("doc", F.inline(F.transform(F.array("content"), cut_from)[0]))
     return cut.select("doc", "start", "anchor", "content", F.unhex(F.md5("content")).alias("digest"))
 
 
