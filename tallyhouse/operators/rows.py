@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.text import checksum
 from tallyhouse.session import shuffle_partitions
 
 _COPIES_PER_CHUNK = 1 << 16
@@ -16,6 +17,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def differ(first: DataFrame, second: DataFrame) -> bool:
+    """Whether two frames of unique rows hold different ones. Their checksums are compared, so no row is shuffled."""
+    return bool(first.unionByName(second).agg(F.bit_xor(checksum(*first.columns))).first()[0])
+
+
 def repeat_rows(rows: DataFrame, copies: str, spread_by: Sequence[str] = ()) -> DataFrame:
     """Emit each row as often as its positive column ``copies`` says, without that column.
 

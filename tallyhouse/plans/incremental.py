@@ -4,7 +4,7 @@ A merge first compares checksums of whole buckets. It then pairs the old and new
 differ, in one shuffle, and writes those buckets straight from the pairs.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from tallyhouse.functions.text import checksum, is_blank
 from tallyhouse.operators.cleansing import cleanse
 from tallyhouse.operators.conform import conform
 from tallyhouse.operators.ordering import surrogate_keys
-from tallyhouse.operators.rows import union_all
+from tallyhouse.operators.rows import differ, union_all
 from tallyhouse.operators.staging import stage
 from tallyhouse.plans.control_log import COMPLETED
 from tallyhouse.plans.load import ODS_TO_DWH, Load
@@ -164,8 +164,17 @@ class LastingKeys:
         self._pending.replace(empty_frame(self.table.spark, self._pending.schema))
         return written
 
-    def publish(self) -> int:
-        """Replace the star's own table by all rows that are not deleted, and return their number."""
+    def adopt(self, rows: DataFrame) -> int:
+        """Take over the keys of the star's own table, given the ``rows`` it was made from. No row is published."""
+        self.start_over(rows)
+        published = self.published.read()
+        if differ(published, self.table.read().select(*published.columns)):
+            raise ValueError(f"{self.published.name} no longer matches the stored ODS; run {ODS_TO_DWH} first")
+        return 0
+
+    def publish(self, rows: DataFrame, run: Run) -> int:
+        """Merge ``rows``, replace the star's own table by all that are not deleted, and return their number."""
+        self.merge(rows, run)
         return self.published.replace(self.read().where(F.col("last_change") != DELETED))
 
     def _unsettled(self) -> DataFrame | None:
@@ -189,29 +198,22 @@ class LastingStar:
     def load(self, source: Extract, run: Run) -> None:
         """Carry an extract through staging, cleansing and the star to the marts. The audit is left to :class:`Load`.
 
-        If a full load has numbered the star since the last call, its keys are taken over first. Every sale is
-        matched anew, so it gains or loses facts when its master rows come or go; retired rows match nothing.
+        If a full load has numbered the star since the last call, its keys are taken over first, which needs the
+        ODS that it was made from. Every sale is matched anew, so it gains or loses facts when its master rows
+        come or go; retired rows match nothing.
         """
         load, latest = Load(self.warehouse, run), self.warehouse.log.latest_per_stage()
         rebuilt, adopted = latest.get(ODS_TO_DWH), latest.get(ADOPT_DWH_KEYS)
         if rebuilt and not (adopted and adopted.status == COMPLETED and adopted.id > rebuilt.id):
-            load.logged(ADOPT_DWH_KEYS, lambda: self._follow_ods(None))
+            load.logged(ADOPT_DWH_KEYS, lambda: self._follow_ods(LastingKeys.adopt))
         load.stage(source)
         load.cleanse()
-        load.logged(MERGE_INTO_DWH, lambda: self._follow_ods(run))
+        load.logged(MERGE_INTO_DWH, lambda: self._follow_ods(lambda table, rows: table.publish(rows, run)))
         load.publish_marts()
 
-    def _follow_ods(self, run: Run | None) -> int:
-        """Merge the stored ODS into the star, or without a ``run`` just key it. Return the rows published."""
+    def _follow_ods(self, follow: Callable[[LastingKeys, DataFrame], int]) -> int:
+        """Call ``follow`` with each table and the rows that the stored ODS gives it, and add up what it returns."""
         ods = self.warehouse.cleansed_layer()
-
-        def follow(table: LastingKeys, rows: DataFrame) -> int:
-            if run is None:
-                table.start_over(rows)
-                return 0
-            table.merge(rows, run)
-            return table.publish()
-
         dimensions = ((self.customers, ods[CUSTOMERS]), (self.products, ods[PRODUCTS]))
         members = sum(for_each(self.warehouse.spark, dimensions, lambda pair: follow(*pair)))
         facts = sourced_facts(ods[TRANSACTIONS], self.customers.current(), self.products.current())

@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.entity import Entity
-from tallyhouse.functions.text import checksum
 from tallyhouse.operators.audit import Layer, audit, stamp_findings
 from tallyhouse.operators.cleansing import cleanse
+from tallyhouse.operators.rows import differ
 from tallyhouse.operators.skew import spread_out
 from tallyhouse.operators.staging import stage
 from tallyhouse.operators.summary import summarize
@@ -228,12 +228,11 @@ class Load:
         return {entry.process_name: entry for entry in entries} if is_own and not is_finished else {}
 
     def _is_staged(self, source: Extract) -> bool:
-        """Whether the staging tables hold the rows of ``source``. Checksums are compared, so nothing is shuffled."""
+        """Whether the staging tables hold the rows of ``source``. Their load time does not count."""
 
         def differs(entity: Entity) -> bool:
-            stored = self.warehouse.staging[entity].read()
-            both = stored.unionByName(source.staged(entity, self.run)).drop("load_timestamp")
-            return bool(both.agg(F.bit_xor(checksum(*both.columns))).first()[0])
+            sides = (self.warehouse.staging[entity].read(), source.staged(entity, self.run))
+            return differ(*(rows.drop("load_timestamp") for rows in sides))
 
         return not self._in_parallel(self.warehouse.entities, differs)
 

@@ -123,3 +123,11 @@ def test_sales_are_matched_anew_and_an_erased_customer_leaves_no_trace(spark, wo
     values = {value for row in rows for value in row.values()}
     assert "C3" in values and not values & {"C9", "Zelda", "ZUG"}
     assert LastingStar(house).customers.read().agg({"customer_key": "max"}).first()[0] == 6
+
+
+def test_an_update_refuses_a_star_whose_keys_it_cannot_reproduce(spark, tmp_path):
+    house, extract = Warehouse(spark, str(tmp_path)), extract_of(spark, samples.WORKED)
+    Load(house, DEFAULT_RUN).build_star(extract.cleansed_layer(ENTITIES))
+    with pytest.raises(ValueError, match="no longer matches the stored ODS"):
+        LastingStar(house).load(extract, DEFAULT_RUN)
+    assert house.fact_sales.read().count() == 5
