@@ -14,6 +14,10 @@ _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Text costs so much work per byte that a lone file of up to this size is worth dealing out to all cores.
 _CRAMPED_BYTES = 64 << 20
 
+# A Bloom filter gets a 64-bit word for this many keys, but never more words than can safely be broadcast.
+_KEYS_PER_FILTER_WORD = 4
+_MOST_FILTER_WORDS = 1 << 21
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``name`` of a corpus folder."""
@@ -61,3 +65,17 @@ def stored(rows: DataFrame) -> DataFrame:
         return materialize(rows)
     finally:
         settings.set(_DROP_SHUFFLE_FILES, before)
+
+
+def possible_matches(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
+    """The ``rows`` whose column ``on`` may occur in the stored table ``keys``; a join need not shuffle the rest.
+
+    This is a Bloom filter of bounded size, as a table of words. It never drops a match; with too many keys it
+    just lets more rows through.
+    """
+    words = min(keys.count() // _KEYS_PER_FILTER_WORD + 1, _MOST_FILTER_WORDS)
+    word = F.pmod(F.hash(on), F.lit(words)).alias("_word")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(xxhash64({on}), {by}) & 63))" for by in (0, 6, 12)))
+    bloom_filter = keys.groupBy(word).agg(F.bit_or(bits).alias("_bits"))
+    probed = rows.select("*", word).join(F.broadcast(bloom_filter), "_word")
+    return probed.where(F.col("_bits").bitwiseAND(bits) == bits).select(*rows.columns)

@@ -12,7 +12,7 @@ can have a partner, and they are not made. No pair is lost by this.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus import WORD, document_key, stored, with_whole_rows
+from tallyhouse.llm.corpus import WORD, document_key, possible_matches, stored, with_whole_rows
 from tallyhouse.operators.skew import lookup
 
 MAX_EDITS = 1
@@ -36,7 +36,7 @@ def duplicate_lines(documents: DataFrame, min_chars: int = 1) -> DataFrame:
         )
     )
     distinct = stored(
-        filed.groupBy("digest").agg(F.min("place").alias("place"), F.first("keys").alias("keys"), F.count("*").alias("n"))
+        filed.groupBy("digest").agg(*map(F.expr, ("min(place) as place", "first(keys) as keys", "count(*) as n")))
     )
     repeated = distinct.where("n > 1").select("digest", F.col("place").alias("earliest"))
     copies = lookup(filed.drop("keys"), repeated, "digest", "inner", ["place"]).where("place != earliest")
@@ -87,13 +87,13 @@ def _suspects(documents: DataFrame, distinct: DataFrame) -> DataFrame:
     halves = distinct.select("place", F.posexplode("keys").alias("half", "key"))
     wanted = _shared(halves).groupBy("place").agg(F.collect_list("half").alias("halves"))
     by_document = stored(wanted.groupBy("place.doc").agg(F.collect_list(F.struct("place", "halves")).alias("wanted")))
-    texts = documents.select(document_key(), "text").join(by_document, "doc")
+    texts = possible_matches(documents.select(document_key(), "text"), by_document, "doc").join(by_document, "doc")
     found = texts.select(_lines("text").alias("lines"), "wanted").select("lines", F.inline("wanted"))
     return stored(found.select("place", "halves", F.get("lines", F.col("place.line_no")).alias("line")).distinct())
 
 
 def _near_copies(suspects: DataFrame) -> DataFrame:
-    """The ``place`` of each suspect that shares a deletion variant with an earlier one, and the verified ``distance``."""
+    """The ``place`` of each suspect that shares a variant with an earlier one, and the verified ``distance``."""
     chosen = suspects.withColumn("half", F.explode("halves"))
     halves = chosen.select("place", F.array(*_halves(F.col("line")))[F.col("half")].alias("stretch"))
     # The cube root balances hashing a half once per part against hashing a part once per character.
@@ -112,7 +112,8 @@ def _near_copies(suspects: DataFrame) -> DataFrame:
 
 def _shared(rows: DataFrame) -> DataFrame:
     """The rows whose ``key`` another row has too."""
-    return lookup(rows, rows.groupBy("key").count().where("count > 1").select("key"), "key", "left_semi", ["place"])
+    keys = stored(rows.groupBy("key").count().where("count > 1").select("key"))
+    return lookup(possible_matches(rows, keys, "key"), keys, "key", "left_semi", ["place"])
 
 
 def _split(stretches: DataFrame, parts: Column) -> DataFrame:
