@@ -5,7 +5,7 @@ which halves the bits to predict. For each bit:
 
 1. several predictors give its log odds, each from a hashed table of what followed the last few bytes in the corpus;
 2. a mixer adds them up, with a set of weights chosen by a gate: the byte's place in its word;
-3. a refiner corrects the sum according to the range that it lies in.
+3. a refiner scales the sum up or down, according to how sure it is.
 
 Mixer and refiner go on learning as they read a text, and start afresh for the next. So a score depends on no
 other scored text and on no partitioning.
@@ -21,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import GOLDEN, each_text, offsets_of, portions, ranges, struct_of
+from tallyhouse.llm.arrays import GOLDEN, each_text, offsets_of, portions, ranges, run_starts, struct_of
 from tallyhouse.llm.corpus import stored
 
 _END = b"\n"
@@ -33,9 +33,9 @@ _PRIOR_COUNT = 0.4
 # Within a text, learning takes a bounded step after each block of bytes.
 _BLOCK_BYTES = 256
 _MIXER_RATE = 0.0005
-_REFINER_RATE = 0.002
+_REFINER_RATE = 0.001
 _LONGEST_STEP = 0.05
-_REFINER_RANGES = 32
+_REFINER_RANGES = 12
 
 # The starting weights are learned from the n-gram table in shards, which are then averaged.
 _GRAMS_PER_SHARD = 200_000
@@ -43,7 +43,7 @@ _GRAMS_PER_STEP = 2048
 
 # These only keep the working arrays small.
 _TEXTS_IN_STEP = 32
-_PORTION_BYTES = 8 << 20
+_PORTION_BYTES = 6 << 20
 
 
 @dataclass(frozen=True)
@@ -75,7 +75,7 @@ class _Contexts:
     def gate(self, grams: np.ndarray) -> np.ndarray:
         """How many bytes of its word come before each gram's last byte, as far as the longest context sees."""
         earlier = grams.view(np.uint8).reshape(-1, _GRAM_BYTES)
-        place, inside = np.zeros(len(grams), np.int64), True
+        place, inside = np.zeros(len(grams), np.uint8), True
         for back in range(1, self.gates):
             inside = inside & (earlier[:, -1 - back] > ord(" "))
             place += inside
@@ -86,6 +86,19 @@ class _Contexts:
         return np.zeros(((1 << self.table_bits) + 256, 2))
 
 
+@dataclass(frozen=True)
+class _Advice:
+    """What the predictors say of the distinct grams of some texts, so that each is looked up only once.
+
+    A gram has ``lengths`` rows of ``odds`` from ``firsts`` on: for each bit, each predictor's log odds in its favour.
+    """
+
+    gates: np.ndarray
+    firsts: np.ndarray
+    lengths: np.ndarray
+    odds: np.ndarray
+
+
 @dataclass(frozen=True)
 class ContextMixingModel:
     """The result of :func:`train_context_mixing`."""
@@ -103,41 +116,53 @@ class ContextMixingModel:
 
         @F.arrow_udf("bits double, bytes long")
         def code_lengths(texts: pa.Array) -> pa.Array:
-            grams, starts, lengths = _grams(texts)
-            bits = np.zeros(len(texts))
-            by_length = np.argsort(lengths)
-            for first in range(0, len(texts), _TEXTS_IN_STEP):
-                group = by_length[first : first + _TEXTS_IN_STEP]
-                bits[group] = self._read(grams, starts[group], lengths[group])
-            return struct_of(bits=bits, bytes=lengths)
+            return pa.concat_arrays([self._measure(portion) for portion in portions(texts, _PORTION_BYTES)])
 
         return code_lengths(text)
 
-    def _read(self, grams: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """The bits of a few texts, read side by side: each block is first predicted and then learned from."""
-        lanes = np.arange(len(starts))
+    def _measure(self, texts: pa.Array) -> pa.StructArray:
+        grams, lengths = _grams(texts, max(self.contexts.orders) + 1)
+        distinct = grams.dictionary.to_numpy()
+        spelled, bits, slots = self.contexts.spell(distinct)
+        odds = np.ascontiguousarray((self.log_odds.value.take(slots) * (2 * bits - 1)).T)
+        advice = _Advice(self.contexts.gate(distinct), offsets_of(spelled), spelled, odds)
+
+        stream, starts, by_length = grams.indices.to_numpy(), offsets_of(lengths), np.argsort(lengths)
+        needed = np.zeros(len(texts))
+        for group in np.split(by_length[::-1], range(_TEXTS_IN_STEP, len(texts), _TEXTS_IN_STEP)):
+            needed[group] = self._read(advice, stream, starts[group], lengths[group])
+        return struct_of(bits=needed, bytes=lengths)
+
+    def _read(self, advice: _Advice, stream: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The bits of a few texts, read side by side: each block is first predicted and then learned from.
+
+        A block's bytes are sorted by their set of weights, so that each set works on one stretch of the arrays.
+        """
+        lanes, gates = np.arange(len(starts), dtype=np.uint8), self.contexts.gates
         weights = np.tile(self.weights.T, len(lanes)).astype(np.float32)
-        corrections = np.zeros(len(lanes) * _REFINER_RANGES, np.float32)
+        gains = np.ones(len(lanes) * _REFINER_RANGES, np.float32)
         nats = np.zeros(len(lanes))
         for done in range(0, lengths.max(), _BLOCK_BYTES):
             sizes = np.clip(lengths - done, 0, _BLOCK_BYTES)
-            block, lane = grams[ranges(starts + done, sizes)], np.repeat(lanes, sizes)
-            spelled, bits, slots = self.contexts.spell(block)
-            predictions = self.log_odds.value.take(slots)
-            mixer = np.repeat(lane * self.contexts.gates + self.contexts.gate(block), spelled)
-            mixed = (weights.take(mixer, axis=1) * predictions).sum(axis=0)
-            refiner = np.clip(2 * mixed + _REFINER_RANGES / 2, 0, _REFINER_RANGES - 1).astype(np.int64)
-            refiner += np.repeat(lane * _REFINER_RANGES, spelled)
-
-            signs = 2 * bits - 1
-            inverse_chance = 1 + np.exp(np.minimum(-signs * (mixed + corrections.take(refiner)), 30))
-            firsts = offsets_of(spelled)[offsets_of(sizes)[:-1][sizes > 0]]
-            nats[sizes > 0] += np.add.reduceat(np.log(inverse_chance), firsts)
-
-            errors = signs * (1 - 1 / inverse_chance)
-            for own_weights, own_predictions in zip(weights, predictions):
-                own_weights += _step(mixer, errors * own_predictions, len(own_weights), _MIXER_RATE)
-            corrections += _step(refiner, errors, len(corrections), _REFINER_RATE)
+            block = stream.take(ranges(starts + done, sizes))
+            mixer_of_byte = np.repeat(lanes * gates, sizes) + advice.gates.take(block)
+            order = np.argsort(mixer_of_byte, kind="stable")
+            block, mixer_of_byte = block.take(order), mixer_of_byte.take(order)
+            spelled, openers = advice.lengths.take(block), np.flatnonzero(run_starts(mixer_of_byte))
+            mixers, stretches = mixer_of_byte[openers].astype(np.int64), np.add.reduceat(spelled, openers)
+            firsts = offsets_of(stretches)[:-1]
+
+            odds = np.ascontiguousarray(advice.odds.take(ranges(advice.firsts.take(block), spelled), axis=0).T)
+            mixed = np.einsum("ij,ij->j", np.repeat(weights[:, mixers], stretches, axis=1), odds)
+            refiner = np.minimum(np.abs(mixed), _REFINER_RANGES - 1).astype(np.int64)
+            refiner += np.repeat(mixers // gates * _REFINER_RANGES, stretches)
+            inverse_chance = 1 + np.exp(np.minimum(mixed * -gains.take(refiner), 30))
+            np.add.at(nats, mixers // gates, np.add.reduceat(np.log(inverse_chance), firsts))
+
+            errors = 1 - 1 / inverse_chance
+            odds *= errors
+            weights[:, mixers] += _bounded(_MIXER_RATE * np.add.reduceat(odds, firsts, axis=1))
+            gains += _bounded(_REFINER_RATE * np.bincount(refiner, errors * mixed, len(gains)))
         return nats / np.log(2)
 
 
@@ -168,10 +193,9 @@ def _count_grams(training: DataFrame, length: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in portions(batch["text"], _PORTION_BYTES):
-                grams, starts, lengths = _grams(texts)
-                inside = np.concatenate([grams[start:end] for start, end in zip(starts, starts + lengths)])
-                inside &= np.uint64(_gram_mask(length))
-                yield pa.record_batch(pa.array(inside.view(np.int64)).value_counts().flatten(), ["gram", "count"])
+                grams, _ = _grams(texts, length)
+                counts = np.bincount(grams.indices.to_numpy())
+                yield pa.record_batch({"gram": grams.dictionary.view(pa.int64()), "count": counts})
 
     counted = training.select("text").mapInArrow(count, "gram long, count long")
     return counted.groupBy("gram").agg(F.sum("count").alias("count"))
@@ -227,14 +251,14 @@ def _learn_weights(grams: DataFrame, shards: int, contexts: _Contexts, counts: B
     return np.reshape([float(mean) for _, mean in sorted(means)], even.shape) if means else even
 
 
-def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A view of the gram that ends at each byte, and where each text's grams start and how many they are."""
-    read = [b" ".join(text.lower().split()) + _END for text in each_text(texts)]
-    lengths = np.array([len(text) for text in read], np.int64)
+def _grams(texts: pa.Array, length: int) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The gram of ``length`` bytes that ends at each byte of the texts as they are read, and how many each text has."""
     lead_in = _END * (_GRAM_BYTES - 1)
-    stream = lead_in.join([b"", *read, b""])
-    grams = np.ndarray(len(stream) - len(lead_in), "<u8", stream, strides=(1,))
-    return grams, offsets_of(lengths + len(lead_in))[:-1], lengths
+    read = (lead_in + b" ".join(text.lower().split()) + _END for text in each_text(texts))
+    views = [np.ndarray(len(text) - len(lead_in), "<u8", text, strides=(1,)) for text in read]
+    grams = np.concatenate(views)
+    grams &= np.uint64(_gram_mask(length))
+    return pa.array(grams).dictionary_encode(), np.array([len(view) for view in views])
 
 
 def _gram_mask(length: int) -> int:
@@ -262,5 +286,5 @@ def _log_odds(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return np.log((ones + _PRIOR_COUNT) / (zeros + _PRIOR_COUNT))
 
 
-def _step(cells: np.ndarray, gradients: np.ndarray, size: int, rate: float) -> np.ndarray:
-    return np.clip(rate * np.bincount(cells, gradients, size), -_LONGEST_STEP, _LONGEST_STEP)
+def _bounded(step: np.ndarray) -> np.ndarray:
+    return np.minimum(np.maximum(step, -_LONGEST_STEP), _LONGEST_STEP)
