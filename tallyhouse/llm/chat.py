@@ -45,7 +45,8 @@ class ChatTemplate:
 
     def escape(self, text: Column) -> Column:
         """``text`` with every control string broken up."""
-        return F.regexp_replace(text, rf"(?=\\|{self._any_control})(.)", r"$1\\")
+        rests = "|".join(re.escape(control[1:]) for control in self.controls)
+        return F.regexp_replace(text, rf"([\\<\[])(?:(?<=\\)|(?={rests}))", r"$1\\")
 
     def unescape(self, text: Column) -> Column:
         """The inverse of :meth:`escape`."""
@@ -63,7 +64,8 @@ class ChatTemplate:
     def parse(self, formatted: Column) -> Column:
         """The turns of a formatted text, as an array of ``role`` and ``text``."""
         named = f"{re.escape(self.other[0])}(.*?){re.escape(self.other[1])}"
-        pattern = f"(?s)(?:{named}|({self._any_control}))(.*?)(?:{self._any_control})"
+        control = "|".join(map(re.escape, self.controls))
+        pattern = rf"(?s)(?:{named}|({control}))((?:[^<\[]++|(?!{control}).)*+)(?:{control})"
         roles = {opening: name for name, (opening, _) in self.markers.items()}
 
         def read(turn: Column) -> Column:
@@ -73,10 +75,6 @@ class ChatTemplate:
 
         return F.transform(F.regexp_extract_all(formatted, F.lit(pattern), 0), read)
 
-    @property
-    def _any_control(self) -> str:
-        return "|".join(map(re.escape, self.controls))
-
 
 INSTRUCTION_TEMPLATE = ChatTemplate(
     {"system": ("[SYS]", "[/SYS]"), "user": ("[INST]", "[/INST]"), "assistant": ("<s>", "</s>")}
