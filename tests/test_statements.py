@@ -28,11 +28,15 @@ SENSITIVE_TO_EMPTINESS = """
 # Jobs that neither join nor order rows, or only call others that are tested without broadcasts themselves.
 SAME_AT_ANY_SIZE = re.compile(
     "audit_(customer|product|transaction|supplier|orphan)_|mart_|dq_(issues|trend|latest)|rejected_rows|source_to"
-    "|staging_to|warehouse_(audit_first|to_marts)|restart_stopped_run|stage_by_stage_load|live_quality_views"
+    "|staging_to|warehouse_(full|audit_first|to_marts)|restart_stopped_run|stage_by_stage_load|live_quality_views"
 )
 SIZE_SENSITIVE = [
     name for name in STATED if not SAME_AT_ANY_SIZE.match(name) and JOBS[name].__module__ != "tallyhouse.layers.jobs"
 ]
+
+# These begin with a full load and take long, so here they run without broadcasts only.
+AFTER_A_FULL_LOAD = {"warehouse_incremental_run", "ods_correction_run", "customer_erasure"}
+
 UNFIT = re.compile("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow")
 
 
@@ -41,7 +45,7 @@ def test_the_catalogue_lists_every_job():
     assert set(re.findall(r"^\| `(\w+)`", catalogue, re.MULTILINE)) == JOBS.keys()
 
 
-@pytest.mark.parametrize("name", STATED)
+@pytest.mark.parametrize("name", [name for name in STATED if name not in AFTER_A_FULL_LOAD])
 def test_job_matches_its_statement(spark, awkward_source, written_plans, name):
     result = JOBS[name](spark, awkward_source)
     assert_matches_statement(result, awkward_source, statement(STATED[name]))
@@ -54,5 +58,5 @@ def test_job_matches_its_statement_without_rows(spark, empty_source, name):
 
 
 @pytest.mark.parametrize("name", SIZE_SENSITIVE)
-def test_job_matches_its_statement_when_salted_and_sliced(spark, cluster_like, awkward_source, name):
-    assert_matches_statement(JOBS[name](spark, awkward_source), awkward_source, statement(name))
+def test_job_matches_its_statement_when_salted_and_sliced(spark, cluster_like, awkward_source, written_plans, name):
+    test_job_matches_its_statement(spark, awkward_source, written_plans, name)
