@@ -15,7 +15,7 @@ from tallyhouse.session import for_each
 from tallyhouse.sources import schemas
 from tallyhouse.sources.extracts import HISTORY_SCHEMAS, read_history
 from tallyhouse.sources.folders import absolute, scratch_folder
-from tallyhouse.sources.tables import RunHistory, StoredTable, Table
+from tallyhouse.sources.tables import RunHistory, StoredTable, SummaryHistory, Table
 
 
 class Warehouse:
@@ -44,7 +44,7 @@ class Warehouse:
         self.hr_mart = Table(spark, marts, "dm_hr_suppliers", SUPPLIERS.ods_schema)
 
         self.findings = RunHistory(spark, control, "data_quality_audit", HISTORY_SCHEMAS["audit_history"])
-        self.summary = RunHistory(spark, control, "data_quality_summary", HISTORY_SCHEMAS["summary_history"])
+        self.summary = SummaryHistory(spark, control, "data_quality_summary", HISTORY_SCHEMAS["summary_history"])
         self.log = ControlLog(spark, control, "etl_control_log", schemas.CONTROL_LOG)
 
         self._catalog_entries: set[str] = set()

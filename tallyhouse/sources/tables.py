@@ -221,6 +221,40 @@ class RunHistory(SortedIntoParts):
         folders.write_file(self.spark, self.location, self._NUMBERING, json.dumps(numbering).encode())
 
 
+class SummaryHistory(RunHistory):
+    """A run history with a few rows per run. Imported runs share one subfolder in place of thousands of tiny ones."""
+
+    _IMPORTED = "imported"
+
+    @property
+    def part(self) -> Column:
+        return F.lit(self._IMPORTED)
+
+    def has_run(self, run_id: str) -> bool:
+        return super().has_run(run_id) or not self.read_run(run_id).isEmpty()
+
+    def read_run(self, run_id: str) -> DataFrame:
+        return super().read_run(run_id).union(self._imported().where(F.col("audit_run_id") == run_id))
+
+    def replace_run(self, run_id: str, rows: DataFrame, rank: Column | None = None) -> int:
+        count = super().replace_run(run_id, rows, rank)
+        imported, is_replaced = self._imported(), F.col("audit_run_id").eqNullSafe(run_id)
+        if not imported.where(is_replaced).isEmpty():
+            self._overwrite(self._location_of(self._IMPORTED), imported.where(~is_replaced))
+        return count
+
+    def import_runs(self, rows: DataFrame) -> None:
+        """As for any run history, but in place of all that was imported before."""
+        replaced = self.read().select("audit_run_id").intersect(rows.select("audit_run_id")).dropna().collect()
+        super().import_runs(rows)
+        for (run_id,) in replaced:
+            if super().has_run(run_id):
+                self._write_empty(self._run_location(run_id))
+
+    def _imported(self) -> DataFrame:
+        return self._scan(self._location_of(self._IMPORTED), self.schema)
+
+
 @dataclass(frozen=True)
 class KeyedTable(SortedIntoParts):
     """A table with one row per combination of ``keys``, in which a merge rewrites only the buckets that it changes.

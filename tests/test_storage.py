@@ -15,7 +15,7 @@ from tallyhouse.sources import folders
 from tallyhouse.sources.delimited import load_deliveries, write_delimited
 from tallyhouse.sources.literals import literal_frame
 from tallyhouse.sources.schemas import LONG, TEXT, schema_of
-from tallyhouse.sources.tables import KeyedTable, RunHistory, Table, by_range
+from tallyhouse.sources.tables import KeyedTable, RunHistory, SummaryHistory, Table, by_range
 from tests import samples
 from tests.support import assert_rows, extract_of, rows_of
 
@@ -45,8 +45,9 @@ def test_replacing_a_table_leaves_nothing_behind_even_without_rows(spark, tmp_pa
     assert spark.read.parquet(table.location).schema == PAIR
 
 
-def test_any_text_is_a_run_id_and_replacing_one_run_spares_the_others(spark, tmp_path):
-    table = RunHistory(spark, str(tmp_path), "t", FILED)
+@pytest.mark.parametrize("kind", [RunHistory, SummaryHistory])
+def test_any_text_is_a_run_id_and_replacing_one_run_spares_the_others(spark, tmp_path, kind):
+    table = kind(spark, str(tmp_path), "t", FILED)
     kept = [(run_id, "old") for run_id in (None, "", "7", "run", "none")]
     replaced = ["007", "Run", "../a b/*=%ä🎁", "x" * 300]
     table.import_runs(filed(spark, kept + [(run_id, "old") for run_id in (*replaced, "gone")]))
@@ -55,6 +56,8 @@ def test_any_text_is_a_run_id_and_replacing_one_run_spares_the_others(spark, tmp
     table.replace_run("gone", filed(spark, []))
     assert_rows(table.read().drop("id"), kept + [(run_id, "new") for run_id in replaced])
     assert_rows(table.read_run("7"), [(3, "7", "old")])
+    table.import_runs(filed(spark, [("Run", "imported again")]))
+    assert_rows(table.read_run("Run"), [(1, "Run", "imported again")])
 
 
 def test_an_id_never_returns_even_after_an_empty_run_or_a_late_import(spark, tmp_path):
