@@ -44,7 +44,8 @@ def document_key() -> Column:
 
     Keys sort by ``doc_id``, null first. Rows with the same ID and text share a key.
     """
-    return F.struct("doc_id", F.hash("text").alias("version")).alias("doc")
+    # Stored keys come back nullable. Were this one not, a join would cast it, and Spark would shuffle again after it.
+    return F.struct("doc_id", F.when(F.isnotnull("text"), F.hash("text")).alias("version")).alias("doc")
 
 
 def with_whole_rows(documents: DataFrame) -> DataFrame:

@@ -98,9 +98,9 @@ def mix_documents(
 ) -> DataFrame:
     """The rows, with all their columns, each as often as :func:`plan_mix` takes it."""
     plan = plan_mix(documents, weigher, budget_share, max_epochs, seed).where("copies > 0")
-    taken = plan.groupBy(F.struct("doc", "source").alias("unit")).agg(F.sum("copies").cast("int").alias("copies"))
-    rows = with_whole_rows(documents).select(F.struct("doc", "row.source").alias("unit"), "row")
-    chosen = rows.join(taken, "unit").dropDuplicates(["unit"])
+    taken = plan.groupBy("doc", F.struct("source").alias("stratum")).agg(F.sum("copies").cast("int").alias("copies"))
+    rows, unit = with_whole_rows(documents).withColumn("stratum", F.struct("row.source")), ["doc", "stratum"]
+    chosen = rows.join(taken, unit).dropDuplicates(unit)
     return chosen.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 

@@ -1,6 +1,7 @@
 """Small corpora. Every text here is made up for the tests."""
 
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -14,6 +15,8 @@ WORKING_COLUMNS = """
     anchor start found size copies target due lot block weight label rate word position tokens turns system score
 """.split()
 
+SHUFFLE_OF_WHOLE_ROWS = re.compile(r"\) Exchange\nInput .*\brow#")
+
 SYLLABLES = {
     "en": "th er on an re he in ed nd ha at wh ing ly".split(),
     "fr": "eau ment que ier elle eux oi ai é è ç aux".split(),

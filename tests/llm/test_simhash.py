@@ -8,8 +8,8 @@ import xxhash
 
 from tallyhouse.llm import simhash
 from tallyhouse.sources.literals import literal_frame
-from tests.llm.corpora import ODD_ROWS, documents_of, prose, shingle_list
-from tests.support import assert_rows
+from tests.llm.corpora import ODD_ROWS, SHUFFLE_OF_WHOLE_ROWS, documents_of, prose, shingle_list
+from tests.support import assert_rows, plan_of
 
 
 def signed(bits):
@@ -64,12 +64,13 @@ def test_links_connect_just_the_close_fingerprints(spark, cluster_like, monkeypa
     assert groups_of(marks, links) == groups_of(marks, close_pairs(marks, distance))
 
 
-def test_one_whole_row_of_each_group_stays(spark):
+def test_one_whole_row_of_each_group_stays(spark, cluster_like):
     rows = [(3, prose(1, 30)), (2, prose(1, 30).upper()), (None, prose(1, 30)), (5, "x"), (5, "x"), (7, None), (8, "")]
     documents = documents_of(spark, rows)
     kept = simhash.drop_near_duplicates(documents)
     assert kept.columns == documents.columns
     assert_rows(kept, [(2, "leader"), (5, "leader"), (7, "leader")], "doc_id", "leader")
+    assert len(SHUFFLE_OF_WHOLE_ROWS.findall(plan_of(kept))) == 1
 
 
 def test_an_empty_table_has_no_groups(spark):
