@@ -74,7 +74,9 @@ def without_duplicate_lines(documents: DataFrame, min_chars: int = 1) -> DataFra
 def _rewritten(documents: DataFrame, min_chars: int) -> DataFrame:
     totals = [F.collect_list("line_no").alias("removed"), F.count_if(F.col("distance") > 0).alias("n_near")]
     removals = stored(duplicate_lines(documents, min_chars).groupBy("doc").agg(*totals))
-    joined = with_whole_rows(documents).join(removals, "doc", "left")
+    # The removals grow with the corpus and take twenty times their stored size in memory, so they are not broadcast.
+    # Hashing them spares sorting the texts.
+    joined = with_whole_rows(documents).join(removals.hint("shuffle_hash"), "doc", "left")
     split = joined.withColumns({"lines": _lines("row.text"), "removed": F.array_distinct("removed")})
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
     # Binding the lines as an argument keeps the optimizer from splitting the text anew for each of them.
