@@ -23,6 +23,9 @@ BLOCK_DOCUMENTS = 4096
 _BALANCED_TOTALS = 2
 _DECIDED = 1e-9
 
+# The last few undecided documents of a block move together instead of in triples.
+_MOVED_TOGETHER = 256
+
 Weigher = Callable[[DataFrame], DataFrame]
 
 
@@ -107,9 +110,8 @@ def mix_documents(
 def fly(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:
     """The flight phase: new chances, all but two of them 0 or 1, with the same sum and the same sum of sizes.
 
-    For three documents, the null space of the two constraints holds the cross product of their sizes and
-    (1, 1, 1). Each triple moves along it, one way or the other, until one document is decided. The odds of
-    the two ways leave every document's expected chance as it was.
+    Groups of documents move along a direction in the null space of the two constraints, one way or the other,
+    until one of each group is decided. The odds of the two ways leave every document's expected chance as it was.
     """
     chances = chances.copy()
     undecided = np.argsort(-sizes, kind="stable")
@@ -119,12 +121,10 @@ def fly(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) ->
         undecided = undecided[~settled]
         if len(undecided) <= _BALANCED_TOTALS:
             return chances
-        triples = undecided[: len(undecided) // 3 * 3].reshape(-1, 3)
-        direction = np.cross(sizes[triples].astype(np.float64), np.ones(3))
-        direction[~direction.any(axis=1)] = (1, -1, 0)
-        forwards, backwards = (_room(chances[triples], way) for way in (direction, -direction))
-        step = np.where(random.random(len(triples)) * (forwards + backwards) < backwards, forwards, -backwards)
-        chances[triples] += step[:, None] * direction
+        groups, direction = _directions(undecided, sizes.astype(np.float64))
+        forwards, backwards = (_room(chances[groups], way) for way in (direction, -direction))
+        step = np.where(random.random(len(groups)) * (forwards + backwards) < backwards, forwards, -backwards)
+        chances[groups] += step[:, None] * direction
 
 
 def land(chances: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -140,8 +140,24 @@ def land(chances: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return landed
 
 
+def _directions(undecided: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Groups of the ``undecided``, which come largest first, and for each a direction that keeps both totals.
+
+    A triple takes the cross product of its sizes and (1, 1, 1). The last few all make way for their largest,
+    so that it is decided early and only small documents are left to be rounded.
+    """
+    if len(undecided) <= _MOVED_TOGETHER and np.ptp(sizes[undecided[1:]]):
+        centred = sizes[undecided] - sizes[undecided].mean()
+        direction = np.eye(1, len(undecided)) - 1 / len(undecided) - centred * centred[0] / (centred @ centred)
+        return undecided[None], direction
+    triples = undecided[: len(undecided) // 3 * 3].reshape(-1, 3)
+    direction = np.cross(sizes[triples], np.ones(3))
+    direction[~direction.any(axis=1)] = (1, -1, 0)
+    return triples, direction
+
+
 def _room(chances: np.ndarray, direction: np.ndarray) -> np.ndarray:
-    """How far each triple can move in ``direction`` before it meets a face of the unit cube."""
+    """How far each group can move in ``direction`` before it meets a face of the unit cube."""
     gap = np.where(direction > 0, 1 - chances, chances)
     return np.divide(gap, np.abs(direction), out=np.full_like(gap, np.inf), where=direction != 0).min(axis=1)
 

@@ -9,8 +9,8 @@ import pytest
 from tallyhouse.llm import mixing
 from tallyhouse.llm.mixing import listed_weights, mix_documents, plan_mix, repeating_weights
 from tallyhouse.sources.literals import literal_frame
-from tests.llm.corpora import ODD_ROWS, documents_of
-from tests.support import rows_of
+from tests.llm.corpora import ODD_ROWS, SHUFFLE_OF_WHOLE_ROWS, documents_of
+from tests.support import plan_of, rows_of
 
 SOURCED = "doc_id long, text string, source string"
 WEIGHTS = repeating_weights([5, 2, 1])
@@ -60,7 +60,14 @@ def test_the_flight_keeps_every_chance_and_both_totals():
     assert flights.mean(axis=0) == pytest.approx(chances, abs=0.04)
 
 
-def test_the_mix_holds_whole_rows_as_often_as_planned(spark):
+def test_mostly_small_documents_are_left_for_the_landing():
+    generator = np.random.default_rng(0)
+    sizes = generator.lognormal(5, 1, 100).astype(int)
+    largest_left = [sizes[mixing.fly(np.full(100, 0.437), sizes, generator) % 1 > 0].max() for _ in range(50)]
+    assert np.median(largest_left) < np.median(sizes)
+
+
+def test_the_mix_holds_whole_rows_as_often_as_planned(spark, cluster_like):
     documents = documents_of(spark, [(*row, source) for row in ODD_ROWS for source in ("a", "b", None)], SOURCED)
     planned = Counter()
     for row in plan_mix(documents, WEIGHTS, 1.5).collect():
@@ -68,6 +75,7 @@ def test_the_mix_holds_whole_rows_as_often_as_planned(spark):
     mixed = mix_documents(documents, WEIGHTS, 1.5)
     assert mixed.columns == documents.columns
     assert rows_of(mixed, "doc_id", "source") == planned
+    assert len(SHUFFLE_OF_WHOLE_ROWS.findall(plan_of(mixed))) == 1
 
 
 def test_an_empty_table_gives_an_empty_mix(spark):
