@@ -40,6 +40,13 @@ def portions(texts: pa.Array, size: int) -> Iterator[pa.Array]:
     return (texts[first:end] for first, end in pairwise([*cuts, len(texts)]))
 
 
+def large_portions(texts: pa.Array, size: int) -> Iterator[pa.Array]:
+    """:func:`portions`, after each of which Arrow hands back its spare memory, so that NumPy's does not add to it."""
+    for portion in portions(texts, size):
+        yield portion
+        pa.default_memory_pool().release_unused()
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str, rows: int) -> Iterator[pa.RecordBatch]:
     """Recut batches that are sorted by ``key`` into batches of about ``rows`` rows that never part a key."""
     pending: list[pa.RecordBatch] = []

@@ -21,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import GOLDEN, each_text, offsets_of, portions, ranges, run_starts, struct_of
+from tallyhouse.llm.arrays import GOLDEN, each_text, large_portions, offsets_of, ranges, run_starts, struct_of
 from tallyhouse.llm.corpus import stored
 
 _END = b"\n"
@@ -43,7 +43,7 @@ _GRAMS_PER_STEP = 2048
 
 # These only keep the working arrays small.
 _TEXTS_IN_STEP = 32
-_PORTION_BYTES = 6 << 20
+_PORTION_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -116,7 +116,7 @@ class ContextMixingModel:
 
         @F.arrow_udf("bits double, bytes long")
         def code_lengths(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([self._measure(portion) for portion in portions(texts, _PORTION_BYTES)])
+            return pa.concat_arrays([self._measure(portion) for portion in large_portions(texts, _PORTION_BYTES)])
 
         return code_lengths(text)
 
@@ -192,7 +192,7 @@ def train_context_mixing(
 def _count_grams(training: DataFrame, length: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for texts in portions(batch["text"], _PORTION_BYTES):
+            for texts in large_portions(batch["text"], _PORTION_BYTES):
                 grams, _ = _grams(texts, length)
                 counts = np.bincount(grams.indices.to_numpy())
                 yield pa.record_batch({"gram": grams.dictionary.view(pa.int64()), "count": counts})

@@ -15,7 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import lists_of, portions, struct_of
+from tallyhouse.llm.arrays import large_portions, lists_of, struct_of
 from tallyhouse.llm.corpus import stored
 from tallyhouse.operators.skew import lookup
 
@@ -73,7 +73,7 @@ class UnigramModel:
 
         @F.arrow_udf("words long, known long, log_counts double, rest array<string>")
         def frequent_words(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([look_up(portion) for portion in portions(texts, _PORTION_BYTES // 2)])
+            return pa.concat_arrays([look_up(portion) for portion in large_portions(texts, _PORTION_BYTES // 2)])
 
         return frequent_words(text)
 
@@ -83,7 +83,7 @@ def train_unigram_model(training: DataFrame) -> UnigramModel:
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for texts in portions(batch["text"], _PORTION_BYTES):
+            for texts in large_portions(batch["text"], _PORTION_BYTES):
                 yield pa.record_batch(_words(texts)[0].value_counts().flatten(), ["word", "count"])
 
     counted = training.select("text").mapInArrow(count_words, "word string, count long")
