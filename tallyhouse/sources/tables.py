@@ -21,8 +21,8 @@ from tallyhouse.operators.conform import conform
 from tallyhouse.operators.ordering import number_by_rank
 from tallyhouse.operators.skew import fits_broadcast
 from tallyhouse.sources import folders
-from tallyhouse.sources.literals import empty_frame
-from tallyhouse.sources.schemas import LONG, TEXT
+from tallyhouse.sources.literals import empty_frame, literal_frame
+from tallyhouse.sources.schemas import LONG, ROW_ID, TEXT, schema_of
 
 _TABLE = "table"
 
@@ -184,7 +184,7 @@ class RunHistory(SortedIntoParts):
         """
         numbering = self._numbering()
         last_id = numbering.get("last_id", 0)
-        numbered, count = number_by_rank(rows.drop("id"), "id", F.lit(0) if rank is None else rank, last_id)
+        numbered, count = self._numbered(rows.drop("id"), F.lit(0) if rank is None else rank, last_id)
         if count:
             self._note(numbering | {"last_id": last_id + count})
         return self._overwrite(self._run_location(run_id), numbered.withColumn("audit_run_id", F.lit(run_id)))
@@ -209,6 +209,9 @@ class RunHistory(SortedIntoParts):
         folder = folders.absolute(self.spark, self.location).replace("`", "``")
         return f"(select {', '.join(self.schema.names)} from parquet.`{folder}`)"
 
+    def _numbered(self, rows: DataFrame, rank: Column, after: int) -> tuple[DataFrame, int]:
+        return number_by_rank(rows, "id", rank, after)
+
     def _run_location(self, run_id: str) -> str:
         legible = re.sub(self._UNSAFE_IN_NAMES, "", run_id)[: self._LEGIBLE_LENGTH]
         digest = hashlib.sha256(run_id.encode()).hexdigest()[: self._DIGEST_LENGTH]
@@ -222,7 +225,7 @@ class RunHistory(SortedIntoParts):
 
 
 class SummaryHistory(RunHistory):
-    """A run history with a few rows per run. Imported runs share one subfolder in place of thousands of tiny ones."""
+    """A history with one row per run and table. Imported runs share a subfolder in place of thousands of tiny ones."""
 
     _IMPORTED = "imported"
 
@@ -251,6 +254,11 @@ class SummaryHistory(RunHistory):
             if super().has_run(run_id):
                 self._write_empty(self._run_location(run_id))
 
+    def _numbered(self, rows: DataFrame, rank: Column, after: int) -> tuple[DataFrame, int]:
+        ranked = sorted(rows.select(rank, "*").collect(), key=lambda row: row[0])
+        numbered = [(number, *row[1:]) for number, row in enumerate(ranked, after + 1)]
+        return literal_frame(self.spark, numbered, schema_of(ROW_ID, rows.schema)).coalesce(1), len(numbered)
+
     def _imported(self) -> DataFrame:
         return self._scan(self._location_of(self._IMPORTED), self.schema)
 
