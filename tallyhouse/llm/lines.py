@@ -26,7 +26,8 @@ def duplicate_lines(documents: DataFrame, min_chars: int = 1) -> DataFrame:
     Returns the document's key ``doc``, ``line_no`` (from 0) and the ``distance`` to that earlier line, 0 if
     there is an equal one. Equal lines are recognised by a 128-bit digest. See :func:`drop_duplicate_lines`.
     """
-    lines = documents.select(document_key(), F.posexplode(_lines("text")).alias("line_no", "line"))
+    texts = documents.select(document_key(), "text")
+    lines = texts.select("doc", F.posexplode(_lines("text")).alias("line_no", "line"))
     eligible = lines.where(F.col("line").rlike(WORD) & (F.length("line") >= min_chars))
     filed = stored(
         eligible.select(
@@ -40,7 +41,7 @@ def duplicate_lines(documents: DataFrame, min_chars: int = 1) -> DataFrame:
     )
     repeated = distinct.where("n > 1").select("digest", F.col("place").alias("earliest"))
     copies = lookup(filed.drop("keys"), repeated, "digest", "inner", ["place"]).where("place != earliest")
-    near = _near_copies(_suspects(documents, distinct))
+    near = _near_copies(_suspects(texts, distinct))
     return copies.select("place.*", F.lit(0).alias("distance")).unionByName(near.select("place.*", "distance"))
 
 
@@ -84,13 +85,13 @@ def _rewritten(documents: DataFrame, min_chars: int) -> DataFrame:
     return split.withColumn("text", F.when(F.isnull("removed"), F.col("row.text")).otherwise(remaining[0]))
 
 
-def _suspects(documents: DataFrame, distinct: DataFrame) -> DataFrame:
+def _suspects(texts: DataFrame, distinct: DataFrame) -> DataFrame:
     """The ``place`` and ``line`` of those that equal another line outside one of their ``halves``."""
     halves = distinct.select("place", F.posexplode("keys").alias("half", "key"))
     wanted = _shared(halves).groupBy("place").agg(F.collect_list("half").alias("halves"))
     by_document = stored(wanted.groupBy("place.doc").agg(F.collect_list(F.struct("place", "halves")).alias("wanted")))
-    texts = possible_matches(documents.select(document_key(), "text"), by_document, "doc").join(by_document, "doc")
-    found = texts.select(_lines("text").alias("lines"), "wanted").select("lines", F.inline("wanted"))
+    holders = possible_matches(texts, by_document, "doc").join(by_document, "doc")
+    found = holders.select(_lines("text").alias("lines"), "wanted").select("lines", F.inline("wanted"))
     return stored(found.select("place", "halves", F.get("lines", F.col("place.line_no")).alias("line")).distinct())
 
 
@@ -101,15 +102,26 @@ def _near_copies(suspects: DataFrame) -> DataFrame:
     # The cube root balances hashing a half once per part against hashing a part once per character.
     width = F.col("stretch.width")
     parts = _split(halves, F.least(width, F.greatest(F.lit(_LEAST_PARTS_PER_HALF), F.ceil(2 * F.cbrt(width)))))
-    variants = stored(_split(_shared(stored(parts)), width).select("place", "key"))
+    variants = stored(_split(_shared(stored(parts)), width).select("place", "key", "stretch.start"))
 
     earliest = variants.groupBy("key").agg(F.min("place").alias("earliest"), F.count("*").alias("n")).where("n > 1")
     met = lookup(variants, earliest, "key", "inner", ["place"]).where("place != earliest")
-    pairs = stored(met.select("place", "earliest").distinct())
+    pairs = stored(met.groupBy("place", "earliest").agg(F.min("start").alias("start")))
     texts = suspects.select("place", "line")
     compared = lookup(pairs, texts.toDF("earliest", "original"), "earliest", "inner", ["place"]).join(texts, "place")
-    verified = compared.select("place", F.levenshtein("line", "original", MAX_EDITS).alias("distance"))
-    return verified.groupBy("place").agg(F.max("distance").alias("distance")).where("distance >= 0")
+    verified = compared.select("place", _distance_around("line", "original", F.col("start")).alias("distance"))
+    return verified.where(F.col("distance") <= MAX_EDITS).distinct()
+
+
+def _distance_around(first: str, second: str, start: Column) -> Column:
+    """The edit distance of two lines that are equal before ``start`` and behind the character there, else null.
+
+    Spark's own function takes quadratic time even with a threshold, so it is given only what differs.
+    """
+    tail = F.greatest(F.length(first), F.length(second)) - start - 1
+    ends_agree = (F.left(first, start) == F.left(second, start)) & (F.right(first, tail) == F.right(second, tail))
+    middles = (F.substring(line, start + 1, F.length(line) - start - tail) for line in (first, second))
+    return F.when(ends_agree, F.levenshtein(*middles))
 
 
 def _shared(rows: DataFrame) -> DataFrame:
@@ -128,7 +140,7 @@ def _split(stretches: DataFrame, parts: Column) -> DataFrame:
 
 def _halves(line: Column) -> list[Column]:
     """Both halves of a line as it is, and as a line of one character more from which that character is missing."""
-    wholes = (_stretch(F.xxhash64(width), width, line) for width in (F.length(line), F.length(line) + 1))
+    wholes = (_stretch(F.xxhash64(width), F.lit(0), width, line) for width in (F.length(line), F.length(line) + 1))
     return [_narrow(whole, F.lit(half).cast("long"), F.lit(2)) for whole in wholes for half in (0, 1)]
 
 
@@ -138,12 +150,12 @@ def _narrow(stretch: Column, part: Column, parts: Column) -> Column:
     own_end = end - stretch.width + F.length(stretch.text)
     before, after = F.substring(stretch.text, 1, start), F.substring(stretch.text, own_end + 1, stretch.width)
     key = F.xxhash64(stretch.key, start, before, after)
-    return _stretch(key, end - start, F.substring(stretch.text, start + 1, own_end - start))
+    return _stretch(key, stretch.start + start, end - start, F.substring(stretch.text, start + 1, own_end - start))
 
 
-def _stretch(key: Column, width: Column, text: Column) -> Column:
-    """A stretch of a line: the hash of all outside it, its width, and its text, which may be a character short."""
-    return F.struct(key.alias("key"), width.alias("width"), text.alias("text"))
+def _stretch(key: Column, start: Column, width: Column, text: Column) -> Column:
+    """A stretch of a line: the hash of all outside it, its extent, and its text, which may be a character short."""
+    return F.struct(key.alias("key"), start.alias("start"), width.alias("width"), text.alias("text"))
 
 
 def _lines(text: str) -> Column:

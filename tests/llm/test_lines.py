@@ -67,5 +67,12 @@ def test_filtering_drops_only_emptied_documents(spark):
     assert_rows(kept, [rows[0], (2, "\nran off"), (2, "\nran off"), (4, None), (5, " ")], "doc_id", "text")
 
 
+def test_very_long_lines_and_very_many_lines(spark):
+    line = prose("one line", 100_000, "fr")
+    rows = [(1, line), (2, f"{line[:-9]}X{line[-8:]}"), (3, "again\n" * 100_000)]
+    counts = drop_duplicate_lines(documents_of(spark, rows)).drop("text")
+    assert_rows(counts, [(1, 1, 0, 0), (2, 1, 1, 1), (3, 100_001, 99_999, 0)])
+
+
 def test_an_empty_table_has_no_lines(spark):
     assert drop_duplicate_lines(documents_of(spark, [])).isEmpty()
