@@ -2,6 +2,7 @@
 
 A word's script rules out the languages that are not written in it. The others score the word by its hashed
 letter n-grams. Viterbi's algorithm then finds the best labelling of all words, given a penalty for each switch.
+One more label, ``und``, takes the stretches that are like none of the learned languages.
 """
 
 import sys
@@ -58,6 +59,10 @@ _SMOOTHING = 0.02
 # No single word speaks against a candidate by more than this, in nats, however long it is.
 _MOST_EVIDENCE = 8.0
 
+# A word speaks for ``und`` if it fits its nearest language worse than that language's own words do, by more than
+# this many nats per letter.
+_FOREIGN_MARGIN = 3.0
+
 # Texts are labelled together until their bytes times the languages reach this.
 _PORTION_CELLS = 1 << 24
 _SCAN_BYTES = 1 << 17
@@ -73,13 +78,15 @@ class LanguageModel:
     alphabet: Broadcast
     weights: Broadcast
     candidates: np.ndarray
+    typical_scores: np.ndarray
 
     def identify(self, text: Column | str, switch_penalty: float = 16.0) -> Column:
         """A struct of the text's main ``lang``, a ``score`` from 0 to 1, and its ``spans``.
 
         The main language is the one with the most letters, the first by name in a tie. The score is its share
-        of all letters times its probability on those words; letters of a script that no language is written
-        in do not count for it. A span has a ``start`` and an ``end`` in code points, and a ``lang``.
+        of all letters times its probability on those words. A span has a ``start`` and an ``end`` in code points,
+        and a ``lang``, which is ``und`` for gibberish and for scripts and languages unlike the learned ones. A text
+        with only such spans gets the nearest language and score 0.
 
         A text that is null or has no letter is ``und`` with score 0 and no spans; so is every text if the
         model learned no language. ``switch_penalty`` is in nats.
@@ -87,7 +94,7 @@ class LanguageModel:
 
         @F.arrow_udf(_VERDICT)
         def verdicts(texts: pa.Array) -> pa.Array:
-            size = _PORTION_CELLS // len(self.languages)
+            size = _PORTION_CELLS // (len(self.languages) + 1)
             return pa.concat_arrays([self._label(portion, switch_penalty) for portion in portions(texts, size)])
 
         if not self.languages:
@@ -96,20 +103,22 @@ class LanguageModel:
 
     def _label(self, texts: pa.Array, switch_penalty: float) -> pa.StructArray:
         scans = [self._score_words(part) for part in portions(texts, _SCAN_BYTES)]
-        counts, starts, lengths, known, scores = (np.concatenate(each, axis=-1) for each in zip(*scans))
+        counts, starts, lengths, scores = (np.concatenate(each, axis=-1) for each in zip(*scans))
         labels = best_labels(scores, counts, switch_penalty)
 
         owner = np.repeat(np.arange(len(texts), dtype=np.int32), counts)
         first = np.flatnonzero(run_starts(owner, labels))
         last = np.append(first, len(labels))[1:] - 1
         span_text, span_label = owner[first], labels[first]
-        letters = np.zeros((len(texts), len(self.languages)))
-        np.add.at(letters, (span_text, span_label), np.add.reduceat(lengths * known, first))
-        main = letters.argmax(axis=1)
+        span_scores = np.add.reduceat(np.maximum(scores[:-1], -_MOST_EVIDENCE), first, axis=1).T
+        letters, likeness, evidence = np.zeros((3, len(texts), len(self.languages)))
+        is_known = span_label < len(self.languages)
+        np.add.at(letters, (span_text[is_known], span_label[is_known]), np.add.reduceat(lengths, first)[is_known])
+        np.add.at(likeness, span_text, span_scores)
+        main = np.where(letters.any(axis=1), letters.argmax(axis=1), likeness.argmax(axis=1))
 
         is_main = span_label == main[span_text]
-        evidence = np.zeros_like(letters)
-        np.add.at(evidence, span_text[is_main], np.add.reduceat(scores, first, axis=1).T[is_main])
+        np.add.at(evidence, span_text[is_main], span_scores[is_main])
         odds = np.exp(evidence - evidence.max(axis=1, keepdims=True))
         share = letters.max(axis=1) / np.maximum(np.bincount(owner, lengths, len(texts)), 1)
 
@@ -122,14 +131,17 @@ class LanguageModel:
         )
 
     def _score_words(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
+        """The words per text, their starts and lengths, and their scores: a row per language, then one for ``und``."""
         words = _Words(texts, *self.alphabet.value)
         by_letter = sum(self.weights.value.take(buckets, axis=0) for buckets in words.gram_buckets())
         scores = np.ascontiguousarray(np.add.reduceat(by_letter, words.first_symbols).T)
-        known = self.candidates.any(axis=0)[words.scripts]
-        allowed = self.candidates.take(words.scripts, axis=1) | ~known
-        scores -= np.where(allowed, scores, -np.inf).max(axis=0)
-        scores = np.where(allowed, np.maximum(scores, -_MOST_EVIDENCE) * known, -np.inf)
-        return words.counts, words.starts, words.lengths, known, scores
+        allowed = self.candidates.take(words.scripts, axis=1)
+        nearest = np.where(allowed, scores, -np.inf).argmax(axis=0, keepdims=True)
+        foreign = (self.typical_scores[nearest] - _FOREIGN_MARGIN) * (words.lengths + 1)
+        scores = np.vstack([scores, foreign], dtype=np.float32) - np.take_along_axis(scores, nearest, axis=0)
+        scores.clip(-_MOST_EVIDENCE, _MOST_EVIDENCE, out=scores)
+        scores[:-1][~allowed] = -np.inf
+        return words.counts, words.starts, words.lengths, scores
 
 
 def train_language_model(labelled: DataFrame, documents_per_language: int = 5000) -> LanguageModel:
@@ -171,7 +183,8 @@ def train_language_model(labelled: DataFrame, documents_per_language: int = 5000
     background = grams.sum(axis=0) / max(len(grams), 1) + 1 / _BUCKETS
     weights = np.ascontiguousarray(np.log(grams + _SMOOTHING * background).T / _LONGEST_GRAM)
     languages = tuple(name for (name, _), has_words in zip(sizes, learned) if has_words)
-    return LanguageModel(languages, alphabet, spark.sparkContext.broadcast(weights), scripts >= _LEAST_SCRIPT_SHARE)
+    candidates, typical_scores = scripts >= _LEAST_SCRIPT_SHARE, _LONGEST_GRAM * (grams * weights.T).sum(axis=1)
+    return LanguageModel(languages, alphabet, spark.sparkContext.broadcast(weights), candidates, typical_scores)
 
 
 def keep_identified(documents: DataFrame, model: LanguageModel, least_score: float = 0.65) -> DataFrame:

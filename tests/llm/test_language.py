@@ -12,6 +12,9 @@ from tests.support import assert_rows
 
 LABELLED = "doc_id long, text string, lang string"
 
+# Made up for the tests: Latin letters that spell no language.
+GIBBERISH = " ".join(["xkqzj vvbkm qwpzk zzxcv kjpgf"] * 6)
+
 
 @pytest.fixture(scope="module")
 def model(spark):
@@ -45,9 +48,24 @@ def test_texts_without_letters_or_in_an_unknown_script(spark, model):
     *letterless, unknown = verdicts(spark, model, [None, "", " 12 ?! ", "́😀", "漢字 かな"])
     assert [tuple(each) for each in letterless] == [("und", 0.0, [])] * 4
     assert unknown.lang in model.languages and unknown.score == 0
+    assert [tuple(span) for span in unknown.spans] == [(0, 5, "und")]
     assert model.languages == ("en", "fr", "ru")
 
 
+def test_text_unlike_any_language_counts_for_none(spark, model):
+    parts = [prose(96, 40), GIBBERISH, prose(97, 40)]
+    latin, cyrillic, inside = verdicts(spark, model, [GIBBERISH, "щжфц юэъщх фщжюц " * 9, text := " ".join(parts)])
+    assert latin.lang in ("en", "fr") and cyrillic.lang == "ru" and latin.score == cyrillic.score == 0
+    assert [(text[start:end], lang) for start, end, lang in inside.spans] == list(zip(parts, ["en", "und", "en"]))
+    letters = [len(part.replace(" ", "")) for part in parts]
+    assert inside.lang == "en" and inside.score == pytest.approx(1 - letters[1] / sum(letters))
+
+
+def test_filtering_drops_gibberish_but_not_a_text_with_one_strange_word(spark, model):
+    documents = documents_of(spark, [(1, GIBBERISH), (2, f"{prose(98, 5)} xkqzjv {prose(99, 5)}")])
+    assert_rows(keep_identified(documents, model, least_score=0.99), [(2,)], "doc_id")
+
+
 def test_filtering_keeps_whole_rows(spark, model):
     documents = documents_of(spark, [row for row in ODD_ROWS if row[0] not in (904, 905)])
     kept = keep_identified(documents, model)
