@@ -18,8 +18,8 @@ from tallyhouse.llm.simhash import drop_near_duplicates
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are two thirds or more in one of the languages that their ``lang`` labels teach.
 
-    Null texts and texts without letters go. A document without a label is judged like any other, and if no
-    document has one, none can be identified.
+    Null texts, texts without letters and texts unlike all of these languages go. A document without a label is
+    judged like any other, and if no document has one, none can be identified.
     """
     return keep_identified(docs, train_language_model(docs))
 
