@@ -10,7 +10,7 @@ from itertools import islice
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.skew import find_hot_keys, fits_broadcast, lookup, salted_join, with_true_size
+from tallyhouse.operators.skew import find_hot_keys, lookup, salted_join, with_true_size
 from tallyhouse.sources.folders import materialize
 
 _STEPS_BETWEEN_CHECKS = 6
@@ -72,12 +72,11 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.008)
 
     # A weightless loop hands each node its own state, so that a step is one join and one aggregation.
     routes = edges.unionByName(nodes.selectExpr("a", "a as b", "0 as weight"))
-    hubs = None if fits_broadcast(nodes) else find_hot_keys(routes, ["a"])
+    hubs = find_hot_keys(routes, ["a"])
 
     def along_routes(state: DataFrame) -> DataFrame:
-        if hubs is None:
-            return routes.join(F.broadcast(state), "a")
-        return salted_join(routes, state, ["a"], "inner", hubs, ["b"])
+        # The hint rules out a broadcast, which would take every node through the driver at every step.
+        return salted_join(routes, state.hint("merge"), ["a"], "inner", hubs, ["b"])
 
     floor = (1 - damping) / node_count
     guess = floor + F.col("strength") * (damping / total_strength)

@@ -52,6 +52,13 @@ def test_components_follow_long_chains_stars_and_cycles(spark):
     assert sorted(map(sorted, members.values())) == [list(range(151)), list(range(1000, 1100)), [2000, 2001, 2002]]
 
 
+def test_page_rank_takes_no_ranks_through_the_driver(spark, written_plans):
+    ranks = page_rank(literal_frame(spark, [(1, 2, 3), (3, 4, 3)], "a long, b long, weight long"))
+    assert_rows(ranks, [(node, 1, 3, 0.25) for node in range(1, 5)])
+    assert any("Join" in plan for plan in written_plans)
+    assert not any("Broadcast" in plan for plan in written_plans)
+
+
 def test_page_rank_is_within_tolerance_on_graphs_that_converge_slowly(spark):
     star = [(0, n, 2) for n in range(1, 200)]
     chain = [(n, n + 1, n % 7 + 1) for n in range(300, 340)]
