@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import mapped_integer
 from tallyhouse.operators.frequent import frequent_values
-from tallyhouse.session import shuffle_partitions
+from tallyhouse.session import shuffle_partitions, tasks_for
 from tallyhouse.sources.folders import materialize
 
 # A key is hot if it fills a quarter of an average shuffle partition. It is cut into pieces of a
@@ -29,6 +29,10 @@ _BYTES_WORTH_A_TASK = 400 << 10
 # Where a key has many rows on both sides of a join, one piece of work pairs about this many of each.
 _BLOCK_ROWS = 128
 
+# One task hashes at most this much of a table, in bytes of its files or in rows. Hashing cannot spill to disk.
+_MOST_HASHED_BYTES = 6 << 20
+_MOST_HASHED_ROWS = 1 << 18
+
 HotKeys = Mapping[int, int]
 
 
@@ -101,12 +105,16 @@ def lookup(
     spread_by: Sequence[str] = ("id",),
     keys_from: DataFrame | None = None,
     hot_keys: HotKeys | None = None,
+    even_keys: bool = False,
 ) -> DataFrame:
     """``rows.join(table, on, how)`` for rows whose keys may be badly skewed.
 
     A ``table`` within the session's size limit is broadcast. Otherwise one pass over the key columns finds
     the hot keys and the join is salted. Where ``rows`` is costly to compute, ``keys_from`` names a cheaper
     frame with the same keys for that pass; where the ``hot_keys`` are known, there is none.
+
+    ``even_keys`` promises that no key holds much of ``table``. As long as a task's share of it is small, that
+    share is then hashed, and neither side is sorted.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
@@ -116,6 +124,8 @@ def lookup(
         return rows.join(table, keys, how)
     if hot_keys is None:
         hot_keys = find_hot_keys(rows if keys_from is None else keys_from, keys)
+    if even_keys and estimated_bytes(table) <= _MOST_HASHED_BYTES * shuffle_partitions(table.sparkSession):
+        table = table.hint("shuffle_hash")
     return salted_join(rows, table, keys, how, hot_keys, spread_by)
 
 
@@ -147,7 +157,7 @@ def lookup_all(
     """
     crowded = {} if fits_broadcast(table) else find_hot_keys(table, [on])
     if not crowded:
-        return lookup(rows, table, on, spread_by=spread_by, hot_keys=hot_keys)
+        return lookup(rows, table, on, spread_by=spread_by, hot_keys=hot_keys, even_keys=True)
     pieces = mapped_integer(F.xxhash64(on), crowded, default=1)
     parted = table.withColumn("_part", F.pmod(F.xxhash64(*table.columns), pieces))
     # All hot keys together have at most a fixed number of parts per shuffle partition.
@@ -156,6 +166,17 @@ def lookup_all(
     return lookup(visits, parted, [on, "_part"], spread_by=spread_by).drop("_part")
 
 
+def join_unsorted(rows: DataFrame, table: DataFrame, on: str, table_rows: int) -> DataFrame:
+    """An inner join of two large frames without hot keys, in so many tasks that each can hash its part of ``table``.
+
+    ``table_rows`` is an upper bound of the size of ``table``.
+    """
+    if fits_broadcast(rows) or fits_broadcast(table):
+        return rows.join(table, on)
+    tasks = tasks_for(rows.sparkSession, table_rows, _MOST_HASHED_ROWS)
+    return rows.repartition(tasks, on).join(table.repartition(tasks, on).hint("shuffle_hash"), on)
+
+
 def join_in_blocks(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
     """An inner join that shares out its work by the pairs it makes, however few rows make them.
 

@@ -39,7 +39,8 @@ def trace_corrections(warehouse: Warehouse, corrected: DataFrame, run_id: str) -
     records = rows.select("record").distinct()
     findings = warehouse.findings.read_run(run_id).where("field_name = 'unit_price'")
     reported = findings.groupBy(match_key("record_id").alias("record"), "cleaned_value").count()
-    sales = lookup(warehouse.finance_mart.read().select("*", record), records, "record", "left_semi", ["sale_key"])
+    mart = warehouse.finance_mart.read().select("*", record)
+    sales = lookup(mart, records, "record", "left_semi", ["sale_key"], even_keys=True)
     published = sales.groupBy("record").agg(F.count("*").alias("rows"), money_total("amount").alias("amount"))
     traced = lookup(lookup(rows, reported, ["record", "cleaned_value"]), published, "record", keys_from=rows)
     return traced.select(

@@ -1,5 +1,6 @@
 """A session set up for this library, and a way to submit independent Spark jobs together."""
 
+import math
 import re
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -50,6 +51,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(_SHUFFLE_PARTITIONS))
 
 
+def tasks_for(spark: SparkSession, rows: int, most_rows: int) -> int:
+    """Enough tasks for each to get at most ``most_rows`` of ``rows``, and as many for every core."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores * max(1, math.ceil(rows / (most_rows * cores)))
+
+
 def for_each(spark: SparkSession, items: Iterable[Item], action: Callable[[Item], Result]) -> list[Result]:
     """Call ``action`` on a handful of items at once, so that small tables load in the shadow of a large one.
 
