@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import mapped_integer, total
 from tallyhouse.operators.skew import with_true_size
+from tallyhouse.session import tasks_for
 from tallyhouse.sources.folders import materialize
 from tallyhouse.sources.literals import literal_frame
 
@@ -27,6 +28,10 @@ _OFFSET = "_offset"
 _ID_BITS_PER_SLICE = 14
 MOST_SLICE_ROWS = 1 << 18
 
+# A task that numbers a stretch of whole slices sorts between about this few and this many rows.
+LEAST_STRETCH_ROWS = 1 << 14
+_MOST_STRETCH_ROWS = 1 << 20
+
 # Up to this many slice sizes, 16 bytes each, are added up in place and broadcast.
 MOST_BROADCAST_SLICES = 100_000
 
@@ -166,7 +171,7 @@ def surrogate_keys(rows: DataFrame, name: str, order_by: Sequence[str] = ("id",)
 
     A first pass reads only the IDs, so rows that are costly to compute should be stored beforehand.
     """
-    id_range = F.shiftright(order_by[0], _ID_BITS_PER_SLICE).cast("long").alias(_ID_RANGE)
+    id_range = _id_range(order_by[0])
     sizes = with_true_size(rows.groupBy(id_range).agg(F.count("*").alias("size")))
     # An ordered take would bring this many sizes from every partition; a plain one stops when it has enough.
     known = sizes.take(MOST_BROADCAST_SLICES + 1)
@@ -184,6 +189,31 @@ def surrogate_keys(rows: DataFrame, name: str, order_by: Sequence[str] = ("id",)
     return numbered.select((F.col(_OFFSET) + F.col(_POSITION) + after).alias(name), *rows.columns)
 
 
+def keys_from_counts(rows: DataFrame, name: str, order_by: Sequence[str], counts: DataFrame) -> DataFrame:
+    """:func:`surrogate_keys` for rows that are costly to compute but cheap to count: they are computed only once.
+
+    ``counts`` has the leading ID and a ``size``; the sizes of an ID add up to exactly its number of ``rows``.
+    Each task sorts a stretch of neighbouring slices and counts on from the total of the stretches before it.
+    """
+    id_range = _id_range(order_by[0])
+    sizes = counts.groupBy(id_range).agg(F.sum("size").alias("size")).take(MOST_BROADCAST_SLICES + 1)
+    if len(sizes) > MOST_BROADCAST_SLICES or any(row.size > MOST_SLICE_ROWS for row in sizes):
+        return surrogate_keys(materialize(rows), name, order_by)
+
+    all_rows = sum(row.size for row in sizes)
+    stretch_rows = max(LEAST_STRETCH_ROWS, all_rows // tasks_for(rows.sparkSession, all_rows, _MOST_STRETCH_ROWS) + 1)
+    starts: dict[int, int] = {}
+    offsets = [(number, starts.setdefault(before // stretch_rows, before)) for number, before in _totals_before(sizes)]
+    placed = _with_offsets(rows.select("*", id_range), _ID_RANGE, offsets).select(*rows.columns, _OFFSET)
+    dealt = placed.repartitionById(max(starts, default=0) + 1, F.expr(f"int({_OFFSET} div {stretch_rows})"))
+    in_task = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
+    return dealt.sortWithinPartitions(*order_by).select((F.col(_OFFSET) + in_task + 1).alias(name), *rows.columns)
+
+
+def _id_range(row_id: str) -> Column:
+    return F.shiftright(row_id, _ID_BITS_PER_SLICE).cast("long").alias(_ID_RANGE)
+
+
 def _slice_in_order(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
     """Sort the rows into one slice per shuffle partition.
 

@@ -1,6 +1,7 @@
 """The sales star schema, built from the cleansed tables."""
 
-from functools import cache
+from functools import cache, partial
+from operator import call
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,9 +10,16 @@ from tallyhouse.functions.dates import read_date
 from tallyhouse.functions.numbers import AMOUNT
 from tallyhouse.functions.text import match_key
 from tallyhouse.operators.conform import conform
-from tallyhouse.operators.ordering import first_after, last_before, surrogate_keys, total_before, with_running
+from tallyhouse.operators.ordering import (
+    first_after,
+    keys_from_counts,
+    last_before,
+    surrogate_keys,
+    total_before,
+    with_running,
+)
 from tallyhouse.operators.rows import newest_per_key, union_all
-from tallyhouse.operators.skew import lookup, lookup_each, spread_out
+from tallyhouse.operators.skew import fits_broadcast, lookup, lookup_each, repeated_keys, spread_out
 from tallyhouse.retail import CUSTOMERS, PRODUCTS
 from tallyhouse.session import for_each
 from tallyhouse.sources.extracts import Extract
@@ -74,12 +82,31 @@ def sourced_facts(ods_transactions: DataFrame, dim_customer: DataFrame, dim_prod
 
 
 def sales_facts(ods_transactions: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
-    """The sales facts, keyed 1 to N by transaction row, customer key and product key.
+    """The sales facts, keyed 1 to N by transaction row, customer key and product key."""
+    return conform(keyed_facts(ods_transactions, dim_customer, dim_product), FACT_SALES)
 
-    They are stored before they are numbered, so that the transactions are read and joined only once.
+
+def keyed_facts(ods_transactions: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """The :func:`sourced_facts`, led by their ``sale_key``. The transactions are joined to the dimensions only once.
+
+    The master IDs that repeat are enough to tell how many facts a transaction makes, so the facts are numbered
+    as they leave the joins. Only if those IDs are too many to broadcast are the facts stored and then counted.
     """
-    facts = materialize(sourced_facts(spread_out(ods_transactions), dim_customer, dim_product))
-    return conform(surrogate_keys(facts, "sale_key", FACT_IDENTITY), FACT_SALES)
+    dimensions = {"customer": dim_customer, "product": dim_product}
+
+    def repeated_ids(role: str) -> DataFrame:
+        return repeated_keys(dimensions[role], match_key(f"{role}_id").alias(role), f"{role}_rows")
+
+    steps = [partial(sourced_facts, spread_out(ods_transactions), dim_customer, dim_product)]
+    steps += [partial(repeated_ids, role) for role in dimensions]
+    facts, *repeats = for_each(ods_transactions.sparkSession, steps, call)
+    if not all(map(fits_broadcast, repeats)):
+        return surrogate_keys(materialize(facts), "sale_key", FACT_IDENTITY)
+    sales = ods_transactions.select("id", *(match_key(f"{role}_id").alias(role) for role in dimensions))
+    for role, repeated in zip(dimensions, repeats):
+        sales = sales.join(F.broadcast(repeated), role, "left")
+    counts = sales.selectExpr("id", "coalesce(customer_rows, 1) * coalesce(product_rows, 1) as size")
+    return keys_from_counts(facts, "sale_key", FACT_IDENTITY, counts)
 
 
 def deduplicated_facts(transactions: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:

@@ -152,6 +152,34 @@ def test_the_facts_take_one_search_for_hot_keys_and_one_pass_with_joins(spark, w
     assert sum("Range (0, 1000" in plan for plan in [*written_plans, *map(plan_of, [*probed, facts])]) == 2
 
 
+@pytest.mark.parametrize(("most_slice_rows", "is_stored"), [(ordering.MOST_SLICE_ROWS, False), (5, True)])
+def test_facts_are_stored_for_numbering_only_if_a_slice_is_crowded(
+    spark, written_plans, monkeypatch, most_slice_rows, is_stored
+):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "3m")
+    monkeypatch.setattr(ordering, "MOST_SLICE_ROWS", most_slice_rows)
+    sales = spark.range(30_000).selectExpr(
+        *("(id - 99) * 300 as id", "string(id) as transaction_id"),
+        *("concat('C', id % 5) as customer_id", "concat('P', id % 3) as product_id"),
+        *("1 quantity", "1.00 unit_price", "'' transaction_date"),
+    )
+    masters = {"customer": ["C1", "c1", "C2", "C1", None, None], "product": ["P0", "P1", "p0"]}
+    dimensions = [
+        literal_frame(spark, list(enumerate(ids, 1)), f"{role}_key long, {role}_id string")
+        for role, ids in masters.items()
+    ]
+    facts = sales_facts(sales, *dimensions)
+    matches = (
+        (str(n), customer, product)
+        for n in range(30_000)
+        for customer in {1: [1, 2, 4], 2: [3]}.get(n % 5, [None])
+        for product in {0: [1, 3], 1: [2]}.get(n % 3, [None])
+    )
+    expected = [(key, *match) for key, match in enumerate(matches, 1)]
+    assert_rows(facts, expected, "sale_key", "transaction_id", "customer_key", "product_key")
+    assert any("amount" in plan for plan in written_plans) == is_stored
+
+
 def test_a_join_in_blocks_equals_a_plain_one_and_shares_out_its_pairs(spark):
     left = spark.range(1600).selectExpr("case when id < 1500 then 0 when id < 1590 then id end as key", "id as a")
     right = spark.range(800, 1600).selectExpr("case when id < 1500 then 0 when id < 1580 then id end as key", "id as b")
