@@ -19,7 +19,7 @@ from tallyhouse.operators.rows import differ, union_all
 from tallyhouse.operators.staging import stage
 from tallyhouse.plans.control_log import COMPLETED
 from tallyhouse.plans.load import ODS_TO_DWH, Load
-from tallyhouse.plans.star import FACT_IDENTITY, sourced_facts
+from tallyhouse.plans.star import FACT_IDENTITY, keyed_facts, sourced_facts
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.retail import CUSTOMERS, PRODUCTS, TRANSACTIONS
 from tallyhouse.run import Run
@@ -123,10 +123,7 @@ class LastingKeys:
 
     def start_over(self, rows: DataFrame) -> int:
         """Key ``rows`` from 1, as a full load does, in place of all stored rows. Return the bytes written."""
-        self.settle()
-        keyed = surrogate_keys(conform(rows, self._values), self.key, self.identity)
-        earlier = self.table.parts_of(self.table.read()) if self.table.exists() else ()
-        return self.table.replace_parts(keyed.withColumn("last_change", F.lit(UNCHANGED)), earlier)
+        return self._replace_all(surrogate_keys(conform(rows, self._values), self.key, self.identity))
 
     def merge(self, rows: DataFrame, run: Run) -> int:
         """Make ``rows`` the current rows, and return the bytes rewritten. New rows continue the numbering."""
@@ -167,9 +164,13 @@ class LastingKeys:
     def adopt(self, rows: DataFrame) -> int:
         """Take over the keys of the star's own table, given the ``rows`` it was made from. No row is published."""
         self.start_over(rows)
-        published = self.published.read()
-        if differ(published, self.table.read().select(*published.columns)):
-            raise ValueError(f"{self.published.name} no longer matches the stored ODS; run {ODS_TO_DWH} first")
+        self._check_published()
+        return 0
+
+    def adopt_keyed(self, keyed: DataFrame) -> int:
+        """:meth:`adopt` for rows that have their keys already and lie in the order of their IDs: none is shuffled."""
+        self._replace_all(keyed, clustered=True)
+        self._check_published()
         return 0
 
     def publish(self, rows: DataFrame, run: Run) -> int:
@@ -177,6 +178,16 @@ class LastingKeys:
         self.merge(rows, run)
         return self.published.replace(self.read().where(F.col("last_change") != DELETED))
 
+    def _replace_all(self, keyed: DataFrame, clustered: bool = False) -> int:
+        self.settle()
+        earlier = self.table.parts_of(self.table.read()) if self.table.exists() else ()
+        return self.table.replace_parts(keyed.withColumn("last_change", F.lit(UNCHANGED)), earlier, clustered)
+
+    def _check_published(self) -> None:
+        published = self.published.read()
+        if differ(published, self.table.read().select(*published.columns)):
+            raise ValueError(f"{self.published.name} no longer matches the stored ODS; run {ODS_TO_DWH} first")
+
     def _unsettled(self) -> DataFrame | None:
         rows = self._pending.read()
         any_row = rows.first()
@@ -205,19 +216,28 @@ class LastingStar:
         load, latest = Load(self.warehouse, run), self.warehouse.log.latest_per_stage()
         rebuilt, adopted = latest.get(ODS_TO_DWH), latest.get(ADOPT_DWH_KEYS)
         if rebuilt and not (adopted and adopted.status == COMPLETED and adopted.id > rebuilt.id):
-            load.logged(ADOPT_DWH_KEYS, lambda: self._follow_ods(LastingKeys.adopt))
+            load.logged(ADOPT_DWH_KEYS, self._adopt_keys)
         load.stage(source)
         load.cleanse()
-        load.logged(MERGE_INTO_DWH, lambda: self._follow_ods(lambda table, rows: table.publish(rows, run)))
+        load.logged(MERGE_INTO_DWH, lambda: self._merge_ods(run))
         load.publish_marts()
 
-    def _follow_ods(self, follow: Callable[[LastingKeys, DataFrame], int]) -> int:
-        """Call ``follow`` with each table and the rows that the stored ODS gives it, and add up what it returns."""
-        ods = self.warehouse.cleansed_layer()
-        dimensions = ((self.customers, ods[CUSTOMERS]), (self.products, ods[PRODUCTS]))
-        members = sum(for_each(self.warehouse.spark, dimensions, lambda pair: follow(*pair)))
-        facts = sourced_facts(ods[TRANSACTIONS], self.customers.current(), self.products.current())
-        return members + follow(self.facts, materialize(facts))
+    def _adopt_keys(self) -> int:
+        self._follow_masters(LastingKeys.adopt)
+        return self.facts.adopt_keyed(keyed_facts(*self._fact_sources()))
+
+    def _merge_ods(self, run: Run) -> int:
+        members = self._follow_masters(lambda table, rows: table.publish(rows, run))
+        return members + self.facts.publish(materialize(sourced_facts(*self._fact_sources())), run)
+
+    def _follow_masters(self, follow: Callable[[LastingKeys, DataFrame], int]) -> int:
+        """Call ``follow`` with each dimension and the rows that the stored ODS gives it, and add up what it returns."""
+        ods = self.warehouse.ods
+        dimensions = ((self.customers, ods[CUSTOMERS].read()), (self.products, ods[PRODUCTS].read()))
+        return sum(for_each(self.warehouse.spark, dimensions, lambda pair: follow(*pair)))
+
+    def _fact_sources(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        return self.warehouse.ods[TRANSACTIONS].read(), self.customers.current(), self.products.current()
 
 
 def _is_current(last_change: str) -> Column:
@@ -231,4 +251,5 @@ def _paired(old: DataFrame, new: DataFrame, identity: Sequence[str]) -> DataFram
     """
     sides = union_all(rows.select(*identity, F.struct("*").alias(side)) for rows, side in ((old, "old"), (new, "new")))
     in_runs = sides.withColumn("_run", F.shiftright(identity[0], _ID_BITS_PER_RUN)).repartition("_run")
-    return in_runs.groupBy("_run", *identity).agg(*(F.first(side, True).alias(side) for side in ("old", "new")))
+    # The ID leads, because a sort is fastest when its first column decides the order.
+    return in_runs.groupBy(*identity, "_run").agg(*(F.first(side, True).alias(side) for side in ("old", "new")))

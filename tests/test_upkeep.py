@@ -131,3 +131,15 @@ def test_an_update_refuses_a_star_whose_keys_it_cannot_reproduce(spark, tmp_path
     with pytest.raises(ValueError, match="no longer matches the stored ODS"):
         LastingStar(house).load(extract, DEFAULT_RUN)
     assert house.fact_sales.read().count() == 5
+
+
+def test_taking_over_the_keys_of_a_full_load_writes_the_facts_once(spark, tmp_path, written_plans, monkeypatch):
+    house, extract = Warehouse(spark, str(tmp_path)), extract_of(spark, samples.WORKED)
+    Load(house, DEFAULT_RUN).cleanse(extract.staged_layer(ENTITIES))
+    Load(house, DEFAULT_RUN).build_star()
+    written_plans.clear()
+    monkeypatch.setattr(load_module, "stage", fail)
+    with pytest.raises(RuntimeError, match="made-up failure"):
+        LastingStar(house).load(extract, DEFAULT_RUN)
+    assert sum("amount" in plan for plan in written_plans) == 1
+    assert_rows(LastingStar(house).facts.read(), house.fact_sales.read().collect(), *house.fact_sales.schema.names)
