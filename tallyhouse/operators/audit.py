@@ -32,7 +32,6 @@ from tallyhouse.operators.skew import (
 from tallyhouse.run import Run
 from tallyhouse.session import for_each
 from tallyhouse.sources.folders import materialize
-from tallyhouse.sources.schemas import AUDIT
 
 Layer = Mapping[Entity, DataFrame]
 
@@ -66,10 +65,9 @@ def audit(staged: Layer, cleansed: Layer, same_load: bool = False) -> DataFrame:
     return union_all(for_each(spark, checks, findings_of))
 
 
-def stamp_findings(findings: DataFrame, run: Run) -> DataFrame:
-    """Findings as rows of the audit table, filed under ``run``."""
-    stamps = {"audit_run_id": F.lit(run.run_id), "audit_timestamp": run.timestamp}
-    return findings.withColumns(stamps | {"process_name": F.lit(AUDITED_PROCESS)}).select(*AUDIT.names)
+def finding_stamps(run: Run) -> dict[str, Column]:
+    """The columns of the audit table that all findings of ``run`` share."""
+    return {"audit_run_id": F.lit(run.run_id), "audit_timestamp": run.timestamp, "process_name": F.lit(AUDITED_PROCESS)}
 
 
 def field_findings(

@@ -154,7 +154,8 @@ def number_by_rank(rows: DataFrame, name: str, rank: Column, after: int = 0) ->
     """
     rank_and_task = F.shiftleft(F.col("_rank"), 32) + F.spark_partition_id()
     place = {_SLICE: rank_and_task, _POSITION: F.monotonically_increasing_id()}
-    placed = materialize(rows.withColumn("_rank", rank.cast("long")).sortWithinPartitions("_rank").withColumns(place))
+    ranked = rows.withColumn("_rank", rank.cast("long")).sortWithinPartitions("_rank")
+    placed = materialize(ranked.withColumns(place).drop("_rank"))
     slices = sorted(placed.groupBy(_SLICE).agg(F.count("*"), F.min(_POSITION)).collect())
     starts = list(accumulate((size for _, size, _ in slices), initial=0))
     offsets = [(number, start - first) for (number, _, first), start in zip(slices, starts)]

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.entity import Entity
-from tallyhouse.operators.audit import Layer, audit, stamp_findings
+from tallyhouse.operators.audit import Layer, audit, finding_stamps
 from tallyhouse.operators.cleansing import cleanse
 from tallyhouse.operators.rows import differ
 from tallyhouse.operators.skew import spread_out
@@ -143,7 +143,7 @@ class Load:
 
         def work() -> int:
             findings = audit(staged or house.staged_layer(), cleansed or house.cleansed_layer(), same_load)
-            return house.findings.replace_run(self.run.run_id, stamp_findings(findings, self.run), self._table_rank())
+            return house.findings.replace_run(self.run.run_id, findings, self._table_rank(), finding_stamps(self.run))
 
         return self.logged(POPULATE_DQ_AUDIT, work)
 

@@ -8,7 +8,7 @@ last good rows, and a table may be rewritten from itself. A table takes one writ
 import hashlib
 import json
 import re
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -53,15 +53,19 @@ class StoredTable:
         return self.spark.read.schema(schema).parquet(location, **options)
 
     def _overwrite(self, location: str, rows: DataFrame, **options: object) -> int:
-        """Make ``rows`` the contents of a folder that is named ``column=value``, and return their number."""
+        """Make ``rows`` the contents of a folder that is named ``column=value``, and return their number.
+
+        The number comes from the files' footers, since counting rows on their way would copy each once more.
+        """
         parent, _, subfolder = location.rpartition("/")
         column, value = subfolder.split("=", 1)
-        written = Observation()
-        counted = conform(rows, self.schema).observe(written, F.expr("count(*) as rows"))
-        _swap_in(counted.withColumn(column, F.lit(value)), parent, column, **options)
-        if not written.get["rows"]:
+        earlier_files = set(self._scan(location, self.schema).inputFiles())
+        _swap_in(conform(rows, self.schema).withColumn(column, F.lit(value)), parent, column, **options)
+        stored = self._scan(location, self.schema)
+        if earlier_files.issuperset(stored.inputFiles()):
             self._write_empty(location)
-        return written.get["rows"]
+            return 0
+        return stored.count()
 
     def _write_empty(self, location: str) -> None:
         """Store the absence of rows, which a dynamic overwrite passes over."""
@@ -177,17 +181,21 @@ class RunHistory(SortedIntoParts):
         """The rows of one run."""
         return self._scan(self._run_location(run_id), self.schema)
 
-    def replace_run(self, run_id: str, rows: DataFrame, rank: Column | None = None) -> int:
+    def replace_run(
+        self, run_id: str, rows: DataFrame, rank: Column | None = None, stamps: Mapping[str, Column] | None = None
+    ) -> int:
         """Make ``rows`` all that is stored for a run, even if there are none, and return their number.
 
-        They take the next IDs, those of a lower ``rank`` first.
+        They take the next IDs, those of a lower ``rank`` first. ``stamps`` are further columns that are the same
+        for the whole run. They are added last, which keeps them out of the copy that numbering stores.
         """
         numbering = self._numbering()
         last_id = numbering.get("last_id", 0)
         numbered, count = self._numbered(rows.drop("id"), F.lit(0) if rank is None else rank, last_id)
         if count:
             self._note(numbering | {"last_id": last_id + count})
-        return self._overwrite(self._run_location(run_id), numbered.withColumn("audit_run_id", F.lit(run_id)))
+        stamped = numbered.withColumns({**(stamps or {}), "audit_run_id": F.lit(run_id)})
+        return self._overwrite(self._run_location(run_id), stamped)
 
     def import_runs(self, rows: DataFrame) -> None:
         """Store the history of an earlier installation, replacing its runs only. Rows without a run ID form one run.
@@ -239,8 +247,10 @@ class SummaryHistory(RunHistory):
     def read_run(self, run_id: str) -> DataFrame:
         return super().read_run(run_id).union(self._imported().where(F.col("audit_run_id") == run_id))
 
-    def replace_run(self, run_id: str, rows: DataFrame, rank: Column | None = None) -> int:
-        count = super().replace_run(run_id, rows, rank)
+    def replace_run(
+        self, run_id: str, rows: DataFrame, rank: Column | None = None, stamps: Mapping[str, Column] | None = None
+    ) -> int:
+        count = super().replace_run(run_id, rows, rank, stamps)
         imported, is_replaced = self._imported(), F.col("audit_run_id").eqNullSafe(run_id)
         if not imported.where(is_replaced).isEmpty():
             self._overwrite(self._location_of(self._IMPORTED), imported.where(~is_replaced))

@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse import Extract, Run, Warehouse
+from tallyhouse import Extract, Load, Run, Warehouse
 from tallyhouse.plans import incremental, quarantine
 from tallyhouse.retail import ENTITIES, PRODUCTS, SUPPLIERS
 from tallyhouse.session import for_each
@@ -204,3 +204,12 @@ def test_parallel_actions_all_end_before_a_failure_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         for_each(spark, [0, 1, 2], lambda n: done.append(spark.range(2 // n).count()))
     assert sorted(done) == [1, 2]
+
+
+def test_a_first_audit_pairs_no_rows_and_stamps_its_findings_last(spark, cluster_like, tmp_path, written_plans):
+    house, run = Warehouse(spark, str(tmp_path)), Run("first", datetime(2024, 1, 1))
+    assert Load(house, run).audit(extract_of(spark, samples.WORKED).staged_layer(ENTITIES)) == 10
+    stamps = ("audit_run_id", "audit_timestamp", "process_name")
+    assert_rows(house.findings.read(), [("first", run.time, "STAGING_TO_ODS")] * 10, *stamps)
+    assert sum("process_name" in plan for plan in written_plans) == 1
+    assert not any("key_hash" in plan or "CollectMetrics" in plan for plan in written_plans)
