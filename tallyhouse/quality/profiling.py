@@ -12,7 +12,6 @@ from tallyhouse.functions.text import is_blank, match_key, shape_of
 from tallyhouse.operators.rows import union_all
 from tallyhouse.operators.skew import lookup, repeated_keys
 from tallyhouse.sources.folders import materialize
-from tallyhouse.sources.literals import literal_frame
 
 # What cleansing can do to a value: default a blank, default a bad one, respell a good one, or nothing.
 REPAIR_OUTCOMES = ("filled", "replaced", "reformatted", "unchanged")
@@ -29,28 +28,29 @@ def cells(tables: Mapping[str, DataFrame]) -> DataFrame:
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Gaps, padding, variety, lengths and the commonest value of every column of the given all-text tables.
 
-    Each table is scanned once. Equal values are counted first and all figures follow from the counts.
+    Equal values are counted first and all figures follow from the counts. Each column is read and counted by
+    itself, so a task holds the values of one column only and sorts none; the tables should thus be columnar.
     A tie for the commonest value goes to the first in code point order.
     """
-    spark = next(iter(tables.values())).sparkSession
-    column = ["table_name", "field_name"]
-    counts = cells(tables).groupBy(*column, "value").agg(F.count("*").alias("n"))
-    # A weightless row for each column keeps those of an empty table in the report.
-    declared = [(name, field_name, 0) for name, rows in tables.items() for field_name in rows.columns]
-    placeholders = literal_frame(spark, declared, "table_name string, field_name string, n long")
     figures = (
-        "sum(n) as row_count",
-        "sum(if(value is null, n, 0)) as null_count",
-        "sum(if(value = '', n, 0)) as empty_count",
-        "sum(if(value != '' and trim(value) = '', n, 0)) as spaces_count",
-        "sum(if(trim(value) not in ('', value), n, 0)) as padded_count",
+        "zeroifnull(sum(n)) as row_count",
+        "zeroifnull(sum(if(value is null, n, 0))) as null_count",
+        "zeroifnull(sum(if(value = '', n, 0))) as empty_count",
+        "zeroifnull(sum(if(value != '' and trim(value) = '', n, 0))) as spaces_count",
+        "zeroifnull(sum(if(trim(value) not in ('', value), n, 0))) as padded_count",
         "count(value) as distinct_values",
         "max(length(value)) as max_length",
-        "sum(n * zeroifnull(length(value))) as total_length",
+        "zeroifnull(sum(n * length(value))) as total_length",
         "min_by(value, if(value is null, null, struct(-n, value))) as top_value",
-        "max(if(value is null, 0, n)) as top_count",
+        "zeroifnull(max(if(value is null, 0, n))) as top_count",
     )
-    return union_all([counts, placeholders]).groupBy(*column).agg(*map(F.expr, figures))
+
+    def profile(table_name: str, field_name: str) -> DataFrame:
+        counts = tables[table_name].groupBy(F.col(field_name).alias("value")).agg(F.expr("count(*) as n"))
+        column = (F.lit(table_name).alias("table_name"), F.lit(field_name).alias("field_name"))
+        return counts.selectExpr(*figures).select(*column, "*")
+
+    return union_all(profile(name, field_name) for name, rows in tables.items() for field_name in rows.columns)
 
 
 def format_census(tables: Mapping[str, DataFrame]) -> DataFrame:

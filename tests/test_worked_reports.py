@@ -1,5 +1,6 @@
 """Loads and reports on a few made-up rows, with results that were worked out by hand."""
 
+import re
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from itertools import count
@@ -7,7 +8,7 @@ from itertools import count
 import pytest
 
 from tallyhouse.cli import ready_made_jobs
-from tests.support import assert_rows, rows_of, write_extract
+from tests.support import assert_rows, plan_of, rows_of, write_extract
 
 JOBS = ready_made_jobs()
 NOVEMBER, DECEMBER, JANUARY, MARCH = date(2022, 11, 1), date(2022, 12, 1), date(2023, 1, 1), date(2023, 3, 1)
@@ -341,3 +342,9 @@ def test_a_sale_leads_back_to_its_three_source_rows(run):
         (3, 1, 7, 20, 30, 0, 2, 0, "LOW"),
     ]
     assert_rows(trail, expected)
+
+
+def test_a_profiling_task_holds_one_column_and_sorts_nothing(spark, worked_source):
+    plan = plan_of(JOBS["raw_column_profile"](spark, worked_source))
+    assert [columns.count(":") for columns in re.findall(r"ReadSchema: struct<(.*)>", plan)] == [1] * 25
+    assert not re.search(r"^\(\d+\) Sort\b", plan, re.MULTILINE)
